@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import MONEY
 from tillbook.ingest.derive import payments_for, placeholder_email, price_lines
 from tillbook.operators.relational import union_all
 from tillbook.plans.measures import core_totals
@@ -18,9 +21,15 @@ from tillbook.sources.folders import materialize, scratch_scope
 from tillbook.sources.store import TableStore
 from tillbook.sources.tables import scan_tables
 
+log = logging.getLogger(__name__)
 
-class ConstraintViolation(ValueError):
-    """A bulk load was refused because its rows break declared rules."""
+BULK_LOAD_CHECKS = "bulk_load_checks"
+
+# A payment is exported in full even if its order is worth more than the amount column can hold.
+_WIDE_PAYMENTS = replace(
+    PAYMENTS, fields=tuple(replace(field, type=MONEY) if field.name == "amount" else field for field in PAYMENTS.fields)
+)
+_EXPORTED_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, _WIDE_PAYMENTS)
 
 
 def consistent_dataset(
@@ -46,29 +55,39 @@ def export_core_dataset(spark: SparkSession, source: str, output: str) -> DataFr
     raw = scan_tables(spark, source, (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS))
     with scratch_scope(spark):
         write_export(spark, consistent_dataset(*raw.values()), output)
-    return union_all(core_totals(read_export(spark, output, table), table) for table in CORE_TABLES)
+    return _totals(_read_core_files(spark, output))
 
 
 def replace_core_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> DataFrame:
-    """Replace the five core tables in ``target`` together and return their control totals.
+    """Replace the five core tables in ``target`` together, unless the new rows break a declared rule.
 
-    The rows are checked after writing and before publishing, so the input is read once. If they
-    break any rule, :class:`ConstraintViolation` is raised and the stored tables stay as they were.
+    Either way ``bulk_load_checks`` gets the outcome of every rule. Returns the control totals of the
+    new rows, and whether they were ``accepted``.
     """
     store = TableStore(spark, target)
-    with store.transaction() as pending:
+    with scratch_scope(spark), store.transaction() as pending:
+        staged = dict(zip(tables, concurrently(spark, materialize, tables.values())))
+        accepted = pending.replace(BULK_LOAD_CHECKS, constraint_report(staged)).where("NOT passed").isEmpty()
 
-        def write(table: Table) -> tuple[str, DataFrame]:
-            declared = tables[table.name].select(*(F.col(field.name).cast(field.type) for field in table.fields))
-            return table.name, pending.replace(table.name, declared)
+        def publish(table: Table) -> None:
+            declared = (F.col(field.name).cast(field.type) for field in table.fields)
+            pending.replace(table.name, staged[table.name].select(*declared))
 
-        written = dict(concurrently(spark, write, CORE_TABLES))
-        if broken := constraint_report(written).where("NOT passed").collect():
-            details = (f"{row.table_name}.{row.column_name} {row.rule} ({row.failed_rows} rows)" for row in broken)
-            raise ConstraintViolation(f"load refused: {'; '.join(sorted(details))}")
-    return union_all(core_totals(store.read(table.name), table) for table in CORE_TABLES)
+        if accepted:
+            concurrently(spark, publish, CORE_TABLES)
+        else:
+            log.warning("bulk load refused; see %s in %s", BULK_LOAD_CHECKS, store.root)
+        return pending.replace("bulk_load_totals", _totals(staged).withColumn("accepted", F.lit(accepted)))
 
 
 def load_core_files(spark: SparkSession, export: str, target: str) -> DataFrame:
-    """Bulk-load the CSV files of :func:`export_core_dataset` into the core tables of ``target``."""
-    return replace_core_tables(spark, {table.name: read_export(spark, export, table) for table in CORE_TABLES}, target)
+    """Bulk-load the CSV files exported to ``export`` into the core tables of ``target``, under their constraints."""
+    return replace_core_tables(spark, _read_core_files(spark, export), target)
+
+
+def _read_core_files(spark: SparkSession, export: str) -> dict[str, DataFrame]:
+    return {table.name: read_export(spark, export, table) for table in _EXPORTED_TABLES}
+
+
+def _totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(core_totals(tables[table.name], table) for table in CORE_TABLES)

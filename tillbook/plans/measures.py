@@ -8,7 +8,7 @@ from tillbook.functions.money import MONEY
 from tillbook.quality.reconciliation import value_column
 from tillbook.schemas import ORDER_ITEMS, PAYMENTS, PRODUCTS, Table
 
-_CORE_VALUE = {PRODUCTS: "price", ORDER_ITEMS: "quantity * unit_price", PAYMENTS: "amount"}
+_CORE_VALUE = {PRODUCTS.name: "price", ORDER_ITEMS.name: "quantity * unit_price", PAYMENTS.name: "amount"}
 
 
 def null_cells(rows: DataFrame) -> str:
@@ -27,5 +27,5 @@ def core_totals(rows: DataFrame, table: Table) -> DataFrame:
         f"'{table.name}' AS table_name",
         "count(*) AS row_count",
         f"{null_cells(rows)} AS empty_fields",
-        f"CAST(zeroifnull(sum({_CORE_VALUE.get(table, 0)})) AS {MONEY}) AS value_ngn",
+        f"CAST(zeroifnull(sum({_CORE_VALUE.get(table.name, 0)})) AS {MONEY}) AS value_ngn",
     )

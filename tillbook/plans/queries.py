@@ -43,7 +43,7 @@ def core_dataset_export(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def core_bulk_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Export the core tables as CSV and load the files under all constraints; returns the loaded tables' totals."""
+    """Export the core tables as CSV and load the files under all constraints; returns their totals and the verdict."""
     target = target or scratch_folder(spark, "bulk-load")
     export_core_dataset(spark, data_dir, f"{target}/export")
     return load_core_files(spark, f"{target}/export", f"{target}/core")

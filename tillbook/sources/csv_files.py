@@ -22,6 +22,8 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset this is the NUL character, which the reader then drops next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
