@@ -114,7 +114,7 @@ def test_csv_records_split_into_the_fields_that_were_written(spark):
         return text.getvalue().removesuffix("\r\n")
 
     split = evaluate(spark, split_csv_record("text"), text=[written(fields) for fields in records])
-    assert [[field.replace('""', '"') for field in fields] for fields in split] == records
+    assert split == [[field or None for field in fields] for fields in records]
 
 
 def test_broken_quoting_gives_no_fields(spark):
@@ -128,10 +128,10 @@ def test_json_must_be_exactly_one_strict_object(spark):
     assert [row[0] for row in decoded.select(is_well_formed("document")).collect()] == [True] + [False] * len(broken)
 
 
-def test_long_json_numbers_are_quoted_but_not_digits_in_strings(spark):
+def test_json_numbers_are_quoted_but_not_digits_in_strings(spark):
     expected = {
         r'{"a\": 1": 1500.00000049999999999, "b": [-1e3]}': r'{"a\": 1": "1500.00000049999999999", "b": ["-1e3"]}',
-        '{"short": 1.5}': '{"short": 1.5}',
+        '{"short": 1.5, "flag": true}': '{"short": "1.5", "flag": true}',
     }
     assert_reads(spark, quote_json_numbers("text"), expected)
 

@@ -48,3 +48,9 @@ def percent_change(current: Column | str, previous: Column | str) -> Column:
 def mean_of(total: Column | str, count: Column | str) -> Column:
     """The unrounded mean as a double; null for a count of 0."""
     return F.try_divide(_column(total).cast("double"), count)
+
+
+def middle_of(sorted_list: str) -> Column:
+    """The exact median of a sorted, non-empty list of decimals."""
+    lower, upper = (f"get({sorted_list}, int((size({sorted_list}) - {less}) div 2))" for less in (1, 0))
+    return F.expr(f"({lower} + {upper}) / 2")

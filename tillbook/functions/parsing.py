@@ -11,6 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+# Spark's cast refuses 0e50, and stalls or fails on exponents in the millions, so those are kept from it.
+_ZERO_WITH_EXPONENT = r"[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++"
+_CASTABLE_DECIMAL = rf"(?!{_ZERO_WITH_EXPONENT}){_MANTISSA}(?:[eE][+-]?0*\d{{1,5}})?"
+_VANISHING_DECIMAL = rf"(?:{_ZERO_WITH_EXPONENT}|{_MANTISSA}[eE]-\d++)"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 _SPELLINGS = {
@@ -28,11 +32,11 @@ _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
 _BARE_CONTENT = r'[^",\r\n]*+'
 _CSV_FIELD = rf'(?:"{_QUOTED_CONTENT}"|{_BARE_CONTENT})'
 _CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
+_PLAIN_CSV_RECORD = r'\A[^",\r\n]++(?:,[^",\r\n]++)*+\z'
 _NEXT_CSV_FIELD = rf'\G"?+((?<="){_QUOTED_CONTENT}|{_BARE_CONTENT})"?,'
 
 JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_NEXT_JSON_NUMBER = rf'\G((?:[^"\d-]++|{JSON_STRING})*+)({_JSON_NUMBER})(?!\s*:)'
+_NEXT_JSON_NUMBER = rf'\G((?:[^"\d-]++|{JSON_STRING})*+)([\d.eE+-]++)'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -56,13 +60,7 @@ def parse_value(column: str, data_type: str) -> Column:
         return F.col(column)
     cast = f"try_cast(trim({column}) AS {data_type})"
     if data_type.startswith("decimal"):
-        # Spark's cast refuses 0e50, and stalls or fails on exponents in the millions.
-        readings = {
-            _MANTISSA: cast,
-            r"[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++": "0BD",
-            rf"{_MANTISSA}[eE][+-]?0*\d{{1,5}}": cast,
-            rf"{_MANTISSA}[eE]-\d++": "0BD",
-        }
+        readings = {_CASTABLE_DECIMAL: cast, _VANISHING_DECIMAL: f"CAST(0 AS {data_type})"}
     else:
         readings = {_SPELLINGS[data_type]: cast}
     cases = (f"WHEN {column} RLIKE r'{_padded(form)}' THEN {value}" for form, value in readings.items())
@@ -85,23 +83,16 @@ def parse_instant(column: str) -> Column:
 
 
 def split_csv_record(column: str) -> Column:
-    """The fields of one CSV record without their enclosing quotes; null if its quoting is broken.
-
-    Doubled quotes are left for the caller to undo, in the fields it needs.
-    """
+    """The fields of one CSV record without their quoting, and null where empty; null if the quoting is broken."""
     record = F.col(column)
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_CSV_FIELD))
-    is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
-    return F.when(is_plain, F.split(record, ",")).when(record.rlike(_CSV_RECORD), fields)
+    contents = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_CSV_FIELD))
+    fields = F.transform(contents, lambda text: F.when(text != "", F.replace(text, F.lit('""'), F.lit('"'))))
+    return F.when(record.rlike(_PLAIN_CSV_RECORD), F.split(record, ",")).when(record.rlike(_CSV_RECORD), fields)
 
 
 def quote_json_numbers(column: str) -> Column:
-    """JSON text with its numbers turned into strings, if any has more digits than a double keeps.
-
-    ``from_json`` passes a number through a double on its way into a string field.
-    """
-    text = F.col(column)
-    return F.when(text.rlike(r"[\d.]{16}"), F.regexp_replace(text, _NEXT_JSON_NUMBER, '$1"$2"')).otherwise(text)
+    """JSON text with its numbers turned into strings, which keeps ``from_json`` from reading them as doubles."""
+    return F.regexp_replace(column, _NEXT_JSON_NUMBER, '$1"$2"')
 
 
 def parse_json_object(column: str, schema: str) -> Column:

@@ -5,19 +5,30 @@ Records of all five tables are parsed in one pass, into one shape that has every
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import parse_value, split_csv_record
-from tillbook.operators.relational import filter_in_place
-from tillbook.schemas import CORE_TABLES, Table
+from tillbook.operators.relational import computed_once, filter_in_place
+from tillbook.schemas import CORE_TABLES, Field, Table
 
 # Tables that share a column name give it the same type.
 CORE_COLUMN_TYPES = {field.name: field.type for table in CORE_TABLES for field in table.fields}
 RECORD_IDENTITY = ["record_id", "load_date", "table_name"]
 
+# Spellings that are readable for certain: numbers too short to overflow, and days that every year has.
+_COMMON_DAY = r"[12]\d{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+_EVERYDAY_SPELLINGS = {
+    "int": r"[1-9]\d{0,8}+",
+    "bigint": r"[1-9]\d{0,17}+",
+    "decimal(10,2)": r"[1-9]\d{0,7}+\.\d\d",
+    "date": _COMMON_DAY,
+    "timestamp_ntz": rf"{_COMMON_DAY} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+}
+
 
 def text_of(column: str) -> str:
     """The name under which a parsed record keeps a field's text."""
@@ -50,29 +61,46 @@ def parse_records(records: DataFrame, tables: Sequence[Table] = CORE_TABLES) ->
     value. A record with broken quoting or the wrong number of fields is not ``well_formed``, and all
     its fields are null.
     """
-    positions: dict[str, dict[str, int]] = {}
-    for table in tables:
+    # A well-formed record's layout is the number of its table, which is cheaper to test than the name.
+    layouts = {
+        table.name: f"if(array_size(fields) = {len(table.fields)}, {layout}, NULL)" for layout, table in enumerate(tables)
+    }
+    places: dict[str, list[str]] = {}
+    for layout, table in enumerate(tables):
         for position, column in enumerate(table.columns):
-            positions.setdefault(column, {})[table.name] = position
-    width = per_table({table.name: len(table.fields) for table in tables})
+            places.setdefault(column, []).append(f"WHEN {layout} THEN get(fields, {position})")
 
-    # Coming out of a generator, the split is done once per record however later filters use it.
-    split = records.where(is_data_record(*tables)).select(
-        *RECORD_IDENTITY, "csv_text", F.explode(F.array(split_csv_record("csv_text"))).alias("fields")
-    )
-    shaped = split.selectExpr("*", f"array_size(fields) <=> {width} AS well_formed")
-    texts = shaped.selectExpr(
+    split = records.where(is_data_record(*tables)).withColumn("fields", computed_once(split_csv_record("csv_text")))
+    texts = split.withColumn("layout", F.expr(per_table(layouts))).selectExpr(
         *RECORD_IDENTITY,
         "csv_text",
-        "well_formed",
-        *(f"{_field_text(per_table(places))} AS {text_of(column)}" for column, places in positions.items()),
+        "layout IS NOT NULL AS well_formed",
+        *(f"CASE layout {' '.join(cases)} END AS {text_of(column)}" for column, cases in places.items()),
     )
-    return texts.withColumns({column: parse_value(text_of(column), CORE_COLUMN_TYPES[column]) for column in positions})
+    return texts.withColumns({column: parse_value(text_of(column), CORE_COLUMN_TYPES[column]) for column in places})
 
 
-def _field_text(position: str) -> str:
-    field = f"get(fields, {position})"
-    return f"""if(well_formed AND {field} <> '', replace({field}, '""', '"'), NULL)"""
+def suspect_records(records: DataFrame) -> DataFrame:
+    """The records that may have a fault of their own.
+
+    One pattern per table recognises a record in which every field has an everyday spelling that keeps
+    all its rules. That is most records, and spares them the far costlier check of each field.
+    """
+    is_plainly_sound = {
+        table.name: rf"csv_text RLIKE r'\A{','.join(map(_everyday_spelling, table.fields))}\z'" for table in CORE_TABLES
+    }
+    return records.where(f"NOT {per_table(is_plainly_sound)}")
+
+
+def _everyday_spelling(field: Field) -> str:
+    if field.accepted:
+        spelling = "|".join(map(re.escape, field.accepted))
+    elif field.type == "string":
+        spelling = rf'[^",\r\n]{{1,{field.max_length or ""}}}+'
+    else:
+        # Everyday numbers are at least 1; under a higher minimum no spelling is safe.
+        spelling = _EVERYDAY_SPELLINGS[field.type] if (field.minimum or 0) <= 1 else "(?!)"
+    return f"(?:{spelling})" if field.required else f"(?:{spelling})?"
 
 
 def is_unreadable(column: str) -> str:
@@ -92,14 +120,16 @@ def read_typed(records: DataFrame, strict: bool = False) -> tuple[DataFrame, Dat
         if data_type != "string"
     )
     reason = f"CASE WHEN NOT well_formed THEN 'wrong number of fields or broken quoting' {unreadable} END"
-    parsed = parse_records(records).withColumn("reject_reason", F.expr(reason))
+    parsed, suspects = (
+        parse_records(rows).withColumn("reject_reason", F.expr(reason)) for rows in (records, suspect_records(records))
+    )
 
     readable = F.col("reject_reason").isNull()
     failure = F.raise_error(F.format_string("record %d of %s: %s", "record_id", "table_name", "reject_reason"))
     rows = filter_in_place(parsed, F.when(readable, True).otherwise(failure) if strict else readable)
     return (
         rows.select("load_date", "table_name", *CORE_COLUMN_TYPES),
-        filter_in_place(parsed, ~readable).select(*RECORD_IDENTITY, "csv_text", "reject_reason"),
+        filter_in_place(suspects, ~readable).select(*RECORD_IDENTITY, "csv_text", "reject_reason"),
     )
 
 

@@ -73,7 +73,7 @@ def marketing_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_rate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per provider response and quoted currency, so that any pair can be loaded."""
-    return rates.all_rates(rates.decode_payloads(_responses_once(spark, data_dir, RATE_RESPONSES)))
+    return rates.all_rates(_responses_once(spark, data_dir, RATE_RESPONSES))
 
 
 def extract_rates(spark: SparkSession, data_dir: str, quote: str = rates.HOME_CURRENCY) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import is_well_formed, parse_instant, parse_json_object, parse_value, quote_json_numbers
+from tillbook.operators.relational import computed_once
 from tillbook.operators.running import with_running
 from tillbook.schemas import RATE_PROVIDER
 
@@ -14,44 +15,43 @@ HOME_CURRENCY = "NGN"
 _RATE_TYPE = "decimal(14,6)"
 _CODE_LENGTH = 3
 _RESPONSE = ["response_id", "base_currency", "received_at"]
-# Rates are decoded as text, so that one bad value does not cost the response its other rates.
-_BODY_SCHEMA = "result string, time_last_update_utc string, rates map<string, string>"
+# A number as a double prints it, if it ends exactly halfway between two rates or has an exponent.
+_MAY_BE_HALFWAY = r"\.\d{6}5\z|E"
 
 
-def decode_payloads(responses: DataFrame) -> DataFrame:
-    """Each response's ``result``, update time, and currency ``codes`` with their ``quotes`` as text.
+def _decode(responses: DataFrame, rates_type: str) -> DataFrame:
+    """Each response with its body's ``result``, update time and ``rates``; they count only if it is ``readable``.
 
-    The two lists run from the body's last entry to its first, so that looking up a repeated code
-    finds its last value. Nothing but ``readable`` is meaningful for a body that is not readable.
+    Rates are decoded as text, so that one bad value does not cost the response its other rates.
     """
-    exact = responses.withColumn("body", quote_json_numbers("body"))
-    # Coming out of a generator, the body is parsed once however later filters use its fields.
-    decoded = exact.withColumn("document", F.explode(F.array(parse_json_object("body", _BODY_SCHEMA))))
-    return decoded.select(
-        *_RESPONSE,
-        is_well_formed("document").alias("readable"),
-        "document.result",
-        "document.time_last_update_utc",
-        F.reverse(F.map_keys("document.rates")).alias("codes"),
-        F.reverse(F.map_values("document.rates")).alias("quotes"),
-    )
+    document = parse_json_object("body", f"result string, time_last_update_utc string, rates {rates_type}")
+    decoded = responses.withColumn("document", computed_once(document))
+    return decoded.select(*responses.columns, is_well_formed("document").alias("readable"), "document.*")
 
 
-def _quote_for(code: Column) -> Column:
-    """The text that a decoded payload gives for a currency; null if it has none."""
-    return F.get("quotes", F.array_position("codes", code).cast("int") - 1)
+def _with_rate(quoted: DataFrame) -> DataFrame:
+    """Add ``rate``: the value of the text ``quote`` that was decoded for ``quote_currency``.
 
+    A JSON number is decoded through a double. That can change its rounding only by moving it exactly
+    onto a halfway point, so in that rare case its digits are fetched from the body again.
+    """
+    entries = F.map_entries(F.from_json(quote_json_numbers("body"), "rates map<string, string>")["rates"])
+    entry = F.try_element_at(F.filter(entries, lambda entry: entry["key"] == F.col("quote_currency")), F.lit(-1))
+    digits = F.when(F.col("quote").rlike(_MAY_BE_HALFWAY), entry["value"]).otherwise(F.col("quote"))
+    return quoted.withColumn("digits", digits).withColumn("rate", parse_value("digits", _RATE_TYPE))
 
-def all_rates(payloads: DataFrame) -> DataFrame:
-    """One row per readable payload and quoted currency; ``rate`` is null where the value is unreadable."""
-    entries = payloads.where("readable").withColumn("quote_currency", F.explode(F.array_distinct("codes")))
-    return entries.withColumn("quote", _quote_for(F.col("quote_currency"))).select(
-        "response_id",
-        "base_currency",
-        "result",
-        "time_last_update_utc",
-        "quote_currency",
-        parse_value("quote", _RATE_TYPE).alias("rate"),
+
+def all_rates(responses: DataFrame) -> DataFrame:
+    """One row per readable response and quoted currency; ``rate`` is null where the value is unreadable.
+
+    A code that is repeated within a response takes its last value.
+    """
+    payloads = _decode(responses, "map<string, string>").where("readable")
+    backwards = payloads.selectExpr("*", "reverse(map_keys(rates)) AS codes", "reverse(map_values(rates)) AS quotes")
+    entries = backwards.withColumn("quote_currency", F.explode(F.array_distinct("codes")))
+    quoted = entries.withColumn("quote", F.expr("element_at(quotes, int(array_position(codes, quote_currency)))"))
+    return _with_rate(quoted).select(
+        "response_id", "base_currency", "result", "time_last_update_utc", "quote_currency", "rate"
     )
 
 
@@ -67,9 +67,11 @@ def resolve_fetched_at(payloads: DataFrame) -> DataFrame:
 
 def judge_responses(responses: DataFrame, quote: str = HOME_CURRENCY) -> DataFrame:
     """Accept each response with its rate for ``quote`` and its time, or give it a ``reject_reason``."""
-    if len(quote) > _CODE_LENGTH:
-        raise ValueError(f"a currency code has at most {_CODE_LENGTH} characters, not {quote!r}")
-    timed = resolve_fetched_at(decode_payloads(responses)).withColumn("quote", _quote_for(F.lit(quote)))
+    if not quote.isalnum() or len(quote) > _CODE_LENGTH:
+        raise ValueError(f"a currency code has up to {_CODE_LENGTH} letters or digits, unlike {quote!r}")
+    # Naming the one currency lets the parser skip over all the others.
+    payloads = _decode(responses, f"struct<`{quote}`: string>")
+    quoted = payloads.withColumns({"quote_currency": F.lit(quote), "quote": F.col("rates")[quote]})
     reason = (
         F.when(~F.col("readable"), "body is not a JSON object with rates")
         .when(~F.col("result").eqNullSafe("success"), "result is not success")
@@ -78,7 +80,7 @@ def judge_responses(responses: DataFrame, quote: str = HOME_CURRENCY) -> DataFra
         .when(F.isnull("fetched_at"), "update time is not readable")
         .when(F.length("base_currency") > _CODE_LENGTH, f"base currency is longer than {_CODE_LENGTH}")
     )
-    judged = timed.withColumn("rate", parse_value("quote", _RATE_TYPE)).withColumn("reject_reason", reason)
+    judged = resolve_fetched_at(_with_rate(quoted)).withColumn("reject_reason", reason)
     return judged.selectExpr(
         *_RESPONSE,
         "reject_reason IS NULL AS accepted",

@@ -94,7 +94,11 @@ def repeat_purchase_chances(orders: DataFrame, cutoff: date, horizon_days: int =
     )
     scored = _predict(materialize(snapshots), features, prior="1 - exp(-exp(log_usual_orders))", family="binomial")
     return scored.selectExpr(
-        "customer_id", "orders_before", "recency_days", "later_orders > 0 AS ordered_again", "prediction AS probability"
+        "customer_id",
+        "orders_before",
+        "recency_days",
+        "later_orders > 0 AS ordered_again",
+        "round(prediction, 6) AS probability",
     )
 
 
@@ -127,7 +131,7 @@ def value_forecast(fact: DataFrame, cutoff: date, horizon_days: int = 90) -> Dat
     )
     trust = F.expr(f"exp(-missed) * previous_orders / (previous_orders + {_ORDERS_FOR_OWN_PACE})")
     expected_orders = trust * F.col("previous_orders") + (1 - trust) * F.col("prediction")
-    predicted = (expected_orders * own_value * price_level).alias("predicted_value_ngn")
+    predicted = F.round(expected_orders * own_value * price_level, 2).alias("predicted_value_ngn")
     return scored.select("customer_id", "previous_value_ngn", "actual_value_ngn", predicted)
 
 

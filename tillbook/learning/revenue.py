@@ -47,5 +47,5 @@ def revenue_forecast(fact: DataFrame, cutoff: date, days: int = 28) -> DataFrame
             F.pow(2, F.col("offset") / _HALF_LIFE_DAYS).alias("weight"),
         )
         scored = fit_and_predict(past, future, list(features), family="poisson", weightCol="weight")
-    forecast = (F.col("prediction") * mean_revenue).alias("forecast_revenue_ngn")
+    forecast = F.round(F.col("prediction") * mean_revenue, 2).alias("forecast_revenue_ngn")
     return scored.select("order_date", "actual_orders", "actual_revenue_ngn", forecast)

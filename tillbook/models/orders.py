@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import MONEY, line_value, money_or_zero
+from tillbook.functions.money import MONEY, line_value
 
 
 def enrich_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -34,15 +34,8 @@ def order_totals(lines: DataFrame) -> DataFrame:
 
 def order_fact(orders: DataFrame, totals: DataFrame) -> DataFrame:
     """Every order, whatever its status, with its totals; an order without lines has zeros."""
-    return orders.join(totals, "order_id", "left").select(
-        "order_id",
-        "customer_id",
-        "order_date",
-        "status",
-        money_or_zero("order_total_ngn").alias("order_total_ngn"),
-        F.zeroifnull("total_items").alias("total_items"),
-        F.zeroifnull("distinct_products").alias("distinct_products"),
-    )
+    measures = (F.zeroifnull(column).alias(column) for column in totals.columns if column != "order_id")
+    return orders.join(totals, "order_id", "left").select("order_id", "customer_id", "order_date", "status", *measures)
 
 
 def order_fact_for(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -52,4 +45,5 @@ def order_fact_for(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """
     low, high = orders.agg(F.min("order_id"), F.max("order_id")).first()
     own_lines = lines.where(F.col("order_id").between(low, high)).join(orders, "order_id", "left_semi")
-    return order_fact(orders, order_totals(own_lines))
+    # Without the rebalance Spark would keep a huge order in one task, to save the totals a shuffle.
+    return order_fact(orders, order_totals(own_lines.hint("rebalance")))

@@ -27,10 +27,9 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     ``baskets`` counts the shared ones; ``item_baskets`` and ``partner_baskets`` count each side's own.
     """
     holdings, support = _frequent_items(contents, min_baskets)
-    pairs, _ = _meet(holdings, [], min_baskets)
-    return pairs.join(support.toDF("item", "item_baskets"), "item").join(
-        support.toDF("partner", "partner_baskets"), "partner"
-    )
+    pairs = _frequent(_meetings(holdings, [], min_baskets), ["item", "partner"], min_baskets)
+    with_item = pairs.join(support.toDF("item", "item_baskets"), "item")
+    return with_item.join(support.toDF("partner", "partner_baskets"), "partner")
 
 
 def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -45,9 +44,8 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> D
     stem: list[str] = []
     found = []
     for size in range(2, max_size + 1):
-        pairs, meetings = _meet(holdings, stem, min_baskets)
-        members = [*stem, "item", "partner"]
-        pairs = materialize(pairs)
+        meetings, members = _meetings(holdings, stem, min_baskets), [*stem, "item", "partner"]
+        pairs = materialize(_frequent(meetings, members, min_baskets))
         found.append(pairs.select(F.array(*members).alias("items"), "baskets"))
         if size == max_size or pairs.isEmpty():
             break
@@ -57,37 +55,34 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> D
     return union_all(found)
 
 
+def _frequent(occurrences: DataFrame, members: list[str], min_baskets: int) -> DataFrame:
+    return occurrences.groupBy(*members).agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+
+
 def _frequent_items(contents: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame]:
     """The distinct holdings of items that are in enough baskets, and each such item's basket count."""
     if min_baskets < 1:
         raise ValueError("min_baskets must be at least 1")
     holdings = materialize(contents.select("basket", "item").distinct())
-    support = materialize(holdings.groupBy("item").count().where(F.col("count") >= min_baskets))
+    support = materialize(_frequent(holdings, ["item"], min_baskets))
     return holdings.join(support, "item", "left_semi"), support
 
 
-def _meet(holdings: DataFrame, stem: list[str], min_baskets: int) -> tuple[DataFrame, DataFrame]:
-    """Within each stem: the frequent pairs with their counts, and meetings that include all their baskets."""
-    basket, pair = [*stem, "basket"], [*stem, "item", "partner"]
+def _meetings(holdings: DataFrame, stem: list[str], min_baskets: int) -> DataFrame:
+    """Within each stem, (``item``, ``partner``, ``basket``) rows that include every basket of every frequent pair."""
+    basket = [*stem, "basket"]
     widths = holdings.groupBy(*basket).agg(F.count("*").alias("width"))
     wide = materialize(widths.where(F.col("width") > WIDE_BASKET))
     if wide.isEmpty():
-        meetings = _pair_up(holdings, holdings, basket)
-        counts = meetings.groupBy(*pair).agg(F.count("*").alias("baskets"))
-        return counts.where(F.col("baskets") >= min_baskets), meetings
+        return _pair_up(holdings, holdings, basket)
 
     in_narrow, in_wide = holdings.join(wide, basket, "left_anti"), materialize(holdings.join(wide, basket))
     # Spark applies a limit on row_number within each task first, so a popular item is no hot group.
     widest_first = Window.partitionBy(*stem, "item").orderBy(F.desc("width"), "basket")
     skipped = in_wide.withColumn("place", F.row_number().over(widest_first)).where(F.col("place") < min_baskets)
-    remaining = in_wide.join(skipped, [*basket, "item"], "left_anti")
-    met = _pair_up(in_narrow, in_narrow, basket).unionByName(_pair_up_in_tiles(remaining, basket))
-
-    candidates = met.groupBy(*pair).agg(F.count("*").alias("baskets"))
-    recovered = _skipped_meetings(candidates, skipped, in_wide, stem, min_baskets)
-    counts = candidates.unionByName(recovered.select(*pair, F.lit(1).alias("baskets")))
-    counts = counts.groupBy(*pair).agg(F.sum("baskets").alias("baskets"))
-    return counts.where(F.col("baskets") >= min_baskets), met.unionByName(recovered)
+    remaining = join_summary(in_wide, skipped, [*basket, "item"], "left_anti")
+    met = materialize(_pair_up(in_narrow, in_narrow, basket).unionByName(_pair_up_in_tiles(remaining, basket)))
+    return met.unionByName(_skipped_meetings(met, skipped, in_wide, stem, min_baskets))
 
 
 def _pair_up(items: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
@@ -102,16 +97,15 @@ def _pair_up_in_tiles(holdings: DataFrame, basket: list[str]) -> DataFrame:
     return _pair_up(items, partners, [*basket, "tile"]).drop("tile")
 
 
-def _skipped_meetings(
-    candidates: DataFrame, skipped: DataFrame, in_wide: DataFrame, stem: list[str], min_baskets: int
-) -> DataFrame:
-    """The baskets that hold both items of a candidate pair but that one of them skipped."""
+def _skipped_meetings(met: DataFrame, skipped: DataFrame, in_wide: DataFrame, stem: list[str], min_baskets: int) -> DataFrame:
+    """For pairs that have met, the baskets that hold both items but that one of them skipped."""
     # An item skips fewer than min_baskets baskets, which bounds these lists.
-    skips = skipped.groupBy(*stem, "item").agg(F.collect_list("basket").alias("item_skips"))
-    both = join_summary(candidates, skips, [*stem, "item"])
+    skips = skipped.groupBy(*stem, "item").agg(F.sort_array(F.collect_list("basket")).alias("item_skips"))
+    both = join_summary(met, skips, [*stem, "item"])
     both = join_summary(both, skips.toDF(*stem, "partner", "partner_skips"), [*stem, "partner"])
-    within_reach = F.expr("baskets + least(size(item_skips), size(partner_skips))") >= min_baskets
-    probes = both.where(within_reach).select(
+    candidates = both.groupBy(*stem, "item", "partner", "item_skips", "partner_skips").count()
+    within_reach = F.expr("count + least(size(item_skips), size(partner_skips))") >= min_baskets
+    probes = candidates.where(within_reach).select(
         *stem, "item", "partner", F.explode(F.array_union("item_skips", "partner_skips")).alias("basket")
     )
     holds_item = probes.join(in_wide, [*stem, "basket", "item"], "left_semi")

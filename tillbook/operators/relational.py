@@ -39,10 +39,15 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how
     return rows.join(summary.hint("rebalance"), keys, how)
 
 
-def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter on columns that are costly to compute, such as parsed text.
+def computed_once(value: Column) -> Column:
+    """A costly value, such as parsed text, that later filters will use. A projection can hold one of these.
 
-    The optimizer moves a plain filter below the projection and repeats the parsing at every mention
-    of a parsed column. It leaves a generator where it is.
+    The optimizer moves a filter below a projection and repeats the projected expression at every
+    mention. It does not look through a generator.
     """
+    return F.explode(F.array(value))
+
+
+def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on several costly columns without repeating their computation; see :func:`computed_once`."""
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")

@@ -48,7 +48,6 @@ def reload_core_tables(spark: SparkSession, exports: str, target: str, newest_on
 
     with scratch_scope(spark):
         audit = audit_exports(records, keep=list(CORE_COLUMN_TYPES))
-        audit = ExportAudit(audit.records, materialize(audit.faults))
         faulty = audit.faults.groupBy(*LOAD_AND_TABLE).agg(F.count_distinct("record_id").alias("faulty_records"))
         tally = materialize(count_records(records).join(faulty, LOAD_AND_TABLE, "left").fillna(0))
         # One row per nightly load.

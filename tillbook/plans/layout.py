@@ -9,15 +9,15 @@ from tillbook.functions.dates import month_of
 from tillbook.functions.money import line_value, money_or_zero
 from tillbook.schemas import ORDER_ITEMS, ORDERS, PAYMENTS, Table
 from tillbook.session import run_together
-from tillbook.sources.catalog import ensure_database, write_bucketed
+from tillbook.sources.catalog import DEFAULT_DATABASE, ensure_database, write_bucketed
 from tillbook.sources.tables import scan_tables
 
-_LINES_PER_BUCKET = 20_000_000
-_MIN_BUCKETS = 2
+# A bucket is read by one task, so there should be one per core, within these sizes.
+_MIN_BUCKET_LINES, _MAX_BUCKET_LINES = 200_000, 20_000_000
 
 
 def store_with_layout(
-    spark: SparkSession, source: str, target: str, database: str = "shop", buckets: int | None = None
+    spark: SparkSession, source: str, target: str, database: str = DEFAULT_DATABASE, buckets: int | None = None
 ) -> DataFrame:
     """Copy the three order tables of ``source`` into catalog tables under ``target``, replacing earlier copies.
 
@@ -26,7 +26,7 @@ def store_with_layout(
     number of buckets follows the number of lines. Returns :func:`monthly_control_totals` of the copies.
     """
     orders, lines, payments = scan_tables(spark, source, (ORDERS, ORDER_ITEMS, PAYMENTS)).values()
-    buckets = buckets or max(_MIN_BUCKETS, 1 << (lines.count() // _LINES_PER_BUCKET).bit_length())
+    buckets = buckets or _bucket_count(lines.count(), spark.sparkContext.defaultParallelism)
     ensure_database(spark, database, target)
 
     def write(table: Table, rows: DataFrame, **layout) -> DataFrame:
@@ -37,12 +37,29 @@ def store_with_layout(
     copies = run_together(
         spark,
         lambda: write(ORDERS, by_month, sort_by="customer_id", partition_by=["order_month"]),
-        lambda: write(ORDER_ITEMS, lines, sort_by="product_id"),
-        lambda: write(PAYMENTS, payments, sort_by="order_id"),
+        lambda: _evenly_read(write(ORDER_ITEMS, lines, sort_by="product_id"), buckets),
+        lambda: _evenly_read(write(PAYMENTS, payments, sort_by="order_id"), buckets),
     )
     return monthly_control_totals(*copies)
 
 
+def _bucket_count(lines: int, cores: int) -> int:
+    """A power of two, so that tables stored at other times have counts that divide each other."""
+    wanted = max(2, min(cores, lines // _MIN_BUCKET_LINES), lines // _MAX_BUCKET_LINES)
+    return 1 << (wanted - 1).bit_length()
+
+
+def _evenly_read(table: DataFrame, buckets: int) -> DataFrame:
+    """A bucketed table; or its files in ordinary splits, if a huge order has made one bucket far too large."""
+    files = table.inputFiles()
+    if not files:
+        return table
+    in_splits = table.sparkSession.read.schema(table.schema).parquet(*files)
+    sizes = in_splits.groupBy(F.pmod(F.hash("order_id"), buckets)).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    return in_splits if total and largest > max(2 * total / buckets, _MIN_BUCKET_LINES) else table
+
+
 def monthly_control_totals(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders, lines and payments per ``order_month``. Those of unknown orders come under a null month."""
     sold = lines.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum(line_value()).alias("sold"))

@@ -5,27 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillbook.functions.money import MONEY
-from tillbook.quality.reconciliation import value_column
 from tillbook.schemas import ORDER_ITEMS, PAYMENTS, PRODUCTS, Table
 
 _CORE_VALUE = {PRODUCTS.name: "price", ORDER_ITEMS.name: "quantity * unit_price", PAYMENTS.name: "amount"}
 
 
-def null_cells(rows: DataFrame) -> str:
-    """SQL for the number of nulls in all columns."""
-    return " + ".join(f"count_if({column} IS NULL)" for column in rows.columns)
-
-
-def model_value(model: DataFrame) -> str:
-    """SQL for the money in a model's row; null for a model without money."""
-    return f"CAST({value_column(model) or 'NULL'} AS {MONEY})"
-
-
 def core_totals(rows: DataFrame, table: Table) -> DataFrame:
     """One row with a core table's rows, empty fields and money: prices, line values or amounts paid."""
+    nulls = " + ".join(f"count_if({column} IS NULL)" for column in rows.columns)
     return rows.selectExpr(
         f"'{table.name}' AS table_name",
         "count(*) AS row_count",
-        f"{null_cells(rows)} AS empty_fields",
+        f"{nulls} AS empty_fields",
         f"CAST(zeroifnull(sum({_CORE_VALUE.get(table.name, 0)})) AS {MONEY}) AS value_ngn",
     )

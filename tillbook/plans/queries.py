@@ -31,12 +31,18 @@ from tillbook.schemas import (
     RATE_RESPONSES,
     SHEET_RESPONSES,
 )
+from tillbook.sources.catalog import DEFAULT_DATABASE
 from tillbook.sources.csv_files import read_export, write_export
 from tillbook.sources.database import Database, database_or_in_process
 from tillbook.sources.folders import scratch_folder
 from tillbook.sources.tables import scan_tables, table_path
 
 
+def _catalog_database(target: str | None) -> str:
+    """A trial run names its tables apart, so that the published names never point into scratch space."""
+    return DEFAULT_DATABASE if target else f"{DEFAULT_DATABASE}_trial"
+
+
 def core_dataset_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the core tables as CSV with derived emails, prices and payments; returns totals taken from the files."""
     return export_core_dataset(spark, data_dir, target or scratch_folder(spark, "export"))
@@ -84,19 +90,20 @@ def warehouse_build(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Build, test and publish all 16 models; returns each one's rows, key failures and money."""
-    return build_warehouse(spark, data_dir, target or scratch_folder(spark, "warehouse"), as_of)
+    folder = target or scratch_folder(spark, "warehouse")
+    return build_warehouse(spark, data_dir, folder, as_of, _catalog_database(target))
 
 
 def daily_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Run all three loads and then the warehouse build; returns each model's rows, key failures and money."""
-    return refresh_all(spark, data_dir, target or scratch_folder(spark, "refresh"), as_of)
+    return refresh_all(spark, data_dir, target or scratch_folder(spark, "refresh"), as_of, _catalog_database(target))
 
 
 def write_with_layout(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store orders, lines and payments for cheap date filters and key joins; returns monthly totals of the copies."""
-    return store_with_layout(spark, data_dir, target or scratch_folder(spark, "layout"))
+    return store_with_layout(spark, data_dir, target or scratch_folder(spark, "layout"), _catalog_database(target))
 
 
 def publish_marts_to_database(

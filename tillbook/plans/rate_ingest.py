@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.ingest.rates import HOME_CURRENCY, judge_responses, new_observations
+from tillbook.plans.landing import claim_new_files
 from tillbook.schemas import EXCHANGE_RATES, RATE_RESPONSES
 from tillbook.session import run_together
 from tillbook.sources.folders import materialize, scratch_scope
@@ -17,10 +18,8 @@ from tillbook.sources.tables import read_verified
 log = logging.getLogger(__name__)
 
 RATE_REJECTS = "rate_rejects"
-LOADED_FILES = "loaded_rate_files"
 
 _LAST_ID = "last_rate_id"
-_FILE_IDENTITY = ["file_path", "file_size", "file_modification_time", "quote_currency"]
 
 
 def ingest_rates(
@@ -38,7 +37,7 @@ def ingest_rates(
         if initial and EXCHANGE_RATES.name not in pending:
             _append_history(pending, read_verified(spark, initial, EXCHANGE_RATES))
         last_stored_id = pending.progress(_LAST_ID, 0)
-        responses = _claim_new_files(pending, read_verified(spark, landing, RATE_RESPONSES), quote)
+        responses = claim_new_files(pending, read_verified(spark, landing, RATE_RESPONSES), f"{quote} rates")
         append_rates(pending, materialize(judge_responses(responses, quote)), quote)
     return store.read(EXCHANGE_RATES.name).withColumn("is_new", F.col("id") > last_stored_id)
 
@@ -63,19 +62,3 @@ def _append_history(pending: Transaction, rows: DataFrame) -> None:
     """Append rows and note the highest id, so that the next run need not scan the history for it."""
     (highest,) = pending.append(EXCHANGE_RATES.name, rows).agg(F.max("id")).first()
     pending.mark(_LAST_ID, max(highest or 0, pending.progress(_LAST_ID, 0)))
-
-
-def _claim_new_files(pending: Transaction, responses: DataFrame, quote: str) -> DataFrame:
-    """The responses in files not loaded before. The files count as loaded once ``pending`` commits."""
-    traced = responses.select(
-        "*", *(f"_metadata.{detail}" for detail in _FILE_IDENTITY[:-1]), F.lit(quote).alias("quote_currency")
-    )
-    files = traced.select(*_FILE_IDENTITY).distinct()
-    if LOADED_FILES not in pending:
-        pending.append(LOADED_FILES, files)
-        return responses
-    new_files = pending.append(LOADED_FILES, files.join(pending.read(LOADED_FILES), _FILE_IDENTITY, "left_anti"))
-    # Spark prunes whole files by this filter, so older responses are not read again.
-    (oldest,) = new_files.agg(F.min(F.unix_micros("file_modification_time"))).first()
-    recent = traced.where(F.unix_micros("file_modification_time") >= F.lit(oldest))
-    return recent.join(new_files, _FILE_IDENTITY, "left_semi").select(*responses.columns)

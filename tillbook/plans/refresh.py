@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.plans.core_reload import core_table, reload_core_tables
 from tillbook.plans.marketing_ingest import ingest_sheets
 from tillbook.plans.rate_ingest import ingest_rates
-from tillbook.plans.warehouse import DEFAULT_DATABASE, publish_models
+from tillbook.plans.warehouse import publish_models
 from tillbook.schemas import (
     CORE_TABLES,
     EXCHANGE_RATES,
@@ -20,6 +20,7 @@ from tillbook.schemas import (
     Table,
 )
 from tillbook.session import run_together
+from tillbook.sources.catalog import DEFAULT_DATABASE
 from tillbook.sources.folders import exists
 from tillbook.sources.store import TableStore
 from tillbook.sources.tables import table_path

@@ -10,18 +10,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import MONEY
 from tillbook.models import marts, orders
 from tillbook.models.staging import stage, stage_marketing_spend
 from tillbook.operators.relational import union_all
-from tillbook.plans.measures import model_value
+from tillbook.quality.reconciliation import value_column
 from tillbook.schemas import CUSTOMERS, EXCHANGE_RATES, MARKETING_SPEND, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Table
 from tillbook.session import concurrently
-from tillbook.sources.catalog import ensure_database, register_table
+from tillbook.sources.catalog import DEFAULT_DATABASE, ensure_database, register_table
 from tillbook.sources.folders import materialize, scratch_scope
 from tillbook.sources.store import TableStore
 from tillbook.sources.tables import scan_tables
 
-DEFAULT_DATABASE = "shop"
 BUILD_REPORT = "build_report"
 
 
@@ -86,18 +86,39 @@ def mart_names() -> list[str]:
     return [model.name for layer in model_layers() for model in layer if model.is_mart]
 
 
-def audit_model(model: Model, rows: DataFrame) -> DataFrame:
-    """One row with a model's ``row_count``, its rows with a null or repeated key, and its money."""
-    per_key = rows.groupBy(*model.key).agg(F.expr("count(*) AS copies"), F.expr(f"sum({model_value(rows)}) AS value"))
-    broken = " OR ".join(["copies > 1", *(f"{column} IS NULL" for column in model.key)])
-    return per_key.selectExpr(
+def audit_model(model: Model, rows: DataFrame, quick: bool = False) -> DataFrame:
+    """One row with a model's ``row_count``, its rows with a null or repeated key, and its money.
+
+    A ``quick`` audit tells only whether ``key_failures`` is 0. It packs 64 neighbouring ids into the bits of
+    one number, so it shuffles a fraction of the rows; a null or repeated id leaves fewer bits than rows.
+    """
+    if quick and [dict(rows.dtypes)[column] for column in model.key] == ["bigint"]:
+        (key,) = model.key
+        groups, failures = [F.shiftright(key, 6)], f"count(*) - zeroifnull(bit_count(bit_or(shiftleft(1L, int({key} & 63)))))"
+    else:
+        is_null = " OR ".join(f"{column} IS NULL" for column in model.key)
+        groups, failures = model.key, f"if(count(*) > 1 OR {is_null}, count(*), 0)"
+    value = f"sum({value_column(rows)})" if value_column(rows) else "NULL"
+    measures = ["count(*) AS row_count", f"{failures} AS key_failures", f"CAST({value} AS {MONEY}) AS value_ngn"]
+    per_group = rows.groupBy(*groups).agg(*map(F.expr, measures))
+    return per_group.selectExpr(
         f"'{model.name}' AS model",
-        "zeroifnull(sum(copies)) AS row_count",
-        f"zeroifnull(sum(if({broken}, copies, 0))) AS key_failures",
-        "sum(value) AS value_ngn",
+        "zeroifnull(sum(row_count)) AS row_count",
+        "zeroifnull(sum(key_failures)) AS key_failures",
+        "sum(value_ngn) AS value_ngn",
     )
 
 
+def _audit_layer(models: list[Model], rows: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, int]]:
+    """The models' audit rows and their failures. These are counted exactly only if a quick audit finds any."""
+    for quick in (True, False):
+        audit = materialize(union_all(audit_model(model, rows[model.name], quick) for model in models))
+        failures = dict(audit.where("key_failures > 0").select("model", "key_failures").collect())
+        if not failures:
+            break
+    return audit, failures
+
+
 def publish_models(
     spark: SparkSession,
     raw: Mapping[str, DataFrame],
@@ -129,8 +150,9 @@ def publish_models(
             stored = [model.name for model in built if model.is_mart]
             sound.update(zip(stored, concurrently(spark, lambda name: pending.replace(name, sound[name]), stored)))
 
-            audits.append(materialize(union_all(audit_model(model, sound[model.name]) for model in built)))
-            failed.update(audits[-1].where("key_failures > 0").select("model", "key_failures").collect())
+            audit, failures = _audit_layer(built, sound)
+            audits.append(audit)
+            failed |= failures
             for model in built:
                 if model.name in failed or not sound.keys() >= set(model.inputs):
                     del sound[model.name]

@@ -18,11 +18,13 @@ from tillbook.ingest.exports import (
     is_unreadable,
     parse_records,
     per_table,
+    suspect_records,
     text_of,
 )
 from tillbook.operators.relational import filter_in_place, join_summary
 from tillbook.quality.rules import broken_rules
 from tillbook.schemas import CORE_TABLES, Field, Table
+from tillbook.session import run_together
 from tillbook.sources.folders import materialize
 
 RECORD_FAULTS = ("shape", "not_null", "type", "length", "accepted_values", "range")
@@ -71,7 +73,8 @@ def _faults_within_record(kinds: Collection[str]) -> Column:
 def record_faults(records: DataFrame, kinds: Collection[str] = RECORD_FAULTS) -> DataFrame:
     """One row per record, column and ``fault`` that the record shows by itself, with the text as ``bad_value``."""
     tables = [table for table in CORE_TABLES if "shape" in kinds or _table_faults(table, kinds)]
-    return parse_records(records, tables).select(*RECORD_IDENTITY, F.inline(_faults_within_record(kinds)))
+    suspects = parse_records(suspect_records(records), tables)
+    return suspects.select(*RECORD_IDENTITY, F.inline(_faults_within_record(kinds)))
 
 
 def _mention(column: str, owner: str, is_reference: bool) -> str:
@@ -123,21 +126,27 @@ class ExportAudit:
 def audit_exports(records: DataFrame, keep: Sequence[str] = ()) -> ExportAudit:
     """Run all eight kinds of check. The audited records have the key columns and those named in ``keep``.
 
-    The CSV text is parsed once; the key checks then read a few columns of the stored result.
+    Every record is parsed once; the key checks then read a few columns of the stored result.
     """
-    columns = dict.fromkeys([*_KEY_COLUMNS, *keep])
-    own_faults = _faults_within_record(RECORD_FAULTS).alias("faults")
-    parsed = materialize(parse_records(records).select(*RECORD_IDENTITY, *columns, own_faults))
 
-    mentions = _key_mentions(parsed, CORE_TABLES)
+    def check_keys() -> tuple[DataFrame, DataFrame]:
+        typed = materialize(parse_records(records).select(*RECORD_IDENTITY, *dict.fromkeys([*_KEY_COLUMNS, *keep])))
+        return typed, materialize(_key_faults(typed))
+
+    (typed, key_faults), own_faults = run_together(
+        records.sparkSession, check_keys, lambda: materialize(record_faults(records))
+    )
+    return ExportAudit(typed, own_faults.unionByName(key_faults))
+
+
+def _key_faults(typed: DataFrame) -> DataFrame:
+    """Every copy of a repeated key, and every reference to a key that no record holds."""
+    mentions = _key_mentions(typed, CORE_TABLES)
     holders = mentions.groupBy(*_KEY).agg(F.expr("count_if(NOT is_reference)").alias("holders"))
-    # A key without a holder faults the references to it; a key with several faults the holders.
     broken = materialize(holders.where("holders <> 1").selectExpr(*_KEY, "holders = 0 AS is_reference"))
-    key_faults = mentions.join(broken, broken.columns, "left_semi").selectExpr(
+    return mentions.join(broken, broken.columns, "left_semi").selectExpr(
         *RECORD_IDENTITY, "column_name", "if(is_reference, 'foreign_key', 'unique') AS fault", "key_value AS bad_value"
     )
-    faults = parsed.select(*RECORD_IDENTITY, F.inline("faults")).unionByName(key_faults)
-    return ExportAudit(parsed.drop("faults"), faults)
 
 
 def fault_summary(records: DataFrame) -> DataFrame:

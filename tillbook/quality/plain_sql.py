@@ -98,6 +98,42 @@ MISSING_REFERENCES_SQL = " UNION ALL ".join(
     ]
 )
 
+REPEATED_ORDERS_SQL = f"""
+SELECT * EXCLUDE (contents), lag(order_id) OVER alike AS repeats_order_id,
+       (epoch_us(order_date) - epoch_us(lag(order_date) OVER alike)) * 0.000001 AS seconds_later
+FROM shop_orders JOIN (
+    SELECT order_id, list_sort(list((product_id, quantity, unit_price))) AS contents,
+           sum({LINE_VALUE}) AS order_total_ngn
+    FROM shop_order_items GROUP BY 1) USING (order_id)
+WINDOW alike AS (PARTITION BY customer_id, contents ORDER BY order_date, order_id) QUALIFY seconds_later <= 600"""
+
+IMPLAUSIBLE_RATES_SQL = """
+WITH dated AS (SELECT *, make_timestamp(epoch_us(fetched_at))::DATE AS day FROM exchange_rates),
+usual AS (
+    SELECT base_currency, quote_currency, day, median(median(rate::DECIMAL(16, 8))) OVER nearby AS usual_rate
+    FROM dated WHERE rate > 0 GROUP BY 1, 2, 3
+    WINDOW nearby AS (PARTITION BY base_currency, quote_currency ORDER BY day
+                      RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 7 DAY FOLLOWING))
+SELECT * EXCLUDE (day)
+FROM dated LEFT JOIN usual USING (base_currency, quote_currency, day)
+WHERE rate <= 0 OR rate > 3 * usual_rate OR 3 * rate < usual_rate"""
+
+FRESHNESS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, min(day) FILTER (is_past) AS first_day,
+           max(day) FILTER (is_past) AS last_day, (DATE '2026-12-31' - last_day)::INT AS days_behind,
+           last_day - first_day + 1 - count(DISTINCT day) FILTER (is_past) AS missing_days,
+           count(*) FILTER (NOT is_past) AS future_rows
+    FROM (SELECT make_timestamp(epoch_us({column}))::DATE AS day, day <= '2026-12-31' AS is_past FROM {table})"""
+    for table, column in [
+        ("shop_customers", "signup_date"),
+        ("shop_orders", "order_date"),
+        ("shop_payments", "paid_at"),
+        ("marketing_spend", "spend_date"),
+        ("exchange_rates", "fetched_at"),
+    ]
+)
+
 REVENUE_RECONCILIATION_SQL = f"""
 WITH gaps AS (
     SELECT coalesce(sum({LINE_VALUE}), 0) AS line_value_ngn,

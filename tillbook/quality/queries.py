@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.parsing import parse_value
-from tillbook.models.queries import fct_orders
+from tillbook.models.queries import REPORTING_DATE, fct_orders
 from tillbook.operators.relational import union_all
-from tillbook.quality import exports, reconciliation, tables
-from tillbook.schemas import CORE_TABLES, CUSTOMERS, EXPORT_RECORDS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RAW_TABLES
+from tillbook.quality import anomalies, exports, reconciliation, tables
+from tillbook.schemas import (
+    CORE_TABLES,
+    CUSTOMERS,
+    EXCHANGE_RATES,
+    EXPORT_RECORDS,
+    ORDER_ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    RAW_TABLES,
+)
 from tillbook.sources.tables import read_table, scan_tables
 
 
@@ -69,6 +81,23 @@ def check_stored_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.constraint_report({table.name: read_table(spark, data_dir, table) for table in RAW_TABLES})
 
 
+def check_repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that were probably submitted twice under two ids, and so inflate revenue."""
+    return anomalies.repeated_orders(read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, ORDER_ITEMS))
+
+
+def check_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rates that are not positive or far from their pair's usual level, since the load checks no range."""
+    return anomalies.implausible_rates(read_table(spark, data_dir, EXCHANGE_RATES))
+
+
+def check_source_freshness(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """For each dated raw table: how far it lags behind ``as_of``, its missing days and its rows from the future."""
+    return union_all(
+        anomalies.freshness(read_table(spark, data_dir, table), table, as_of) for table in anomalies.EVENT_TIMES
+    )
+
+
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof that the models agree on revenue, with each one's gap to the value of all lines explained."""
     inputs = (read_table(spark, data_dir, table) for table in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS))

@@ -45,14 +45,17 @@ def affinity_groups(
     Two products are linked if they share ``min_orders`` orders and these are at least ``min_overlap``
     of the orders that hold either.
     """
-    pairs = product_pairs(lines.join(products, "product_id", "left_semi"), min_orders)
     either = F.expr("orders_a + orders_b - orders_together")
-    links = materialize(pairs.where(F.col("orders_together") >= either * min_overlap).select("product_a", "product_b"))
+    links = product_pairs(lines, min_orders).where(F.col("orders_together") >= either * min_overlap)
+    # Unknown products change no count of the known ones, so they are dropped here, where rows are few.
+    for end in ("product_a", "product_b"):
+        links = links.join(products.select(F.col("product_id").alias(end)), end)
+    links = materialize(links.select("product_a", "product_b"))
 
     groups = connected_components(links, "product_a", "product_b").toDF("product_id", "group_id")
     # A group's smallest product has no row in groups.
     sizes = groups.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    degrees = links.select(F.explode(F.array("product_a", "product_b")).alias("product_id")).groupBy("product_id").count()
+    degrees = links.selectExpr("explode(array(product_a, product_b)) AS product_id").groupBy("product_id").count()
     placed = products.join(groups, "product_id", "left").join(degrees, "product_id", "left")
     placed = placed.withColumn("group_id", F.coalesce("group_id", "product_id"))
     return join_summary(placed, sizes, "group_id", "left").selectExpr(

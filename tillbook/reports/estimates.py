@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,17 +15,12 @@ _SKETCH_BITS = 14
 # Quantiles are off by at most one ten-thousandth of the rows.
 _QUANTILE_ACCURACY = 10_000
 _QUANTILES = {"p50_ngn": 0.5, "p90_ngn": 0.9, "p99_ngn": 0.99}
-_ACTIVITY_SPANS = (30, 90)
 
 
 def _distinct_estimate(column: str) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(column, _SKETCH_BITS))
 
 
-def _merged_estimate(sketch: Column | str) -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
-
-
 def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
     """Each day's order count and a HyperLogLog sketch of its ``buyers``."""
     return orders.groupBy(day_of("order_date").alias("day")).agg(
@@ -41,7 +38,7 @@ def buyers_per_period(sketches: DataFrame) -> DataFrame:
         .agg(
             F.coalesce("start", F.min("day")).alias("period_start"),
             F.sum("total_orders").alias("total_orders"),
-            _merged_estimate("buyers").alias("unique_customers"),
+            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("unique_customers"),
         )
         .drop("start")
     )
@@ -49,18 +46,20 @@ def buyers_per_period(sketches: DataFrame) -> DataFrame:
 
 def rolling_buyers(sketches: DataFrame) -> DataFrame:
     """For every day from the first order to the last, the estimated buyers of the 30 and 90 days ending then."""
-    # The window sees one row per day. Each day's sketch is then handed to the days whose span it falls in.
-    days_left = F.datediff(F.max("day").over(Window.partitionBy()), "day")
-    reach = sketches.withColumn("reach", F.least(days_left, F.lit(max(_ACTIVITY_SPANS) - 1)))
-    spread = reach.withColumn("age", F.explode(F.sequence(F.lit(0), "reach")))
-    covered = spread.groupBy(F.date_add("day", "age").alias("activity_date")).agg(
-        F.expr("sum(if(age = 0, total_orders, 0))").alias("total_orders"),
-        *(
-            _merged_estimate(F.when(F.col("age") < span, F.col("buyers"))).alias(f"buyers_{span}d")
-            for span in _ACTIVITY_SPANS
-        ),
+    # The windows see one row per day. Ninety days are three spans of thirty, which saves most of the merging.
+    by_day = Window.orderBy("day")
+    days = with_every_day(sketches, "day")
+    days = days.withColumn("span", F.hll_union_agg("buyers").over(by_day.rowsBetween(-29, 0)))
+    days = days.withColumn("buyers_30d", F.hll_sketch_estimate("span"))
+    # The union of no sketches has another size than ours, so an empty span is replaced by one of the others.
+    spans = [F.lag(F.expr("if(buyers_30d > 0, span, NULL)"), offset).over(by_day) for offset in (0, 30, 60)]
+    quarter = reduce(F.hll_union, (F.coalesce(span, *spans) for span in spans))
+    return days.select(
+        F.col("day").alias("activity_date"),
+        F.zeroifnull("total_orders").alias("total_orders"),
+        "buyers_30d",
+        F.zeroifnull(F.hll_sketch_estimate(quarter)).alias("buyers_90d"),
     )
-    return with_every_day(covered, "activity_date").fillna(0)
 
 
 def order_value_quantiles(fact: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
-from tillbook.functions.money import money_or_zero, rounded_ratio
+from tillbook.functions.money import middle_of, money_or_zero, rounded_ratio
 from tillbook.models.marts import spend_efficiency
 
 
@@ -55,7 +55,6 @@ def spend_spikes(raw_spend: DataFrame, lookback_days: int = 14, min_history: int
         (F.size("history") >= max(min_history, 1)) & (F.col("amount_ngn") > F.array_min("history") * factor)
     )
     ordered = suspects.select(*day, F.size("history").alias("history_days"), F.sort_array("history").alias("history"))
-    median = F.expr("(get(history, int((history_days - 1) div 2)) + get(history, int(history_days div 2))) / 2")
-    judged = ordered.select(*day, "history_days", median.cast("decimal(13,3)").alias("median_amount_ngn"))
+    judged = ordered.select(*day, "history_days", middle_of("history").cast("decimal(13,3)").alias("median_amount_ngn"))
     usual = F.col("median_amount_ngn")
     return judged.where((usual > 0) & (F.col("amount_ngn") > usual * factor))

@@ -28,6 +28,8 @@ from tillbook.sources.tables import empty_table
 
 _PARTITION_COLUMN = "_part"
 _WHOLE_TABLE = "all"
+# Appended batches are combined once there are this many, which keeps a stream's files and manifest few.
+_BATCH_PREFIX, _MAX_LOOSE_BATCHES = "batch:", 100
 
 
 def by_month(column: str) -> Column:
@@ -110,12 +112,10 @@ class Transaction(_Snapshot):
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Column, partitions: Collection[str]) -> None:
         """Replace some partitions by ``rows``; the others are neither read nor written."""
-        replaced = set(partitions)
-        kept = {part: folder for part, folder in self._parts(name).items() if part not in replaced}
         written = self._write_partitions(name, rows, partition_by)
-        if stray := written.keys() - replaced:
+        if stray := written.keys() - partitions:
             raise ValueError(f"rows for {name} fall outside the partitions being replaced: {sorted(stray)}")
-        self._set(name, rows.schema, kept | written)
+        self._set(name, rows.schema, self._parts_without(name, partitions) | written)
 
     def merge(
         self, name: str, changes: DataFrame, partition_by: Column, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -131,9 +131,10 @@ class Transaction(_Snapshot):
 
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows to a table and return them as written. They replace earlier rows of the same ``label``."""
+        self._combine_batches(name)
         folder = self._new_folder(name)
         rows.write.parquet(f"{self.root}/{folder}")
-        part = label or folder
+        part = label or f"{_BATCH_PREFIX}{folder}"
         self._set(name, rows.schema, self._parts(name) | {part: folder})
         return self.read(name, [part])
 
@@ -143,6 +144,17 @@ class Transaction(_Snapshot):
         if name in store:
             self._manifest["tables"][name] = store._manifest["tables"][name]
 
+    def _combine_batches(self, name: str) -> None:
+        batches = [part for part in self._parts(name) if part.startswith(_BATCH_PREFIX)]
+        if len(batches) >= _MAX_LOOSE_BATCHES:
+            rows, folder = self.read(name, batches), self._new_folder(name)
+            rows.hint("rebalance").write.parquet(f"{self.root}/{folder}")
+            self._set(name, rows.schema, self._parts_without(name, batches) | {folder: folder})
+
+    def _parts_without(self, name: str, parts: Collection[str]) -> dict[str, str]:
+        current = self._parts(name)
+        return {part: current[part] for part in current.keys() - parts}
+
     def _write_partitions(self, name: str, rows: DataFrame, partition_by: Column) -> dict[str, str]:
         folder = self._new_folder(name)
         # Rebalancing gives each partition few files, yet spreads a large one over many tasks.

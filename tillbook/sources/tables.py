@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.schemas import RAW_TABLES, Table, table_named
+from tillbook.session import concurrently
 
 
 class SchemaMismatch(ValueError):
@@ -48,7 +49,8 @@ def scan_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def scan_tables(spark: SparkSession, data_dir: str, tables: tuple[Table, ...] = RAW_TABLES) -> dict[str, DataFrame]:
     """Several verified tables of a data folder, by name."""
-    return {table.name: scan_source(spark, data_dir, table.name) for table in tables}
+    names = [table.name for table in tables]
+    return dict(zip(names, concurrently(spark, lambda name: scan_source(spark, data_dir, name), names)))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

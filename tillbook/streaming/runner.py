@@ -18,6 +18,8 @@ _LAST_BATCH = "last_batch"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting rows for the progress report would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -36,13 +38,13 @@ def start_updating(
     is recognised. The checkpoint lies inside ``target``, so that the two cannot be paired wrongly.
     """
     spark = stream.sparkSession
+    store = TableStore(spark, target)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
             # This runs stateful steps exactly once, as they must be even for a replay, and moves the rows
             # to the caller's session, where adaptive execution is on.
             rows = materialize(batch, reader=spark)
-            store = TableStore(spark, target)
             if batch_id > store.progress(_LAST_BATCH, -1):
                 with store.transaction() as pending:
                     apply(pending, rows)
