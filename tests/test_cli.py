@@ -32,10 +32,13 @@ def test_a_stream_runs_until_it_has_caught_up(spark, tmp_path):
 
 def test_options_are_typed_and_a_password_stays_out_of_sight(tmp_path):
     parse = cli.build_parser().parse_args
-    assert parse(["daily-refresh", "--source", "a", "--target", "b", "--as-of", "2026-12-31"]).as_of == date(2026, 12, 31)
+    refresh = parse(["daily-refresh", "--source", "a", "--target", "b", "--as-of", "2026-12-31"])
+    assert refresh.as_of == date(2026, 12, 31)
 
     # These credentials are made up for the test.
     connection = tmp_path / "connection.json"
-    connection.write_text(json.dumps({"url": "jdbc:postgresql://db.example/shop", "properties": {"password": "hunter2"}}))
+    connection.write_text(
+        json.dumps({"url": "jdbc:postgresql://db.example/shop", "properties": {"password": "hunter2"}})
+    )
     database = parse(["deliver-marts", "--warehouse", "a", "--database", str(connection)]).database
     assert database.properties == {"password": "hunter2"} and "hunter2" not in repr(database)

@@ -85,7 +85,13 @@ def test_ratio_is_null_for_a_null_operand_or_a_zero_divisor(spark):
         (
             "timestamp_ntz",
             {"2025-03-09 02:30:00.25": datetime(2025, 3, 9, 2, 30, 0, 250000)},
-            ["2025-01-01", "2025-01-01 24:00:00", "2025-01-01 00:00:60", "2025-01-01 00:00:00.", "2025-01-01 00:00:00Z"],
+            [
+                "2025-01-01",
+                "2025-01-01 24:00:00",
+                "2025-01-01 00:00:60",
+                "2025-01-01 00:00:00.",
+                "2025-01-01 00:00:00Z",
+            ],
         ),
     ],
 )

@@ -1,5 +1,6 @@
 """Decoding and deriving. The corrupted payloads are made up for the tests."""
 
+import random
 from datetime import timedelta
 from decimal import Decimal
 
@@ -7,11 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, frame, instant, rate_body, rows_of, sheet_body
+from tests.support import assert_matches_sql, export_rows, frame, instant, rate_body, rows_of, sheet_body
 from tillbook.ingest import derive, queries, rates, sheets
+from tillbook.ingest.exports import suspect_records
 from tillbook.models.plain_sql import ORDER_FACT_SQL
+from tillbook.quality.exports import record_faults
 from tillbook.schemas import (
     EXCHANGE_RATES,
+    EXPORT_RECORDS,
     ORDERS,
     PAYMENT_METHODS,
     PRODUCTS,
@@ -40,10 +44,35 @@ def test_unreadable_records_are_reported_or_fail_a_strict_read(spark, awkward_sh
         queries.read_csv_typed(spark, awkward_shop, strict=True).count()
 
 
+def test_the_quick_screen_passes_no_record_that_has_a_fault(spark, monkeypatch):
+    rng = random.Random(9)
+    sound = {
+        "shop_customers": f"9,{'n' * 120},a@mail.example,Ikeja,,2025-02-28",
+        "shop_products": "999999999999999999,Pan,Home,99999999.99,999999999",
+        "shop_orders": "10,9,2024-10-31 23:59:59,paid",
+        "shop_order_items": "1,2,3,10,1.00",
+        "shop_payments": "1,2,card,10.50,failed,2025-04-30 20:00:00",
+    }
+
+    def mistyped(text):
+        place = rng.randrange(len(text) + 1)
+        return text[:place] + rng.choice([*'0123469-,". \n', ""]) + text[place + rng.randrange(2) :]
+
+    load = {name: [mistyped(text) for _ in range(3000)] for name, text in sound.items()}
+    records = frame(spark, EXPORT_RECORDS, export_rows({"2027-01-01": load}))
+    screened = rows_of(record_faults(records))
+    assert 0 < len(screened) and suspect_records(records).count() < 12_000
+
+    monkeypatch.setattr("tillbook.quality.exports.suspect_records", lambda everything: everything)
+    assert screened == rows_of(record_faults(records))
+
+
 def test_repeated_header_takes_the_last_cell_that_the_row_has(spark):
     body = sheet_body(["1", "2", "3"], ["1"], ["1", "2", "", "surplus"], [], header=["clicks", "channel", "clicks"])
     bound = sheets.bind_header(sheets.sheet_rows(sheets.read_grids(responses(spark, SHEET_RESPONSES, body))))
-    assert rows_of(bound, "row_no", "clicks", "channel") == [(1, "3", "2"), (2, "1", None), (3, "", "2"), (4, None, None)]
+    assert rows_of(bound, "row_no", "clicks", "channel") == [
+        (1, "3", "2"), (2, "1", None), (3, "", "2"), (4, None, None)
+    ]
 
 
 def test_each_skipped_row_and_unreadable_response_has_its_reason(spark):
@@ -69,7 +98,14 @@ def test_binding_reports_responses_without_rows(spark, awkward_shop, tmp_path):
 
 
 def test_each_unusable_rate_response_has_its_reason(spark):
-    bodies = [rate_body(time=None), "<html>", rate_body(result="error"), rate_body(rates={}), rate_body(1e8), rate_body(time="soon")]
+    bodies = [
+        rate_body(time=None),
+        "<html>",
+        rate_body(result="error"),
+        rate_body(rates={}),
+        rate_body(1e8),
+        rate_body(time="soon"),
+    ]
     judged = rows_of(rates.judge_responses(responses(spark, RATE_RESPONSES, *bodies)))
     assert judged[0][3:] == (True, 1500.5, instant(RECEIVED), True, None)
     assert [row[-1] for row in judged[1:]] == [

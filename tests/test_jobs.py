@@ -6,7 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_shop import AWKWARD_SHOP, SOUND_LOAD
-from tests.support import assert_matches_sql, export_rows, frame, instant, land, rate_body, rows_of, sheet_body, write_folder
+from tests.support import (
+    assert_matches_sql,
+    export_rows,
+    frame,
+    instant,
+    land,
+    rate_body,
+    rows_of,
+    sheet_body,
+    write_folder,
+)
 from tillbook.models.marts import daily_revenue
 from tillbook.models.orders import order_fact, order_totals
 from tillbook.models.plain_sql import CUSTOMER_360_SQL, ENRICHED_LINES_SQL
@@ -135,7 +145,21 @@ def test_sheet_ingest_creates_its_table_survives_a_stop_and_can_be_repeated(spar
         assert spend == [(2, None, instant("2026-12-01")), (9, None, instant("2026-12-02"))]
     store = TableStore(spark, target)
     assert rows_of(store.read("sheet_rejects"), "response_id", "row_no") == [(1, 3), (3, None)]
-    assert rows_of(store.read("sheet_loads"), "response_id", "rows_found", "rows_loaded") == [(1, 3, 2), (2, 1, 1), (3, 0, 0)]
+    assert rows_of(store.read("sheet_loads"), "response_id", "rows_found", "rows_loaded") == [
+        (1, 3, 2), (2, 1, 1), (3, 0, 0)
+    ]
+
+
+def test_sheet_ingest_rewrites_only_named_months_and_a_late_response_does_not_win(spark, tmp_path, target):
+    def ingest(number, received, day):
+        body = sheet_body(["A", "Name", "Search", day, str(number)])
+        spend = ingest_sheets(
+            spark, land(tmp_path / "sheets", SHEET_RESPONSES, [(number, "log", received, body)]), target
+        )
+        return rows_of(spend, "amount_ngn"), TableStore(spark, target).folders("marketing_spend", ["202601"])
+
+    _, january = ingest(1, "2026-12-01", "2026-01-01")
+    assert ingest(2, "2026-12-09", "2026-02-01") == ingest(3, "2026-12-05", "2026-02-01") == ([(1,), (2,)], january)
 
 
 def test_rate_ingest_takes_repeated_responses_but_each_file_once(spark, tmp_path, target):

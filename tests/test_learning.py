@@ -30,7 +30,9 @@ def table(result) -> pd.DataFrame:
 
 def assert_describes_buyers(result, data_dir):
     facts = result.columns[:-1]
-    assert rows_of(result, *facts) == [tuple(row.values()) for row in run_sql(data_dir, BUYERS_AT_CUTOFF).select(facts).to_pylist()]
+    assert rows_of(result, *facts) == [
+        tuple(row.values()) for row in run_sql(data_dir, BUYERS_AT_CUTOFF).select(facts).to_pylist()
+    ]
 
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -77,7 +79,9 @@ def test_repeat_purchase_chances_beat_recency_and_a_constant(spark, usual_shop):
 
 @pytest.mark.parametrize("giant_buyer", [False, True])
 def test_value_forecast_beats_the_previous_quarter(spark, usual_shop, tmp_path, giant_buyer):
-    a_third_to_one_buyer = {ORDERS: lambda rows: rows.withColumn("customer_id", F.expr("if(order_id % 3 = 0, -1, customer_id)"))}
+    a_third_to_one_buyer = {
+        ORDERS: lambda rows: rows.withColumn("customer_id", F.expr("if(order_id % 3 = 0, -1, customer_id)"))
+    }
     data_dir = altered_copy(spark, usual_shop, tmp_path, a_third_to_one_buyer) if giant_buyer else usual_shop
     result = queries.customer_value_forecast(spark, data_dir)
     assert_describes_buyers(result, data_dir)
@@ -91,7 +95,9 @@ def test_value_forecast_beats_the_previous_quarter(spark, usual_shop, tmp_path,
 def test_revenue_forecast_beats_the_recent_mean(spark, large_shop):
     days = table(queries.daily_revenue_forecast(spark, large_shop)).sort_values("order_date")
     revenue = f"SELECT sum(order_total_ngn) FROM ({ORDER_FACT_SQL}) WHERE order_date::DATE - DATE '{TRAINING_CUTOFF}'"
-    before, after = (run_sql(large_shop, f"{revenue} BETWEEN {span}")[0][0].as_py() for span in ("-28 AND -1", "0 AND 27"))
+    before, after = (
+        run_sql(large_shop, f"{revenue} BETWEEN {span}")[0][0].as_py() for span in ("-28 AND -1", "0 AND 27")
+    )
 
     assert list(days.order_date) == [TRAINING_CUTOFF + timedelta(offset) for offset in range(28)]
     assert days.actual_revenue_ngn.sum() == after
@@ -122,7 +128,9 @@ def test_recommendations_beat_the_best_sellers(spark, usual_shop):
     offers, earlier, later = checked_offers(spark, usual_shop)
     buyers = Counter(product for owned in earlier.values() for product in owned)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = {customer: [product for product in popular if product not in owned][:10] for customer, owned in earlier.items()}
+    baseline = {
+        customer: [product for product in popular if product not in owned][:10] for customer, owned in earlier.items()
+    }
 
     def hits(offered):
         return sum(not later[customer].isdisjoint(offered[customer]) for customer in earlier)
@@ -138,7 +146,8 @@ def test_a_small_catalog_gives_all_that_remains(spark, awkward_shop):
 def test_expected_conversions_beat_one_overall_rate(spark, usual_shop):
     days = table(queries.campaign_conversion_model(spark, usual_shop))
     clicked = f"FROM marketing_spend WHERE clicks > 0 AND spend_date {{}} '{TRAINING_CUTOFF}'"
-    rate = run_sql(usual_shop, f"SELECT sum(conversions) / sum(clicks) {clicked.format('<')} AND conversions >= 0")[0][0].as_py()
+    overall = f"SELECT sum(conversions) / sum(clicks) {clicked.format('<')} AND conversions >= 0"
+    rate = run_sql(usual_shop, overall)[0][0].as_py()
 
     assert len(days) == len(run_sql(usual_shop, clicked.format(">=")))
     assert (days.expected_conversions >= 0).all()
@@ -196,14 +205,18 @@ PREDICTIONS = {
 @pytest.mark.parametrize("query", PREDICTIONS, ids=lambda query: query.__name__)
 def test_predictions_depend_neither_on_the_future_nor_on_the_files(spark, small_shop, shop_without_a_future, query):
     with_future, without = (
-        [row[-1] for row in rows_of(query(spark, shop), *PREDICTIONS[query])] for shop in (small_shop, shop_without_a_future)
+        [row[-1] for row in rows_of(query(spark, shop), *PREDICTIONS[query])] for shop in (
+            small_shop, shop_without_a_future
+        )
     )
     assert with_future and with_future == pytest.approx(without, rel=1e-9)
 
 
 @pytest.mark.parametrize("shop", ["awkward_shop", "empty_shop"])
 @pytest.mark.parametrize(
-    "query", [*PREDICTIONS, queries.rfm_customer_clusters, queries.channel_revenue_attribution], ids=lambda query: query.__name__
+    "query",
+    [*PREDICTIONS, queries.rfm_customer_clusters, queries.channel_revenue_attribution],
+    ids=lambda query: query.__name__,
 )
 def test_scant_data_gives_finite_answers(spark, request, query, shop):
     answers = table(query(spark, request.getfixturevalue(shop))).iloc[:, -1].to_numpy(float)

@@ -52,7 +52,9 @@ def test_orders_without_lines_count_and_non_buyers_get_zeros(spark):
 
 def test_growth_skips_empty_months_and_is_rounded_once(spark):
     revenue = {"01": 100, "03": 150, "04": 0, "05": 10_000_000, "06": 11_234_496}
-    growth = marts.monthly_revenue_growth(fact_of(spark, *((1, f"2026-{month}-15", value) for month, value in revenue.items())))
+    growth = marts.monthly_revenue_growth(
+        fact_of(spark, *((1, f"2026-{month}-15", value) for month, value in revenue.items()))
+    )
     assert [row[-1] for row in rows_of(growth)] == [None, 50, -100, None, Decimal("12.34")]
 
 
@@ -68,7 +70,9 @@ def test_segment_boundaries(spark):
         (91, 9): "other",
     }
     orders = [(i, as_of - timedelta(days), 1) for i, (days, count) in enumerate(expected) for _ in range(count)]
-    segments = rows_of(marts.rfm_segments(fact_of(spark, *orders), as_of), "recency_days", "frequency", "customer_segment")
+    segments = rows_of(
+        marts.rfm_segments(fact_of(spark, *orders), as_of), "recency_days", "frequency", "customer_segment"
+    )
     assert {(days, count): segment for days, count, segment in segments} == expected
 
 

@@ -66,9 +66,8 @@ def test_exact_median(spark):
 def test_as_of_join_with_most_events_at_one_instant(spark):
     history = [(10, 100), (20, None), (50, 500)]
     events = list(enumerate([5, 10, 19, 20, 70, *[50] * 100]))
-    joined = as_of_join(
-        numbers(spark, "id at", events), numbers(spark, "since value", history), event_time="at", event_id="id", since="since"
-    )
+    sides = numbers(spark, "id at", events), numbers(spark, "since value", history)
+    joined = as_of_join(*sides, event_time="at", event_id="id", since="since")
     known = [max((state for state in history if state[0] <= at), default=(None, None)) for _, at in events]
     assert rows_of(joined) == [(*event, *state) for event, state in zip(events, known)]
 

@@ -61,6 +61,16 @@ def test_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert (earlier_reader.count(), store.read("numbers").count()) == (6, 7)
 
 
+def test_appended_batches_are_combined_without_losing_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.store._MAX_LOOSE_BATCHES", 3)
+    store = TableStore(spark, str(tmp_path))
+    for number in range(7):
+        with store.transaction() as pending:
+            assert rows_of(pending.append("numbers", spark.range(number, number + 1))) == [(number,)]
+    assert rows_of(store.read("numbers")) == [(number,) for number in range(7)]
+    assert len(store.folders("numbers")) == 3
+
+
 def test_second_writer_is_refused(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     with first.transaction() as pending:

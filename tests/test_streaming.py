@@ -43,7 +43,8 @@ def test_late_older_response_does_not_overwrite_a_newer_one(spark, folders, run_
 
     land(landing, SHEET_RESPONSES, [response(1, "2026-12-10", "2020-01-01", "2026-01-01")])
     jobs.stream_sheets(spark, str(landing), target).awaitTermination()
-    late, correction = response(2, "2026-12-01", "2026-01-01", "2026-01-02", "bad"), response(3, "2026-12-11", "2020-01-01")
+    late = response(2, "2026-12-01", "2026-01-01", "2026-01-02", "bad")
+    correction = response(3, "2026-12-11", "2020-01-01")
     land(landing, SHEET_RESPONSES, [late, correction])
     run_with_a_stop(lambda: jobs.stream_sheets(spark, str(landing), target))
 
@@ -121,7 +122,9 @@ def test_payments_match_whether_they_come_before_or_after_their_order(spark, fol
 
     deliver([1, 3], [(1, "successful", "12:00"), (2, "successful", "10:00"), (404, "successful", "10:30")])
     start().awaitTermination()
-    untimely = [(3, "successful", "12:00:01"), (3, "successful", "09:59"), (3, "successful", None), (3, "failed", "10:30")]
+    untimely = [
+        (3, "successful", "12:00:01"), (3, "successful", "09:59"), (3, "successful", None), (3, "failed", "10:30")
+    ]
     deliver([2], [(1, "successful", "11:00"), *untimely])
     run_with_a_stop(start)
 

@@ -63,7 +63,8 @@ def parse_records(records: DataFrame, tables: Sequence[Table] = CORE_TABLES) ->
     """
     # A well-formed record's layout is the number of its table, which is cheaper to test than the name.
     layouts = {
-        table.name: f"if(array_size(fields) = {len(table.fields)}, {layout}, NULL)" for layout, table in enumerate(tables)
+        table.name: f"if(array_size(fields) = {len(table.fields)}, {layout}, NULL)"
+        for layout, table in enumerate(tables)
     }
     places: dict[str, list[str]] = {}
     for layout, table in enumerate(tables):

@@ -19,7 +19,8 @@ def readable(text: str, data_type: str) -> str:
     """SQL for a text's value in a declared type, or null if it is unreadable."""
     if data_type == "string":
         return text
-    spelt_right = f"regexp_full_match({text}, ' *{_FORMS[data_type.partition('(')[0]]} *') AND trim({text}) NOT LIKE '0000-%'"
+    form = _FORMS[data_type.partition("(")[0]]
+    spelt_right = f"regexp_full_match({text}, ' *{form} *') AND trim({text}) NOT LIKE '0000-%'"
     return f"if({spelt_right}, try_cast(trim({text}) AS {data_type.removesuffix('_ntz')}), NULL)"
 
 
@@ -30,13 +31,15 @@ _VALUE = " ".join(f"WHEN '{name}' THEN {readable('text', kind)}::VARCHAR" for na
 # Common table expressions: the data records, and one row per field of the well-formed ones.
 EXPORT_FIELDS = f"""
 records AS (
-    SELECT record_id, load_date, table_name, csv_text, names, regexp_extract_all(csv_text || ',', '{_FIELD}', 1) AS cells,
+    SELECT record_id, load_date, table_name, csv_text, names,
+           regexp_extract_all(csv_text || ',', '{_FIELD}', 1) AS cells,
            regexp_full_match(csv_text || ',', '({_FIELD})+') AND len(cells) = len(names) AS well_formed
     FROM export_records JOIN (VALUES {_DECLARED_COLUMNS}) declared (table_name, names) USING (table_name)
     WHERE record_no > 1),
 fields AS (
     SELECT record_id, load_date, table_name, column_name, column_name = names[1] AS is_id,
-           nullif(if(cell ^@ '"', replace(cell[2:-2], '""', '"'), cell), '') AS text, CASE column_name {_VALUE} END AS value
+           nullif(if(cell ^@ '"', replace(cell[2:-2], '""', '"'), cell), '') AS text,
+           CASE column_name {_VALUE} END AS value
     FROM (SELECT *, unnest(names) AS column_name, unnest(cells) AS cell FROM records WHERE well_formed))"""
 
 _TYPED_COLUMNS = ", ".join(
@@ -56,7 +59,8 @@ documents AS (
 grids AS (
     SELECT * EXCLUDE (grid_json), if(
         json_array_length(grid_json) > 0 AND list_distinct(json_type(grid_json, '$[*]')) = ['ARRAY']
-        AND list_has_all(['VARCHAR'], json_type(grid_json, '$[*][*]')), try_cast(grid_json AS VARCHAR[][]), NULL) AS grid
+        AND list_has_all(['VARCHAR'], json_type(grid_json, '$[*][*]')), try_cast(grid_json AS VARCHAR[][]),
+            NULL) AS grid
     FROM documents)"""
 
 _NAMED_CELLS = ", ".join(
@@ -66,15 +70,18 @@ _NAMED_CELLS = ", ".join(
 BOUND_SHEET_ROWS_SQL = f"""
 WITH {_GRIDS}
 SELECT response_id, row_no::INT AS row_no, len(cells)::INT AS cell_count, {_NAMED_CELLS}
-FROM (SELECT response_id, grid[1] AS header, unnest(grid[2:]) AS cells, unnest(range(1, len(grid))) AS row_no FROM grids)"""
+FROM (SELECT response_id, grid[1] AS header, unnest(grid[2:]) AS cells, unnest(range(1, len(grid))) AS row_no
+    FROM grids)"""
 
 GRID_DESCRIPTIONS_SQL = f"""
 WITH {_GRIDS}
 SELECT response_id, sheet_name, received_at, grid IS NOT NULL AS readable,
        (len(grid) - 1)::INT AS row_count, len(grid[1])::INT AS column_count,
-       if(readable, array_to_string([name FOR name IN {SHEET_COLUMNS} IF name NOT IN grid[1]], ','), NULL) AS missing_columns,
+       if(readable, array_to_string([name FOR name IN {SHEET_COLUMNS} IF name NOT IN grid[1]], ','),
+       NULL) AS missing_columns,
        array_to_string([name FOR name, place IN grid[1]
-                        IF name NOT IN {SHEET_COLUMNS} AND place = list_position(grid[1], name)], ',') AS unknown_columns
+                        IF name NOT IN {SHEET_COLUMNS} AND place = list_position(grid[1], name)],
+                        ',') AS unknown_columns
 FROM grids"""
 
 JUDGED_SHEET_ROWS_SQL = f"""
@@ -83,7 +90,8 @@ WITH typed AS (
            {readable("amount_ngn", "decimal(12,2)")} AS amount, {readable("clicks", "int")} AS click_count,
            {readable("conversions", "int")} AS conversion_count,
            coalesce(length(campaign_id) <= 20 AND length(campaign_name) <= 150 AND length(channel) <= 50
-                    AND day IS NOT NULL AND amount IS NOT NULL AND (click_count IS NOT NULL OR coalesce(clicks, '') = '')
+                    AND day IS NOT NULL AND amount IS NOT NULL
+                        AND (click_count IS NOT NULL OR coalesce(clicks, '') = '')
                     AND (conversion_count IS NOT NULL OR coalesce(conversions, '') = ''), false) AS accepted
     FROM ({BOUND_SHEET_ROWS_SQL}))
 SELECT * RENAME (day AS spend_date, amount AS amount_ngn, click_count AS clicks, conversion_count AS conversions)
@@ -92,7 +100,8 @@ UNION ALL BY NAME SELECT response_id, row_no, accepted FROM typed WHERE NOT acce
 
 SHEET_LOAD_REPORT_SQL = f"""
 WITH {_GRIDS}, judged AS (
-    SELECT *, row_number() OVER (PARTITION BY response_id, campaign_id, spend_date) AS nth FROM ({JUDGED_SHEET_ROWS_SQL}))
+    SELECT *, row_number() OVER (PARTITION BY response_id, campaign_id, spend_date) AS nth
+    FROM ({JUDGED_SHEET_ROWS_SQL}))
 SELECT response_id, sheet_name, received_at, grid IS NOT NULL AS readable, count(row_no) AS rows_found,
        count(*) FILTER (accepted) AS rows_loaded, count(*) FILTER (NOT accepted) AS rows_skipped,
        count(*) FILTER (accepted AND nth = 2) AS repeated_keys
@@ -100,9 +109,11 @@ FROM grids LEFT JOIN judged USING (response_id) GROUP BY ALL"""
 
 WINNING_SHEET_ROWS_SQL = f"""
 SELECT * EXCLUDE (accepted)
-FROM ({JUDGED_SHEET_ROWS_SQL}) JOIN (SELECT DISTINCT response_id, received_at AS loaded_at FROM sheet_responses) USING (response_id)
+FROM ({JUDGED_SHEET_ROWS_SQL}) JOIN (SELECT DISTINCT response_id, received_at AS loaded_at FROM sheet_responses)
+    USING (response_id)
 WHERE accepted
-QUALIFY row_number() OVER (PARTITION BY campaign_id, spend_date ORDER BY loaded_at DESC, response_id DESC, row_no DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY campaign_id, spend_date
+    ORDER BY loaded_at DESC, response_id DESC, row_no DESC) = 1"""
 
 SPEND_CHANGES_SQL = f"""
 SELECT campaign_id, spend_date, if(old.loaded_at IS NULL, 'insert', 'update') AS change_type, response_id, row_no,
@@ -118,7 +129,8 @@ SELECT DISTINCT response_id, base_currency, received_at, if(json_valid(body), bo
 FROM rate_responses"""
 
 ALL_RATES_SQL = f"""
-SELECT response_id, base_currency, result, time_last_update_utc, quote_currency, {readable("quote", "decimal(14,6)")} AS rate
+SELECT response_id, base_currency, result, time_last_update_utc, quote_currency,
+       {readable("quote", "decimal(14,6)")} AS rate
 FROM (SELECT *, unnest(json_keys(rates)) AS quote_currency, unnest(rates ->> '$.*') AS quote,
              generate_subscripts(json_keys(rates), 1) AS place FROM ({_PAYLOADS}))
 QUALIFY place = max(place) OVER (PARTITION BY response_id, quote_currency)"""
@@ -128,7 +140,8 @@ WITH judged AS (
     SELECT response_id, payload.base_currency, rate, trim(payload.time_last_update_utc, ' ') AS stated,
            coalesce(payload.time_last_update_utc, '') = '' AS used_fallback,
            CASE WHEN used_fallback THEN received_at
-                WHEN regexp_full_match(stated, '[A-Za-z]{{3}}, [0-9]{{2}} [A-Z][a-z]{{2}} [0-9]{{4}} {_CLOCK} [+-][0-9]{{4}}')
+                WHEN regexp_full_match(stated,
+                    '[A-Za-z]{{3}}, [0-9]{{2}} [A-Z][a-z]{{2}} [0-9]{{4}} {_CLOCK} [+-][0-9]{{4}}')
                 THEN try_strptime(stated[6:], '%d %b %Y %H:%M:%S %z')
                 WHEN regexp_full_match(stated, '{_DAY}T{_CLOCK}([.][0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
                 THEN try_cast(stated AS TIMESTAMPTZ) END AS fetched_at,
@@ -139,8 +152,10 @@ SELECT * EXCLUDE (stated) FROM judged WHERE accepted
 UNION ALL BY NAME SELECT response_id, base_currency, accepted FROM judged WHERE NOT accepted"""
 
 PLACEHOLDER_EMAILS_SQL = """
-SELECT customer_id, full_name, format('{}{}@example.com', translate(lower(full_name), ' ', '.'), customer_id) AS derived_email
+SELECT customer_id, full_name, format('{}{}@example.com', translate(lower(full_name), ' ', '.'),
+       customer_id) AS derived_email
 FROM shop_customers"""
 
 PRICED_LINES_SQL = """
-SELECT order_item_id, order_id, product_id, quantity, price AS unit_price FROM shop_order_items JOIN shop_products USING (product_id)"""
+SELECT order_item_id, order_id, product_id, quantity, price AS unit_price FROM shop_order_items JOIN shop_products
+       USING (product_id)"""

@@ -84,7 +84,10 @@ def judge_responses(responses: DataFrame, quote: str = HOME_CURRENCY) -> DataFra
     return judged.selectExpr(
         *_RESPONSE,
         "reject_reason IS NULL AS accepted",
-        *(f"if(reject_reason IS NULL, {column}, NULL) AS {column}" for column in ("rate", "fetched_at", "used_fallback")),
+        *(
+            f"if(reject_reason IS NULL, {column}, NULL) AS {column}"
+            for column in ("rate", "fetched_at", "used_fallback")
+        ),
         "reject_reason",
     )
 

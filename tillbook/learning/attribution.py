@@ -50,9 +50,11 @@ def attribute_revenue(spend: DataFrame, fact: DataFrame, max_channels: int = 12)
     """
     spark = spend.sparkSession
     spent, revenue = run_together(
-        spark, lambda: _daily_spend(spend, max_channels), lambda: materialize(daily_series(fact).toDF("day", "orders", "revenue"))
+        spark, lambda: _daily_spend(spend, max_channels), lambda: materialize(
+            daily_series(fact).toDF("day", "orders", "revenue")
+        )
     )
-    first_day, last_day, channels = spent.agg(F.min("day"), F.max("day"), F.sort_array(F.collect_set("channel"))).first()
+    first_day, last_day, channels = spent.selectExpr("min(day)", "max(day)", "sort_array(collect_set(channel))").first()
     days = revenue.where(F.col("day").between(first_day, last_day))
     responses = materialize(_responses(spent, days))
     equations = _normal_equations(responses, days, channels) if channels else {}
@@ -89,7 +91,9 @@ def attribute_revenue(spend: DataFrame, fact: DataFrame, max_channels: int = 12)
 def _daily_spend(spend: DataFrame, max_channels: int) -> DataFrame:
     """Spend per day and channel, with spellings merged and the smaller channels pooled."""
     channel = F.coalesce(match_form("channel"), F.lit(POOLED_CHANNEL)).alias("channel")
-    daily = materialize(spend.groupBy(channel, F.col("spend_date").alias("day")).agg(F.sum("amount_ngn").alias("amount")))
+    daily = materialize(
+        spend.groupBy(channel, F.col("spend_date").alias("day")).agg(F.sum("amount_ngn").alias("amount"))
+    )
     largest = daily.groupBy("channel").agg(F.sum("amount").alias("amount")).orderBy(F.desc("amount"), "channel")
     is_large = F.col("channel").isin([row.channel for row in largest.take(max_channels)])
     pooled = daily.withColumn("channel", F.when(is_large, F.col("channel")).otherwise(POOLED_CHANNEL))

@@ -58,11 +58,12 @@ def _snapshots(fact: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     buyers = weighted.groupBy("customer_id", "horizons_back").agg(*map(F.expr, figures)).where("orders_before > 0")
 
     weighted_days = f"{_HALF_LIFE_DAYS / math.log(2)}D * (1 - pow(0.5, tenure_days / {_HALF_LIFE_DAYS}))"
+    daily_rate = f"(recent_orders + {_PRIOR_ORDERS}) / ({weighted_days} + {_PRIOR_DAYS})"
     # Orders that the buyer's own pace, at most weekly, would have brought since the last one: a sign of leaving.
     pace = f"least(orders_before / (tenure_days - recency_days + {_PRIOR_DAYS}), 1 / 7)"
     described = buyers.selectExpr(
         "*",
-        f"ln({horizon_days} * (recent_orders + {_PRIOR_ORDERS}) / ({weighted_days} + {_PRIOR_DAYS})) AS log_usual_orders",
+        f"ln({horizon_days} * {daily_rate}) AS log_usual_orders",
         f"least(recency_days * {pace}, 10) AS missed",
     )
     return described.withColumns({name: F.expr(feature) for name, feature in _BEHAVIOUR.items()})

@@ -34,9 +34,13 @@ def expected_conversions(spend: DataFrame, cutoff: date) -> DataFrame:
     compared = campaigns.join(channels, "medium").withColumn("typical", F.expr("clicks * channel_rate"))
     variance = "try_divide(sum(pow(conversions - typical, 2) - conversions), sum(typical * typical))"
     prior = max(1 / max(compared.selectExpr(variance).first()[0] or 0.0, 1 / _MAX_PRIOR), _MIN_PRIOR)
-    lifts = compared.select("medium", "campaign_id", ((F.col("conversions") + prior) / (F.col("typical") + prior)).alias("lift"))
+    lifts = compared.select(
+        "medium", "campaign_id", ((F.col("conversions") + prior) / (F.col("typical") + prior)).alias("lift")
+    )
 
     scored = clicked.where(F.col("spend_date") >= cutoff).join(channels, "medium", "left")
     scored = scored.join(lifts, ["medium", "campaign_id"], "left")
     expected = F.col("clicks") * F.coalesce("channel_rate", F.lit(shop_rate)) * F.coalesce("lift", F.lit(1.0))
-    return scored.select("campaign_id", "spend_date", "channel", "clicks", "conversions", expected.alias("expected_conversions"))
+    return scored.select(
+        "campaign_id", "spend_date", "channel", "clicks", "conversions", expected.alias("expected_conversions")
+    )

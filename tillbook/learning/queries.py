@@ -48,7 +48,9 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str, cutoff: date = TR
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Ten products to offer each buyer that they have not bought before."""
-    return recommend(stg_order_items(spark, data_dir), stg_orders(spark, data_dir), stg_products(spark, data_dir), cutoff)
+    return recommend(
+        stg_order_items(spark, data_dir), stg_orders(spark, data_dir), stg_products(spark, data_dir), cutoff
+    )
 
 
 def campaign_conversion_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:

@@ -79,4 +79,6 @@ def _ranks_to_try(owned: DataFrame, offers: int) -> DataFrame:
     depths = owned.groupBy("customer_id").agg((F.count("*") + offers - 1).alias("last_rank"))
     # Two steps keep any one list short, even for a buyer of the whole catalog.
     starts = depths.selectExpr("*", f"explode(sequence(0L, last_rank, {_RANKS_PER_ROW}L)) AS start").hint("rebalance")
-    return starts.selectExpr("customer_id", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, last_rank))) AS rank")
+    return starts.selectExpr(
+        "customer_id", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, last_rank))) AS rank"
+    )

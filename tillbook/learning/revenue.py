@@ -31,7 +31,9 @@ def revenue_forecast(fact: DataFrame, cutoff: date, days: int = 28) -> DataFrame
     mean_revenue = float(earned) / history_days if history_days else 0.0
 
     offsets = fact.sparkSession.range(-history_days, days, numPartitions=1).selectExpr("int(id) AS offset")
-    series = offsets.join(daily, "offset", "left").fillna(0).withColumn("order_date", F.date_add(F.lit(cutoff), "offset"))
+    series = offsets.join(daily, "offset", "left").fillna(0).withColumn(
+        "order_date", F.date_add(F.lit(cutoff), "offset")
+    )
     features = calendar_effects("order_date")
     if history_days >= _DAYS_FOR_TREND:
         features["years"] = F.col("offset") / 365

@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_of, month_of
-from tillbook.functions.money import MONEY, line_value, mean_of, money_or_zero, percent_change, percentage, rounded_ratio
+from tillbook.functions.money import (
+    MONEY,
+    line_value,
+    mean_of,
+    money_or_zero,
+    percent_change,
+    percentage,
+    rounded_ratio,
+)
 
 # Segment label, most days since the last order, fewest orders. The first rule that fits applies.
 SEGMENT_RULES = (

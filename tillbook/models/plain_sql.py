@@ -7,7 +7,8 @@ The statements favour being obviously right over being fast. The tests compare t
 def ratio(numerator: str, denominator: str) -> str:
     """SQL for an exact quotient rounded to two places, in integers because DuckDB divides decimals as doubles."""
     n, d = (f"(({operand})::DECIMAL(30, 6) * 1000000)::HUGEINT" for operand in (numerator, denominator))
-    return f"((sign({n}) * sign({d}) * ((200 * abs({n}) + abs({d})) // nullif(2 * abs({d}), 0)))::DECIMAL(36, 0) * 0.01)"
+    cents = f"(200 * abs({n}) + abs({d})) // nullif(2 * abs({d}), 0)"
+    return f"((sign({n}) * sign({d}) * ({cents}))::DECIMAL(36, 0) * 0.01)"
 
 
 def segment(recency: str, frequency: str) -> str:
@@ -57,7 +58,8 @@ FROM shop_products LEFT JOIN shop_order_items USING (product_id) GROUP BY ALL"""
 
 def _revenue_per(period: str) -> str:
     return f"""
-    SELECT {period} AS order_date, count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
+    SELECT {period} AS order_date, count(DISTINCT order_id) AS total_orders,
+           count(DISTINCT customer_id) AS unique_customers,
            coalesce(sum({LINE_VALUE}), 0) AS order_value_ngn, order_value_ngn / total_orders AS average_order_value_ngn,
            coalesce(sum(quantity), 0)::BIGINT AS total_items
     FROM shop_orders LEFT JOIN shop_order_items USING (order_id) GROUP BY 1"""
@@ -76,7 +78,8 @@ SELECT this.*, prior.revenue_ngn AS previous_month_revenue_ngn,
 FROM months this ASOF LEFT JOIN months prior ON this.month > prior.month"""
 
 RFM_SEGMENTS_SQL = f"""
-SELECT customer_id, max(order_date) AS last_order_date, (DATE '2026-12-31' - last_order_date::DATE)::INT AS recency_days,
+SELECT customer_id, max(order_date) AS last_order_date,
+       (DATE '2026-12-31' - last_order_date::DATE)::INT AS recency_days,
        count(*) AS frequency, sum(order_total_ngn) AS monetary_value_ngn,
        {segment("recency_days", "frequency")} AS customer_segment
 FROM ({ORDER_FACT_SQL}) GROUP BY customer_id"""
@@ -87,4 +90,5 @@ sum(clicks)::BIGINT AS total_clicks, sum(conversions)::BIGINT AS total_conversio
 {ratio("total_spend_ngn", "total_conversions")} AS cost_per_conversion,
 {ratio("100 * total_conversions", "total_clicks")} AS conversion_rate_pct"""
 
-CAMPAIGN_PERFORMANCE_SQL = f"SELECT campaign_id, campaign_name, channel, {SPEND_EFFICIENCY} FROM marketing_spend GROUP BY 1, 2, 3"
+CAMPAIGN_PERFORMANCE_SQL = f"""
+SELECT campaign_id, campaign_name, channel, {SPEND_EFFICIENCY} FROM marketing_spend GROUP BY 1, 2, 3"""

@@ -97,7 +97,9 @@ def _pair_up_in_tiles(holdings: DataFrame, basket: list[str]) -> DataFrame:
     return _pair_up(items, partners, [*basket, "tile"]).drop("tile")
 
 
-def _skipped_meetings(met: DataFrame, skipped: DataFrame, in_wide: DataFrame, stem: list[str], min_baskets: int) -> DataFrame:
+def _skipped_meetings(
+    met: DataFrame, skipped: DataFrame, in_wide: DataFrame, stem: list[str], min_baskets: int
+) -> DataFrame:
     """For pairs that have met, the baskets that hold both items but that one of them skipped."""
     # An item skips fewer than min_baskets baskets, which bounds these lists.
     skips = skipped.groupBy(*stem, "item").agg(F.sort_array(F.collect_list("basket")).alias("item_skips"))

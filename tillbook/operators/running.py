@@ -63,7 +63,8 @@ def with_running(
     )
 
     within = Window.partitionBy(*group_by, "_slice").orderBy(*order_by)
-    local = sliced.withColumns(
+    # Each slice was written by one task and is given one again; hashing would pile several onto the same.
+    local = sliced.repartitionById(len(sliced.inputFiles()) or 1, "_slice").withColumns(
         {name: fold(value).over(within.rowsBetween(*frame)) for name, value, fold, frame in measures}
     )
     # At most two rows per shuffle partition are broadcast.
@@ -100,7 +101,9 @@ def as_of_join(events: DataFrame, history: DataFrame, *, event_time: str, event_
     ``history`` has one row per ``since``; earlier events get nulls. Both inputs are sorted into one
     timeline, so the cost grows with the sum of their sizes and not with the product.
     """
-    timeline = history.select(F.col(since).alias(event_time), F.struct(since, *history.drop(since).columns).alias("_state"))
+    timeline = history.select(
+        F.col(since).alias(event_time), F.struct(since, *history.drop(since).columns).alias("_state")
+    )
     timeline = timeline.unionByName(events, allowMissingColumns=True)
     # History rows have no event id, and nulls sort first: they precede events of the same instant.
     filled = with_running(timeline, order_by=[event_time, event_id], max_before={"_current": "_state"})

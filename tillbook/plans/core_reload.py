@@ -108,7 +108,9 @@ def load_with_quarantine(spark: SparkSession, exports: str, target: str) -> Data
         outputs[QUARANTINE] = outcomes.dropna(subset="reason")
         outputs[QUARANTINE_LOG] = count_records(records).join(counts, LOAD_AND_TABLE, "left").fillna(0)
         loads = partitions_of(records, by_day("load_date"))
-        concurrently(spark, lambda name: pending.replace_partitions(name, outputs[name], by_day("load_date"), loads), outputs)
+        concurrently(
+            spark, lambda name: pending.replace_partitions(name, outputs[name], by_day("load_date"), loads), outputs
+        )
     return store.read(QUARANTINE_LOG)
 
 
@@ -125,7 +127,9 @@ def _judge_records(spark: SparkSession, audit: ExportAudit) -> dict[str, DataFra
         columns = [*RECORD_IDENTITY, "csv_text", *table.columns, "faulty"]
         rows = records.where(F.col("table_name") == table.name).select(*columns, "reason")
         for field in table.references:
-            loaded = judged[field.references].where("reason IS NULL").selectExpr("load_date", field.name, "true AS loaded")
+            loaded = judged[field.references].where("reason IS NULL").selectExpr(
+                "load_date", field.name, "true AS loaded"
+            )
             orphaned = F.when(F.isnull("loaded"), f"parent set aside: {field.name}")
             rows = rows.join(loaded, ["load_date", field.name], "left")
             rows = rows.select(*columns, F.coalesce("reason", orphaned).alias("reason"))

@@ -47,7 +47,9 @@ def refresh_order_marts(orders: DataFrame, lines: DataFrame, target: str) -> Dat
 
 def refresh_from_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Bring the order fact and daily mart in ``target`` up to date with the orders and lines in ``source``."""
-    return refresh_order_marts(scan_source(spark, source, ORDERS.name), scan_source(spark, source, ORDER_ITEMS.name), target)
+    return refresh_order_marts(
+        scan_source(spark, source, ORDERS.name), scan_source(spark, source, ORDER_ITEMS.name), target
+    )
 
 
 def _affected_orders(orders: DataFrame, lines: DataFrame, seen: dict[str, int | None]) -> DataFrame:
@@ -56,7 +58,9 @@ def _affected_orders(orders: DataFrame, lines: DataFrame, seen: dict[str, int |
     def is_new(id_column: str) -> Column:
         return F.lit(True) if seen[id_column] is None else F.col(id_column) > seen[id_column]
 
-    extended = orders.where(~is_new("order_id")).join(lines.where(is_new("order_item_id")).select("order_id").distinct(), "order_id")
+    extended = orders.where(~is_new("order_id")).join(
+        lines.where(is_new("order_item_id")).select("order_id").distinct(), "order_id"
+    )
     return materialize(orders.where(is_new("order_id")).unionByName(extended))
 
 

@@ -58,7 +58,8 @@ FROM rate_responses JOIN ({JUDGED_RESPONSES_SQL}) judged USING (response_id) WHE
 
 EXTENDED_RATE_HISTORY_SQL = f"""
 SELECT *, false AS is_new FROM exchange_rates
-UNION ALL SELECT * REPLACE (id + (SELECT greatest(max(id), 0) FROM exchange_rates) AS id), true FROM ({NEW_OBSERVATIONS_SQL})"""
+UNION ALL SELECT * REPLACE (id + (SELECT greatest(max(id), 0) FROM exchange_rates) AS id), true
+    FROM ({NEW_OBSERVATIONS_SQL})"""
 
 # Each model's name, statement and first money column.
 _MARTS = [
@@ -95,19 +96,24 @@ _RELOADED_TABLES = ", ".join(
 )
 
 REFRESHED_BUILD_REPORT_SQL = f"""
-WITH reloaded AS (FROM ({TYPED_RECORDS_SQL}) WHERE load_date = (SELECT max(load_date) FROM ({RELOAD_LOG_SQL}) WHERE accepted)),
+WITH reloaded AS (FROM ({TYPED_RECORDS_SQL})
+    WHERE load_date = (SELECT max(load_date) FROM ({RELOAD_LOG_SQL}) WHERE accepted)),
 upserted AS ({UPSERTED_SPEND_SQL}), extended AS ({EXTENDED_RATE_HISTORY_SQL})
-FROM (WITH {_RELOADED_TABLES}, marketing_spend AS (FROM upserted), exchange_rates AS (FROM extended) {BUILD_REPORT_SQL})"""
+FROM (WITH {_RELOADED_TABLES}, marketing_spend AS (FROM upserted),
+    exchange_rates AS (FROM extended) {BUILD_REPORT_SQL})"""
 
 DELIVERED_TOTALS_SQL = " UNION ALL ".join(
-    f"""SELECT '{name}' AS model, count(*) AS row_count, sum({money}) AS value_ngn, coalesce(sum(nulls), 0)::BIGINT AS null_cells
-        FROM (SELECT {money}, list_sum(list_value(UNPACK(if(COLUMNS(*) IS NOT DISTINCT FROM NULL, 1, 0)))) AS nulls FROM ({statement}))"""
+    f"""SELECT '{name}' AS model, count(*) AS row_count, sum({money}) AS value_ngn,
+               coalesce(sum(nulls), 0)::BIGINT AS null_cells
+        FROM (SELECT {money}, list_sum(list_value(UNPACK(if(COLUMNS(*) IS NOT DISTINCT FROM NULL, 1, 0)))) AS nulls
+            FROM ({statement}))"""
     for name, statement, money in _MARTS
 )
 
 MONTHLY_CONTROL_TOTALS_SQL = f"""
 SELECT date_trunc('month', order_date)::DATE AS month, count(is_order) AS total_orders, count(sold) AS line_count,
-       coalesce(sum(sold), 0) AS line_value_ngn, count(amount) AS payment_count, coalesce(sum(amount), 0) AS payment_value_ngn
+       coalesce(sum(sold), 0) AS line_value_ngn, count(amount) AS payment_count,
+       coalesce(sum(amount), 0) AS payment_value_ngn
 FROM (SELECT order_id, true AS is_order FROM shop_orders
       UNION ALL BY NAME SELECT order_id, {LINE_VALUE} AS sold FROM shop_order_items
       UNION ALL BY NAME SELECT order_id, amount FROM shop_payments)

@@ -110,6 +110,8 @@ def publish_marts_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Deliver the seven marts to ``database``, or to one inside this process; returns totals taken there."""
-    marts = compute_marts(scan_tables(spark, data_dir, (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, MARKETING_SPEND)), as_of)
+    marts = compute_marts(
+        scan_tables(spark, data_dir, (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, MARKETING_SPEND)), as_of
+    )
     with database_or_in_process(spark, database) as destination:
         return deliver_marts(spark, marts, destination)

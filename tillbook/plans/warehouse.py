@@ -64,19 +64,25 @@ def model_layers(as_of: date | None = None) -> list[list[Model]]:
             staging("stg_payments", PAYMENTS),
             staging("stg_exchange_rate", EXCHANGE_RATES),
             Model("stg_marketing_spend", MARKETING_SPEND.key, stage_marketing_spend, (MARKETING_SPEND.name,)),
-            Model("int_order_items_enriched", ORDER_ITEMS.key, orders.enrich_lines, ("stg_order_items", "stg_products")),
+            Model(
+                "int_order_items_enriched", ORDER_ITEMS.key, orders.enrich_lines, ("stg_order_items", "stg_products")
+            ),
             Model("int_order_totals", ORDERS.key, orders.order_totals, ("stg_order_items",)),
         ],
         [
             mart("fct_orders", ORDERS.key, orders.order_fact, "stg_orders", "int_order_totals"),
-            mart("mart_product_performance", PRODUCTS.key, marts.product_performance, "stg_products", "stg_order_items"),
+            mart(
+                "mart_product_performance", PRODUCTS.key, marts.product_performance, "stg_products", "stg_order_items"
+            ),
             mart("mart_marketing_performance", campaign, marts.marketing_performance, "stg_marketing_spend"),
         ],
         [
             mart("mart_customer_360", CUSTOMERS.key, marts.customer_360, "stg_customers", "fct_orders"),
             mart("mart_daily_revenue", ("order_date",), marts.daily_revenue, "fct_orders"),
             mart("mart_monthly_revenue_growth", ("month",), marts.monthly_revenue_growth, "fct_orders"),
-            mart("mart_rfm_customer_segmentation", CUSTOMERS.key, partial(marts.rfm_segments, as_of=as_of), "fct_orders"),
+            mart(
+                "mart_rfm_customer_segmentation", CUSTOMERS.key, partial(marts.rfm_segments, as_of=as_of), "fct_orders"
+            ),
         ],
     ]
 
@@ -94,10 +100,12 @@ def audit_model(model: Model, rows: DataFrame, quick: bool = False) -> DataFrame
     """
     if quick and [dict(rows.dtypes)[column] for column in model.key] == ["bigint"]:
         (key,) = model.key
-        groups, failures = [F.shiftright(key, 6)], f"count(*) - zeroifnull(bit_count(bit_or(shiftleft(1L, int({key} & 63)))))"
+        groups = [F.shiftright(key, 6)]
+        failures = f"count(*) - zeroifnull(bit_count(bit_or(shiftleft(1L, int({key} & 63)))))"
     else:
         is_null = " OR ".join(f"{column} IS NULL" for column in model.key)
-        groups, failures = model.key, f"if(count(*) > 1 OR {is_null}, count(*), 0)"
+        groups = model.key
+        failures = f"if(count(*) > 1 OR {is_null}, count(*), 0)"
     value = f"sum({value_column(rows)})" if value_column(rows) else "NULL"
     measures = ["count(*) AS row_count", f"{failures} AS key_failures", f"CAST({value} AS {MONEY}) AS value_ngn"]
     per_group = rows.groupBy(*groups).agg(*map(F.expr, measures))

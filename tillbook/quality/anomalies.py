@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_of, utc_time
-from tillbook.functions.money import MONEY, line_value, middle_of
+from tillbook.functions.money import middle_of
+from tillbook.models.orders import order_fact_for
 from tillbook.operators.relational import join_summary
-from tillbook.operators.running import exact_median, with_running
+from tillbook.operators.running import exact_median
 from tillbook.schemas import CUSTOMERS, EXCHANGE_RATES, MARKETING_SPEND, ORDERS, PAYMENTS, Table
+from tillbook.sources.folders import materialize
 
 # The column that dates each table's rows. Products and order lines have none.
 EVENT_TIMES = {
@@ -25,29 +27,16 @@ EVENT_TIMES = {
 _PAIR = ["base_currency", "quote_currency"]
 
 
-def repeated_orders(orders: DataFrame, lines: DataFrame, within: timedelta = timedelta(minutes=10)) -> DataFrame:
-    """Orders that follow one of the same customer with the same lines by at most ``within``.
+def repeated_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders that share their customer and exact time with one of a smaller id, with their value.
 
-    Such an order was probably submitted twice, and every mart counts its value twice. Lines are
-    compared by a sum of 64-bit hashes, which ignores their order and never gathers them.
+    Such an order was probably entered twice, and every mart counts it as another purchase.
     """
-    line_hash = F.xxhash64("product_id", "quantity", "unit_price").cast("decimal(19,0)")
-    baskets = lines.groupBy("order_id").agg(
-        F.sum(line_hash).alias("contents"), F.sum(line_value()).cast(MONEY).alias("order_total_ngn")
-    )
-    sequenced = with_running(
-        orders.join(baskets, "order_id"),
-        group_by=["customer_id", "contents"],
-        order_by=["order_date", "order_id"],
-        max_before={"previous": F.struct("order_date", "order_id")},
-    )
-    gap = F.col("order_date") - F.col("previous.order_date")
-    return sequenced.where(gap <= within).select(
-        *orders.columns,
-        "order_total_ngn",
-        F.col("previous.order_id").alias("repeats_order_id"),
-        gap.cast("decimal(18,6)").alias("seconds_later"),
-    )
+    instant = ["customer_id", "order_date"]
+    groups = orders.groupBy(*instant).agg(F.min("order_id").alias("first_order_id"), F.count("*").alias("copies"))
+    repeats = materialize(join_summary(orders, groups.where("copies > 1"), instant).where("order_id > first_order_id"))
+    valued = repeats.join(order_fact_for(repeats, lines).select("order_id", "order_total_ngn"), "order_id")
+    return valued.select(*orders.columns, "order_total_ngn", "first_order_id", "copies")
 
 
 def implausible_rates(rates: DataFrame, factor: int = 3, days_around: int = 7) -> DataFrame:

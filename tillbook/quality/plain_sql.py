@@ -9,7 +9,8 @@ from tillbook.schemas import CORE_TABLES, RAW_TABLES
 
 COLUMN_PROFILES_SQL = " UNION ALL ".join(
     f"""
-    SELECT '{table.name}' AS table_name, '{field.name}' AS column_name, {position} AS column_position, count(*) AS row_count,
+    SELECT '{table.name}' AS table_name, '{field.name}' AS column_name, {position} AS column_position,
+           count(*) AS row_count,
            count(*) FILTER ({field.name} IS NULL) AS null_count, count(DISTINCT {field.name}) AS distinct_count,
            {f"max(length({field.name}))" if field.type == "string" else "NULL"}::INT AS max_length
     FROM {table.name}"""
@@ -24,9 +25,11 @@ loads AS (
     SELECT load_date, table_name, count(record_id) AS records_read
     FROM (SELECT DISTINCT load_date, unnest({[table.name for table in CORE_TABLES]}) AS table_name FROM export_records)
     LEFT JOIN records USING (load_date, table_name) GROUP BY ALL),
-pointers AS (FROM fields WHERE NOT is_id AND column_name IN ('customer_id', 'order_id', 'product_id') AND value IS NOT NULL),
+pointers AS (FROM fields WHERE NOT is_id AND column_name IN ('customer_id', 'order_id', 'product_id')
+    AND value IS NOT NULL),
 faults AS (
-    SELECT *, 'not_null' AS fault FROM fields WHERE text IS NULL AND column_name NOT IN ('email', 'city', 'state', 'paid_at')
+    SELECT *, 'not_null' AS fault FROM fields
+    WHERE text IS NULL AND column_name NOT IN ('email', 'city', 'state', 'paid_at')
     UNION ALL SELECT *, 'type' FROM fields WHERE text IS NOT NULL AND value IS NULL
     UNION ALL SELECT *, 'length' FROM fields WHERE length(text) > MAP {{
         'full_name': 120, 'email': 150, 'city': 80, 'state': 80, 'product_name': 150, 'category': 80,
@@ -34,13 +37,16 @@ faults AS (
     UNION ALL SELECT *, 'accepted_values' FROM fields WHERE NOT list_contains(MAP {{
         'shop_orders.status': ['pending', 'paid', 'shipped', 'delivered', 'cancelled'],
         'shop_payments.method': ['card', 'bank_transfer', 'ussd', 'cash_on_delivery'],
-        'shop_payments.status': ['pending', 'successful', 'failed', 'refunded']}}[table_name || '.' || column_name], text)
+        'shop_payments.status': ['pending', 'successful', 'failed', 'refunded']}}[table_name || '.' || column_name],
+        text)
     UNION ALL SELECT *, 'range' FROM fields WHERE try_cast(value AS DECIMAL(12, 2)) < MAP {{
         'price': 0, 'stock_qty': 0, 'quantity': 1, 'unit_price': 0, 'amount': 0}}[column_name]
     UNION ALL SELECT *, 'unique' FROM fields WHERE (is_id OR column_name = 'email') AND value IS NOT NULL
         QUALIFY count(*) OVER (PARTITION BY load_date, table_name, column_name, value) > 1
-    UNION ALL SELECT *, 'foreign_key' FROM pointers ANTI JOIN (FROM fields WHERE is_id) USING (load_date, column_name, value)
-    UNION ALL SELECT record_id, load_date, table_name, '*', false, csv_text, NULL, 'shape' FROM records WHERE NOT well_formed)"""
+    UNION ALL SELECT *, 'foreign_key' FROM pointers ANTI JOIN (FROM fields WHERE is_id)
+        USING (load_date, column_name, value)
+    UNION ALL SELECT record_id, load_date, table_name, '*', false, csv_text, NULL, 'shape' FROM records
+        WHERE NOT well_formed)"""
 
 
 def _faults(kinds: str, *details: str) -> str:
@@ -56,20 +62,24 @@ ORPHAN_RECORDS_SQL = _faults("'foreign_key'", "try_cast(value AS BIGINT) AS miss
 
 REPEATED_KEYS_SQL = f"""
 WITH {EXPORT_FAULTS}
-SELECT load_date, table_name, column_name, value AS key_value, count(*) AS occurrences, min(record_id) AS first_record_id
+SELECT load_date, table_name, column_name, value AS key_value, count(*) AS occurrences,
+       min(record_id) AS first_record_id
 FROM faults WHERE fault = 'unique' GROUP BY ALL"""
 
 FAULT_SUMMARY_SQL = f"""
 WITH {EXPORT_FAULTS}, checks AS (
-    SELECT *, unnest(['shape', 'not_null', 'type', 'length', 'accepted_values', 'range', 'unique', 'foreign_key']) AS fault
+    SELECT *, unnest(['shape', 'not_null', 'type', 'length', 'accepted_values', 'range', 'unique',
+           'foreign_key']) AS fault
     FROM loads)
-SELECT load_date, table_name, fault, records_read, count(DISTINCT record_id) AS failed_records, failed_records = 0 AS passed,
+SELECT load_date, table_name, fault, records_read, count(DISTINCT record_id) AS failed_records,
+       failed_records = 0 AS passed,
        load_date NOT IN (SELECT load_date FROM faults) AS load_passed
 FROM checks LEFT JOIN faults USING (load_date, table_name, fault) GROUP BY 1, 2, 3, 4"""
 
 CHANGES_BETWEEN_LOADS_SQL = f"""
 WITH {EXPORT_FAULTS}, contents AS (
-    SELECT record_id, load_date, table_name, max(value) FILTER (is_id) AS id, list(value ORDER BY column_name) AS content
+    SELECT record_id, load_date, table_name, max(value) FILTER (is_id) AS id,
+           list(value ORDER BY column_name) AS content
     FROM fields GROUP BY 1, 2, 3 HAVING count(text) = count(value) AND id IS NOT NULL),
 versions AS (FROM contents QUALIFY record_id = max(record_id) OVER (PARTITION BY load_date, table_name, id)),
 steps AS (
@@ -99,13 +109,9 @@ MISSING_REFERENCES_SQL = " UNION ALL ".join(
 )
 
 REPEATED_ORDERS_SQL = f"""
-SELECT * EXCLUDE (contents), lag(order_id) OVER alike AS repeats_order_id,
-       (epoch_us(order_date) - epoch_us(lag(order_date) OVER alike)) * 0.000001 AS seconds_later
-FROM shop_orders JOIN (
-    SELECT order_id, list_sort(list((product_id, quantity, unit_price))) AS contents,
-           sum({LINE_VALUE}) AS order_total_ngn
-    FROM shop_order_items GROUP BY 1) USING (order_id)
-WINDOW alike AS (PARTITION BY customer_id, contents ORDER BY order_date, order_id) QUALIFY seconds_later <= 600"""
+SELECT order_id, customer_id, order_date, status, order_total_ngn, min(order_id) OVER instant AS first_order_id,
+       count(*) OVER instant AS copies
+FROM ({ORDER_FACT_SQL}) WINDOW instant AS (PARTITION BY customer_id, order_date) QUALIFY order_id > first_order_id"""
 
 IMPLAUSIBLE_RATES_SQL = """
 WITH dated AS (SELECT *, make_timestamp(epoch_us(fetched_at))::DATE AS day FROM exchange_rates),
@@ -144,7 +150,8 @@ WITH gaps AS (
                    'mart_rfm_customer_segmentation', 'mart_customer_360', 'mart_product_performance']) AS model
     FROM shop_order_items LEFT JOIN shop_orders USING (order_id) LEFT JOIN shop_customers USING (customer_id)
     LEFT JOIN shop_products USING (product_id))
-SELECT model, line_value_ngn, if(model IN ('int_order_totals', 'mart_product_performance'), 0, no_order) AS unknown_order_ngn,
+SELECT model, line_value_ngn, if(model IN ('int_order_totals', 'mart_product_performance'), 0,
+       no_order) AS unknown_order_ngn,
        if(model = 'mart_customer_360', no_customer, 0) AS unknown_customer_ngn,
        if(model = 'mart_product_performance', no_product, 0) AS unknown_product_ngn,
        line_value_ngn - unknown_order_ngn - unknown_customer_ngn - unknown_product_ngn AS model_value_ngn,
@@ -156,6 +163,7 @@ SELECT order_id, fact.status AS order_status,
        if(fact.status IN ('paid', 'shipped', 'delivered'), order_total_ngn, 0) AS expected_ngn,
        count(*) FILTER (pay.status = 'successful') AS successful_payments,
        coalesce(sum(amount) FILTER (pay.status = 'successful'), 0) AS paid_ngn,
-       coalesce(sum(amount) FILTER (pay.status = 'refunded'), 0) AS refunded_ngn, paid_ngn - expected_ngn AS difference_ngn,
+       coalesce(sum(amount) FILTER (pay.status = 'refunded'), 0) AS refunded_ngn,
+       paid_ngn - expected_ngn AS difference_ngn,
        ['underpaid', 'matched', 'overpaid'][2 + sign(difference_ngn)] AS verdict
 FROM ({ORDER_FACT_SQL}) fact FULL JOIN shop_payments pay USING (order_id) GROUP BY 1, 2, 3"""

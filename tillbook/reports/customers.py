@@ -91,7 +91,9 @@ def segment_migration(orders: DataFrame, through: date) -> DataFrame:
     orders_that_matter = max(min_orders for _, _, min_orders in SEGMENT_RULES)
     active = active.withColumn("frequency", F.least(F.sum("orders").over(by_month), F.lit(orders_that_matter)))
 
-    before = _segment_at(_month_end("starts", -1), F.lag("last_order").over(by_month), F.lag("frequency").over(by_month))
+    before = _segment_at(
+        _month_end("starts", -1), F.lag("last_order").over(by_month), F.lag("frequency").over(by_month)
+    )
     spells = active.select(
         "starts",
         F.coalesce(F.lead("starts").over(by_month), F.date_add(horizon, 1)).alias("next_starts"),

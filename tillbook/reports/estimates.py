@@ -31,7 +31,8 @@ def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
 def buyers_per_period(sketches: DataFrame) -> DataFrame:
     """Exact orders and estimated distinct buyers per day, month, year and overall, from the daily sketches."""
     periods = sketches.selectExpr(
-        "*", "stack(4, 'day', day, 'month', trunc(day, 'month'), 'year', trunc(day, 'year'), 'all', NULL) AS (grain, start)"
+        "*",
+        "stack(4, 'day', day, 'month', trunc(day, 'month'), 'year', trunc(day, 'year'), 'all', NULL) AS (grain, start)",
     )
     return (
         periods.groupBy("grain", "start")

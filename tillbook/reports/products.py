@@ -24,7 +24,9 @@ def top_sellers(performance: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest sales value; ties go to the smaller id."""
     best = performance.orderBy(*_best_first()).limit(n)
     rank = F.row_number().over(Window.orderBy(*_best_first())).alias("sales_rank")
-    return best.select(rank, "product_id", "product_name", "category", "unit_sold", "number_of_orders", "sales_value_ngn")
+    return best.select(
+        rank, "product_id", "product_name", "category", "unit_sold", "number_of_orders", "sales_value_ngn"
+    )
 
 
 def category_breakdown(performance: DataFrame) -> DataFrame:
@@ -48,7 +50,9 @@ def monthly_category_leaders(lines: DataFrame, orders: DataFrame, products: Data
     # Spark applies the rank limit within each task first, so a large category is no hot group.
     rank = F.row_number().over(Window.partitionBy("month", "category").orderBy(*_best_first()))
     ranked = sales.join(products, "product_id").withColumn("sales_rank", rank).where(F.col("sales_rank") <= n)
-    return ranked.select("month", "category", "sales_rank", "product_id", "product_name", "unit_sold", "sales_value_ngn")
+    return ranked.select(
+        "month", "category", "sales_rank", "product_id", "product_name", "unit_sold", "sales_value_ngn"
+    )
 
 
 def abc_classes(performance: DataFrame) -> DataFrame:

@@ -121,7 +121,9 @@ def product_affinity_groups(
     spark: SparkSession, data_dir: str, min_orders: int = 3, min_overlap: Decimal = Decimal("0.05")
 ) -> DataFrame:
     """The catalog grouped into sets of products that frequent joint purchases connect."""
-    return baskets.affinity_groups(stg_order_items(spark, data_dir), stg_products(spark, data_dir), min_orders, min_overlap)
+    return baskets.affinity_groups(
+        stg_order_items(spark, data_dir), stg_products(spark, data_dir), min_orders, min_overlap
+    )
 
 
 def frequent_product_bundles(spark: SparkSession, data_dir: str, min_orders: int = 10, max_size: int = 5) -> DataFrame:

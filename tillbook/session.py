@@ -24,6 +24,11 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM does not compile longer methods, so beyond this Spark should not fuse a stage into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job is many short queries in an application of its own. These cut the fixed cost of planning and
+    # compiling each one; the last gives up the Python line numbers in Spark's error messages.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -55,7 +55,9 @@ def match_payments(
         still_waiting = unmatched.join(known, "order_id", "left_anti")
         run_together(
             pending.spark,
-            lambda: pending.replace_partitions(ORDER_PAYMENTS, _credit(known, unmatched, deadline), partitioning, touched),
+            lambda: pending.replace_partitions(
+                ORDER_PAYMENTS, _credit(known, unmatched, deadline), partitioning, touched
+            ),
             lambda: pending.replace_partitions(WAITING_PAYMENTS, still_waiting, partitioning, touched),
         )
 
