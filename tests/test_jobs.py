@@ -21,6 +21,7 @@ from tillbook.models.marts import daily_revenue
 from tillbook.models.orders import order_fact, order_totals
 from tillbook.models.plain_sql import CUSTOMER_360_SQL, ENRICHED_LINES_SQL
 from tillbook.plans import plain_sql, queries
+from tillbook.plans.core_export import load_core_files
 from tillbook.plans.core_reload import load_with_quarantine, reload_core_tables
 from tillbook.plans.database_sync import deliver_stored_marts
 from tillbook.plans.incremental import refresh_order_marts
@@ -39,6 +40,7 @@ from tillbook.schemas import (
     PRODUCTS,
     RATE_RESPONSES,
     SHEET_RESPONSES,
+    table_named,
 )
 from tillbook.sources.database import database_or_in_process
 from tillbook.sources.store import TableStore
@@ -125,6 +127,19 @@ def test_an_export_loads_under_the_constraints_unless_a_payment_overflows(spark,
     assert core_counts(spark, f"{target}/core") == stored
 
 
+def test_plain_csv_files_load_like_the_same_records_of_an_export(spark, tmp_path, target):
+    for name, records in SOUND_LOAD.items():
+        header = ",".join(table_named(name).columns)
+        (tmp_path / f"{name}.csv").write_bytes("\r\n".join([header, *records, ""]).encode())
+    load_core_files(spark, str(tmp_path), f"{target}/files", crlf=True)
+    exports = land(tmp_path / "exports", EXPORT_RECORDS, export_rows({"2027-01-01": SOUND_LOAD}))
+    reload_core_tables(spark, exports, f"{target}/records")
+
+    from_files, from_records = TableStore(spark, f"{target}/files"), TableStore(spark, f"{target}/records")
+    for name in SOUND_LOAD:
+        assert rows_of(from_files.read(name)) == rows_of(from_records.read(name))
+
+
 def test_sheet_ingest_creates_its_table_survives_a_stop_and_can_be_repeated(spark, tmp_path, target, stop_at_commit):
     def day(date_text, *values):
         return ["A", "Name", "Search", date_text, *values]

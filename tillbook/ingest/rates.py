@@ -16,29 +16,25 @@ _RATE_TYPE = "decimal(14,6)"
 _CODE_LENGTH = 3
 _RESPONSE = ["response_id", "base_currency", "received_at"]
 # A number as a double prints it, if it ends exactly halfway between two rates or has an exponent.
-_MAY_BE_HALFWAY = r"\.\d{6}5\z|E"
+_MAY_BE_HALFWAY = r"\.(?:\d{6}5\b|\d++E)"
 
 
 def _decode(responses: DataFrame, rates_type: str) -> DataFrame:
     """Each response with its body's ``result``, update time and ``rates``; they count only if it is ``readable``.
 
-    Rates are decoded as text, so that one bad value does not cost the response its other rates.
+    Rates are decoded as text, so that one bad value does not cost the response its other rates. On the
+    way a JSON number passes through a double. That can change its rounding only by moving it exactly
+    onto a halfway point, so in that rare case the body is decoded again with its numbers quoted.
     """
     document = parse_json_object("body", f"result string, time_last_update_utc string, rates {rates_type}")
-    decoded = responses.withColumn("document", computed_once(document))
-    return decoded.select(*responses.columns, is_well_formed("document").alias("readable"), "document.*")
-
-
-def _with_rate(quoted: DataFrame) -> DataFrame:
-    """Add ``rate``: the value of the text ``quote`` that was decoded for ``quote_currency``.
-
-    A JSON number is decoded through a double. That can change its rounding only by moving it exactly
-    onto a halfway point, so in that rare case its digits are fetched from the body again.
-    """
-    entries = F.map_entries(F.from_json(quote_json_numbers("body"), "rates map<string, string>")["rates"])
-    entry = F.try_element_at(F.filter(entries, lambda entry: entry["key"] == F.col("quote_currency")), F.lit(-1))
-    digits = F.when(F.col("quote").rlike(_MAY_BE_HALFWAY), entry["value"]).otherwise(F.col("quote"))
-    return quoted.withColumn("digits", digits).withColumn("rate", parse_value("digits", _RATE_TYPE))
+    rates, verbatim = F.col("document.rates"), F.from_json(quote_json_numbers("body"), f"rates {rates_type}")["rates"]
+    return responses.withColumn("document", computed_once(document)).select(
+        *_RESPONSE,
+        is_well_formed("document").alias("readable"),
+        "document.result",
+        "document.time_last_update_utc",
+        computed_once(F.when(rates.cast("string").rlike(_MAY_BE_HALFWAY), verbatim).otherwise(rates)).alias("rates"),
+    )
 
 
 def all_rates(responses: DataFrame) -> DataFrame:
@@ -50,9 +46,8 @@ def all_rates(responses: DataFrame) -> DataFrame:
     backwards = payloads.selectExpr("*", "reverse(map_keys(rates)) AS codes", "reverse(map_values(rates)) AS quotes")
     entries = backwards.withColumn("quote_currency", F.explode(F.array_distinct("codes")))
     quoted = entries.withColumn("quote", F.expr("element_at(quotes, int(array_position(codes, quote_currency)))"))
-    return _with_rate(quoted).select(
-        "response_id", "base_currency", "result", "time_last_update_utc", "quote_currency", "rate"
-    )
+    rate = parse_value("quote", _RATE_TYPE).alias("rate")
+    return quoted.select("response_id", "base_currency", "result", "time_last_update_utc", "quote_currency", rate)
 
 
 def resolve_fetched_at(payloads: DataFrame) -> DataFrame:
@@ -71,7 +66,7 @@ def judge_responses(responses: DataFrame, quote: str = HOME_CURRENCY) -> DataFra
         raise ValueError(f"a currency code has up to {_CODE_LENGTH} letters or digits, unlike {quote!r}")
     # Naming the one currency lets the parser skip over all the others.
     payloads = _decode(responses, f"struct<`{quote}`: string>")
-    quoted = payloads.withColumns({"quote_currency": F.lit(quote), "quote": F.col("rates")[quote]})
+    quoted = payloads.withColumn("quote", F.col("rates")[quote]).withColumn("rate", parse_value("quote", _RATE_TYPE))
     reason = (
         F.when(~F.col("readable"), "body is not a JSON object with rates")
         .when(~F.col("result").eqNullSafe("success"), "result is not success")
@@ -80,7 +75,7 @@ def judge_responses(responses: DataFrame, quote: str = HOME_CURRENCY) -> DataFra
         .when(F.isnull("fetched_at"), "update time is not readable")
         .when(F.length("base_currency") > _CODE_LENGTH, f"base currency is longer than {_CODE_LENGTH}")
     )
-    judged = resolve_fetched_at(_with_rate(quoted)).withColumn("reject_reason", reason)
+    judged = resolve_fetched_at(quoted).withColumn("reject_reason", reason)
     return judged.selectExpr(
         *_RESPONSE,
         "reject_reason IS NULL AS accepted",

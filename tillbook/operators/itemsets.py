@@ -16,7 +16,7 @@ from tillbook.operators.relational import join_summary, union_all
 from tillbook.sources.folders import materialize
 
 # Baskets with more frequent items than this are wide. It steers the work and never the result.
-WIDE_BASKET = 16
+WIDE_BASKET = 32
 # What remains of a wide basket is matched in tiles of about this many partners, on different tasks.
 _TILE = 256
 

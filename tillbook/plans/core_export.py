@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY
-from tillbook.ingest.derive import payments_for, placeholder_email, price_lines
+from tillbook.ingest.derive import payments_for, placeholder_email, price_lines, with_defaults
 from tillbook.operators.relational import union_all
 from tillbook.plans.measures import core_totals
 from tillbook.quality.tables import constraint_report
 from tillbook.schemas import CORE_TABLES, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Table
 from tillbook.session import concurrently
-from tillbook.sources.csv_files import read_export, write_export
+from tillbook.sources.csv_files import read_csv, read_export, write_export
 from tillbook.sources.folders import materialize, scratch_scope
 from tillbook.sources.store import TableStore
 from tillbook.sources.tables import scan_tables
@@ -54,19 +54,22 @@ def export_core_dataset(spark: SparkSession, source: str, output: str) -> DataFr
     """
     raw = scan_tables(spark, source, (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS))
     with scratch_scope(spark):
-        write_export(spark, consistent_dataset(*raw.values()), output)
+        folders = write_export(spark, consistent_dataset(*raw.values()), output)
+    for name, written in folders.items():
+        log.info("%s: %s", name, ", ".join(written) or "no rows, so no files")
     return _totals(_read_core_files(spark, output))
 
 
 def replace_core_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Replace the five core tables in ``target`` together, unless the new rows break a declared rule.
 
-    Either way ``bulk_load_checks`` gets the outcome of every rule. Returns the control totals of the
-    new rows, and whether they were ``accepted``.
+    Omitted columns take their defaults. Either way ``bulk_load_checks`` gets the outcome of every rule.
+    Returns the control totals of the new rows, and whether they were ``accepted``.
     """
     store = TableStore(spark, target)
     with scratch_scope(spark), store.transaction() as pending:
-        staged = dict(zip(tables, concurrently(spark, materialize, tables.values())))
+        completed = {table.name: with_defaults(tables[table.name], table) for table in CORE_TABLES}
+        staged = dict(zip(completed, concurrently(spark, materialize, completed.values())))
         accepted = pending.replace(BULK_LOAD_CHECKS, constraint_report(staged)).where("NOT passed").isEmpty()
 
         def publish(table: Table) -> None:
@@ -80,9 +83,18 @@ def replace_core_tables(spark: SparkSession, tables: Mapping[str, DataFrame], ta
         return pending.replace("bulk_load_totals", _totals(staged).withColumn("accepted", F.lit(accepted)))
 
 
-def load_core_files(spark: SparkSession, export: str, target: str) -> DataFrame:
-    """Bulk-load the CSV files exported to ``export`` into the core tables of ``target``, under their constraints."""
-    return replace_core_tables(spark, _read_core_files(spark, export), target)
+def load_core_files(spark: SparkSession, export: str, target: str, crlf: bool = False) -> DataFrame:
+    """Bulk-load the CSV files in ``export`` into the core tables of ``target``, under their constraints.
+
+    The folder is either one that :func:`export_core_dataset` wrote, or holds ``<table>.csv`` for all five
+    tables, as files or directories. Say ``crlf`` if the records of those end in a carriage return too.
+    """
+    if CUSTOMERS.name in TableStore(spark, export):
+        tables = _read_core_files(spark, export)
+    else:
+        ending = "\r\n" if crlf else "\n"
+        tables = {table.name: read_csv(spark, [f"{export}/{table.name}.csv"], table, ending) for table in CORE_TABLES}
+    return replace_core_tables(spark, tables, target)
 
 
 def _read_core_files(spark: SparkSession, export: str) -> dict[str, DataFrame]:

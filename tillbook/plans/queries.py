@@ -38,9 +38,11 @@ from tillbook.sources.folders import scratch_folder
 from tillbook.sources.tables import scan_tables, table_path
 
 
-def _catalog_database(target: str | None) -> str:
-    """A trial run names its tables apart, so that the published names never point into scratch space."""
-    return DEFAULT_DATABASE if target else f"{DEFAULT_DATABASE}_trial"
+def _catalog_target(spark: SparkSession, target: str | None, job: str) -> dict[str, str]:
+    """Where a job writes and names its tables. A trial run has its own names, and so never repoints published ones."""
+    if target:
+        return {"target": target, "database": DEFAULT_DATABASE}
+    return {"target": scratch_folder(spark, job), "database": f"{DEFAULT_DATABASE}_trial_{job}"}
 
 
 def core_dataset_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -90,20 +92,19 @@ def warehouse_build(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Build, test and publish all 16 models; returns each one's rows, key failures and money."""
-    folder = target or scratch_folder(spark, "warehouse")
-    return build_warehouse(spark, data_dir, folder, as_of, _catalog_database(target))
+    return build_warehouse(spark, data_dir, as_of=as_of, **_catalog_target(spark, target, "warehouse"))
 
 
 def daily_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Run all three loads and then the warehouse build; returns each model's rows, key failures and money."""
-    return refresh_all(spark, data_dir, target or scratch_folder(spark, "refresh"), as_of, _catalog_database(target))
+    return refresh_all(spark, data_dir, as_of=as_of, **_catalog_target(spark, target, "refresh"))
 
 
 def write_with_layout(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store orders, lines and payments for cheap date filters and key joins; returns monthly totals of the copies."""
-    return store_with_layout(spark, data_dir, target or scratch_folder(spark, "layout"), _catalog_database(target))
+    return store_with_layout(spark, data_dir, **_catalog_target(spark, target, "layout"))
 
 
 def publish_marts_to_database(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
@@ -19,7 +19,7 @@ from tillbook.schemas import CUSTOMERS, EXCHANGE_RATES, MARKETING_SPEND, ORDER_I
 from tillbook.session import concurrently
 from tillbook.sources.catalog import DEFAULT_DATABASE, ensure_database, register_table
 from tillbook.sources.folders import materialize, scratch_scope
-from tillbook.sources.store import TableStore
+from tillbook.sources.store import TableStore, Transaction
 from tillbook.sources.tables import scan_tables
 
 BUILD_REPORT = "build_report"
@@ -35,6 +35,12 @@ class Model:
     inputs: tuple[str, ...]
     is_mart: bool = False
 
+    def is_ready(self, available: Mapping[str, DataFrame]) -> bool:
+        return all(name in available for name in self.inputs)
+
+    def rows(self, available: Mapping[str, DataFrame]) -> DataFrame:
+        return self.build(*(available[name] for name in self.inputs))
+
 
 class BuildFailed(RuntimeError):
     """Models failed their key test. They and the models that depend on them were not published."""
@@ -117,14 +123,43 @@ def audit_model(model: Model, rows: DataFrame, quick: bool = False) -> DataFrame
     )
 
 
-def _audit_layer(models: list[Model], rows: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, int]]:
-    """The models' audit rows and their failures. These are counted exactly only if a quick audit finds any."""
-    for quick in (True, False):
-        audit = materialize(union_all(audit_model(model, rows[model.name], quick) for model in models))
-        failures = dict(audit.where("key_failures > 0").select("model", "key_failures").collect())
-        if not failures:
-            break
-    return audit, failures
+@dataclass
+class _Build:
+    """A build under way. ``sound`` holds the raw tables and the models that have passed so far."""
+
+    pending: Transaction
+    sound: dict[str, DataFrame]
+    failed: dict[str, int] = field(default_factory=dict)
+    audits: list[DataFrame] = field(default_factory=list)
+
+    def add_layer(self, layer: list[Model]) -> None:
+        """Build the models whose inputs are sound, write the marts among them, and withdraw what fails."""
+        built = []
+        for model in layer:
+            if model.is_ready(self.sound):
+                self.sound[model.name] = model.rows(self.sound)
+                built.append(model)
+        if not built:
+            return
+        concurrently(self.pending.spark, self._write, [model for model in built if model.is_mart])
+        self._test(built)
+        for model in built:
+            if model.name in self.failed or not model.is_ready(self.sound):
+                del self.sound[model.name]
+                self.pending.restore(model.name)
+
+    def _write(self, mart: Model) -> None:
+        self.sound[mart.name] = self.pending.replace(mart.name, self.sound[mart.name])
+
+    def _test(self, models: list[Model]) -> None:
+        """Audit the models in one job. Failures are counted exactly only if the quick audit finds any."""
+        for quick in (True, False):
+            audit = materialize(union_all(audit_model(model, self.sound[model.name], quick) for model in models))
+            failures = audit.where("key_failures > 0").select("model", "key_failures").collect()
+            if not failures:
+                break
+        self.audits.append(audit)
+        self.failed.update(failures)
 
 
 def publish_models(
@@ -143,34 +178,17 @@ def publish_models(
     """
     store = TableStore(spark, target)
     layers = model_layers(as_of)
-    sound = dict(raw)
-    failed: dict[str, int] = {}
-    audits = []
     with scratch_scope(spark), store.transaction() as pending:
+        build = _Build(pending, sound=dict(raw))
         for layer in layers:
-            built = []
-            for model in layer:
-                if sound.keys() >= set(model.inputs):
-                    sound[model.name] = model.build(*(sound[name] for name in model.inputs))
-                    built.append(model)
-            if not built:
-                continue
-            stored = [model.name for model in built if model.is_mart]
-            sound.update(zip(stored, concurrently(spark, lambda name: pending.replace(name, sound[name]), stored)))
-
-            audit, failures = _audit_layer(built, sound)
-            audits.append(audit)
-            failed |= failures
-            for model in built:
-                if model.name in failed or not sound.keys() >= set(model.inputs):
-                    del sound[model.name]
-                    pending.restore(model.name, store)
-        pending.replace(BUILD_REPORT, union_all(audits))
+            build.add_layer(layer)
+        pending.replace(BUILD_REPORT, union_all(build.audits))
 
     models = [model for layer in layers for model in layer]
-    _name_models(store, [model for model in models if model.name in sound], sound, database)
-    if failed:
-        raise BuildFailed(failed, [model.name for model in models if model.name not in sound | failed])
+    _name_models(store, [model for model in models if model.name in build.sound], build.sound, database)
+    if build.failed:
+        held_back = [model.name for model in models if model.name not in build.sound | build.failed]
+        raise BuildFailed(build.failed, held_back)
     return store.read(BUILD_REPORT)
 
 

@@ -130,7 +130,9 @@ def audit_exports(records: DataFrame, keep: Sequence[str] = ()) -> ExportAudit:
     """
 
     def check_keys() -> tuple[DataFrame, DataFrame]:
-        typed = materialize(parse_records(records).select(*RECORD_IDENTITY, *dict.fromkeys([*_KEY_COLUMNS, *keep])))
+        parsed = parse_records(records).select(*RECORD_IDENTITY, *dict.fromkeys([*_KEY_COLUMNS, *keep]))
+        # A caller that keeps more columns goes on to read them one load or table at a time.
+        typed = materialize(parsed, partition_by=LOAD_AND_TABLE if keep else ())
         return typed, materialize(_key_faults(typed))
 
     (typed, key_faults), own_faults = run_together(

@@ -19,7 +19,8 @@ from tillbook.models.plain_sql import (
 _MONTH = "date_trunc('month', order_date)::DATE"
 _BEST_FIRST = "ORDER BY sales_value_ngn DESC, product_id"
 _ORDER_DAYS = """
-SELECT unnest(generate_series(min(order_date)::DATE, max(order_date)::DATE, INTERVAL 1 DAY))::DATE AS day FROM shop_orders"""
+SELECT unnest(generate_series(min(order_date)::DATE, max(order_date)::DATE, INTERVAL 1 DAY))::DATE AS day
+FROM shop_orders"""
 
 REVENUE_OVERVIEW_SQL = f"""
 SELECT order_date, daily.total_orders, unique_customers, order_value_ngn, month, revenue_ngn AS month_revenue_ngn,
@@ -46,7 +47,8 @@ FROM shop_customers account LEFT JOIN ({ORDER_FACT_SQL}) fact USING (customer_id
 
 SALES_CUBE_SQL = f"""
 SELECT grouping(month, category, state, status)::INT AS rolled_up, month, category, state, status,
-       sum(quantity)::BIGINT AS unit_sold, count(DISTINCT order_id) AS number_of_orders, sum({LINE_VALUE}) AS sales_value_ngn
+       sum(quantity)::BIGINT AS unit_sold, count(DISTINCT order_id) AS number_of_orders,
+       sum({LINE_VALUE}) AS sales_value_ngn
 FROM shop_order_items JOIN (SELECT *, {_MONTH} AS month FROM shop_orders) USING (order_id)
 LEFT JOIN shop_products USING (product_id) LEFT JOIN shop_customers USING (customer_id)
 GROUP BY CUBE (month, category, state, status) HAVING count(*) > 0"""
@@ -75,12 +77,14 @@ FROM ({ORDER_FACT_SQL}) WINDOW history AS (PARTITION BY customer_id ORDER BY ord
 
 SEGMENT_MIGRATION_SQL = f"""
 WITH ends AS (
-    SELECT last_day(unnest(generate_series(min({_MONTH}), DATE '2026-12-01', INTERVAL 1 MONTH))) AS month_end FROM shop_orders),
+    SELECT last_day(unnest(generate_series(min({_MONTH}), DATE '2026-12-01', INTERVAL 1 MONTH))) AS month_end
+    FROM shop_orders),
 states AS (
     SELECT customer_id, month_end, {segment("month_end - max(order_date)::DATE", "count(*)")} AS to_segment
     FROM ends JOIN shop_orders ON order_date::DATE <= month_end GROUP BY 1, 2),
 moves AS (
-    SELECT *, lag(to_segment, 1, 'No Orders') OVER (PARTITION BY customer_id ORDER BY month_end) AS from_segment FROM states)
+    SELECT *, lag(to_segment, 1, 'No Orders') OVER (PARTITION BY customer_id ORDER BY month_end) AS from_segment
+    FROM states)
 SELECT month_end, from_segment, to_segment, count(*) AS customers FROM moves GROUP BY ALL"""
 
 QUINTILE_SCORES_SQL = f"""
@@ -101,7 +105,8 @@ links AS (
 reach AS (
     SELECT customer_id, customer_id AS reached FROM shop_customers
     UNION SELECT customer_id, other FROM reach JOIN links ON reached = one)
-SELECT customer_id, person_id, count(*) OVER person AS accounts, (sum(total_orders) OVER person)::BIGINT AS person_orders,
+SELECT customer_id, person_id, count(*) OVER person AS accounts,
+       (sum(total_orders) OVER person)::BIGINT AS person_orders,
        sum(lifetime_value_ngn) OVER person AS person_value_ngn
 FROM (SELECT customer_id, min(reached) AS person_id FROM reach GROUP BY 1) JOIN ({CUSTOMER_360_SQL}) USING (customer_id)
 WINDOW person AS (PARTITION BY person_id)"""
@@ -112,7 +117,8 @@ FROM ({PRODUCT_PERFORMANCE_SQL}) QUALIFY sales_rank <= 10"""
 
 CATEGORY_BREAKDOWN_SQL = f"""
 SELECT *, {ratio("100 * sales_value_ngn", "sum(sales_value_ngn) OVER ()")} AS sales_share_pct
-FROM (SELECT category, count(*) AS products, sum(unit_sold)::BIGINT AS unit_sold, sum(sales_value_ngn) AS sales_value_ngn
+FROM (SELECT category, count(*) AS products, sum(unit_sold)::BIGINT AS unit_sold,
+             sum(sales_value_ngn) AS sales_value_ngn
       FROM ({PRODUCT_PERFORMANCE_SQL}) GROUP BY 1)"""
 
 CATEGORY_LEADERS_SQL = f"""
@@ -123,7 +129,8 @@ FROM (SELECT {_MONTH} AS month, category, product_id, product_name, sum(quantity
 QUALIFY sales_rank <= 3"""
 
 ABC_CLASSES_SQL = f"""
-SELECT product_id, sales_value_ngn, sales_rank, if(total > 0, {ratio("100 * so_far", "total")}, NULL) AS cumulative_share_pct,
+SELECT product_id, sales_value_ngn, sales_rank,
+       if(total > 0, {ratio("100 * so_far", "total")}, NULL) AS cumulative_share_pct,
        CASE WHEN total <= 0 THEN 'C' WHEN so_far - sales_value_ngn < 0.8 * total THEN 'A'
             WHEN so_far - sales_value_ngn < 0.95 * total THEN 'B' ELSE 'C' END AS abc_class
 FROM (SELECT *, row_number() OVER ({_BEST_FIRST}) AS sales_rank, sum(sales_value_ngn) OVER ({_BEST_FIRST}) AS so_far,
@@ -140,7 +147,8 @@ GROUP BY 1, 2"""
 
 PAIR_AFFINITY_SQL = """
 WITH held AS (
-    SELECT *, count(*) OVER (PARTITION BY product_id) AS orders FROM (SELECT DISTINCT order_id, product_id FROM shop_order_items))
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS orders
+    FROM (SELECT DISTINCT order_id, product_id FROM shop_order_items))
 SELECT a.product_id AS product_a, b.product_id AS product_b, a.orders AS orders_a, b.orders AS orders_b,
        count(*) AS orders_together, count(*) / orders_a AS confidence_a_to_b, count(*) / orders_b AS confidence_b_to_a,
        count(*) * (SELECT count(DISTINCT order_id) FROM held) / (orders_a * orders_b) AS lift
@@ -173,8 +181,10 @@ CHANNEL_EFFICIENCY_SQL = f"""
 SELECT channel, count(DISTINCT campaign_id) AS campaigns, {SPEND_EFFICIENCY} FROM marketing_spend GROUP BY 1"""
 
 RETURN_BY_MONTH_SQL = f"""
-SELECT month, coalesce(sum(spend), 0) AS spend_ngn, coalesce(sum(revenue), 0) AS revenue_ngn, count(customer_id) AS new_buyers,
-       {ratio("revenue_ngn", "spend_ngn")} AS revenue_per_spend, {ratio("spend_ngn", "new_buyers")} AS cost_per_new_buyer
+SELECT month, coalesce(sum(spend), 0) AS spend_ngn, coalesce(sum(revenue), 0) AS revenue_ngn,
+       count(customer_id) AS new_buyers,
+       {ratio("revenue_ngn", "spend_ngn")} AS revenue_per_spend,
+       {ratio("spend_ngn", "new_buyers")} AS cost_per_new_buyer
 FROM (SELECT date_trunc('month', spend_date)::DATE AS month, amount_ngn AS spend FROM marketing_spend
       UNION ALL BY NAME SELECT {_MONTH} AS month, order_total_ngn AS revenue FROM ({ORDER_FACT_SQL})
       UNION ALL BY NAME SELECT min({_MONTH}) AS month, customer_id FROM shop_orders GROUP BY customer_id)
@@ -192,7 +202,8 @@ SELECT {_MONTH} AS month, method, count(*) AS attempts, count(*) FILTER (pay.sta
        count(*) FILTER (pay.status = 'failed') AS failed, count(*) FILTER (pay.status = 'refunded') AS refunded,
        coalesce(sum(amount) FILTER (pay.status = 'successful'), 0) AS collected_ngn,
        {ratio("100 * successful", "attempts")} AS success_rate_pct,
-       median((epoch_us(paid_at) - epoch_us(order_date)) / 6e7) FILTER (pay.status = 'successful') AS median_minutes_to_pay
+       median((epoch_us(paid_at) - epoch_us(order_date)) / 6e7) FILTER (pay.status = 'successful')
+           AS median_minutes_to_pay
 FROM shop_payments pay JOIN shop_orders USING (order_id) GROUP BY 1, 2"""
 
 LATEST_OBSERVATIONS_SQL = """
@@ -218,21 +229,25 @@ SELECT * EXCLUDE (previous), {ratio("100 * (closing_rate - previous)", "previous
 
 ORDERS_IN_USD_SQL = f"""
 WITH known AS (
-    FROM ({_POSITIVE_RATES}) WHERE base_currency = 'USD' AND quote_currency = 'NGN' QUALIFY id = max(id) OVER (PARTITION BY utc))
+    FROM ({_POSITIVE_RATES}) WHERE base_currency = 'USD' AND quote_currency = 'NGN'
+    QUALIFY id = max(id) OVER (PARTITION BY utc))
 SELECT order_id, order_date, order_total_ngn, id AS rate_id, rate, {ratio("order_total_ngn", "rate")} AS order_total_usd
 FROM ({ORDER_FACT_SQL}) ASOF LEFT JOIN known ON order_date >= utc"""
 
 # The exact figures that the estimates must come close to.
 
 EXACT_BUYERS_PER_PERIOD_SQL = """
-SELECT grain, if(grain = 'all', (SELECT min(order_date) FROM shop_orders), date_trunc(unit, order_date))::DATE AS period_start,
+SELECT grain,
+       if(grain = 'all', (SELECT min(order_date) FROM shop_orders), date_trunc(unit, order_date))::DATE AS period_start,
        count(*) AS total_orders, count(DISTINCT customer_id) AS unique_customers
-FROM (SELECT *, unnest(['day', 'month', 'year', 'all']) AS grain, unnest(['day', 'month', 'year', 'day']) AS unit FROM shop_orders)
+FROM (SELECT *, unnest(['day', 'month', 'year', 'all']) AS grain, unnest(['day', 'month', 'year', 'day']) AS unit
+      FROM shop_orders)
 GROUP BY ALL"""
 
 EXACT_ROLLING_BUYERS_SQL = f"""
 SELECT day AS activity_date, count(*) FILTER (order_date::DATE = day) AS total_orders,
-       count(DISTINCT customer_id) FILTER (order_date::DATE > day - 30) AS buyers_30d, count(DISTINCT customer_id) AS buyers_90d
+       count(DISTINCT customer_id) FILTER (order_date::DATE > day - 30) AS buyers_30d,
+       count(DISTINCT customer_id) AS buyers_90d
 FROM ({_ORDER_DAYS}) LEFT JOIN shop_orders ON order_date::DATE BETWEEN day - 89 AND day GROUP BY 1"""
 
 EXACT_CATEGORY_REACH_SQL = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -94,7 +94,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, *, partition_by: Sequence[str] = (), reader: SparkSession | None = None) -> DataFrame:
     """Write rows to shared scratch space and read them back, in their own session or in ``reader``.
 
     This cuts lineage and computes a result once for several uses. Unlike a cache it outlives the
@@ -102,5 +102,5 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     folder = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -91,6 +91,10 @@ class _Snapshot:
 class Transaction(_Snapshot):
     """Changes to a store that nobody else sees yet. Threads may write different tables at once."""
 
+    def __init__(self, committed: _Snapshot):
+        super().__init__(committed.spark, committed.root, copy.deepcopy(committed._manifest))
+        self._committed = committed
+
     def mark(self, key: str, value: Any) -> None:
         """Record progress, so that a restart knows what the stored tables already include."""
         self._manifest["progress"][key] = value
@@ -138,11 +142,11 @@ class Transaction(_Snapshot):
         self._set(name, rows.schema, self._parts(name) | {part: folder})
         return self.read(name, [part])
 
-    def restore(self, name: str, store: TableStore) -> None:
+    def restore(self, name: str) -> None:
         """Take back this transaction's changes to one table."""
         self._manifest["tables"].pop(name, None)
-        if name in store:
-            self._manifest["tables"][name] = store._manifest["tables"][name]
+        if name in self._committed:
+            self._manifest["tables"][name] = self._committed._manifest["tables"][name]
 
     def _combine_batches(self, name: str) -> None:
         batches = [part for part in self._parts(name) if part.startswith(_BATCH_PREFIX)]
@@ -184,7 +188,7 @@ class TableStore(_Snapshot):
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's writes together when it ends; an exception commits none of them."""
-        pending = Transaction(self.spark, self.root, copy.deepcopy(self._manifest))
+        pending = Transaction(self)
         yield pending
         if pending._manifest != self._manifest:
             folders.create_text(self.spark, self._manifest_path(self._version + 1), json.dumps(pending._manifest))
