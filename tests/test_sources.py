@@ -120,7 +120,7 @@ def test_reading_csv_files_fails_on_a_bad_record(spark, tmp_path, record, error)
 @pytest.mark.parametrize("table", RAW_TABLES, ids=lambda table: table.name)
 def test_every_raw_table_comes_back_from_a_database_unchanged(spark, database, tmp_path, table):
     rows = frame(spark, table, AWKWARD_SHOP[table])
-    write_jdbc(rows, database, "source_table")
+    write_jdbc(spark, database, {"source_table": rows})
     extracted = extract_table(spark, database, table.name, str(tmp_path), source_name="source_table")
     assert extracted.dtypes == rows.dtypes
     assert rows_of(extracted) == rows_of(rows)
@@ -128,7 +128,7 @@ def test_every_raw_table_comes_back_from_a_database_unchanged(spark, database, t
 
 def test_database_reads_are_balanced_over_uneven_ids(spark, database):
     ids = [-(2**63), *range(2000), *range(2**40, 2**40 + 2000), 2**63 - 1]
-    write_jdbc(frame(spark, ORDERS, [(i, 1, "2026-01-01", "paid") for i in ids]), database, ORDERS.name)
+    write_jdbc(spark, database, {ORDERS.name: frame(spark, ORDERS, [(i, 1, "2026-01-01", "paid") for i in ids])})
     sizes = [size for _, size in rows_of(read_jdbc(spark, database, ORDERS).groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == len(ids)
     assert max(sizes) <= 2 * len(ids) / database.connections
@@ -145,7 +145,7 @@ def test_rows_that_a_repeated_task_inserts_twice_never_reach_the_table(spark, da
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_the_first_time)
     spend = frame(spark, MARKETING_SPEND, AWKWARD_SHOP[MARKETING_SPEND])
-    write_jdbc(spend, database, MARKETING_SPEND.name)
+    write_jdbc(spark, database, {MARKETING_SPEND.name: spend})
     assert rows_of(read_jdbc(spark, database, MARKETING_SPEND)) == rows_of(spend)
 
 

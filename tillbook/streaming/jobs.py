@@ -34,19 +34,31 @@ def stream_rates(
 
 
 def stream_revenue(
-    spark: SparkSession, landing: str, source: str, target: str, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    source: str,
+    target: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep daily revenue current as orders land, restating old days for late orders."""
     lines = scan_source(spark, source, ORDER_ITEMS.name)
-    return keep_daily_revenue(read_landing(spark, landing, ORDERS), lines, target, interval)
+    return keep_daily_revenue(read_landing(spark, landing, ORDERS), lines, target, interval, state_partitions)
 
 
 def stream_products(
-    spark: SparkSession, landing: str, source: str, target: str, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    source: str,
+    target: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep each product's units, orders and sales value current as order lines land."""
     products = scan_source(spark, source, PRODUCTS.name)
-    return keep_product_performance(read_landing(spark, landing, ORDER_ITEMS), products, target, interval)
+    return keep_product_performance(
+        read_landing(spark, landing, ORDER_ITEMS), products, target, interval, state_partitions
+    )
 
 
 def stream_segments(

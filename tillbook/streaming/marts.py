@@ -1,7 +1,8 @@
 """Live versions of the revenue, product and customer marts.
 
-Sums are kept in the stored tables themselves. Spark's state holds only what an exact distinct count
-needs: which buyers a day has seen, and which orders a product has.
+Spark's state remembers what an exact distinct count needs: which buyers a day has seen, and which
+orders a product has. Orders are valued batch by batch, because a stream-static join would total all
+order lines again for every batch.
 """
 
 from __future__ import annotations
@@ -28,14 +29,16 @@ CUSTOMER_SEGMENTS = "customer_segments"
 _SEGMENTED_ON = "segmented_on"
 
 
-def keep_daily_revenue(orders: DataFrame, lines: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
+def keep_daily_revenue(
+    orders: DataFrame, lines: DataFrame, target: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Add a stream of orders, valued by the static ``lines``, to ``daily_revenue`` in ``target``.
 
     A late order restates its own day.
     """
     dated = orders.withColumn("day", day_of("order_date"))
     # A buyer's first order of a day adds a second row, without an order id.
-    first_visits = dated.select("day", "customer_id").distinct()
+    events = dated.unionByName(dated.select("day", "customer_id").distinct(), allowMissingColumns=True)
 
     def apply(pending: Transaction, rows: DataFrame) -> None:
         sales = order_fact_for(rows.dropna(subset="order_id"), lines).selectExpr(
@@ -51,11 +54,11 @@ def keep_daily_revenue(orders: DataFrame, lines: DataFrame, target: str, interva
         sums = (F.sum(column).alias(column) for column in sales.columns[1:])
         pending.replace(DAILY_REVENUE, union_all(parts).groupBy("order_date").agg(*sums))
 
-    return start_updating(dated.unionByName(first_visits, allowMissingColumns=True), target, apply, interval)
+    return start_updating(events, target, apply, interval, state_partitions)
 
 
 def keep_product_performance(
-    lines: DataFrame, products: DataFrame, target: str, interval: str | None = None
+    lines: DataFrame, products: DataFrame, target: str, interval: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep ``product_performance`` in ``target`` current with a stream of order lines.
 
@@ -83,7 +86,7 @@ def keep_product_performance(
             lambda stored, updates: upsert_by_key(stored, updates, ["product_id"]),
         )
 
-    return start_updating(totals, target, apply, interval)
+    return start_updating(totals, target, apply, interval, state_partitions)
 
 
 def keep_customer_segments(

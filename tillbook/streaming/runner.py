@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,8 @@ from tillbook.sources.store import TableStore, Transaction
 
 _LAST_BATCH = "last_batch"
 
-# State that is never evicted belongs on disk, with only its changes uploaded after each batch.
+# Unless the session says otherwise: state that is never evicted belongs on disk, with only its
+# changes uploaded after each batch.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,13 +32,20 @@ def read_landing(spark: SparkSession, folder: str, table: Table, files_per_batch
 
 
 def start_updating(
-    stream: DataFrame, target: str, apply: Callable[[Transaction, DataFrame], None], interval: str | None = None
+    stream: DataFrame,
+    target: str,
+    apply: Callable[[Transaction, DataFrame], None],
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Call ``apply`` for each batch, to change the tables in ``target``.
 
     The query stops once it has caught up, or with an ``interval`` such as ``"1 minute"`` keeps running.
     Spark replays the last batch after a stop; its number is committed with its changes, so a replay
     is recognised. The checkpoint lies inside ``target``, so that the two cannot be paired wrongly.
+
+    The first start fixes the number of ``state_partitions`` for good. It is the session's shuffle width
+    unless given; since every batch visits each of them, a few per core are usually better.
     """
     spark = stream.sparkSession
     store = TableStore(spark, target)
@@ -54,18 +62,24 @@ def start_updating(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_defaults(spark):
+    settings = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with _temporarily(spark, settings):
         return writer.start(checkpointLocation=f"{target}/_checkpoint")
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, for as long as a query takes to copy them."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for as long as a starting query takes to copy them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
