@@ -18,7 +18,7 @@ COLUMN_PROFILES_SQL = " UNION ALL ".join(
     for position, field in enumerate(table.fields, start=1)
 )
 
-# Common table expressions: every load and table, the references between records, and all faults.
+# Common table expressions: every load and table, the ids that records point to, and all faults.
 EXPORT_FAULTS = f"""
 {EXPORT_FIELDS},
 loads AS (

@@ -1,6 +1,7 @@
 """Named tables in Spark's catalog, so that SQL users and reporting tools can find a job's output.
 
 They are external tables: replacing one points its name at new files and leaves the old files alone.
+Locations are made absolute, since the catalog would look for a relative one inside its own warehouse.
 """
 
 from __future__ import annotations
@@ -11,18 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.sources.folders import absolute
+
 DEFAULT_DATABASE = "shop"
 
 
 def ensure_database(spark: SparkSession, database: str, folder: str) -> None:
     """Create the catalog database, at ``folder``, unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{folder}}", folder=folder)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{folder}}", folder=absolute(spark, folder))
 
 
 def register_table(spark: SparkSession, name: str, rows: DataFrame, folder: str) -> None:
     """Make ``name`` stand for ``rows``, which lie as Parquet files in ``folder``."""
     _release_name(spark, name)
-    spark.catalog.createTable(name, path=folder, source="parquet", schema=rows.schema)
+    spark.catalog.createTable(name, path=absolute(spark, folder), source="parquet", schema=rows.schema)
 
 
 def write_bucketed(
@@ -52,7 +55,7 @@ def write_bucketed(
         .write.partitionBy(*partition_by)
         .bucketBy(buckets, bucket_by)
         .sortBy(sort_by)
-        .saveAsTable(incoming, format="parquet", path=f"{folder}/{write_id}")
+        .saveAsTable(incoming, format="parquet", path=absolute(spark, f"{folder}/{write_id}"))
     )
     _release_name(spark, name)
     spark.sql(f"ALTER TABLE {incoming} RENAME TO {name}")

@@ -8,6 +8,7 @@ order lines again for every batch.
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from tillbook.functions.dates import day_of
 from tillbook.functions.money import line_value
 from tillbook.models.marts import buyer_history, days_since, segment_of, with_sales
 from tillbook.models.orders import order_fact_for
-from tillbook.operators.relational import union_all, upsert_by_key
 from tillbook.sources.folders import materialize
 from tillbook.sources.store import Transaction, by_id_range
 from tillbook.streaming.runner import start_updating
@@ -29,6 +29,27 @@ CUSTOMER_SEGMENTS = "customer_segments"
 _SEGMENTED_ON = "segmented_on"
 
 
+def _with_counts_so_far(events: DataFrame, keys: list[str]) -> DataFrame:
+    """A stream plus, in each batch, one row per key it holds with that key's number of events ``so_far``.
+
+    A streaming aggregate is combined within each task first, whereas streaming deduplication would
+    send every event of a hot key to one task.
+    """
+    return events.unionByName(events.groupBy(*keys).agg(F.count("*").alias("so_far")), allowMissingColumns=True)
+
+
+def _split_off_firsts(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The events of such a batch, and the keys that are new: all their events so far are in this batch."""
+    compared = rows.groupBy(*keys).agg(F.expr("count_if(so_far IS NULL) = max(so_far) AS is_new"))
+    return rows.where("so_far IS NULL"), compared.where("is_new")
+
+
+def _add_up(*parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the sums of all other columns of tables that may each have only some of them."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in rows.columns if column not in keys))
+
+
 def keep_daily_revenue(
     orders: DataFrame, lines: DataFrame, target: str, interval: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
@@ -36,25 +57,24 @@ def keep_daily_revenue(
 
     A late order restates its own day.
     """
-    dated = orders.withColumn("day", day_of("order_date"))
-    # A buyer's first order of a day adds a second row, without an order id.
-    events = dated.unionByName(dated.select("day", "customer_id").distinct(), allowMissingColumns=True)
+    visit = ["day", "customer_id"]
 
     def apply(pending: Transaction, rows: DataFrame) -> None:
-        sales = order_fact_for(rows.dropna(subset="order_id"), lines).selectExpr(
+        batch, first_visits = _split_off_firsts(rows, visit)
+        sales = order_fact_for(batch, lines).selectExpr(
             "date(order_date) AS order_date",
             "1 AS total_orders",
             "0 AS unique_customers",
             "order_total_ngn AS order_value_ngn",
             "total_items",
         )
-        buyers = rows.where("order_id IS NULL").selectExpr("day", "0", "1", "0", "0").toDF(*sales.columns)
+        buyers = first_visits.selectExpr("day AS order_date", "1 AS unique_customers")
         # The stored table has one row per day, so it is simply written anew.
-        parts = [sales, buyers, pending.read(DAILY_REVENUE)] if DAILY_REVENUE in pending else [sales, buyers]
-        sums = (F.sum(column).alias(column) for column in sales.columns[1:])
-        pending.replace(DAILY_REVENUE, union_all(parts).groupBy("order_date").agg(*sums))
+        stored = [pending.read(DAILY_REVENUE)] if DAILY_REVENUE in pending else []
+        pending.replace(DAILY_REVENUE, _add_up(sales, buyers, *stored, keys=["order_date"]))
 
-    return start_updating(events, target, apply, interval, state_partitions)
+    counted = _with_counts_so_far(orders.withColumn("day", day_of("order_date")), visit)
+    return start_updating(counted, target, apply, interval, state_partitions)
 
 
 def keep_product_performance(
@@ -62,31 +82,24 @@ def keep_product_performance(
 ) -> StreamingQuery:
     """Keep ``product_performance`` in ``target`` current with a stream of order lines.
 
-    The first batch stores every one of the static ``products``; later ones upsert those that sold.
+    The first batch stores every one of the static ``products``; later ones add to those that sold.
     """
-    sold = lines.select("product_id", "quantity", line_value().alias("value"))
-    first_in_order = lines.select("product_id", "order_id").distinct()
-    totals = (
-        sold.unionByName(first_in_order, allowMissingColumns=True)
-        .groupBy("product_id")
-        .agg(
-            F.sum("quantity").alias("unit_sold"),
-            F.count("order_id").alias("number_of_orders"),
-            F.sum("value").alias("sales_value_ngn"),
-        )
-    )
-    catalog = products.select("product_id", "category")
-
-    def apply(pending: Transaction, changed: DataFrame) -> None:
-        affected = catalog.join(changed, "product_id", "left_semi") if PRODUCT_PERFORMANCE in pending else catalog
-        pending.merge(
-            PRODUCT_PERFORMANCE,
-            with_sales(affected, changed),
-            by_id_range("product_id"),
-            lambda stored, updates: upsert_by_key(stored, updates, ["product_id"]),
-        )
+    catalog, holding = products.select("product_id", "category"), ["product_id", "order_id"]
 
-    return start_updating(totals, target, apply, interval, state_partitions)
+    def add(stored: DataFrame, additions: DataFrame) -> DataFrame:
+        sums = _add_up(stored.drop("category"), additions.drop("category"), keys=["product_id"])
+        return catalog.join(sums, "product_id")
+
+    def apply(pending: Transaction, rows: DataFrame) -> None:
+        batch, new_holdings = _split_off_firsts(rows, holding)
+        sold = batch.select("product_id", F.col("quantity").alias("unit_sold"), line_value().alias("sales_value_ngn"))
+        sales = _add_up(sold, new_holdings.selectExpr("product_id", "1 AS number_of_orders"), keys=["product_id"])
+        additions = catalog.join(sales, "product_id") if PRODUCT_PERFORMANCE in pending else with_sales(catalog, sales)
+        pending.merge(PRODUCT_PERFORMANCE, materialize(additions), by_id_range("product_id"), add)
+
+    return start_updating(
+        _with_counts_so_far(lines.drop("order_item_id"), holding), target, apply, interval, state_partitions
+    )
 
 
 def keep_customer_segments(
