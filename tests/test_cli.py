@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_matches_sql, land, rate_body
+from tests.support import assert_matches_sql, instant, rate_body, rows_of
 from tillbook import cli
 from tillbook.reports.plain_sql import TOP_SELLERS_SQL
 from tillbook.schemas import RATE_RESPONSES
@@ -24,10 +24,19 @@ def test_a_query_takes_its_options_and_stores_its_result(spark, small_shop, tmp_
     assert_matches_sql(stored, small_shop, f"FROM ({TOP_SELLERS_SQL}) WHERE sales_rank <= 3")
 
 
-def test_a_stream_runs_until_it_has_caught_up(spark, tmp_path):
-    landing = land(tmp_path / "landing", RATE_RESPONSES, [(1, "USD", "2026-12-01", rate_body())])
-    cli.main(["stream-rates", "--landing", landing, "--target", str(tmp_path / "target")])
-    assert TableStore(spark, str(tmp_path / "target")).read("exchange_rates").count() == 1
+@pytest.mark.parametrize("command", ["ingest-rates", "stream-rates"])
+def test_responses_landed_as_json_lines_are_loaded_once(spark, tmp_path, command):
+    landing, target = tmp_path / "rates.json", str(tmp_path / "target")
+    landing.mkdir()
+    response = {
+        "response_id": 1, "base_currency": "USD", "received_at": "2026-12-01T10:00:00", "body": rate_body(time=None)
+    }
+    (landing / "poll-1.json").write_text(json.dumps(response))
+
+    for _ in range(2):
+        cli.main([command, "--landing", str(landing), "--target", target])
+    history = TableStore(spark, target).read("exchange_rates")
+    assert rows_of(history, "rate", "fetched_at") == [(1500.5, instant("2026-12-01 10:00"))]
 
 
 def test_options_are_typed_and_a_password_stays_out_of_sight(tmp_path):

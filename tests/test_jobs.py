@@ -28,7 +28,7 @@ from tillbook.plans.incremental import refresh_order_marts
 from tillbook.plans.layout import store_with_layout
 from tillbook.plans.marketing_ingest import ingest_sheets
 from tillbook.plans.rate_ingest import ingest_rates
-from tillbook.plans.warehouse import BuildFailed, build_warehouse
+from tillbook.plans.warehouse import BuildFailed, build_warehouse, register_views
 from tillbook.quality.queries import check_stored_constraints
 from tillbook.quality.tables import constraint_report
 from tillbook.schemas import (
@@ -202,6 +202,11 @@ def test_warehouse_is_published_by_name_and_a_failed_test_holds_back_dependents(
     assert_matches_sql(spark.table("built.mart_customer_360"), awkward_shop, CUSTOMER_360_SQL)
 
 
+def test_every_model_can_be_queried_as_a_view(spark, awkward_shop):
+    register_views(spark, awkward_shop)
+    assert_matches_sql(spark.sql("SELECT * FROM mart_customer_360"), awkward_shop, CUSTOMER_360_SQL)
+
+
 def test_delivering_the_marts_twice_gives_the_same_tables(spark, awkward_shop, target):
     queries.warehouse_build(spark, awkward_shop, target)
     with database_or_in_process(spark, None) as database:

@@ -212,7 +212,15 @@ def test_predictions_depend_neither_on_the_future_nor_on_the_files(spark, small_
     assert with_future and with_future == pytest.approx(without, rel=1e-9)
 
 
-@pytest.mark.parametrize("shop", ["awkward_shop", "empty_shop"])
+@pytest.fixture(scope="module")
+def lone_buyer_shop(tmp_path_factory):
+    """One buyer, one of whose two orders has a mistyped year."""
+    orders = [(1, 1, "0026-06-01", "paid"), (2, 1, "2026-06-01", "paid")]
+    shop = {ORDERS: orders, ORDER_ITEMS: [(1, 1, 1, 1, 5), (2, 2, 1, 1, -7)], PRODUCTS: [(1, "Pan", "Home", 1, 1)]}
+    return write_folder(tmp_path_factory.mktemp("lone"), shop)
+
+
+@pytest.mark.parametrize("shop", ["awkward_shop", "lone_buyer_shop", "empty_shop"])
 @pytest.mark.parametrize(
     "query",
     [*PREDICTIONS, queries.rfm_customer_clusters, queries.channel_revenue_attribution],

@@ -151,7 +151,8 @@ def rfm_clusters(rfm: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
     }
     points = VectorAssembler(inputCols=list(coordinates), outputCol="point").transform(buyers.withColumns(coordinates))
     points = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points).transform(points)
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3).fit(points)
+    # The default block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3, solver="row").fit(points)
 
     values = [centre[-1] for centre in model.clusterCenters()]
     by_value = sorted(range(len(values)), key=values.__getitem__)

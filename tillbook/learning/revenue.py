@@ -12,35 +12,36 @@ from tillbook.models.marts import days_since
 from tillbook.sources.folders import materialize
 
 # A day counts half as much for every this many days of age, so the level follows the recent past.
+# After ten halvings it counts for nothing, which also keeps a mistyped year from stretching the series.
 _HALF_LIFE_DAYS = 120
+_MEMORY_DAYS = 10 * _HALF_LIFE_DAYS
+# Days with revenue that it takes to learn each effect.
 _DAYS_FOR_WEEKDAYS, _DAYS_FOR_TREND = 14, 120
 
 
 def revenue_forecast(fact: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
     """Forecast revenue for the ``days`` from the cutoff on, beside what those days really brought.
 
-    Trend, weekday and payday act as factors, fitted to every day since the first order, empty ones
-    included. A short history is given no trend, and under two weeks only its mean is used.
+    Trend, weekday and payday act as factors, fitted to the days since the first order, empty ones
+    included. A short history is given no trend, and of a very short one only the mean is used.
     """
     daily = fact.groupBy((-days_since("order_date", cutoff)).alias("offset")).agg(
         F.count("*").alias("actual_orders"), F.sum("order_total_ngn").alias("actual_revenue_ngn")
     )
     daily = materialize(daily)
-    first, earned = daily.where("offset < 0").selectExpr("min(offset)", "sum(greatest(actual_revenue_ngn, 0))").first()
-    history_days = -(first or 0)
-    mean_revenue = float(earned) / history_days if history_days else 0.0
+    trading = daily.where(f"offset BETWEEN -{_MEMORY_DAYS} AND -1 AND actual_revenue_ngn > 0")
+    first, trading_days, earned = trading.selectExpr("min(offset)", "count(*)", "sum(actual_revenue_ngn)").first()
+    mean_revenue = float(earned) / -first if trading_days else 0.0
 
-    offsets = fact.sparkSession.range(-history_days, days, numPartitions=1).selectExpr("int(id) AS offset")
-    series = offsets.join(daily, "offset", "left").fillna(0).withColumn(
-        "order_date", F.date_add(F.lit(cutoff), "offset")
-    )
+    offsets = fact.sparkSession.range(first or 0, days, numPartitions=1).selectExpr("int(id) AS offset")
+    calendar = offsets.withColumn("order_date", F.date_add(F.lit(cutoff), "offset"))
     features = calendar_effects("order_date")
-    if history_days >= _DAYS_FOR_TREND:
+    if trading_days >= _DAYS_FOR_TREND:
         features["years"] = F.col("offset") / 365
-    series = series.withColumns(features)
+    series = calendar.join(daily, "offset", "left").fillna(0).withColumns(features)
 
     future = series.where("offset >= 0")
-    if history_days < _DAYS_FOR_WEEKDAYS or not mean_revenue:
+    if trading_days < _DAYS_FOR_WEEKDAYS:
         scored = future.withColumn("prediction", F.lit(1.0))
     else:
         past = series.where("offset < 0").select(

@@ -16,7 +16,7 @@ from tillbook.schemas import CORE_TABLES, EXPORT_RECORDS, Table
 from tillbook.session import concurrently
 from tillbook.sources.folders import materialize, scratch_scope
 from tillbook.sources.store import TableStore, Transaction, by_day, partitions_of
-from tillbook.sources.tables import empty_table, read_verified
+from tillbook.sources.tables import empty_table, read_landed
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ def reload_core_tables(spark: SparkSession, exports: str, target: str, newest_on
     Returns ``load_log``: per load and table, the verdict and what was stored afterwards.
     """
     store = TableStore(spark, target)
-    records = read_verified(spark, exports, EXPORT_RECORDS)
+    records = read_landed(spark, exports, EXPORT_RECORDS)
     if current := store.progress(_CURRENT_LOAD):
         records = records.where(F.col("load_date") > date.fromisoformat(current))
 
@@ -92,7 +92,7 @@ def load_with_quarantine(spark: SparkSession, exports: str, target: str) -> Data
     every declared rule. Returns the number of records with each outcome, per load and table.
     """
     store = TableStore(spark, target)
-    records = read_verified(spark, exports, EXPORT_RECORDS)
+    records = read_landed(spark, exports, EXPORT_RECORDS)
     with scratch_scope(spark), store.transaction() as pending:
         judged = _judge_records(spark, audit_exports(records, keep=["csv_text", *CORE_COLUMN_TYPES]))
         outcomes = union_all(rows.select(*RECORD_IDENTITY, "csv_text", "faulty", "reason") for rows in judged.values())

@@ -13,7 +13,7 @@ from tillbook.schemas import EXCHANGE_RATES, RATE_RESPONSES
 from tillbook.session import run_together
 from tillbook.sources.folders import materialize, scratch_scope
 from tillbook.sources.store import TableStore, Transaction
-from tillbook.sources.tables import read_verified
+from tillbook.sources.tables import read_landed, read_verified
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ def ingest_rates(
         if initial and EXCHANGE_RATES.name not in pending:
             _append_history(pending, read_verified(spark, initial, EXCHANGE_RATES))
         last_stored_id = pending.progress(_LAST_ID, 0)
-        responses = claim_new_files(pending, read_verified(spark, landing, RATE_RESPONSES), f"{quote} rates")
+        responses = claim_new_files(pending, read_landed(spark, landing, RATE_RESPONSES), f"{quote} rates")
         append_rates(pending, materialize(judge_responses(responses, quote)), quote)
     return store.read(EXCHANGE_RATES.name).withColumn("is_new", F.col("id") > last_stored_id)
 

@@ -210,3 +210,12 @@ def build_warehouse(
     See :func:`publish_models`.
     """
     return publish_models(spark, scan_tables(spark, source), target, as_of, database)
+
+
+def register_views(spark: SparkSession, source: str, as_of: date | None = None) -> None:
+    """Name all 16 models as views of the session over the raw tables in ``source``; nothing is run or written."""
+    built = scan_tables(spark, source)
+    for layer in model_layers(as_of):
+        for model in layer:
+            built[model.name] = model.rows(built)
+            built[model.name].createOrReplaceTempView(model.name)

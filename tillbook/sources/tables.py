@@ -41,6 +41,25 @@ def read_verified(spark: SparkSession, location: str, table: Table) -> DataFrame
     return stored.select(*table.columns)
 
 
+def landing_options(location: str) -> dict[str, str]:
+    """How to read landed files: as JSON lines if the location's name ends in ``.json``, else as Parquet.
+
+    A fetcher can write JSON lines with no library at all. A line that breaks the schema fails the load,
+    and a time without an offset is UTC.
+    """
+    if location.rstrip("/").endswith(".json"):
+        return {"format": "json", "mode": "FAILFAST", "timeZone": "UTC"}
+    return {"format": "parquet"}
+
+
+def read_landed(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    """Landed input under its declared schema, in either format of :func:`landing_options`."""
+    options = landing_options(location)
+    if options["format"] == "parquet":
+        return read_verified(spark, location, table)
+    return spark.read.load(location, schema=table.ddl, **options)
+
+
 def scan_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table called ``name``; fails on an unknown name, a missing column or a wrong type."""
     table = table_named(name)

@@ -1,6 +1,6 @@
 """The streaming jobs, started from folders.
 
-``landing`` is a folder into which Parquet files of the streamed table are dropped; ``source`` is a data
+``landing`` is a folder into which files of the streamed table are dropped; ``source`` is a data
 folder with the static tables. A job stops when it has caught up unless it is given an ``interval``, and
 started again on the same ``target`` it carries on where it was.
 """

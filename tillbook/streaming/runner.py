@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.schemas import Table
 from tillbook.sources.folders import materialize, scratch_scope
 from tillbook.sources.store import TableStore, Transaction
+from tillbook.sources.tables import landing_options
 
 _LAST_BATCH = "last_batch"
 
@@ -27,8 +28,10 @@ _STATE_SETTINGS = {
 
 
 def read_landing(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream under the table's declared schema."""
-    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The files that land in ``folder``, as a stream under the table's declared schema."""
+    return spark.readStream.load(
+        folder, schema=table.ddl, maxFilesPerTrigger=files_per_batch, **landing_options(folder)
+    )
 
 
 def start_updating(
