@@ -8,7 +8,6 @@ import pytest
 from tests.support import assert_matches_sql, instant, rate_body, rows_of
 from tillbook import cli
 from tillbook.reports.plain_sql import TOP_SELLERS_SQL
-from tillbook.schemas import RATE_RESPONSES
 from tillbook.sources.store import TableStore
 
 

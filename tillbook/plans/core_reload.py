@@ -75,13 +75,14 @@ def _apply_load(store: TableStore, load: date, accepted: bool, audit: ExportAudi
 
 
 def _log_entries(store: TableStore | Transaction, tally: DataFrame, accepted: bool) -> DataFrame:
-    stored = union_all(core_totals(core_table(store, table), table) for table in CORE_TABLES)
-    return stored.join(tally, "table_name").select(
-        *tally.columns,
-        F.lit(accepted).alias("accepted"),
-        F.col("row_count").alias("rows_stored"),
-        F.col("value_ngn").alias("stored_value_ngn"),
-    )
+    """A load's log rows. After a refusal the stored tables are as the log last saw them, and need no new scan."""
+    totals = ["rows_stored", "stored_value_ngn"]
+    if not accepted and (current := store.progress(_CURRENT_LOAD)):
+        stored = store.read(LOAD_LOG, [current]).select("table_name", *totals)
+    else:
+        measured = union_all(core_totals(core_table(store, table), table) for table in CORE_TABLES)
+        stored = measured.select("table_name", "row_count", "value_ngn").toDF("table_name", *totals)
+    return stored.join(tally, "table_name").select(*tally.columns, F.lit(accepted).alias("accepted"), *totals)
 
 
 def load_with_quarantine(spark: SparkSession, exports: str, target: str) -> DataFrame:
