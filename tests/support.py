@@ -61,9 +61,11 @@ def write_folder(folder: Path, rows: Mapping[Table, Sequence[Sequence]]) -> str:
 
 
 def land(folder: Path, table: Table, rows: Sequence[Sequence]) -> str:
-    """Add one more file to a landing folder."""
+    """Add one more file to a landing folder. It stays hidden from a running stream until it is complete."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"delivery-{len(list(folder.iterdir()))}.parquet")
+    name = f"delivery-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(table, rows), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
     return str(folder)
 
 

@@ -78,6 +78,22 @@ def test_late_order_restates_its_day_and_a_buyer_counts_once(spark, folders, run
     assert daily == [(date(2020, 1, 1), 3, 2, 8, 4), (date(2026, 12, 31), 1, 1, 4, 2)]
 
 
+def test_a_running_stream_takes_files_as_they_land_and_leaves_the_session_as_it_was(spark, folders):
+    landing, static, target = folders
+    landing.mkdir()
+    settings = spark.conf.getAll
+    query = jobs.stream_revenue(spark, str(landing), static, target, interval="100 milliseconds", state_partitions=2)
+    try:
+        assert spark.conf.getAll == settings
+        for order in (1, 2):
+            land(landing, ORDERS, [(order, 7, "2026-01-01", "paid")])
+            query.processAllAvailable()
+            daily = TableStore(spark, target).read("daily_revenue")
+            assert rows_of(daily, "total_orders", "unique_customers") == [(order, 1)]
+    finally:
+        query.stop()
+
+
 def test_an_order_counts_once_for_a_product_across_batches(spark, folders, run_with_a_stop):
     landing, static, target = folders
     land(landing, ORDER_ITEMS, [(1, 1, 1, 1, 10), (2, 1, 2, 1, 5)])

@@ -36,7 +36,7 @@ _PARENT_NAMES = {field.references for table in CORE_TABLES for field in table.re
 _PARENT_TABLES = [table for table in CORE_TABLES if table.name in _PARENT_NAMES]
 _CHILD_TABLES = [table for table in CORE_TABLES if table.references]
 _KEY_COLUMNS = [column for table in CORE_TABLES for (column,) in table.unique_keys]
-_KEY = ["load_date", "owner_table", "column_name", "key_value"]
+_KEY = ["load_date", "column_name", "key_value"]
 
 
 def _field_tests(field: Field) -> dict[str, str]:
@@ -77,23 +77,20 @@ def record_faults(records: DataFrame, kinds: Collection[str] = RECORD_FAULTS) ->
     return suspects.select(*RECORD_IDENTITY, F.inline(_faults_within_record(kinds)))
 
 
-def _mention(column: str, owner: str, is_reference: bool) -> str:
-    return (
-        f"named_struct('column_name', '{column}', 'owner_table', '{owner}', "
-        f"'key_value', string({column}), 'is_reference', {is_reference})"
-    )
+def _mention(column: str, is_reference: bool) -> str:
+    return f"named_struct('column_name', '{column}', 'key_value', string({column}), 'is_reference', {is_reference})"
 
 
 def _key_mentions(parsed: DataFrame, tables: Sequence[Table], own: bool = True, referring: bool = True) -> DataFrame:
     """One row for each readable key that a record holds as its own or refers to.
 
-    A referring column has the name of the key it refers to, so (``owner_table``, ``column_name``,
-    ``key_value``) identifies a key on both sides, and one shuffle serves all key checks.
+    No two keys share a name, and a referring column is named like its key. So ``column_name`` and
+    ``key_value`` identify a key on both sides, and one shuffle serves all key checks.
     """
     mentions = {}
     for table in tables:
-        held = [_mention(column, table.name, False) for (column,) in table.unique_keys if own]
-        named = [_mention(field.name, field.references, True) for field in table.references if referring]
+        held = [_mention(column, is_reference=False) for (column,) in table.unique_keys if own]
+        named = [_mention(field.name, is_reference=True) for field in table.references if referring]
         mentions[table.name] = f"array({', '.join(held + named)})"
     return parsed.selectExpr(*RECORD_IDENTITY, f"inline({per_table(mentions)})").dropna(subset="key_value")
 
