@@ -205,9 +205,8 @@ PREDICTIONS = {
 @pytest.mark.parametrize("query", PREDICTIONS, ids=lambda query: query.__name__)
 def test_predictions_depend_neither_on_the_future_nor_on_the_files(spark, small_shop, shop_without_a_future, query):
     with_future, without = (
-        [row[-1] for row in rows_of(query(spark, shop), *PREDICTIONS[query])] for shop in (
-            small_shop, shop_without_a_future
-        )
+        [row[-1] for row in rows_of(query(spark, shop), *PREDICTIONS[query])]
+        for shop in (small_shop, shop_without_a_future)
     )
     assert with_future and with_future == pytest.approx(without, rel=1e-9)
 

@@ -50,9 +50,9 @@ def attribute_revenue(spend: DataFrame, fact: DataFrame, max_channels: int = 12)
     """
     spark = spend.sparkSession
     spent, revenue = run_together(
-        spark, lambda: _daily_spend(spend, max_channels), lambda: materialize(
-            daily_series(fact).toDF("day", "orders", "revenue")
-        )
+        spark,
+        lambda: _daily_spend(spend, max_channels),
+        lambda: materialize(daily_series(fact).toDF("day", "orders", "revenue")),
     )
     first_day, last_day, channels = spent.selectExpr("min(day)", "max(day)", "sort_array(collect_set(channel))").first()
     days = revenue.where(F.col("day").between(first_day, last_day))

@@ -128,9 +128,8 @@ def _judge_records(spark: SparkSession, audit: ExportAudit) -> dict[str, DataFra
         columns = [*RECORD_IDENTITY, "csv_text", *table.columns, "faulty"]
         rows = records.where(F.col("table_name") == table.name).select(*columns, "reason")
         for field in table.references:
-            loaded = judged[field.references].where("reason IS NULL").selectExpr(
-                "load_date", field.name, "true AS loaded"
-            )
+            parents = judged[field.references].where("reason IS NULL")
+            loaded = parents.selectExpr("load_date", field.name, "true AS loaded")
             orphaned = F.when(F.isnull("loaded"), f"parent set aside: {field.name}")
             rows = rows.join(loaded, ["load_date", field.name], "left")
             rows = rows.select(*columns, F.coalesce("reason", orphaned).alias("reason"))

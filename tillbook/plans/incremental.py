@@ -29,11 +29,9 @@ def refresh_order_marts(orders: DataFrame, lines: DataFrame, target: str) -> Dat
     """
     spark = orders.sparkSession
     store = TableStore(spark, target)
-    newest = spark.range(1).select(
-        orders.select(F.max("order_id")).scalar().alias("order_id"),
-        lines.select(F.max("order_item_id")).scalar().alias("order_item_id"),
-    )
-    seen, now_seen = store.progress(_SEEN_THROUGH), newest.first().asDict()
+    inputs = {"order_id": orders, "order_item_id": lines}
+    now_seen = {id_column: rows.agg(F.max(id_column)).first()[0] for id_column, rows in inputs.items()}
+    seen = store.progress(_SEEN_THROUGH)
     if seen != now_seen:
         with scratch_scope(spark), store.transaction() as pending:
             if seen is None:
@@ -58,9 +56,8 @@ def _affected_orders(orders: DataFrame, lines: DataFrame, seen: dict[str, int |
     def is_new(id_column: str) -> Column:
         return F.lit(True) if seen[id_column] is None else F.col(id_column) > seen[id_column]
 
-    extended = orders.where(~is_new("order_id")).join(
-        lines.where(is_new("order_item_id")).select("order_id").distinct(), "order_id"
-    )
+    with_new_lines = lines.where(is_new("order_item_id")).select("order_id").distinct()
+    extended = orders.where(~is_new("order_id")).join(with_new_lines, "order_id")
     return materialize(orders.where(is_new("order_id")).unionByName(extended))
 
 
