@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.session import is_local
+from tillbook.session import is_local, overridden
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
@@ -51,12 +51,17 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small UTF-8 file that readers see whole or not at all. It must not exist yet."""
+    """:func:`create_file` for UTF-8 text."""
+    create_file(spark, location, text.encode())
+
+
+def create_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that readers see whole or not at all. It must not exist yet."""
     file_system, path = _locate(spark, location)
     _, draft = _locate(spark, f"{location}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):
@@ -72,16 +77,16 @@ def _scratch_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str, *, lasting: bool = False) -> str:
     """A new folder under ``spark.checkpoint.dir``.
 
-    It is removed when the enclosing :func:`scratch_scope` ends, or else with the application.
+    It is removed when the enclosing :func:`scratch_scope` ends; without one, or if ``lasting``, with the application.
     """
     folder = f"{_scratch_root(spark).rstrip('/')}/tillbook-{purpose}-{uuid.uuid4().hex}"
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     scope = _scoped_folders.get()
-    if scope is None:
+    if lasting or scope is None:
         file_system.deleteOnExit(path)
     else:
         scope.append(folder)
@@ -112,3 +117,36 @@ def materialize(rows: DataFrame, *, partition_by: Sequence[str] = (), reader: Sp
     folder = f"{scratch_folder(spark, 'step')}/rows"
     rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """:func:`materialize` such that later joins on ``key`` do not shuffle these rows.
+
+    Every task writes a file for each bucket that it has rows of, so this suits few, large rows.
+    """
+    spark = rows.sparkSession
+    name = f"tillbook_step_{uuid.uuid4().hex}"
+    folder = absolute(spark, f"{scratch_folder(spark, 'step')}/rows")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=folder)
+    try:
+        return spark.table(name)
+    finally:
+        # The DataFrame has resolved the name, and the files of an external table outlive it.
+        spark.sql(f"DROP TABLE {name}")
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what a computation of several steps returns, and free the disk that the steps took."""
+    folder = f"{scratch_folder(spark, 'step')}/rows"
+    with freeing_disk(spark):
+        rows = compute()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def freeing_disk(spark: SparkSession) -> Iterator[None]:
+    """A :func:`scratch_scope` in which each action also drops its shuffle files as soon as it ends."""
+    with scratch_scope(spark), overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        yield
