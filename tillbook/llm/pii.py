@@ -63,8 +63,9 @@ def bootstrap_tagger(docs: DataFrame, *, n_snippets: int = 2_000, n_examples: in
     ``n_snippets`` bounds the sample: that many rows, drawn by a hash, give 200 characters each.
     """
     text, draw = text_or_empty(), F.xxhash64("doc_id", "text")
-    snippet = F.substring(text, (F.pmod(draw, F.greatest(F.length(text) - _SNIPPET_CHARS, F.lit(1))) + 1).cast("int"), _SNIPPET_CHARS)
-    sample = docs.select(draw.alias("draw"), snippet.alias("snippet")).orderBy("draw").take(n_snippets)
+    start = F.pmod(draw, F.greatest(F.length(text) - _SNIPPET_CHARS, F.lit(1))).cast("int")
+    snippets = docs.select(draw.alias("draw"), F.substring(text, start + 1, _SNIPPET_CHARS).alias("snippet"))
+    sample = snippets.orderBy("draw").take(n_snippets)
     return Tagger.fit(invent_examples([row.snippet for row in sample], n_examples))
 
 
@@ -85,7 +86,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, *, redact: bool = False)
         by_model = shared.value.tag(texts, by_pattern)
         columns = {"doc_id": piece["doc_id"], "pattern_spans": by_pattern, "model_spans": by_model}
         if redact:
-            columns["redacted"] = [_redacted(text, one + other) for text, one, other in zip(texts, by_pattern, by_model)]
+            columns["redacted"] = [_redacted(text, a + b) for text, a, b in zip(texts, by_pattern, by_model)]
         return columns
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
@@ -94,7 +95,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, *, redact: bool = False)
 
 
 def _clear_of(segments: Segments, taken: Sequence[Sequence[Span]]) -> np.ndarray:
-    """Whether each segment overlaps none of its text's spans: as many have begun before its end as are over at its start."""
+    """Whether each segment is clear of its text's spans: all that begin before its end are over at its start."""
     clear = np.ones(len(segments.text), bool)
     for text, spans in enumerate(taken):
         if spans:

@@ -42,18 +42,22 @@ _ENTITIES = {
         (("{}", "lives at {}", "Address: {}"), ("<number> <Word> <street>", "<number> <Word> <Word> <street>")),
         (("{}", "Adresse: {}"), ("<number> rue <Word>", "<number> avenue <Word>", "Calle <Word> <number>")),
     ],
-    "birth_date": [(("born on {}", "born {}", "DOB: {}", "date of birth: {}", "geboren am {}", "nacido el {}"), _DATES)],
+    "birth_date": [
+        (("born on {}", "born {}", "DOB: {}", "date of birth: {}", "geboren am {}", "nacido el {}"), _DATES),
+    ],
     "local_phone": [
         (("{}", "call {}", "phone: {}"), ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##")),
-        (("phone: {}", "Tel. {}", "mobile {}", "fax: {}"), ("0### ### ####", "0##########", "0### #######", "###-####")),
+        (("phone: {}", "Tel. {}", "mobile {}", "fax: {}"), ("0### ### ####", "0##########", "0### #######")),
     ],
     "national_id": [
         (("{}", "SSN {}", "social security number: {}"), ("###-##-####",)),
         (("passport {}", "passport no. {}", "DNI {}", "SSN: {}"), ("^########", "########^", "#########")),
     ],
-    "iban": [(("{}", "IBAN {}"), ("^^## #### #### #### #### ##", "^^####################", "^^## ^^^^ #### #### #### ##"))],
+    "iban": [
+        (("{}", "IBAN {}"), ("^^## #### #### #### #### ##", "^^####################", "^^## ^^^^ #### #### #### ##")),
+    ],
     "card_number": [(("{}", "card {}"), ("<card>",))],
-    "ipv6": [(("{}", "host {}"), ("2001:db8:~~~~:~~~:~~~~:~~:~~~~:~~~~", "2001:db8::~~~~:~~~", "fe80::~~~~:~~~~:~~~~:~~~~"))],
+    "ipv6": [(("{}", "host {}"), ("2001:db8:~~~~:~~~:~~~~:~~:~~~~:~~~~", "2001:db8::~~~~:~~~", "fe80::~~~~:~~~~"))],
     "secret": [
         ((*_SECRET_CUES, "Bearer {}"), _RANDOM_STRINGS),
         ((*_SECRET_CUES, "Bearer {}"), ("<hex>", "<HEX>", "<Word>##<word>#", "<word>####")),
@@ -75,10 +79,12 @@ _LOOK_ALIKES = (
 )
 
 # Common given names in English, French, German and Spanish, and English kinds of street.
-_GIVEN_NAMES = """Alice Ana Anna Carlos Carmen Claire Daniel David Elizabeth Emma Hans James Jane Jean Jennifer John José
-    Juan Julia Klaus Laura Linda Lucía Maria Marie Mary Michael Paul Peter Pierre Robert Sarah Sophie Thomas""".split()
+_GIVEN_NAMES = """
+    Alice Ana Anna Carlos Carmen Claire Daniel David Elizabeth Emma Hans James Jane Jean Jennifer John José
+    Juan Julia Klaus Laura Linda Lucía Maria Marie Mary Michael Paul Peter Pierre Robert Sarah Sophie Thomas
+""".split()
 _STREETS = ("Street", "Road", "Avenue", "Lane", "Drive", "Boulevard", "St", "Rd", "Ave")
-_PLAIN_WORDS = "The report was sent to us in the morning, and it is now with the others. We have read all of it.".split()
+_PLAIN_WORDS = "The report was sent to us in the morning, and it is now with the others. We have read it.".split()
 
 
 def invent_examples(snippets: Sequence[str], count: int, seed: int = 0) -> list[Example]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ OUTSIDE = 0
 
 _IMPOSSIBLE = -1e4
 _MIN_FEATURE_COUNT = 4
-_EPOCHS = 6
+_EPOCHS = 4
 _TEXTS_PER_STEP = 96
 _LEARNING_RATE = 0.6
 _L2_PENALTY = 1e-3
@@ -83,24 +84,31 @@ def fit(segments: Segments, labels: np.ndarray, n_labels: int) -> SemiCrf:
     features = features[counts >= _MIN_FEATURE_COUNT]
     model = SemiCrf(features, np.zeros((len(features) + 1, n_labels), np.float32), np.zeros((n_labels + 1,) * 2))
     rows = model.rows(segments.features)
-    _, text_starts, n_segments = np.unique(segments.text, return_index=True, return_counts=True)
-    squares = [np.full_like(model.weights, 0.1), np.full_like(model.transitions, 0.1)]
+    parameters = model.weights, model.transitions
+    squares = [np.full_like(values, 0.1) for values in parameters]
+    for batch, text in _batches(segments):
+        places = text, segments.first_token[batch], segments.n_tokens[batch] - 1
+        of_scores, of_transitions = gradients(places, model.scores(rows[batch]), model.transitions, labels[batch])
+        repeated = np.repeat(of_scores.T, rows.shape[1], 1)
+        of_weights = np.array([np.bincount(rows[batch].ravel(), x, len(model.weights)) for x in repeated], np.float32).T
+        of_weights[-1] = 0
+        for values, gradient, square in zip(parameters, (of_weights, of_transitions), squares):
+            gradient = _L2_PENALTY * values + gradient
+            square += gradient**2
+            values -= _LEARNING_RATE * gradient / np.sqrt(square)
+    return model
+
+
+def _batches(segments: Segments) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The segments of each step and their texts' places in it. Texts of like length go together, to save padding."""
+    _, starts, n_segments = np.unique(segments.text, return_index=True, return_counts=True)
+    lengths = np.maximum.reduceat(segments.first_token + segments.n_tokens, starts)
     shuffle = np.random.default_rng(0)
     for _ in range(_EPOCHS):
-        order = shuffle.permutation(len(text_starts))
-        for texts in (order[at : at + _TEXTS_PER_STEP] for at in range(0, len(order), _TEXTS_PER_STEP)):
-            batch = ranges(text_starts[texts], n_segments[texts])
-            text = np.repeat(np.arange(len(texts)), n_segments[texts])
-            places = text, segments.first_token[batch], segments.n_tokens[batch] - 1
-            of_scores, of_transitions = gradients(places, model.scores(rows[batch]), model.transitions, labels[batch])
-            repeated = np.repeat(of_scores.T, rows.shape[1], 1)
-            of_weights = np.stack([np.bincount(rows[batch].ravel(), x, len(model.weights)) for x in repeated], 1)
-            of_weights[-1] = 0
-            for values, gradient, square in zip((model.weights, model.transitions), (of_weights, of_transitions), squares):
-                gradient += _L2_PENALTY * values
-                square += gradient**2
-                values -= _LEARNING_RATE * gradient / np.sqrt(square)
-    return model
+        by_length = np.argsort(lengths * shuffle.uniform(1, 1.5, len(lengths)))
+        for at in shuffle.permutation(range(0, len(lengths), _TEXTS_PER_STEP)):
+            texts = by_length[at : at + _TEXTS_PER_STEP]
+            yield ranges(starts[texts], n_segments[texts]), np.repeat(np.arange(len(texts)), n_segments[texts])
 
 
 def gradients(
