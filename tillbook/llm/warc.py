@@ -50,11 +50,12 @@ def write_archives(
     ``about:blank``, characters that a URI cannot hold are percent-encoded, and other columns are ignored.
 
     Returns (``file``, ``n_records``, ``n_bytes``). A file is closed once it has ``file_bytes``. Tasks write hidden
-    drafts, and only those of committed tasks are published, so a lost or repeated task adds no record twice.
+    drafts, and only those of committed tasks are published, so a lost or repeated task adds no record twice. The
+    file ``_SUCCESS`` marks a finished folder.
     """
     spark = pages.sparkSession
     folder = folders.absolute(spark, folder)
-    if any(not name.startswith(("_", ".")) for name in folders.list_names(spark, folder)):
+    if any(not name.startswith(".") for name in folders.list_names(spark, folder)):
         raise FileExistsError(f"{folder} is not empty")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     suffix = ".warc" if gzip_level is None else ".warc.gz"
@@ -84,7 +85,9 @@ def write_archives(
         drafts = map_partitions(_with_originals(pages, min_revisit_bytes), write_drafts, f"name string, {sizes}")
         return map_rows(folders.materialize(drafts), publish, f"file string, {sizes}")
 
-    return folders.materialize_result(spark, archives)
+    files = folders.materialize_result(spark, archives)
+    folders.create_text(spark, f"{folder}/_SUCCESS", "")
+    return files
 
 
 def read_archives(spark: SparkSession, location: str, *, most_record_bytes: int = 1 << 30) -> DataFrame:
@@ -129,8 +132,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         F.sha2(payload, 256).alias("digest"),
     )
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))).alias("original")
-    groups = digested.where(F.length("payload") >= min_revisit_bytes).groupBy("digest").agg(first, F.count("*").alias("n"))
-    joined = digested.join(folders.materialize(groups.where("n > 1").drop("n")), "digest", "left")
+    groups = digested.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
+    repeated = groups.agg(first, F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    joined = digested.join(folders.materialize(repeated), "digest", "left")
     return joined.withColumn("original", F.expr("if(page_id <=> original.page_id, NULL, original)"))
 
 
