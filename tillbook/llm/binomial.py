@@ -25,7 +25,8 @@ def upper_bound(failures: Column, trials: Column, error: Column) -> Column:
 
 def _lower_tail(k: Column, n: Column, rate: Column) -> Column:
     """P(X <= k) for a rate of at least k / n, as P(X = k) times a sum of ratios of neighbouring terms."""
-    log_term = _log_factorial(n) - _log_factorial(k) - _log_factorial(n - k) + k * F.log(rate) + (n - k) * F.log1p(-rate)
+    log_ways = _log_factorial(n) - _log_factorial(k) - _log_factorial(n - k)
+    log_term = log_ways + k * F.log(rate) + (n - k) * F.log1p(-rate)
     # Terms further than this below k are too small to change a double.
     reach = F.ceil(10 * F.sqrt(k)) + 50
     terms = F.sequence(F.greatest(k - reach, F.lit(0)), k)

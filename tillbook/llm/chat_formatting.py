@@ -42,16 +42,16 @@ def rotate_perspectives(
     perspective, so a dialogue of only such and system turns gives no rows. A null ``conv_id`` is one more dialogue.
     Markers inside a text or name are broken up by a space, so that none can forge a turn. Other columns are ignored.
     """
-    said = turns.select("conv_id", "turn", F.col(speaker).cast("string").alias("speaker"), text_or_empty().alias("text"))
-    said = said.withColumn("text_hash", F.xxhash64("text"))
+    said = turns.select("conv_id", "turn", F.col(speaker).cast("string"), text_or_empty())
+    said = said.toDF("conv_id", "turn", "speaker", "text").withColumn("text_hash", F.xxhash64("text"))
     identity = ["conv_id", "turn", "speaker", "text_hash"]
     later_parts = materialize_result(turns.sparkSession, lambda: _later_parts(said, identity, chat, part_chars))
 
     in_order = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text_hash", "text")))
     placed = join_null_safe(said, later_parts, identity, "left")
     parts = placed.groupBy("conv_id", F.zeroifnull("part").alias("part")).agg(in_order.alias("turns"))
-    participants = said.where(F.col("speaker") != chat.system).selectExpr("conv_id", "speaker AS perspective").distinct()
-    views = join_null_safe(parts, participants.hint("rebalance"), ["conv_id"], "inner")
+    participants = said.where(F.col("speaker") != chat.system).selectExpr("conv_id", "speaker AS perspective")
+    views = join_null_safe(parts, participants.distinct().hint("rebalance"), ["conv_id"], "inner")
 
     pieces = F.transform("turns", lambda turn: _piece(turn, F.col("perspective"), chat))
     return views.withColumn("pieces", computed_once(pieces)).select(

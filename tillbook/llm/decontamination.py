@@ -88,7 +88,11 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()
     leaks = find_overlaps(docs, benchmark, leak).groupBy("doc_id")
     leaks = leaks.agg(F.count_distinct(F.struct("item_id")).alias("n_items"), worst)
     return join_null_safe(docs.select("doc_id"), leaks.hint("rebalance"), ["doc_id"], "left").selectExpr(
-        "doc_id", "worst IS NOT NULL AS contaminated", "zeroifnull(n_items) AS n_items", "worst.item_id", "worst.coverage"
+        "doc_id",
+        "worst IS NOT NULL AS contaminated",
+        "zeroifnull(n_items) AS n_items",
+        "worst.item_id",
+        "worst.coverage",
     )
 
 
@@ -114,14 +118,15 @@ def _seeds(items: DataFrame, leak: Leak) -> DataFrame:
     If an item's crowded seeds are too few to make a leak, they are left out and presumed to match.
     """
     needed = F.expr(f"(size(tokens) * {leak.percent} + 99) div 100").alias("needed")
-    seeds = items.select("item", needed, F.posexplode(window_hashes(F.col("tokens"), leak.min_match)).alias("start", "seed"))
+    windows = window_hashes(F.col("tokens"), leak.min_match)
+    seeds = items.select("item", needed, F.posexplode(windows).alias("start", "seed"))
     holders = seeds.groupBy("seed").agg((F.count_distinct("item") > leak.crowd).alias("crowded"))
     per_item = join_summary(seeds, holders, "seed").groupBy("item", "needed").agg(
         F.collect_list(F.struct("seed", "start", "crowded")).alias("seeds"),
         _tokens_under(F.collect_list(F.when(F.col("crowded"), F.col("start"))), leak).alias("stock_tokens"),
     )
-    presuming = per_item.selectExpr("item", "needed", "if(stock_tokens < needed, stock_tokens, 0) presumed", "inline(seeds)")
-    joined_on = presuming.where("NOT crowded OR presumed = 0")
+    presuming = per_item.selectExpr("*", "if(stock_tokens < needed, stock_tokens, 0) AS presumed")
+    joined_on = presuming.select("item", "needed", "presumed", F.inline("seeds")).where("NOT crowded OR presumed = 0")
     return materialize(joined_on.selectExpr("seed", "item", "start", "needed - presumed AS needed"))
 
 

@@ -67,7 +67,8 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
         crowded = postings.where(F.col("length") > similarity.crowd).selectExpr("id AS one", "hub AS other")
         groups = connected_components(_verified(crowded.distinct(), sets, similarity), "one", "other")
         grouped = postings.join(groups.toDF("id", "group"), "id", "left")
-        found = _verified(_candidates(grouped.withColumn("group", F.coalesce("group", "id")), similarity), sets, similarity)
+        grouped = grouped.withColumn("group", F.coalesce("group", "id"))
+        found = _verified(_candidates(grouped, similarity), sets, similarity)
 
         links = groups.union(found.select("one", "other")).union(_copies(shingled, sets))
         component_of = connected_components(links, "node", "component").toDF("doc_id", "component_id")
@@ -234,8 +235,8 @@ def _mixed_lists(entries: DataFrame) -> DataFrame:
 
     An entry is an ``outsider`` unless it is in its list's largest group.
     """
-    groups = entries.groupBy("key", "group").count()
-    lists = groups.groupBy("key").agg(F.sum("count").alias("length"), F.max(F.struct("count", "group")).alias("largest"))
+    groups = entries.groupBy("key", "group").count().groupBy("key")
+    lists = groups.agg(F.sum("count").alias("length"), F.max(F.struct("count", "group")).alias("largest"))
     mixed = join_summary(entries, lists.where("length > largest.count"), "key")
     return mixed.selectExpr(
         *entries.columns,
@@ -268,7 +269,7 @@ def _meetings(entries: DataFrame, similarity: Similarity) -> DataFrame:
     best_overlap = F.least(smaller, F.least("a.room", "b.room") + 1)
     meet = F.expr("a.key = b.key AND a.group <> b.group AND (NOT b.outsider OR a.id < b.id)")
     pairs = entries.where("outsider").alias("a").join(entries.alias("b"), meet & _links(best_overlap, similarity))
-    return pairs.select(F.least("a.id", "b.id").alias("one"), F.greatest("a.id", "b.id").alias("other"), larger.alias("larger"))
+    return pairs.select(F.least("a.id", "b.id"), F.greatest("a.id", "b.id"), larger).toDF("one", "other", "larger")
 
 
 def _links(overlap: Column, similarity: Similarity) -> Column:
@@ -280,6 +281,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     """The pairs that do link, with the sizes of their ``intersection`` and ``union``."""
     both = pairs.where("one <> other").join(sets.alias("a"), F.expr("one = a.id"))
     both = both.join(sets.alias("b"), F.expr("other = b.id"))
-    both = both.withColumn("intersection", computed_once(F.size(F.array_intersect("a.shared", "b.shared")).cast("bigint")))
-    linked = both.where(_links(F.col("intersection"), similarity))
+    intersection = computed_once(F.size(F.array_intersect("a.shared", "b.shared")).cast("bigint"))
+    linked = both.withColumn("intersection", intersection).where(_links(F.col("intersection"), similarity))
     return linked.selectExpr("one", "other", "intersection", "a.size + b.size - intersection AS `union`")

@@ -46,7 +46,8 @@ class Rule:
 
     @property
     def ladder(self) -> list[float]:
-        return [self.lenient + (self.strict - self.lenient) * step / (_LADDER_STEPS - 1) for step in range(_LADDER_STEPS)]
+        rise = (self.strict - self.lenient) / (_LADDER_STEPS - 1)
+        return [round(self.lenient + rise * step, 6) for step in range(_LADDER_STEPS)]
 
     def rejects(self, cutoff: Column) -> Column:
         return F.expr(self.signal) > cutoff if self.strict < self.lenient else F.expr(self.signal) < cutoff
@@ -175,9 +176,11 @@ def _words_in_repeated_windows(windows: Column) -> Column:
     """Sorting brings equal windows together, which keeps the work near linear in the length of a text."""
 
     def covered(ordered: Column) -> Column:
+        def words_of_both(at: Column) -> Column:
+            return F.array(*(ordered[at + twin]["start"] + word for twin in range(2) for word in range(3)))
+
         twins = F.filter(positions(F.size(ordered) - 1), lambda at: ordered[at]["hash"] == ordered[at + 1]["hash"])
-        words = F.transform(twins, lambda at: F.array(*(ordered[at + i]["start"] + j for i in (0, 1) for j in (0, 1, 2))))
-        return F.size(F.array_distinct(F.flatten(words)))
+        return F.size(F.array_distinct(F.flatten(F.transform(twins, words_of_both))))
 
     placed = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(F.sort_array(placed), covered))
@@ -190,8 +193,8 @@ def _first_rejecting_step(rule: Rule) -> Column:
 
 def _proposed_steps(labelled: DataFrame, rules: Sequence[Rule]) -> dict[int, Column]:
     """For each rule's number, the steps that bad documents ask for. At most rules times steps values are collected."""
-    easiest = labelled.where("NOT good").selectExpr("array_position(steps, array_min(steps)) - 1", "array_min(steps) step")
-    asked = easiest.where(F.col("step") < _LADDER_STEPS).distinct().collect()
+    bad = labelled.where(f"NOT good AND array_min(steps) < {_LADDER_STEPS}")
+    asked = bad.selectExpr("array_position(steps, array_min(steps)) - 1", "array_min(steps)").distinct().collect()
     return {
         number: F.array(*(F.lit(step) for rule, step in asked if rule == number)).cast("array<int>")
         for number in range(len(rules))
@@ -220,7 +223,8 @@ def _rejections(labelled: DataFrame, proposed: Mapping[int, Column]) -> DataFram
 
 def _cutoffs(candidate: Column, proposed: Mapping[int, Column], rules: Sequence[Rule]) -> Column:
     def cutoff(number: int) -> Column:
-        return F.get(F.lit(rules[number].ladder), F.array_max(F.filter(proposed[number], lambda step: step <= candidate)))
+        last_step = F.array_max(F.filter(proposed[number], lambda step: step <= candidate))
+        return F.get(F.lit(rules[number].ladder), last_step)
 
     by_name = F.map_from_arrays(F.lit([rule.name for rule in rules]), F.array(*map(cutoff, proposed)))
     return F.map_filter(by_name, lambda _, value: value.isNotNull())

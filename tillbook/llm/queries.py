@@ -77,7 +77,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality counts and verdict, with cutoffs calibrated for each language on the labels."""
     judged = quality_rules.assess(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", _joined("failed_rules"), "risk_bound")
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules, "risk_bound")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,8 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     warc.write_archives(read(spark, data_dir, "pages"), folder)
     damage = F.raise_error(F.concat_ws(" ", "problem", F.lit("in"), "file", F.lit("at byte"), "offset"))
     record_type = F.when(F.col("problem").isNull(), F.col("record_type")).otherwise(damage).alias("record_type")
-    return warc.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", record_type, "refers_to")
+    stretches = warc.read_archives(spark, folder)
+    return stretches.select("page_id", "payload_bytes", "payload_digest", record_type, "refers_to")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +131,3 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a masked training sample for each of its participants."""
     return chat_formatting.rotate_perspectives(read(spark, data_dir, "conversations"))
-
-
-def _joined(name: str) -> Column:
-    return F.array_join(name, ",").alias(name)

@@ -46,7 +46,8 @@ class _Damaged(Exception):
 
 def serialise(fields: Mapping[str, object], block: bytes, *, gzip_level: int | None) -> bytes:
     """A record with its length and block digest; as a gzip member of its own unless ``gzip_level`` is None."""
-    fields = {**fields, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = hashlib.sha256(block).hexdigest()
+    fields = {**fields, "WARC-Block-Digest": f"sha256:{digest}", "Content-Length": len(block)}
     header = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)])
     record = b"".join([header.encode(), END_OF_HEADER, block, END_OF_RECORD])
     return record if gzip_level is None else zlib.compress(record, gzip_level, _GZIP_FRAMING)
