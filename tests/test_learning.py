@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, run_sql, write_folder
+from tests.support import frame, rows_of, run_sql, write_folder
 from tillbook.learning import queries
 from tillbook.learning.queries import TRAINING_CUTOFF
 from tillbook.models.plain_sql import ORDER_FACT_SQL
@@ -92,17 +92,54 @@ def test_value_forecast_beats_the_previous_quarter(spark, usual_shop, tmp_path,
     assert buyers.predicted_value_ngn.sum() == pytest.approx(actual.sum(), rel=0.25)
 
 
-def test_revenue_forecast_beats_the_recent_mean(spark, large_shop):
-    days = table(queries.daily_revenue_forecast(spark, large_shop)).sort_values("order_date")
+@pytest.mark.parametrize("giant_order", [None, "2026-06-10", "2026-09-30"])
+@pytest.mark.parametrize(("shop", "error_ratio"), [("usual_shop", 1.5), ("large_shop", 0.8)])
+def test_revenue_forecast_holds_against_the_recent_mean(spark, request, tmp_path, shop, error_ratio, giant_order):
+    usual = data_dir = request.getfixturevalue(shop)
+    if giant_order:
+        giant = frame(spark, ORDERS, [(-1, 1, giant_order, "paid")])
+        a_third = {"order_id": F.expr("if(order_item_id % 3 = 0, -1, order_id)")}
+        changes = {ORDER_ITEMS: lambda rows: rows.withColumns(a_third)}
+        usual = altered_copy(spark, data_dir, tmp_path / "without", changes)
+        data_dir = altered_copy(spark, data_dir, tmp_path / "with", changes | {ORDERS: giant.union})
+    days = table(queries.daily_revenue_forecast(spark, data_dir)).sort_values("order_date")
+    # The recent mean is taken without the giant order, which would only make it easier to beat.
     revenue = f"SELECT sum(order_total_ngn) FROM ({ORDER_FACT_SQL}) WHERE order_date::DATE - DATE '{TRAINING_CUTOFF}'"
-    before, after = (
-        run_sql(large_shop, f"{revenue} BETWEEN {span}")[0][0].as_py() for span in ("-28 AND -1", "0 AND 27")
-    )
+    before, after = (run_sql(usual, f"{revenue} BETWEEN {span}")[0][0].as_py() for span in ("-28 AND -1", "0 AND 27"))
 
     assert list(days.order_date) == [TRAINING_CUTOFF + timedelta(offset) for offset in range(28)]
     assert days.actual_revenue_ngn.sum() == after
     actual = days.actual_revenue_ngn
-    assert mean_error(days.forecast_revenue_ngn, actual) <= 0.8 * mean_error(before / 28, actual)
+    assert mean_error(days.forecast_revenue_ngn, actual) <= error_ratio * mean_error(before / 28, actual)
+
+
+def shop_with_revenue(folder, revenue, spend=()):
+    """One order for each day, worth that day's revenue."""
+    orders = [(order, 1, day, "paid") for order, day in enumerate(revenue)]
+    lines = [(order, order, 1, 1, int(value)) for order, value in enumerate(revenue.values())]
+    return write_folder(folder, {ORDERS: orders, ORDER_ITEMS: lines, MARKETING_SPEND: spend})
+
+
+def test_revenue_forecast_learns_from_a_short_history_and_from_an_old_one(spark, tmp_path):
+    def forecast(name, revenue):
+        shop = shop_with_revenue(tmp_path / name, {TRAINING_CUTOFF - timedelta(age): x for age, x in revenue.items()})
+        return [row[-1] for row in rows_of(queries.daily_revenue_forecast(spark, shop))]
+
+    peak, *others = forecast("short", {age: 1800 if age == 7 else 1000 for age in range(1, 11)})[:7]
+    assert peak > 1.3 * max(others) and min(others) > 800
+    steady = dict.fromkeys(range(1, 1500), 10**6)
+    grown = steady | dict.fromkeys(range(1250, 1500), 10**5)
+    assert sum(forecast("grown", grown)) > sum(forecast("steady", steady)) + 100
+
+
+def test_forty_examples_are_enough_to_fit(spark, tmp_path, caplog):
+    """Buyers with one order all return and those with two never do, against what their pace would suggest."""
+    ages = [(buyer, age + buyer) for buyer in range(40) for age in ((100, 130) if buyer % 2 else (100, 10))]
+    ages += [(98, 30), (99, 30), (99, 60)]
+    orders = [(order, buyer, TRAINING_CUTOFF - timedelta(age), "paid") for order, (buyer, age) in enumerate(ages)]
+    chances = queries.repeat_purchase_model(spark, write_folder(tmp_path, {ORDERS: orders}))
+    assert [round(chance) for _, chance in rows_of(chances, "customer_id", "probability")[-2:]] == [1, 0]
+    assert "no model can be fitted" not in caplog.text
 
 
 def checked_offers(spark, data_dir):
@@ -169,13 +206,9 @@ def test_attribution_recovers_planted_effects(spark, tmp_path):
         planted[channel] = brought_in.sum()
         spellings = rng.choice([channel, f"{channel.title()} "], len(days))
         spend += [(channel, "Name", *row, None, None, "2027-01-01") for row in zip(spellings, days, amounts)]
-    shop = {
-        MARKETING_SPEND: spend,
-        ORDERS: [(order, 1, day, "paid") for order, day in enumerate(days)],
-        ORDER_ITEMS: [(order, order, 1, 1, int(value)) for order, value in enumerate(rng.normal(revenue, 500))],
-    }
+    shop = shop_with_revenue(tmp_path, dict(zip(days, rng.normal(revenue, 500))), spend)
 
-    channels = table(queries.channel_revenue_attribution(spark, write_folder(tmp_path, shop))).set_index("channel")
+    channels = table(queries.channel_revenue_attribution(spark, shop)).set_index("channel")
     assert channels.attributed_revenue_ngn.to_dict() == pytest.approx(planted, abs=0.02 * planted["search"])
     search = channels.loc["search"]
     assert search.carry_over == 0.6
@@ -183,6 +216,24 @@ def test_attribution_recovers_planted_effects(spark, tmp_path):
     assert search.holdout_error_ngn < 600 < 4000 < search.baseline_holdout_error_ngn
 
 
+@pytest.mark.parametrize("effect", [0, 20_000])
+def test_attribution_reports_every_channel_and_credits_no_noise(spark, tmp_path, effect):
+    """Of twenty channels at most the smallest has an effect, and spending begins before the first order."""
+    rng = np.random.default_rng(9)
+    days = [date(2025, 1, 1) + timedelta(offset) for offset in range(400)]
+    amounts = {f"channel {n:02}": rng.integers(0, 100 * (n + 1), len(days)) for n in range(20)}
+    spend = [
+        (name, "Name", name, *row, None, None, "2027-01-01") for name in amounts for row in zip(days, amounts[name])
+    ]
+    revenue = rng.normal(50_000 + effect * amounts["channel 00"] / (amounts["channel 00"] + 50), 1000)
+    shop = shop_with_revenue(tmp_path, dict(zip(days[50:], revenue[50:])), spend)
+
+    channels = table(queries.channel_revenue_attribution(spark, shop)).set_index("channel")
+    assert channels.spend_ngn.to_dict() == {name: int(daily.sum()) for name, daily in amounts.items()}
+    credited = channels.attributed_revenue_ngn
+    assert credited["channel 00"] > 0.8 * credited.sum() if effect else (credited == 0).all()
+
+
 @pytest.fixture(scope="module")
 def shop_without_a_future(spark, small_shop, tmp_path_factory):
     unknown_later = F.when(F.col("spend_date") < TRAINING_CUTOFF, F.col("conversions"))

@@ -10,151 +10,175 @@ This is observational: a channel whose budget follows demand is credited with pa
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import MONEY
+from tillbook.functions.money import MONEY, money_or_zero
 from tillbook.functions.text import match_form
 from tillbook.learning.regression import calendar_effects
 from tillbook.reports.revenue import daily_series
-from tillbook.session import run_together
+from tillbook.session import concurrently
 from tillbook.sources.folders import materialize
-from tillbook.sources.tables import empty_table
 
 # The share of an effect left a day later, and the pressure that gives half the greatest effect, as a
 # multiple of the channel's usual pressure.
 CARRY_OVERS = (0.0, 0.3, 0.6, 0.8)
 SATURATIONS = (0.5, 1.0, 2.0, 4.0)
-POOLED_CHANNEL = "(other channels)"
+# Ridge penalties: as if a channel had also had so many days of full response that brought nothing.
+SHRINKAGES = (0.01, 1.0, 10.0)
+UNNAMED_CHANNEL = "(unnamed)"
 
-_CARRY_OVER_DAYS = 28
 _FOLDS, _DAYS_PER_BLOCK = 5, 14
+# Marketing is credited only if it lowers the held-out error by this many standard errors of the folds' gains.
+_STANDARD_ERRORS = 3
 _SWEEPS, _TOLERANCE = 500, 1e-9
 _SHAPE = ["carry_over", "saturation"]
-_RESULT = (
-    f"channel string, spend_ngn {MONEY}, attributed_revenue_ngn double, return_per_naira double, "
-    "marginal_return_per_naira double, carry_over double, half_effect_spend_ngn double, "
-    "holdout_error_ngn double, baseline_holdout_error_ngn double"
-)
 
+Equations = dict[tuple[float, float], list[np.ndarray]]
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """Each channel's greatest daily effect, and the shape that they share; none if marketing shows no effect."""
 
-def attribute_revenue(spend: DataFrame, fact: DataFrame, max_channels: int = 12) -> DataFrame:
-    """Spend, attributed revenue, and mean and marginal return per channel, over the days that both tables cover.
+    effects: list[float]
+    shape: tuple[float | None, float | None] = (None, None)
+    error: float | None = None
+    baseline_error: float | None = None
 
-    A daily series can tell only so many effects apart, so channels beyond the ``max_channels`` largest are
-    pooled. The two errors are root mean squares on held-out fortnights, with and without the channels:
-    unless the first is clearly lower, the data holds little evidence for any attribution.
+
+def attribute_revenue(spend: DataFrame, fact: DataFrame) -> DataFrame:
+    """For every channel: all its spend, the revenue attributed to it, and its mean and marginal return.
+
+    Revenue is modelled on the days that both tables cover, and returns are per naira of ``modelled_spend_ngn``, the
+    spend of those days. Effects are shrunk towards 0, most for channels with few active days. The two errors are root
+    mean squares on held-out fortnights, of the chosen model and of one without marketing. Unless marketing clearly
+    lowers that error, the chosen model is the one without: nothing is attributed, and there is no ``carry_over``.
     """
-    spark = spend.sparkSession
-    spent, revenue = run_together(
-        spark,
-        lambda: _daily_spend(spend, max_channels),
-        lambda: materialize(daily_series(fact).toDF("day", "orders", "revenue")),
-    )
+    channel = F.coalesce(match_form("channel"), F.lit(UNNAMED_CHANNEL)).alias("channel")
+    spent = spend.groupBy(channel, F.col("spend_date").alias("day")).agg(F.sum("amount_ngn").alias("amount"))
+    revenue = daily_series(fact).toDF("day", "orders", "revenue")
+    spent, revenue = concurrently(spend.sparkSession, materialize, [spent, revenue])
     first_day, last_day, channels = spent.selectExpr("min(day)", "max(day)", "sort_array(collect_set(channel))").first()
     days = revenue.where(F.col("day").between(first_day, last_day))
     responses = materialize(_responses(spent, days))
-    equations = _normal_equations(responses, days, channels) if channels else {}
-    if not equations:
-        return empty_table(spark, _RESULT)
-
-    errors = {shape: _holdout_error(folds, len(channels)) for shape, folds in equations.items()}
-    best = min(sorted(errors), key=errors.get)
-    effects = _solve(sum(equations[best]), len(channels))[: len(channels)]
-    baseline_error = _holdout_error([gram[len(channels) :, len(channels) :] for gram in equations[best]], 0)
+    fit = _best_fit(_normal_equations(responses, days, channels) if channels else {}, len(channels))
 
-    effect = F.element_at(F.map_from_arrays(F.lit(channels), F.lit(effects.tolist())), F.col("channel"))
-    chosen = responses.where((F.col("carry_over") == best[0]) & (F.col("saturation") == best[1]))
-    totals = chosen.groupBy("channel", "carry_over").agg(
-        F.sum("amount").cast(MONEY).alias("spend_ngn"),
-        F.sum(effect * F.col("response")).alias("attributed_revenue_ngn"),
-        # The slope of attributed revenue when all of the channel's spend is scaled up.
-        F.sum(effect * F.expr("response * (1 - response)")).alias("slope"),
+    chosen = responses.where((F.col("carry_over") == fit.shape[0]) & (F.col("saturation") == fit.shape[1]))
+    felt = chosen.groupBy("channel", "carry_over").agg(
+        F.sum("response").alias("response"),
+        # The slope of the response when all of the channel's spend is scaled up.
+        F.expr("sum(response * (1 - response)) AS slope"),
         F.max("half_effect").alias("half_effect_spend_ngn"),
     )
-    return totals.select(
-        "channel",
-        "spend_ngn",
-        "attributed_revenue_ngn",
-        F.try_divide("attributed_revenue_ngn", "spend_ngn").alias("return_per_naira"),
-        F.try_divide("slope", "spend_ngn").alias("marginal_return_per_naira"),
+    totals = spent.join(days, "day", "left").groupBy("channel")
+    totals = totals.agg(
+        F.sum("amount").cast(MONEY).alias("spend_ngn"),
+        money_or_zero(F.expr("sum(amount) FILTER (WHERE orders IS NOT NULL)")).alias("modelled_spend_ngn"),
+    )
+    effect = F.map_from_arrays(F.lit(channels), F.lit(fit.effects)).cast("map<string, double>")[F.col("channel")]
+    return totals.join(felt, "channel", "left").select(
+        *totals.columns,
+        (effect * F.zeroifnull("response")).alias("attributed_revenue_ngn"),
+        F.try_divide(effect * F.zeroifnull("response"), "modelled_spend_ngn").alias("return_per_naira"),
+        F.try_divide(effect * F.zeroifnull("slope"), "modelled_spend_ngn").alias("marginal_return_per_naira"),
         "carry_over",
         "half_effect_spend_ngn",
-        F.lit(errors[best]).alias("holdout_error_ngn"),
-        F.lit(baseline_error).alias("baseline_holdout_error_ngn"),
+        F.lit(fit.error).cast("double").alias("holdout_error_ngn"),
+        F.lit(fit.baseline_error).cast("double").alias("baseline_holdout_error_ngn"),
     )
 
 
-def _daily_spend(spend: DataFrame, max_channels: int) -> DataFrame:
-    """Spend per day and channel, with spellings merged and the smaller channels pooled."""
-    channel = F.coalesce(match_form("channel"), F.lit(POOLED_CHANNEL)).alias("channel")
-    daily = materialize(
-        spend.groupBy(channel, F.col("spend_date").alias("day")).agg(F.sum("amount_ngn").alias("amount"))
-    )
-    largest = daily.groupBy("channel").agg(F.sum("amount").alias("amount")).orderBy(F.desc("amount"), "channel")
-    is_large = F.col("channel").isin([row.channel for row in largest.take(max_channels)])
-    pooled = daily.withColumn("channel", F.when(is_large, F.col("channel")).otherwise(POOLED_CHANNEL))
-    return pooled.groupBy("channel", "day").agg(F.sum("amount").alias("amount"))
-
-
 def _responses(spent: DataFrame, days: DataFrame) -> DataFrame:
     """For every candidate shape, channel and modelled day: the ``response``, from 0 to 1, to the spend felt then."""
-    echoes = spent.withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
-    echoes = echoes.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(_CARRY_OVER_DAYS - 1))))
-    # A day of net refunds exerts no pressure. The shares of one day's spend add up to 1.
-    share = f"pow(carry_over, lag) * (1 - carry_over) / (1 - pow(carry_over, {_CARRY_OVER_DAYS}))"
-    felt = echoes.groupBy("carry_over", "channel", F.date_add("day", "lag").alias("day")).agg(
-        F.expr(f"sum(greatest(amount, 0) * {share}) AS pressure"), F.expr("sum(if(lag = 0, amount, 0)) AS amount")
-    )
+    calendar = days.agg(F.collect_list("day")).scalar()
+    quiet_days = spent.select("channel").distinct().select("channel", F.explode(calendar).alias("day"))
+    every_day = spent.unionByName(quiet_days, allowMissingColumns=True).groupBy("channel", "day")
+    # A day of net refunds exerts no pressure. A channel's list is bounded by the calendar.
+    amounts = every_day.agg(F.expr("double(greatest(sum(amount), 0)) AS amount")).groupBy("channel")
+    histories = amounts.agg(F.sort_array(F.collect_list(F.struct("day", "amount"))).alias("history"))
+
+    decaying = histories.withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
+    felt = decaying.select("channel", "carry_over", F.inline(_with_pressure(F.col("history"), F.col("carry_over"))))
     usual = F.avg(F.expr("if(amount > 0, pressure, NULL)")).over(Window.partitionBy("carry_over", "channel"))
-    scaled = felt.join(days, "day", "left_semi").withColumn("usual", usual)
+    scaled = felt.withColumn("usual", usual).join(days, "day", "left_semi")
     shaped = scaled.withColumn("saturation", F.explode(F.lit(list(SATURATIONS))))
     return shaped.withColumn("half_effect", F.expr("saturation * usual")).withColumn(
         "response", F.expr("zeroifnull(pressure / (pressure + half_effect))")
     )
 
 
-def _normal_equations(
-    responses: DataFrame, days: DataFrame, channels: list[str]
-) -> dict[tuple[float, float], list[np.ndarray]]:
+def _with_pressure(history: Column, carry_over: Column) -> Column:
+    """Days in order, each with the decayed spend of all days up to it. The shares of one day's spend add up to 1."""
+
+    def extend(so_far: Column, today: Column) -> Column:
+        before = F.try_element_at(so_far, F.lit(-1))
+        left_over = F.zeroifnull(before["pressure"] * F.pow(carry_over, F.datediff(today["day"], before["day"])))
+        return F.array_append(so_far, today.withField("pressure", left_over + (1 - carry_over) * today["amount"]))
+
+    return F.aggregate(history, F.array().cast("array<struct<day: date, amount: double, pressure: double>>"), extend)
+
+
+def _normal_equations(responses: DataFrame, days: DataFrame, channels: list[str]) -> Equations:
     """Per shape and fold, the sums of products of (channel responses, baseline terms, revenue)."""
-    slots = responses.withColumn("slot", F.array_position(F.lit(channels), F.col("channel")))
-    by_day = slots.groupBy(*_SHAPE, "day").agg(
-        *(F.expr(f"sum(if(slot = {slot}, response, 0)) AS response_{slot}") for slot in range(1, len(channels) + 1))
-    )
-    grid = days.withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
-    grid = grid.withColumn("saturation", F.explode(F.lit(list(SATURATIONS))))
+    by_channel = F.sort_array(F.collect_list(F.struct("channel", "response")))["response"]
+    by_day = responses.groupBy(*_SHAPE, "day").agg(by_channel.alias("responses"))
 
     years = F.datediff("day", days.select(F.min("day")).scalar()) / 365.25
     season = [F.expr(f"{wave}({harmonic} * 2 * pi() * years)") for harmonic in (1, 2) for wave in ("sin", "cos")]
     baseline = [F.lit(1.0), "years", *season, *calendar_effects("day").values()]
-    terms = F.array(*map(F.zeroifnull, by_day.columns[-len(channels) :]), *baseline, F.col("revenue").cast("double"))
-    rows = grid.join(by_day, [*_SHAPE, "day"], "left").withColumn("years", years).withColumn("terms", terms)
+    terms = F.concat("responses", F.array(*baseline, F.col("revenue").cast("double")))
+    rows = by_day.join(days.withColumn("years", years), "day").withColumn("terms", terms)
 
     products = array_to_vector(F.expr("flatten(transform(terms, a -> transform(terms, b -> a * b)))"))
-    fold = F.expr(f"pmod(unix_date(day) div {_DAYS_PER_BLOCK}, {_FOLDS})")
+    fold = F.expr(f"pmod(unix_date(day) div {_DAYS_PER_BLOCK}, {_FOLDS})").alias("fold")
     size = len(channels) + len(baseline) + 1
-    equations: dict[tuple[float, float], list[np.ndarray]] = {}
-    for carry_over, saturation, _, sums in rows.groupBy(*_SHAPE, fold).agg(Summarizer.sum(products)).collect():
+    equations: Equations = {}
+    summed = rows.groupBy(*_SHAPE, fold).agg(Summarizer.sum(products)).collect()
+    for carry_over, saturation, _, sums in sorted(summed, key=lambda row: row[:3]):
         equations.setdefault((carry_over, saturation), []).append(sums.toArray().reshape(size, size))
     return equations
 
 
-def _solve(gram: np.ndarray, channels: int) -> np.ndarray:
-    """Least-squares weights of all terms, with those of the channels held at 0 or above."""
+def _best_fit(equations: Equations, channels: int) -> _Fit:
+    """The shape and shrinkage with the least held-out error, if that clearly beats having no effects."""
+    if not equations:
+        return _Fit([0.0] * channels)
+    any_folds = next(iter(equations.values()))
+    without = _holdout_errors([gram[channels:, channels:] for gram in any_folds], 0, 0.0)
+    errors = {
+        (shape, shrinkage): _holdout_errors(folds, channels, shrinkage)
+        for shape, folds in equations.items()
+        for shrinkage in SHRINKAGES
+    }
+    shape, shrinkage = min(errors, key=lambda candidate: errors[candidate].sum())
+
+    def per_day(squared_errors: np.ndarray) -> float:
+        return float(np.sqrt(max(squared_errors.sum(), 0.0) / sum(any_folds)[channels, channels]))
+
+    gains = without - errors[shape, shrinkage]
+    if len(gains) < 2 or gains.mean() <= _STANDARD_ERRORS * gains.std(ddof=1) / np.sqrt(len(gains)):
+        return _Fit([0.0] * channels, error=per_day(without), baseline_error=per_day(without))
+    effects = _solve(sum(equations[shape]), channels, shrinkage)[:channels]
+    return _Fit(effects.tolist(), shape, per_day(errors[shape, shrinkage]), per_day(without))
+
+
+def _solve(gram: np.ndarray, channels: int, shrinkage: float) -> np.ndarray:
+    """Least-squares weights of all terms, with those of the channels shrunk and held at 0 or above."""
     baseline, rest = np.arange(channels, len(gram) - 1), np.r_[:channels, len(gram) - 1]
     # With the baseline solved out, coordinate descent only has to settle the channels.
     explained = np.linalg.pinv(gram[np.ix_(baseline, baseline)], rcond=1e-10) @ gram[np.ix_(baseline, rest)]
-    left = gram[np.ix_(rest, rest)] - gram[np.ix_(rest, baseline)] @ explained
-    distinct = [channel for channel in range(channels) if left[channel, channel] > 1e-6 * gram[channel, channel]]
+    left = gram[np.ix_(rest, rest)] - gram[np.ix_(rest, baseline)] @ explained + shrinkage * np.eye(channels + 1)
 
     effects = np.zeros(channels)
     for _ in range(_SWEEPS):
         before = effects.copy()
-        for channel in distinct:
+        for channel in range(channels):
             step = (left[channel, -1] - left[channel, :-1] @ effects) / left[channel, channel]
             effects[channel] = max(effects[channel] + step, 0.0)
         if np.allclose(effects, before, rtol=_TOLERANCE):
@@ -162,10 +186,8 @@ def _solve(gram: np.ndarray, channels: int) -> np.ndarray:
     return np.concatenate([effects, explained[:, -1] - explained[:, :-1] @ effects])
 
 
-def _holdout_error(folds: list[np.ndarray], channels: int) -> float:
-    """The root mean squared error of daily revenue, with each fold predicted from the others."""
+def _holdout_errors(folds: list[np.ndarray], channels: int, shrinkage: float) -> np.ndarray:
+    """Each fold's sum of squared errors of daily revenue, when it is predicted from the others."""
     everything = sum(folds)
-    residuals = [np.append(_solve(everything - fold, channels), -1.0) for fold in folds]
-    squared_error = sum(residual @ fold @ residual for residual, fold in zip(residuals, folds))
-    days = everything[channels, channels]
-    return float(np.sqrt(max(squared_error, 0.0) / days))
+    residuals = [np.append(_solve(everything - fold, channels, shrinkage), -1.0) for fold in folds]
+    return np.array([residual @ fold @ residual for residual, fold in zip(residuals, folds)])

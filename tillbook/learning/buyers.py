@@ -6,6 +6,7 @@ cutoff, what they went on to do is the outcome to learn, and the model is applie
 
 from __future__ import annotations
 
+import logging
 import math
 from datetime import date
 
@@ -18,8 +19,11 @@ from tillbook.learning.regression import fit_and_predict
 from tillbook.models.marts import days_since
 from tillbook.sources.folders import materialize
 
+log = logging.getLogger(__name__)
+
 _TRAINING_SNAPSHOTS = 2
-_MIN_TRAINING_ROWS = 50
+# The penalty on squared standardised weights, against the log-likelihood of all examples together.
+_SHRINKAGE = 0.5
 # An order counts half as much for every this many days of age.
 _HALF_LIFE_DAYS = 180
 # Every buyer starts as if seen placing half an order in 90 days, and ten orders of the shop's usual value.
@@ -70,12 +74,16 @@ def _snapshots(fact: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
 
 
 def _predict(snapshots: DataFrame, features: list[str], prior: str, **model) -> DataFrame:
-    """The buyers at the cutoff with a ``prediction``; with too little history to learn from, it is ``prior``."""
+    """The buyers at the cutoff with a ``prediction``. The fewer the examples, the more the weights are shrunk.
+
+    No fit exists if every example has the same extreme outcome; only then is ``prior`` used, with a warning.
+    """
     training, current = snapshots.where("horizons_back > 0"), snapshots.where("horizons_back = 0")
     examples, returned = training.agg(F.count("*"), F.expr("count_if(later_orders > 0)")).first()
-    if examples < _MIN_TRAINING_ROWS or returned in (0, examples):
+    if returned == 0 or (returned == examples and model["family"] == "binomial"):
+        log.warning("%d of %d past buyers returned, so no model can be fitted; using %s", returned, examples, prior)
         return current.withColumn("prediction", F.expr(prior))
-    return fit_and_predict(training, current, features, **model)
+    return fit_and_predict(training, current, features, ridge=_SHRINKAGE / examples, **model)
 
 
 def repeat_purchase_chances(orders: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Just enough to keep a fit stable when a feature barely varies.
-_RIDGE = 1e-4
+_LEAST_RIDGE = 1e-4
 # Salaries arrive from this day of the month on.
 _PAYDAY = 25
 
 
-def fit_and_predict(training: DataFrame, scoring: DataFrame, features: Sequence[str], **model) -> DataFrame:
+def fit_and_predict(
+    training: DataFrame, scoring: DataFrame, features: Sequence[str], ridge: float = 0.0, **model
+) -> DataFrame:
     """``scoring`` with the ``prediction`` of a generalized linear model fitted to ``training``.
 
     The fit is convex and draws no random numbers, so it does not depend on how rows are partitioned.
@@ -23,7 +25,7 @@ def fit_and_predict(training: DataFrame, scoring: DataFrame, features: Sequence[
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     examples = assembler.transform(training).persist()
     try:
-        fitted = GeneralizedLinearRegression(regParam=_RIDGE, **model).fit(examples)
+        fitted = GeneralizedLinearRegression(regParam=max(ridge, _LEAST_RIDGE), **model).fit(examples)
     finally:
         examples.unpersist()
     return fitted.transform(assembler.transform(scoring)).drop("features")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import sys
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.learning.regression import calendar_effects, fit_and_predict
@@ -12,43 +13,52 @@ from tillbook.models.marts import days_since
 from tillbook.sources.folders import materialize
 
 # A day counts half as much for every this many days of age, so the level follows the recent past.
-# After ten halvings it counts for nothing, which also keeps a mistyped year from stretching the series.
 _HALF_LIFE_DAYS = 120
-_MEMORY_DAYS = 10 * _HALF_LIFE_DAYS
-# Days with revenue that it takes to learn each effect.
-_DAYS_FOR_WEEKDAYS, _DAYS_FOR_TREND = 14, 120
+# The trend levels off over this many days in either direction, so that even a mistyped year is no lever on it.
+_TREND_DAYS = 1500
+# Before any evidence, the days ahead are taken to be average ones. That belief weighs as much as this many days.
+_PRIOR_DAYS = 1.0
+_REWEIGHTINGS = 2
+# The weight of a day without orders vanishes in the precision of a double at this age, so none older is filled in.
+_WEIGHTLESS_AGE = sys.float_info.mant_dig * _HALF_LIFE_DAYS
 
 
 def revenue_forecast(fact: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
     """Forecast revenue for the ``days`` from the cutoff on, beside what those days really brought.
 
-    Trend, weekday and payday act as factors, fitted to the days since the first order, empty ones
-    included. A short history is given no trend, and of a very short one only the mean is used.
+    Trend, weekday and payday act as factors, fitted to every day since the first order, empty ones included. The
+    fit has Huber weights: a day that brings more than twice what was expected pulls no harder than one that brings
+    twice, so one giant order distorts nothing. A shop that has earned nothing yet is forecast to earn nothing.
     """
     daily = fact.groupBy((-days_since("order_date", cutoff)).alias("offset")).agg(
         F.count("*").alias("actual_orders"), F.sum("order_total_ngn").alias("actual_revenue_ngn")
     )
     daily = materialize(daily)
-    trading = daily.where(f"offset BETWEEN -{_MEMORY_DAYS} AND -1 AND actual_revenue_ngn > 0")
-    first, trading_days, earned = trading.selectExpr("min(offset)", "count(*)", "sum(actual_revenue_ngn)").first()
-    mean_revenue = float(earned) / -first if trading_days else 0.0
-
-    offsets = fact.sparkSession.range(first or 0, days, numPartitions=1).selectExpr("int(id) AS offset")
-    calendar = offsets.withColumn("order_date", F.date_add(F.lit(cutoff), "offset"))
-    features = calendar_effects("order_date")
-    if trading_days >= _DAYS_FOR_TREND:
-        features["years"] = F.col("offset") / 365
-    series = calendar.join(daily, "offset", "left").fillna(0).withColumns(features)
+    trading = daily.where("offset < 0 AND actual_revenue_ngn > 0")
+    first, usual_day, earning = trading.selectExpr("min(offset)", "median(actual_revenue_ngn)", "count(*)").first()
 
+    offsets = fact.sparkSession.range(max(first or 0, -_WEIGHTLESS_AGE), days, 1, 1).selectExpr("int(id) AS offset")
+    series = offsets.join(daily.where(F.col("offset").between(first or 0, days - 1)), "offset", "full").fillna(0)
+    series = series.withColumn("order_date", F.date_add(F.lit(cutoff), "offset"))
+    forecast = F.lit(0.0)
+    if earning:
+        earned = F.when(F.col("offset") < 0, F.greatest("actual_revenue_ngn", F.lit(0)) / usual_day)
+        series = _fit(series.withColumn("label", earned.otherwise(earning / -first)), days)
+        forecast = F.round(F.col("prediction") * usual_day, 2)
     future = series.where("offset >= 0")
-    if trading_days < _DAYS_FOR_WEEKDAYS:
-        scored = future.withColumn("prediction", F.lit(1.0))
-    else:
-        past = series.where("offset < 0").select(
-            *features,
-            (F.greatest("actual_revenue_ngn", F.lit(0)) / mean_revenue).alias("label"),
-            F.pow(2, F.col("offset") / _HALF_LIFE_DAYS).alias("weight"),
-        )
-        scored = fit_and_predict(past, future, list(features), family="poisson", weightCol="weight")
-    forecast = F.round(F.col("prediction") * mean_revenue, 2).alias("forecast_revenue_ngn")
-    return scored.select("order_date", "actual_orders", "actual_revenue_ngn", forecast)
+    return future.select("order_date", "actual_orders", "actual_revenue_ngn", forecast.alias("forecast_revenue_ngn"))
+
+
+def _fit(series: DataFrame, days_ahead: int) -> DataFrame:
+    """One row per day with a ``prediction`` of its ``label``; the days ahead carry the prior as theirs."""
+    features = calendar_effects("order_date") | {"trend": F.tanh(F.col("offset") / _TREND_DAYS)}
+    relevance = F.expr(f"if(offset < 0, pow(2, offset / {_HALF_LIFE_DAYS}), {_PRIOR_DAYS / days_ahead}D)")
+    # The first expectation is the median of the trading days within two weeks, which no single day can move far.
+    nearby = Window.orderBy("offset").rowsBetween(-14, 14)
+    median = F.coalesce(F.percentile(F.nullif("label", F.lit(0.0)), 0.5).over(nearby), F.lit(1.0))
+    series = materialize(series.withColumns({**features, "relevance": relevance, "prediction": median}))
+    for _ in range(_REWEIGHTINGS):
+        huber = F.expr("if(label > 2 * prediction, prediction / (label - prediction), 1)")
+        weighted = series.withColumn("weight", F.col("relevance") * huber).drop("prediction")
+        series = fit_and_predict(weighted, weighted, list(features), family="poisson", weightCol="weight")
+    return series
