@@ -4,9 +4,11 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, instant, rate_body, rows_of
 from tillbook import cli
+from tillbook.plans.plain_sql import REFRESHED_BUILD_REPORT_SQL
 from tillbook.reports.plain_sql import TOP_SELLERS_SQL
 from tillbook.sources.store import TableStore
 
@@ -23,6 +25,26 @@ def test_a_query_takes_its_options_and_stores_its_result(spark, small_shop, tmp_
     assert_matches_sql(stored, small_shop, f"FROM ({TOP_SELLERS_SQL}) WHERE sales_rank <= 3")
 
 
+def test_queries_run_on_what_the_daily_refresh_stored(spark, small_shop, tmp_path):
+    cli.main(["daily-refresh", "--source", small_shop, "--target", f"{tmp_path}/shop", "--database", "refreshed"])
+    cli.main(["query", "report_top_sellers", "--data-dir", f"{tmp_path}/shop", "--save-to", f"{tmp_path}/reports"])
+    best = spark.table("refreshed.mart_product_performance").orderBy(F.desc("sales_value_ngn"), "product_id").limit(10)
+    reported = TableStore(spark, f"{tmp_path}/reports").read("report_top_sellers")
+    assert rows_of(reported, "product_id", "sales_value_ngn") == rows_of(best, "product_id", "sales_value_ngn") != []
+
+
+def test_the_models_are_built_on_three_separate_loads(spark, awkward_shop, tmp_path):
+    for command in (
+        "reload-core --exports {0}/export_records.parquet --target {1}/a",
+        "ingest-sheets --landing {0}/sheet_responses.parquet --initial {0}/marketing_spend.parquet --target {1}/b",
+        "ingest-rates --landing {0}/rate_responses.parquet --initial {0}/exchange_rates.parquet --target {1}/b",
+        "build-warehouse --source {1} --target {1}/models --as-of 2026-12-31 --database separately",
+    ):
+        cli.main([word.format(awkward_shop, tmp_path) for word in command.split()])
+    report = TableStore(spark, f"{tmp_path}/models").read("build_report")
+    assert_matches_sql(report, awkward_shop, REFRESHED_BUILD_REPORT_SQL)
+
+
 @pytest.mark.parametrize("command", ["ingest-rates", "stream-rates"])
 def test_responses_landed_as_json_lines_are_loaded_once(spark, tmp_path, command):
     landing, target = tmp_path / "rates.json", str(tmp_path / "target")

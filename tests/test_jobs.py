@@ -1,5 +1,7 @@
 """The batch jobs: what they store and report, and how they behave when stopped or run again."""
 
+import os
+import shutil
 from datetime import date
 
 import pytest
@@ -23,22 +25,25 @@ from tillbook.models.plain_sql import CUSTOMER_360_SQL, ENRICHED_LINES_SQL
 from tillbook.plans import plain_sql, queries
 from tillbook.plans.core_export import load_core_files
 from tillbook.plans.core_reload import load_with_quarantine, reload_core_tables
-from tillbook.plans.database_sync import deliver_stored_marts
+from tillbook.plans.database_sync import deliver_raw_tables, deliver_stored_marts
 from tillbook.plans.incremental import refresh_order_marts
-from tillbook.plans.layout import store_with_layout
+from tillbook.plans.landing import LandedFileChanged
+from tillbook.plans.layout import open_layout, store_with_layout
 from tillbook.plans.marketing_ingest import ingest_sheets
 from tillbook.plans.rate_ingest import ingest_rates
-from tillbook.plans.warehouse import BuildFailed, build_warehouse, register_views
+from tillbook.plans.warehouse import BuildFailed, build_warehouse, open_warehouse, register_views
 from tillbook.quality.queries import check_stored_constraints
 from tillbook.quality.tables import constraint_report
 from tillbook.schemas import (
     CORE_TABLES,
     CUSTOMERS,
     EXPORT_RECORDS,
+    MARKETING_SPEND,
     ORDER_ITEMS,
     ORDERS,
     PRODUCTS,
     RATE_RESPONSES,
+    RAW_TABLES,
     SHEET_RESPONSES,
     table_named,
 )
@@ -74,6 +79,21 @@ def test_reload_stopped_between_loads_keeps_one_whole_load(spark, tmp_path, targ
     assert rows_of(faults, "column_name", "fault") == [("order_id", "foreign_key"), ("product_id", "not_null")]
 
 
+def test_a_refused_load_is_judged_again_only_when_it_changes(spark, tmp_path, target, caplog):
+    orphan = {"shop_orders": ["1,1,2026-01-01 00:00:00,paid"]}
+    exports = land(tmp_path / "exports", EXPORT_RECORDS, export_rows({"2027-01-02": orphan}))
+    log_files = reload_core_tables(spark, exports, target).inputFiles()
+    assert log_files == reload_core_tables(spark, exports, target).inputFiles()
+
+    parent = {"shop_customers": ["1,Someone,,,,2026-01-01"]}
+    land(tmp_path / "exports", EXPORT_RECORDS, export_rows({"2027-01-02": parent}, first_id=10))
+    assert rows_of(reload_core_tables(spark, exports, target), "accepted") == [(True,)] * 5
+
+    land(tmp_path / "exports", EXPORT_RECORDS, export_rows({"2027-01-01": ONE_PRODUCT}, first_id=20))
+    reload_core_tables(spark, exports, target)
+    assert core_counts(spark, target) == [1, 0, 1, 0, 0] and "load 2027-01-01 landed after" in caplog.text
+
+
 def test_quarantine_explains_each_record_and_what_is_loaded_keeps_every_rule(spark, awkward_shop, target):
     load_with_quarantine(spark, table_path(awkward_shop, EXPORT_RECORDS), target)
     store, faulty_load = TableStore(spark, target), F.col("load_date") == date(2027, 1, 2)
@@ -153,7 +173,7 @@ def test_sheet_ingest_creates_its_table_survives_a_stop_and_can_be_repeated(spar
     stop_at_commit()
     with pytest.raises(InterruptedError):
         ingest_sheets(spark, landing, target)
-    assert rows_of(TableStore(spark, target).read("marketing_spend")) == before
+    assert rows_of(TableStore(spark, target).read("marketing_spend"), *MARKETING_SPEND.columns) == before
 
     for _ in range(2):
         spend = rows_of(ingest_sheets(spark, landing, target), "amount_ngn", "clicks", "loaded_at")
@@ -188,9 +208,20 @@ def test_rate_ingest_takes_repeated_responses_but_each_file_once(spark, tmp_path
     assert rows_of(ingest_rates(spark, landing, target, quote="EUR").where("is_new"), "id") == [(4,), (5,), (6,)]
 
 
+def test_a_touched_or_moved_file_is_not_loaded_again_and_a_changed_one_is_refused(spark, tmp_path, target):
+    response = (1, "USD", "2026-12-01", rate_body(1))
+    ingest_rates(spark, land(tmp_path / "rates", RATE_RESPONSES, [response]), target)
+    restored = shutil.copytree(tmp_path / "rates", tmp_path / "from backup" / "rates")
+    os.utime(restored / "delivery-0.parquet", (2**31, 2**31))
+    assert rows_of(ingest_rates(spark, str(restored), target), "id", "is_new") == [(1, False)]
+
+    with pytest.raises(LandedFileChanged, match="delivery-0.parquet"):
+        ingest_rates(spark, land(tmp_path / "other", RATE_RESPONSES, [response, (2, "EUR", "2026-12-02", "")]), target)
+
+
 def test_warehouse_is_published_by_name_and_a_failed_test_holds_back_dependents(spark, awkward_shop, tmp_path, target):
     build_warehouse(spark, awkward_shop, target, database="built")
-    assert_matches_sql(spark.table("int_order_items_enriched"), awkward_shop, ENRICHED_LINES_SQL)
+    assert_matches_sql(spark.table("built.int_order_items_enriched"), awkward_shop, ENRICHED_LINES_SQL)
 
     repeated_order = write_folder(tmp_path, {ORDERS: AWKWARD_SHOP[ORDERS][:1] * 2})
     with pytest.raises(BuildFailed) as failure:
@@ -198,10 +229,22 @@ def test_warehouse_is_published_by_name_and_a_failed_test_holds_back_dependents(
     assert failure.value.failed == {"stg_orders": 2}
     assert failure.value.held_back[0] == "fct_orders" and len(failure.value.held_back) == 5
     assert spark.table("built.mart_product_performance").isEmpty()
-    assert spark.table("stg_orders").count() == len(AWKWARD_SHOP[ORDERS])
+    assert spark.table("built.stg_orders").count() == len(AWKWARD_SHOP[ORDERS])
     assert_matches_sql(spark.table("built.mart_customer_360"), awkward_shop, CUSTOMER_360_SQL)
 
 
+def test_models_outlast_their_session_and_a_trial_build(spark, awkward_shop, small_shop, target):
+    built = dict(rows_of(queries.warehouse_build(spark, awkward_shop, target), "model", "row_count"))
+    queries.warehouse_build(spark, small_shop)
+    other = spark.newSession()
+    assert len(built) == 16 and {name: other.table(f"shop.{name}").count() for name in built} == built
+    views = {name for name in built if other.catalog.getTable(f"shop.{name}").tableType == "VIEW"}
+    assert views == {name for name in built if name.startswith(("stg_", "int_"))}
+
+    open_warehouse(other, target, "reopened")
+    assert {name: other.table(f"reopened.{name}").count() for name in built} == built
+
+
 def test_every_model_can_be_queried_as_a_view(spark, awkward_shop):
     register_views(spark, awkward_shop)
     assert_matches_sql(spark.sql("SELECT * FROM mart_customer_360"), awkward_shop, CUSTOMER_360_SQL)
@@ -214,6 +257,12 @@ def test_delivering_the_marts_twice_gives_the_same_tables(spark, awkward_shop, t
         assert_matches_sql(deliver_stored_marts(spark, target, database), awkward_shop, plain_sql.DELIVERED_TOTALS_SQL)
 
 
+def test_the_raw_tables_are_delivered_whole(spark, awkward_shop):
+    with database_or_in_process(spark, None) as database:
+        counts = dict(rows_of(deliver_raw_tables(spark, awkward_shop, database)))
+    assert counts == {table.name: len(AWKWARD_SHOP[table]) for table in RAW_TABLES}
+
+
 def test_daily_refresh_restarted_after_stops_equals_an_unbroken_run(spark, awkward_shop, target, stop_at_commit):
     for stage in ("core", "models"):
         stop_at_commit(f"/{stage}/")
@@ -221,6 +270,9 @@ def test_daily_refresh_restarted_after_stops_equals_an_unbroken_run(spark, awkwa
             queries.daily_refresh(spark, awkward_shop, target)
     report = queries.daily_refresh(spark, awkward_shop, target)
     assert_matches_sql(report, awkward_shop, plain_sql.REFRESHED_BUILD_REPORT_SQL)
+    assert_matches_sql(TableStore(spark, f"{target}/core").read("load_log"), awkward_shop, plain_sql.RELOAD_LOG_SQL)
+    for name, rows in rows_of(report.where("model LIKE 'stg%'"), "model", "row_count"):
+        assert spark.table(f"shop.{name}").count() == rows
 
 
 def test_daily_refresh_of_nothing_publishes_empty_models(spark, empty_shop):
@@ -247,13 +299,32 @@ def test_incremental_runs_equal_full_builds_and_leave_other_months_alone(spark,
     assert run_and_compare(3, 3) == run_and_compare(3, 4) == run_and_compare(3, 4) == february != []
 
 
-def test_layout_prunes_months_and_joins_without_a_shuffle(spark, small_shop, target, configure, capsys):
-    store_with_layout(spark, small_shop, target, database="laid_out", buckets=4)
+def test_a_reopened_layout_prunes_months_and_joins_without_a_shuffle(
+    spark, awkward_shop, small_shop, target, configure, capsys
+):
+    for shop in (awkward_shop, small_shop):
+        store_with_layout(spark, shop, target, database="laid_out", buckets=4)
+    stored = open_layout(spark, target, "never_named_before")
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    march = spark.table("laid_out.shop_orders").where(F.col("order_month") == date(2026, 3, 1))
-    march.join(spark.table("laid_out.shop_order_items"), "order_id").explain()
+    march = stored.orders_between(date(2026, 3, 10), date(2026, 3, 31))
+    march.join(stored.table(ORDER_ITEMS), "order_id").explain()
 
     plan = capsys.readouterr().out
     assert "Exchange" not in plan
     assert "PartitionFilters: [isnotnull(order_month" in plan
-    assert rows_of(march.select(F.month("order_date")).distinct()) == [(3,)]
+    expected = "FROM shop_orders WHERE order_date::DATE BETWEEN '2026-03-10' AND '2026-03-31'"
+    assert_matches_sql(march.drop("order_month"), small_shop, expected)
+
+
+def test_a_giant_order_is_laid_out_over_many_tasks(spark, tmp_path, target, configure):
+    shop = write_folder(tmp_path / "shop", {ORDERS: [(order, 1, "2026-01-01", "paid") for order in range(1000)]})
+    lines = ("id AS order_item_id", "if(id % 3 = 0, 0, id % 1000) AS order_id", "id AS product_id", "1 AS quantity")
+    spark.range(0, 30_000, 1, 8).selectExpr(*lines, "1::decimal(10,2) AS unit_price").write.parquet(
+        table_path(shop, ORDER_ITEMS), mode="overwrite"
+    )
+    totals = store_with_layout(spark, shop, target, database="giant", buckets=8)
+    assert_matches_sql(totals, shop, plain_sql.MONTHLY_CONTROL_TOTALS_SQL)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = open_layout(spark, target, "giant").with_orders(ORDER_ITEMS, "status")
+    assert max(rows for _, rows in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 4000

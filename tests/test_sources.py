@@ -1,5 +1,6 @@
 """Scans, the table store, scratch space, CSV files, the database and the catalog."""
 
+import csv
 import random
 from pathlib import Path
 
@@ -15,8 +16,8 @@ from tillbook.sources.catalog import register_table
 from tillbook.sources.csv_files import read_csv, read_export, write_export
 from tillbook.sources.database import database_or_in_process, read_jdbc, write_jdbc
 from tillbook.sources.folders import materialize, scratch_folder, scratch_scope
-from tillbook.sources.store import TableStore, by_id_range
-from tillbook.sources.tables import SchemaMismatch, scan_source, table_path
+from tillbook.sources.store import TableStore
+from tillbook.sources.tables import SchemaMismatch, read_table, scan_source, table_path
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +35,21 @@ def test_scan_fails_on_unknown_table_missing_column_and_wrong_type(spark, tmp_pa
         scan_source(spark, str(tmp_path), "orders")
 
 
+def test_a_table_is_found_in_the_one_store_that_holds_it(spark, tmp_path):
+    def store_orders(name):
+        with TableStore(spark, f"{tmp_path}/{name}").transaction() as pending:
+            pending.replace(ORDERS.name, frame(spark, ORDERS, [(1, 1, "2026-01-01", "paid")]))
+
+    store_orders("core")
+    assert read_table(spark, str(tmp_path), ORDERS).count() == 1
+    assert read_table(spark, f"{tmp_path}/core", ORDERS).count() == 1
+    with pytest.raises(LookupError, match="has no table shop_products"):
+        read_table(spark, str(tmp_path), PRODUCTS)
+    store_orders("extracted")
+    with pytest.raises(LookupError, match="core and .*extracted"):
+        read_table(spark, str(tmp_path), ORDERS)
+
+
 def test_failed_transaction_changes_nothing(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     with store.transaction() as pending:
@@ -50,7 +66,7 @@ def test_failed_transaction_changes_nothing(spark, tmp_path):
 
 
 def test_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    store, by_tens = TableStore(spark, str(tmp_path)), by_id_range("id", ids_per_range=10)
+    store, by_tens = TableStore(spark, str(tmp_path)), F.expr("id div 10")
     with store.transaction() as pending:
         pending.replace("numbers", spark.range(0, 30, 5), by_tens)
     before, earlier_reader = store.folders("numbers"), store.read("numbers")
@@ -61,6 +77,21 @@ def test_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert (earlier_reader.count(), store.read("numbers").count()) == (6, 7)
 
 
+def test_upserts_read_back_the_same_before_and_after_compaction(spark, tmp_path):
+    rng, store, expected, settled_in = random.Random(2), TableStore(spark, str(tmp_path)), {}, []
+    for batch in range(7):
+        keys = rng.sample(range(30), 5 if batch else 24)
+        expected = {key: value for key, value in expected.items() if key != keys[0]} | dict.fromkeys(keys[1:], batch)
+        rows = spark.range(30).withColumn("batch", F.lit(batch))
+        with store.transaction() as pending:
+            pending.upsert("numbers", rows.where(rows.id.isin(keys[1:])), ["id"], rows.where(rows.id == keys[0]))
+        assert rows_of(store.read("numbers")) == sorted(expected.items())
+        some = store.read("numbers", matching=spark.range(9))
+        assert rows_of(some) == [x for x in sorted(expected.items()) if x[0] < 9]
+        settled_in += store.folders("numbers")
+    assert [settled_in.index(folder) for folder in settled_in] == [0, 0, 0, 3, 3, 3, 6]
+
+
 def test_appended_batches_are_combined_without_losing_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tillbook.sources.store._MAX_LOOSE_BATCHES", 3)
     store = TableStore(spark, str(tmp_path))
@@ -98,14 +129,29 @@ def test_any_text_survives_a_csv_export(spark, tmp_path):
     assert rows_of(read_export(spark, str(tmp_path), CUSTOMERS)) == rows_of(customers.replace("", None))
 
 
-def test_export_writes_plain_files_and_an_empty_table_replaces_them_with_nothing(spark, tmp_path):
-    payments = frame(spark, PAYMENTS, [(1, 2, 'a "b"', "0", "", None)])
-    (folder,) = write_export(spark, {PAYMENTS.name: payments.coalesce(1)}, str(tmp_path))[PAYMENTS.name]
-    (file,) = Path(folder).glob("*.csv")
-    assert file.read_text() == 'payment_id,order_id,method,amount,status,paid_at\n1,2,"a ""b""",0.00,,\n'
+def test_each_export_leaves_a_loader_only_its_own_records(spark, tmp_path):
+    first, second = [(1, 2, 'a "b"', "0", "", None)], [(number, 3, "card", "1.5", "failed", None) for number in (2, 3)]
+    for rows, expected in [
+        (first, [["1", "2", 'a "b"', "0.00", "", ""]]),
+        (second, [[number, "3", "card", "1.50", "failed", ""] for number in "23"]),
+        ([], []),
+    ]:
+        write_export(spark, {PAYMENTS.name: frame(spark, PAYMENTS, rows)}, str(tmp_path))
+        files = [path for path in tmp_path.rglob("*.csv") if path.is_file()]
+        contents = [list(csv.reader(path.read_text().splitlines())) for path in files]
+        assert all(path.parent == tmp_path / "shop_payments.csv" for path in files) and bool(files) == bool(rows)
+        assert all(content[0] == list(PAYMENTS.columns) for content in contents)
+        assert sorted(record for content in contents for record in content[1:]) == expected
+        assert read_export(spark, str(tmp_path), PAYMENTS).count() == len(rows)
+    kept = [path.read_text() for path in tmp_path.rglob("*.csv_replaced")]
+    assert 'payment_id,order_id,method,amount,status,paid_at\n1,2,"a ""b""",0.00,,\n' in kept
+
 
-    assert write_export(spark, {PAYMENTS.name: payments.limit(0)}, str(tmp_path)) == {PAYMENTS.name: []}
-    assert read_export(spark, str(tmp_path), PAYMENTS).isEmpty()
+def test_an_export_refuses_a_path_that_it_did_not_write(spark, tmp_path):
+    (tmp_path / "shop_payments.csv").write_text("someone else's")
+    with pytest.raises(FileExistsError, match="not from an earlier export"):
+        write_export(spark, {PAYMENTS.name: frame(spark, PAYMENTS, [])}, str(tmp_path))
+    assert (tmp_path / "shop_payments.csv").read_text() == "someone else's"
 
 
 @pytest.mark.parametrize(
@@ -152,5 +198,5 @@ def test_rows_that_a_repeated_task_inserts_twice_never_reach_the_table(spark, da
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
     spark.range(2).write.saveAsTable("someone_elses")
     with pytest.raises(ValueError, match="not an external table"):
-        register_table(spark, "someone_elses", spark.range(1), str(tmp_path))
+        register_table(spark, "someone_elses", spark.range(1).schema, [str(tmp_path)])
     assert spark.table("someone_elses").count() == 2

@@ -1,7 +1,9 @@
 """The streaming jobs: late and out-of-order input, and stops on either side of a commit."""
 
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -125,6 +127,29 @@ def test_segments_follow_new_orders_and_the_passing_of_time(spark, folders, run_
     assert [row[-1] for row in stored()] == ["other", "Needs Attention", "other"]
 
 
+@pytest.mark.parametrize("job", ["products", "segments", "payments"])
+def test_a_batch_of_scattered_keys_writes_only_those(spark, tmp_path, job):
+    ids = range(0, 5000 * 2**20, 2**20)
+    static = write_folder(tmp_path / "static", {PRODUCTS: [(key, "Pan", "Home", 1, 1) for key in ids]})
+    target = str(tmp_path / "target")
+
+    def rows_written_after(keys, batch):
+        lines = land(tmp_path / "lines", ORDER_ITEMS, [(key + batch, batch, key, 1, 1) for key in keys])
+        placed = [(key + batch, key, "2026-01-01", "paid") for key in keys]
+        orders = land(tmp_path / "orders", ORDERS, [] if job == "payments" and batch else placed)
+        paid = [(key, key, "card", 1, "successful", "2026-01-01") for key in keys if batch]
+        starts = {
+            "products": lambda: jobs.stream_products(spark, lines, static, target),
+            "segments": lambda: jobs.stream_segments(spark, orders, static, target, date(2026, 1, 2 + batch)),
+            "payments": lambda: jobs.stream_payments(spark, orders, land(tmp_path / "paid", PAYMENTS, paid), target),
+        }
+        starts[job]().awaitTermination()
+        return sum(pq.read_metadata(file).num_rows for file in Path(target).rglob("*.parquet"))
+
+    assert rows_written_after(ids, 0) == 5000
+    assert rows_written_after(ids[::250], 1) == 5020
+
+
 def test_payments_match_whether_they_come_before_or_after_their_order(spark, folders, run_with_a_stop):
     landing, _, target = folders
 

@@ -18,13 +18,13 @@ from tillbook.learning import queries as learning_queries
 from tillbook.models import queries as model_queries
 from tillbook.plans.core_export import export_core_dataset, load_core_files
 from tillbook.plans.core_reload import load_with_quarantine, reload_core_tables
-from tillbook.plans.database_sync import deliver_stored_marts, extract_table
+from tillbook.plans.database_sync import deliver_raw_tables, deliver_stored_marts, extract_table
 from tillbook.plans.incremental import refresh_from_folder
 from tillbook.plans.layout import store_with_layout
 from tillbook.plans.marketing_ingest import ingest_sheets
 from tillbook.plans.rate_ingest import ingest_rates
 from tillbook.plans.refresh import refresh_all
-from tillbook.plans.warehouse import build_warehouse
+from tillbook.plans.warehouse import build_warehouse, open_warehouse
 from tillbook.quality import queries as quality_queries
 from tillbook.reports import queries as report_queries
 from tillbook.session import build_session
@@ -41,9 +41,11 @@ JOBS = {
     "ingest-sheets": ingest_sheets,
     "ingest-rates": ingest_rates,
     "build-warehouse": build_warehouse,
+    "open-warehouse": open_warehouse,
     "refresh-order-marts": refresh_from_folder,
     "store-with-layout": store_with_layout,
     "extract-table": extract_table,
+    "deliver-raw-tables": deliver_raw_tables,
     "deliver-marts": deliver_stored_marts,
     "stream-sheets": streams.stream_sheets,
     "stream-rates": streams.stream_rates,

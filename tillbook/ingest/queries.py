@@ -17,12 +17,16 @@ from tillbook.schemas import (
     SHEET_RESPONSES,
     Table,
 )
+from tillbook.sources.folders import materialize
 from tillbook.sources.tables import read_table
 
 
 def _responses_once(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Landed responses without the copies of those that landed twice."""
-    return read_table(spark, data_dir, table).distinct()
+    """Landed responses without the copies of those that landed twice. Only the bodies of those are compared."""
+    responses = read_table(spark, data_dir, table)
+    repeated = materialize(responses.groupBy("response_id").count().where("count > 1"))
+    copies = responses.join(repeated, "response_id", "left_semi")
+    return responses.join(repeated, "response_id", "left_anti").union(copies.distinct())
 
 
 def read_csv_typed(spark: SparkSession, data_dir: str, strict: bool = False, report_to: str | None = None) -> DataFrame:

@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import MONEY, line_value
+from tillbook.functions.money import MONEY
+
+# The two intermediate models are stated in SQL, because a view that outlasts its session needs its text.
+ENRICHED_LINES = f"""
+    SELECT order_item_id, order_id, product_id, product_name, quantity, unit_price,
+           CAST(quantity * unit_price AS {MONEY}) AS item_total_ngn
+    FROM {{stg_order_items}} LEFT JOIN (SELECT product_id, product_name FROM {{stg_products}}) USING (product_id)
+"""
+ORDER_TOTALS = f"""
+    SELECT order_id, CAST(sum(quantity * unit_price) AS {MONEY}) AS order_total_ngn, sum(quantity) AS total_items,
+           count(DISTINCT product_id) AS distinct_products
+    FROM {{stg_order_items}} GROUP BY order_id
+"""
 
 
 def enrich_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -14,9 +26,7 @@ def enrich_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     The catalog grows, so it is left to Spark to broadcast it while it is small and to split a
     best seller's lines over several tasks once it is not.
     """
-    named = lines.join(products.select("product_id", "product_name"), "product_id", "left")
-    total = line_value().cast(MONEY).alias("item_total_ngn")
-    return named.select("order_item_id", "order_id", "product_id", "product_name", "quantity", "unit_price", total)
+    return lines.sparkSession.sql(ENRICHED_LINES, stg_order_items=lines, stg_products=products)
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
@@ -25,11 +35,7 @@ def order_totals(lines: DataFrame) -> DataFrame:
     It works from the bare lines: Spark would carry out the join of :func:`enrich_lines` although
     no total needs a product name.
     """
-    return lines.groupBy("order_id").agg(
-        F.sum(line_value()).cast(MONEY).alias("order_total_ngn"),
-        F.sum("quantity").alias("total_items"),
-        F.count_distinct("product_id").alias("distinct_products"),
-    )
+    return lines.sparkSession.sql(ORDER_TOTALS, stg_order_items=lines)
 
 
 def order_fact(orders: DataFrame, totals: DataFrame) -> DataFrame:

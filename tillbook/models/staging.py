@@ -6,10 +6,19 @@ They neither filter, cast nor deduplicate.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.schemas import Table
 
+STAGED_SPEND_COLUMNS = (
+    "campaign_id",
+    "campaign_name",
+    "channel",
+    "spend_date",
+    "clicks",
+    "conversions",
+    "amount_ngn AS marketing_spend_ngn",
+)
+
 
 def stage(table: Table, raw: DataFrame) -> DataFrame:
     """Exactly the declared columns, in order, so that a column added upstream reaches no model."""
@@ -18,5 +27,4 @@ def stage(table: Table, raw: DataFrame) -> DataFrame:
 
 def stage_marketing_spend(raw: DataFrame) -> DataFrame:
     """Campaign days without their load time, and with the amount called ``marketing_spend_ngn``."""
-    spend = F.col("amount_ngn").alias("marketing_spend_ngn")
-    return raw.select("campaign_id", "campaign_name", "channel", "spend_date", "clicks", "conversions", spend)
+    return raw.selectExpr(*STAGED_SPEND_COLUMNS)

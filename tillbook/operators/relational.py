@@ -5,8 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows under a schema, in a form that the optimizer knows to be empty."""
+    row = F.lit(None).cast(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    return spark.range(1).select(row.alias("row")).select("row.*").limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -14,7 +21,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """The last row of each key by ``order_by``, nulls in its other columns included.
 
     As an aggregate, it reduces a hot key to one row per task before the shuffle.

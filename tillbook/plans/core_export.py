@@ -16,7 +16,7 @@ from tillbook.plans.measures import core_totals
 from tillbook.quality.tables import constraint_report
 from tillbook.schemas import CORE_TABLES, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Table
 from tillbook.session import concurrently
-from tillbook.sources.csv_files import read_csv, read_export, write_export
+from tillbook.sources.csv_files import export_id, read_export, write_export
 from tillbook.sources.folders import materialize, scratch_scope
 from tillbook.sources.store import TableStore
 from tillbook.sources.tables import scan_tables
@@ -43,21 +43,19 @@ def consistent_dataset(
         PRODUCTS.name: products,
         ORDERS.name: exported_orders,
         ORDER_ITEMS.name: exported_lines,
-        PAYMENTS.name: materialize(payments_for(exported_orders, exported_lines)),
+        PAYMENTS.name: payments_for(exported_orders, exported_lines),
     }
 
 
 def export_core_dataset(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write the core tables of ``source`` as CSV under ``output``, replacing an earlier export there.
+    """Write the core tables of ``source`` as CSV to ``<output>/<table>.csv/``, replacing an earlier export there.
 
     Returns each table's control totals, taken from the files.
     """
     raw = scan_tables(spark, source, (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS))
     with scratch_scope(spark):
-        folders = write_export(spark, consistent_dataset(*raw.values()), output)
-    for name, written in folders.items():
-        log.info("%s: %s", name, ", ".join(written) or "no rows, so no files")
-    return _totals(_read_core_files(spark, output))
+        write_export(spark, consistent_dataset(*raw.values()), output)
+    return _totals({table.name: read_export(spark, output, table) for table in _EXPORTED_TABLES})
 
 
 def replace_core_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> DataFrame:
@@ -86,20 +84,15 @@ def replace_core_tables(spark: SparkSession, tables: Mapping[str, DataFrame], ta
 def load_core_files(spark: SparkSession, export: str, target: str, crlf: bool = False) -> DataFrame:
     """Bulk-load the CSV files in ``export`` into the core tables of ``target``, under their constraints.
 
-    The folder is either one that :func:`export_core_dataset` wrote, or holds ``<table>.csv`` for all five
-    tables, as files or directories. Say ``crlf`` if the records of those end in a carriage return too.
+    The folder holds ``<table>.csv`` for all five tables, as files or directories, as :func:`export_core_dataset`
+    writes them. Say ``crlf`` if their records end in a carriage return too.
     """
-    if CUSTOMERS.name in TableStore(spark, export):
-        tables = _read_core_files(spark, export)
-    else:
-        ending = "\r\n" if crlf else "\n"
-        tables = {table.name: read_csv(spark, [f"{export}/{table.name}.csv"], table, ending) for table in CORE_TABLES}
+    if len({export_id(spark, export, table.name) for table in CORE_TABLES}) > 1:
+        raise ValueError(f"the tables in {export} are from different exports; export them again")
+    ending = "\r\n" if crlf else "\n"
+    tables = {table.name: read_export(spark, export, table, ending) for table in _EXPORTED_TABLES}
     return replace_core_tables(spark, tables, target)
 
 
-def _read_core_files(spark: SparkSession, export: str) -> dict[str, DataFrame]:
-    return {table.name: read_export(spark, export, table) for table in _EXPORTED_TABLES}
-
-
 def _totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(core_totals(tables[table.name], table) for table in CORE_TABLES)

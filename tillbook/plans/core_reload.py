@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.ingest.exports import CORE_COLUMN_TYPES, RECORD_IDENTITY, count_records, rows_of
 from tillbook.operators.relational import union_all
@@ -16,7 +17,7 @@ from tillbook.schemas import CORE_TABLES, EXPORT_RECORDS, Table
 from tillbook.session import concurrently
 from tillbook.sources.folders import materialize, scratch_scope
 from tillbook.sources.store import TableStore, Transaction, by_day, partitions_of
-from tillbook.sources.tables import empty_table, read_landed
+from tillbook.sources.tables import read_landed
 
 log = logging.getLogger(__name__)
 
@@ -26,61 +27,76 @@ QUARANTINE = "quarantine"
 QUARANTINE_LOG = "quarantine_log"
 
 _CURRENT_LOAD = "current_load"
+_REFUSED_FILES = "refused_files"
 
 
-def core_table(store: TableStore | Transaction, table: Table) -> DataFrame:
-    """A stored core table, which is empty until a load has been accepted."""
-    return store.read(table.name) if table.name in store else empty_table(store.spark, table.ddl)
-
-
-def reload_core_tables(spark: SparkSession, exports: str, target: str, newest_only: bool = False) -> DataFrame:
+def reload_core_tables(spark: SparkSession, exports: str, target: str) -> DataFrame:
     """Apply the loads at ``exports`` that are newer than the stored one, oldest first.
 
-    A load without any fault replaces all five tables in one commit, so a stop at any point leaves
-    them from a single load. Any fault refuses the whole load; its faults go to ``load_faults``.
-    With ``newest_only``, a sound load that a later one would replace at once is passed over.
-    Returns ``load_log``: per load and table, the verdict and what was stored afterwards.
+    The five tables start empty. A load without any fault replaces them all in one commit, so a stop at any
+    point leaves them from a single load. Any fault refuses the whole load; its faults go to ``load_faults``,
+    and it is judged again only if its files change. A load that lands after a newer one was applied is
+    left out with a warning. Returns ``load_log``: per load and table, the verdict and what was stored afterwards.
     """
     store = TableStore(spark, target)
     records = read_landed(spark, exports, EXPORT_RECORDS)
-    if current := store.progress(_CURRENT_LOAD):
-        records = records.where(F.col("load_date") > date.fromisoformat(current))
+    due = _due_loads(store, records)
+    records = records.where(F.col("load_date").isin(list(due)))
 
     with scratch_scope(spark):
         audit = audit_exports(records, keep=list(CORE_COLUMN_TYPES))
         faulty = audit.faults.groupBy(*LOAD_AND_TABLE).agg(F.count_distinct("record_id").alias("faulty_records"))
         tally = materialize(count_records(records).join(faulty, LOAD_AND_TABLE, "left").fillna(0))
         # One row per nightly load.
-        verdicts = dict(tally.groupBy("load_date").agg(F.sum("faulty_records") == 0).collect())
-        newest_sound = max((load for load, sound in verdicts.items() if sound), default=None)
-        for load, sound in sorted(verdicts.items()):
-            if not (newest_only and sound and load != newest_sound):
-                _apply_load(store, load, sound, audit, tally)
+        for load, sound in sorted(tally.groupBy("load_date").agg(F.sum("faulty_records") == 0).collect()):
+            with store.transaction() as pending:
+                _apply_load(pending, load, sound, audit, tally)
+                refused = pending.progress(_REFUSED_FILES, {}) | {load.isoformat(): due[load]}
+                pending.mark(_REFUSED_FILES, {} if sound else refused)
     if LOAD_LOG not in store:
-        return empty_table(spark, _log_entries(store, tally, accepted=False).schema)
+        with store.transaction() as pending:
+            _start_empty(pending)
+            pending.clear(LOAD_LOG, _log_entries(pending, tally, accepted=False).schema)
     return store.read(LOAD_LOG)
 
 
-def _apply_load(store: TableStore, load: date, accepted: bool, audit: ExportAudit, tally: DataFrame) -> None:
+def _due_loads(store: TableStore, records: DataFrame) -> dict[date, int]:
+    """The loads to judge, each with a fingerprint of its files. Only the column ``load_date`` is read for this."""
+    file = F.xxhash64(*(f"_metadata.file_{detail}" for detail in ("path", "size", "modification_time"))).alias("file")
+    loads = dict(records.select("load_date", file).groupBy("load_date").agg(F.expr("bit_xor(DISTINCT file)")).collect())
+    current, refused = store.progress(_CURRENT_LOAD, ""), store.progress(_REFUSED_FILES, {})
+    for load in sorted(map(date.isoformat, loads)):
+        if load < current and not store.folders(LOAD_LOG, [load]):
+            log.warning("load %s landed after the newer load %s was applied, and is left out", load, current)
+    return {load: files for load, files in loads.items() if str(load) > current and refused.get(str(load)) != files}
+
+
+def _start_empty(pending: Transaction) -> None:
+    for table in CORE_TABLES:
+        if table.name not in pending:
+            pending.clear(table.name, StructType.fromDDL(table.ddl))
+
+
+def _apply_load(pending: Transaction, load: date, accepted: bool, audit: ExportAudit, tally: DataFrame) -> None:
     in_load, label = F.col("load_date") == load, load.isoformat()
-    with store.transaction() as pending:
-        if accepted:
-            records = audit.records.where(in_load)
-            concurrently(store.spark, lambda table: pending.replace(table.name, rows_of(records, table)), CORE_TABLES)
-            pending.mark(_CURRENT_LOAD, label)
-        else:
-            pending.append(LOAD_FAULTS, audit.faults.where(in_load), label)
-            log.warning("load %s refused; see %s in %s", label, LOAD_FAULTS, store.root)
-        pending.append(LOAD_LOG, _log_entries(pending, tally.where(in_load), accepted), label)
-
-
-def _log_entries(store: TableStore | Transaction, tally: DataFrame, accepted: bool) -> DataFrame:
+    if accepted:
+        records = audit.records.where(in_load)
+        concurrently(pending.spark, lambda table: pending.replace(table.name, rows_of(records, table)), CORE_TABLES)
+        pending.mark(_CURRENT_LOAD, label)
+    else:
+        _start_empty(pending)
+        pending.append(LOAD_FAULTS, audit.faults.where(in_load), label)
+        log.warning("load %s refused; see %s in %s", label, LOAD_FAULTS, pending.root)
+    pending.append(LOAD_LOG, _log_entries(pending, tally.where(in_load), accepted), label)
+
+
+def _log_entries(store: Transaction, tally: DataFrame, accepted: bool) -> DataFrame:
     """A load's log rows. After a refusal the stored tables are as the log last saw them, and need no new scan."""
     totals = ["rows_stored", "stored_value_ngn"]
     if not accepted and (current := store.progress(_CURRENT_LOAD)):
         stored = store.read(LOAD_LOG, [current]).select("table_name", *totals)
     else:
-        measured = union_all(core_totals(core_table(store, table), table) for table in CORE_TABLES)
+        measured = union_all(core_totals(store.read(table.name), table) for table in CORE_TABLES)
         stored = measured.select("table_name", "row_count", "value_ngn").toDF("table_name", *totals)
     return stored.join(tally, "table_name").select(*tally.columns, F.lit(accepted).alias("accepted"), *totals)
 

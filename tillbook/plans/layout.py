@@ -1,46 +1,127 @@
-"""Store orders, lines and payments so that the layout does the work of a database's indexes."""
+"""Store orders, lines and payments so that the layout does the work of a database's indexes.
+
+All three share their buckets on ``order_id`` and so join without a shuffle. Orders gain the partition column
+``order_month`` and are sorted by customer; lines are sorted by product. One task reads a bucket, so the lines or
+payments of an order that would swell its bucket lie beside the buckets, in an **overflow** of ordinary files.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import date, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
 from tillbook.functions.money import line_value, money_or_zero
+from tillbook.operators.relational import union_all
 from tillbook.schemas import ORDER_ITEMS, ORDERS, PAYMENTS, Table
 from tillbook.session import run_together
-from tillbook.sources.catalog import DEFAULT_DATABASE, ensure_database, write_bucketed
+from tillbook.sources import catalog
+from tillbook.sources.catalog import DEFAULT_DATABASE, Bucketing
+from tillbook.sources.folders import materialize, scratch_scope
+from tillbook.sources.store import TableStore, Transaction
 from tillbook.sources.tables import scan_tables
 
-# A bucket is read by one task, so there should be one per core, within these sizes.
+# There should be a bucket for each core, within these sizes.
 _MIN_BUCKET_LINES, _MAX_BUCKET_LINES = 200_000, 20_000_000
+# An order overflows if it alone would fill this share of a bucket.
+_OVERFLOW_SHARE = 0.25
+_BUCKETS = "buckets"
+
+
+@dataclass(frozen=True)
+class LaidOutTables:
+    """The stored copies, as named in a catalog ``database``."""
+
+    spark: SparkSession
+    database: str
+
+    def table(self, table: Table) -> DataFrame:
+        return self.spark.table(f"{self.database}.{table.name}")
+
+    def orders_between(self, first_day: date, last_day: date) -> DataFrame:
+        """The orders of these days, both included. Only their months' files are read."""
+        months = F.col("order_month").between(first_day.replace(day=1), last_day)
+        start, end = (F.lit(day).cast("timestamp_ntz") for day in (first_day, last_day + timedelta(1)))
+        return self.table(ORDERS).where(months & (F.col("order_date") >= start) & (F.col("order_date") < end))
+
+    def with_orders(self, table: Table, *order_columns: str) -> DataFrame:
+        """All lines or payments with columns of their orders, which are null for an unknown order.
+
+        Neither side is shuffled: the buckets join one by one, and the few overflowing orders go to their rows.
+        """
+        orders = self.table(ORDERS).select("order_id", *order_columns)
+        bucketed, overflow = (self.spark.table(f"{self.database}.{name}") for name in _parts(table))
+        # At most four orders per bucket can overflow.
+        overflowing = orders.join(F.broadcast(overflow.select("order_id").distinct()), "order_id")
+        joined = bucketed.join(orders, "order_id", "left"), overflow.join(F.broadcast(overflowing), "order_id", "left")
+        return union_all(joined)
 
 
 def store_with_layout(
     spark: SparkSession, source: str, target: str, database: str = DEFAULT_DATABASE, buckets: int | None = None
 ) -> DataFrame:
-    """Copy the three order tables of ``source`` into catalog tables under ``target``, replacing earlier copies.
+    """Copy the three order tables of ``source`` into ``target``, replacing earlier copies in one commit.
 
-    All three share their buckets on ``order_id`` and so join without a shuffle. Orders gain the partition
-    column ``order_month`` and are sorted by customer; lines are sorted by product. Unless given, the
+    They are named in the catalog ``database``, and :func:`open_layout` names them in any other. Unless given, the
     number of buckets follows the number of lines. Returns :func:`monthly_control_totals` of the copies.
     """
     orders, lines, payments = scan_tables(spark, source, (ORDERS, ORDER_ITEMS, PAYMENTS)).values()
     buckets = buckets or _bucket_count(lines.count(), spark.sparkContext.defaultParallelism)
-    ensure_database(spark, database, target)
-
-    def write(table: Table, rows: DataFrame, **layout) -> DataFrame:
-        name, folder = f"{database}.{table.name}", f"{target}/{table.name}"
-        return write_bucketed(rows, name, folder, bucket_by="order_id", buckets=buckets, **layout)
-
-    by_month = orders.withColumn("order_month", month_of("order_date"))
-    copies = run_together(
-        spark,
-        lambda: write(ORDERS, by_month, sort_by="customer_id", partition_by=["order_month"]),
-        lambda: _evenly_read(write(ORDER_ITEMS, lines, sort_by="product_id"), buckets),
-        lambda: _evenly_read(write(PAYMENTS, payments, sort_by="order_id"), buckets),
+    with scratch_scope(spark), TableStore(spark, target).transaction() as pending:
+        pending.mark(_BUCKETS, buckets)
+        run_together(
+            spark,
+            partial(_write_buckets, pending, ORDERS.name, orders.withColumn("order_month", month_of("order_date"))),
+            partial(_write_with_overflow, pending, ORDER_ITEMS, lines),
+            partial(_write_with_overflow, pending, PAYMENTS, payments),
+        )
+    return monthly_control_totals(open_layout(spark, target, database))
+
+
+def open_layout(spark: SparkSession, target: str, database: str = DEFAULT_DATABASE) -> LaidOutTables:
+    """Name the current copies in ``target`` in the catalog, with their partitions and buckets."""
+    store = TableStore(spark, target)
+    catalog.ensure_database(spark, database, target)
+    for name, bucketing in _bucketings(store.progress(_BUCKETS)).items():
+        catalog.register_table(spark, f"{database}.{name}", store.schema(name), store.folders(name), bucketing)
+    for table in (ORDER_ITEMS, PAYMENTS):
+        _, overflow = _parts(table)
+        catalog.register_table(spark, f"{database}.{overflow}", store.schema(overflow), store.folders(overflow))
+        whole = " UNION ALL ".join(f"SELECT * FROM {database}.{name}" for name in _parts(table))
+        catalog.register_view(spark, f"{database}.{table.name}", whole)
+    return LaidOutTables(spark, database)
+
+
+def monthly_control_totals(stored: LaidOutTables) -> DataFrame:
+    """Orders, lines and payments per ``order_month``. Those of unknown orders come under a null month."""
+    orders = stored.table(ORDERS).select("order_month", "order_id")
+    sold = line_value().alias("sold")
+    lines = stored.with_orders(ORDER_ITEMS, "order_month").select("order_month", "order_item_id", sold)
+    payments = stored.with_orders(PAYMENTS, "order_month").select("order_month", "payment_id", "amount")
+    rows = orders.unionByName(lines, allowMissingColumns=True).unionByName(payments, allowMissingColumns=True)
+    return rows.groupBy(F.col("order_month").alias("month")).agg(
+        F.count("order_id").alias("total_orders"),
+        F.count("order_item_id").alias("line_count"),
+        money_or_zero(F.sum("sold")).alias("line_value_ngn"),
+        F.count("payment_id").alias("payment_count"),
+        money_or_zero(F.sum("amount")).alias("payment_value_ngn"),
     )
-    return monthly_control_totals(*copies)
+
+
+def _parts(table: Table) -> tuple[str, str]:
+    return f"{table.name}_bucketed", f"{table.name}_overflow"
+
+
+def _bucketings(buckets: int) -> dict[str, Bucketing]:
+    return {
+        ORDERS.name: Bucketing("order_id", buckets, sort_by="customer_id", partition_by=("order_month",)),
+        _parts(ORDER_ITEMS)[0]: Bucketing("order_id", buckets, sort_by="product_id"),
+        _parts(PAYMENTS)[0]: Bucketing("order_id", buckets, sort_by="order_id"),
+    }
 
 
 def _bucket_count(lines: int, cores: int) -> int:
@@ -49,29 +130,18 @@ def _bucket_count(lines: int, cores: int) -> int:
     return 1 << (wanted - 1).bit_length()
 
 
-def _evenly_read(table: DataFrame, buckets: int) -> DataFrame:
-    """A bucketed table; or its files in ordinary splits, if a huge order has made one bucket far too large."""
-    files = table.inputFiles()
-    if not files:
-        return table
-    in_splits = table.sparkSession.read.schema(table.schema).parquet(*files)
-    sizes = in_splits.groupBy(F.pmod(F.hash("order_id"), buckets)).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    return in_splits if total and largest > max(2 * total / buckets, _MIN_BUCKET_LINES) else table
+def _write_buckets(pending: Transaction, name: str, rows: DataFrame) -> None:
+    bucketing = _bucketings(pending.progress(_BUCKETS))[name]
+    pending.replace_files(name, rows.schema, partial(catalog.write_bucketed, rows, bucketing))
 
 
-def monthly_control_totals(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
-    """Orders, lines and payments per ``order_month``. Those of unknown orders come under a null month."""
-    sold = lines.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum(line_value()).alias("sold"))
-    paid = payments.groupBy("order_id").agg(F.count("*").alias("payments"), F.sum("amount").alias("paid"))
-    # A second outer join on the first one's merged key would shuffle; two separate joins stay in their buckets.
-    months = orders.select("order_id", F.col("order_month").alias("month"))
-    with_lines = months.withColumn("orders", F.lit(1)).join(sold, "order_id", "full")
-    both = with_lines.unionByName(paid.join(months, "order_id", "left"), allowMissingColumns=True)
-    return both.groupBy("month").agg(
-        F.count("orders").alias("total_orders"),
-        F.zeroifnull(F.sum("lines")).alias("line_count"),
-        money_or_zero(F.sum("sold")).alias("line_value_ngn"),
-        F.zeroifnull(F.sum("payments")).alias("payment_count"),
-        money_or_zero(F.sum("paid")).alias("payment_value_ngn"),
-    )
+def _write_with_overflow(pending: Transaction, table: Table, rows: DataFrame) -> None:
+    bucketed, overflow = _parts(table)
+    most_rows = _OVERFLOW_SHARE * rows.count() / pending.progress(_BUCKETS)
+    huge = F.broadcast(materialize(rows.groupBy("order_id").count().where(F.col("count") > most_rows)))
+    _write_buckets(pending, bucketed, rows.join(huge, "order_id", "left_anti").select(*rows.columns))
+    if huge.isEmpty():
+        pending.clear(overflow, rows.schema)
+    else:
+        overflowing = rows.join(huge, "order_id", "left_semi").select(*rows.columns)
+        pending.replace(overflow, overflowing.sortWithinPartitions(_bucketings(1)[bucketed].sort_by))

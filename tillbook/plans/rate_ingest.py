@@ -35,9 +35,9 @@ def ingest_rates(
     store = TableStore(spark, target)
     with scratch_scope(spark), store.transaction() as pending:
         if initial and EXCHANGE_RATES.name not in pending:
-            _append_history(pending, read_verified(spark, initial, EXCHANGE_RATES))
+            _append_history(pending, read_verified(spark, EXCHANGE_RATES, initial))
         last_stored_id = pending.progress(_LAST_ID, 0)
-        responses = claim_new_files(pending, read_landed(spark, landing, RATE_RESPONSES), f"{quote} rates")
+        responses = claim_new_files(pending, read_landed(spark, landing, RATE_RESPONSES), landing, f"{quote} rates")
         append_rates(pending, materialize(judge_responses(responses, quote)), quote)
     return store.read(EXCHANGE_RATES.name).withColumn("is_new", F.col("id") > last_stored_id)
 

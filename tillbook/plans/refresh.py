@@ -6,23 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans.core_reload import core_table, reload_core_tables
+from tillbook.plans.core_reload import reload_core_tables
 from tillbook.plans.marketing_ingest import ingest_sheets
 from tillbook.plans.rate_ingest import ingest_rates
-from tillbook.plans.warehouse import publish_models
-from tillbook.schemas import (
-    CORE_TABLES,
-    EXCHANGE_RATES,
-    EXPORT_RECORDS,
-    MARKETING_SPEND,
-    RATE_RESPONSES,
-    SHEET_RESPONSES,
-    Table,
-)
+from tillbook.plans.warehouse import build_warehouse
+from tillbook.schemas import EXCHANGE_RATES, EXPORT_RECORDS, MARKETING_SPEND, RATE_RESPONSES, SHEET_RESPONSES, Table
 from tillbook.session import run_together
 from tillbook.sources.catalog import DEFAULT_DATABASE
 from tillbook.sources.folders import exists
-from tillbook.sources.store import TableStore
 from tillbook.sources.tables import table_path
 
 
@@ -34,6 +25,7 @@ def refresh_all(
     ``source`` holds the landed exports, sheet responses and rate responses. Spend and rate tables
     found there start the two feeds on the first run. ``target`` gets the stores ``core``,
     ``marketing``, ``rates`` and ``models``, each with its reports of what was refused or skipped.
+    It is then a data folder itself, on which any query can run.
 
     Bad input stops nothing else. Every load commits its progress with its rows, so after a stop the
     same call finishes the run without loading anything twice. Returns each model's audit row.
@@ -43,13 +35,10 @@ def refresh_all(
     def initial(table: Table) -> str | None:
         return table_path(source, table) if exists(spark, table_path(source, table)) else None
 
-    _, spend, history = run_together(
+    run_together(
         spark,
-        lambda: reload_core_tables(spark, table_path(source, EXPORT_RECORDS), core, newest_only=True),
+        lambda: reload_core_tables(spark, table_path(source, EXPORT_RECORDS), core),
         lambda: ingest_sheets(spark, table_path(source, SHEET_RESPONSES), marketing, initial(MARKETING_SPEND)),
         lambda: ingest_rates(spark, table_path(source, RATE_RESPONSES), rates, initial=initial(EXCHANGE_RATES)),
     )
-    reloaded = TableStore(spark, core)
-    raw = {table.name: core_table(reloaded, table) for table in CORE_TABLES}
-    raw |= {MARKETING_SPEND.name: spend, EXCHANGE_RATES.name: history}
-    return publish_models(spark, raw, f"{target}/models", as_of, database)
+    return build_warehouse(spark, target, f"{target}/models", as_of, database)

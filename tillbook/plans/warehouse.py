@@ -2,44 +2,68 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.functions.money import MONEY
 from tillbook.models import marts, orders
-from tillbook.models.staging import stage, stage_marketing_spend
+from tillbook.models.staging import STAGED_SPEND_COLUMNS
 from tillbook.operators.relational import union_all
 from tillbook.quality.reconciliation import value_column
-from tillbook.schemas import CUSTOMERS, EXCHANGE_RATES, MARKETING_SPEND, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Table
+from tillbook.schemas import (
+    CUSTOMERS,
+    EXCHANGE_RATES,
+    MARKETING_SPEND,
+    ORDER_ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    RAW_TABLES,
+    Table,
+    table_named,
+)
 from tillbook.session import concurrently
-from tillbook.sources.catalog import DEFAULT_DATABASE, ensure_database, register_table
-from tillbook.sources.folders import materialize, scratch_scope
+from tillbook.sources.catalog import DEFAULT_DATABASE, ensure_database, register_table, register_view
+from tillbook.sources.folders import absolute, materialize, scratch_scope
 from tillbook.sources.store import TableStore, Transaction
-from tillbook.sources.tables import scan_tables
+from tillbook.sources.tables import read_verified, scan_tables, table_locations
 
 BUILD_REPORT = "build_report"
 
+# The published views, each with the locations of the raw tables that it reads.
+_VIEWS = "views"
+
 
 @dataclass(frozen=True)
 class Model:
-    """A named model, its key, and the function that builds it from ``inputs``. A mart is stored; the rest are views."""
+    """A named model, its key, and how it is built from ``inputs``.
+
+    A view is built by SQL text with its inputs' names in braces. A mart is built by a function, and stored.
+    """
 
     name: str
     key: tuple[str, ...]
-    build: Callable[..., DataFrame]
+    build: str | Callable[..., DataFrame]
     inputs: tuple[str, ...]
-    is_mart: bool = False
+
+    @property
+    def is_mart(self) -> bool:
+        return callable(self.build)
 
     def is_ready(self, available: Mapping[str, DataFrame]) -> bool:
         return all(name in available for name in self.inputs)
 
     def rows(self, available: Mapping[str, DataFrame]) -> DataFrame:
-        return self.build(*(available[name] for name in self.inputs))
+        inputs = {name: available[name] for name in self.inputs}
+        if self.is_mart:
+            return self.build(*inputs.values())
+        return available[self.inputs[0]].sparkSession.sql(self.build, **inputs)
 
 
 class BuildFailed(RuntimeError):
@@ -54,11 +78,12 @@ class BuildFailed(RuntimeError):
 def model_layers(as_of: date | None = None) -> list[list[Model]]:
     """All models in build order. A layer is tested as a whole before the next one is built from it."""
 
-    def staging(name: str, table: Table) -> Model:
-        return Model(name, table.key, partial(stage, table), (table.name,))
+    def staging(name: str, table: Table, columns: Sequence[str] = ()) -> Model:
+        query = f"SELECT {', '.join(columns or table.columns)} FROM {{{table.name}}}"
+        return Model(name, table.key, query, (table.name,))
 
     def mart(name: str, key: tuple[str, ...], build: Callable[..., DataFrame], *inputs: str) -> Model:
-        return Model(name, key, build, inputs, is_mart=True)
+        return Model(name, key, build, inputs)
 
     campaign = ("campaign_id", "campaign_name", "channel")
     return [
@@ -69,11 +94,11 @@ def model_layers(as_of: date | None = None) -> list[list[Model]]:
             staging("stg_order_items", ORDER_ITEMS),
             staging("stg_payments", PAYMENTS),
             staging("stg_exchange_rate", EXCHANGE_RATES),
-            Model("stg_marketing_spend", MARKETING_SPEND.key, stage_marketing_spend, (MARKETING_SPEND.name,)),
+            staging("stg_marketing_spend", MARKETING_SPEND, STAGED_SPEND_COLUMNS),
             Model(
-                "int_order_items_enriched", ORDER_ITEMS.key, orders.enrich_lines, ("stg_order_items", "stg_products")
+                "int_order_items_enriched", ORDER_ITEMS.key, orders.ENRICHED_LINES, ("stg_order_items", "stg_products")
             ),
-            Model("int_order_totals", ORDERS.key, orders.order_totals, ("stg_order_items",)),
+            Model("int_order_totals", ORDERS.key, orders.ORDER_TOTALS, ("stg_order_items",)),
         ],
         [
             mart("fct_orders", ORDERS.key, orders.order_fact, "stg_orders", "int_order_totals"),
@@ -141,15 +166,19 @@ class _Build:
                 built.append(model)
         if not built:
             return
-        concurrently(self.pending.spark, self._write, [model for model in built if model.is_mart])
+        concurrently(self.pending.spark, self._write, built)
         self._test(built)
         for model in built:
             if model.name in self.failed or not model.is_ready(self.sound):
                 del self.sound[model.name]
                 self.pending.restore(model.name)
 
-    def _write(self, mart: Model) -> None:
-        self.sound[mart.name] = self.pending.replace(mart.name, self.sound[mart.name])
+    def _write(self, model: Model) -> None:
+        if model.is_mart:
+            self.sound[model.name] = self.pending.replace(model.name, self.sound[model.name])
+        elif model.name == "int_order_totals":
+            # The one view that aggregates; its audit and the order fact share that work.
+            self.sound[model.name] = materialize(self.sound[model.name])
 
     def _test(self, models: list[Model]) -> None:
         """Audit the models in one job. Failures are counted exactly only if the quick audit finds any."""
@@ -162,54 +191,66 @@ class _Build:
         self.failed.update(failures)
 
 
-def publish_models(
-    spark: SparkSession,
-    raw: Mapping[str, DataFrame],
-    target: str,
-    as_of: date | None = None,
-    database: str = DEFAULT_DATABASE,
+def build_warehouse(
+    spark: SparkSession, source: str, target: str, as_of: date | None = None, database: str = DEFAULT_DATABASE
 ) -> DataFrame:
-    """Build the models from the seven ``raw`` tables and return each one's audit row.
+    """Build, test and publish all models from the raw tables of the data folder ``source``.
 
-    Staging and intermediate models become views of the session. The marts are written under
-    ``target``, replacing the earlier build in one commit, and named in the catalog ``database``.
+    The marts are written under ``target``, replacing the earlier build in one commit. They are named in the
+    catalog ``database``, as are the staging and intermediate models, which are views of the raw tables.
     A model that fails its key test is not published, nor is anything built from it: those names keep
     their earlier build, the others are published, and :class:`BuildFailed` is raised.
+    Returns each model's audit row.
     """
-    store = TableStore(spark, target)
-    layers = model_layers(as_of)
+    store, layers = TableStore(spark, target), model_layers(as_of)
+    models = [model for layer in layers for model in layer]
+    locations = {
+        table.name: [absolute(spark, x) for x in table_locations(spark, source, table)] for table in RAW_TABLES
+    }
+    raw = concurrently(spark, lambda table: read_verified(spark, table, *locations[table.name]), RAW_TABLES)
     with scratch_scope(spark), store.transaction() as pending:
-        build = _Build(pending, sound=dict(raw))
+        build = _Build(pending, sound=dict(zip(locations, raw)))
         for layer in layers:
             build.add_layer(layer)
         pending.replace(BUILD_REPORT, union_all(build.audits))
-
-    models = [model for layer in layers for model in layer]
-    _name_models(store, [model for model in models if model.name in build.sound], build.sound, database)
+        views = {
+            model.name: {name: locations[name] for name in model.inputs if name in locations}
+            for model in models
+            if model.name in build.sound and not model.is_mart
+        }
+        pending.mark(_VIEWS, pending.progress(_VIEWS, {}) | views)
+
+    report = open_warehouse(spark, target, database)
     if build.failed:
         held_back = [model.name for model in models if model.name not in build.sound | build.failed]
         raise BuildFailed(build.failed, held_back)
-    return store.read(BUILD_REPORT)
+    return report
 
 
-def _name_models(store: TableStore, models: list[Model], rows: Mapping[str, DataFrame], database: str) -> None:
-    ensure_database(store.spark, database, store.root)
-    for model in models:
-        if model.is_mart:
-            (folder,) = store.folders(model.name)
-            register_table(store.spark, f"{database}.{model.name}", rows[model.name], folder)
-        else:
-            rows[model.name].createOrReplaceTempView(model.name)
+def open_warehouse(spark: SparkSession, warehouse: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Name the models published in ``warehouse`` in the catalog ``database``, and return their last audit.
 
-
-def build_warehouse(
-    spark: SparkSession, source: str, target: str, as_of: date | None = None, database: str = DEFAULT_DATABASE
-) -> DataFrame:
-    """Build, test and publish all models from the raw tables in the folder ``source``.
-
-    See :func:`publish_models`.
+    A build does this itself, and a persistent catalog keeps the names. Any other catalog gets them by this call.
     """
-    return publish_models(spark, scan_tables(spark, source), target, as_of, database)
+    store = TableStore(spark, warehouse)
+    ensure_database(spark, database, store.root)
+    views = store.progress(_VIEWS, {})
+
+    def name_model(model: Model) -> None:
+        if model.name in store:
+            register_table(spark, f"{database}.{model.name}", store.schema(model.name), store.folders(model.name))
+        elif model.name in views:
+            inputs = {name: f"{database}.{name}" for name in model.inputs}
+            for name, locations in views[model.name].items():
+                inputs[name] = f"{database}.raw_{name}"
+                register_table(spark, inputs[name], StructType.fromDDL(table_named(name).ddl), locations)
+            register_view(spark, f"{database}.{model.name}", model.build.format_map(inputs))
+
+    models = [model for layer in model_layers() for model in layer]
+    on_other_views = [model for model in models if not model.is_mart and views.keys() & model.inputs]
+    concurrently(spark, name_model, [model for model in models if model not in on_other_views])
+    concurrently(spark, name_model, on_other_views)
+    return store.read(BUILD_REPORT)
 
 
 def register_views(spark: SparkSession, source: str, as_of: date | None = None) -> None:

@@ -36,7 +36,8 @@ _PARENT_NAMES = {field.references for table in CORE_TABLES for field in table.re
 _PARENT_TABLES = [table for table in CORE_TABLES if table.name in _PARENT_NAMES]
 _CHILD_TABLES = [table for table in CORE_TABLES if table.references]
 _KEY_COLUMNS = [column for table in CORE_TABLES for (column,) in table.unique_keys]
-_KEY = ["load_date", "column_name", "key_value"]
+# A key as it is shuffled: the number of its column, and an id as a number. Only an email needs the text.
+_KEY = ["load_date", "key_column", "key_id", "key_text"]
 
 
 def _field_tests(field: Field) -> dict[str, str]:
@@ -78,21 +79,33 @@ def record_faults(records: DataFrame, kinds: Collection[str] = RECORD_FAULTS) ->
 
 
 def _mention(column: str, is_reference: bool) -> str:
-    return f"named_struct('column_name', '{column}', 'key_value', string({column}), 'is_reference', {is_reference})"
+    is_text = CORE_COLUMN_TYPES[column] == "string"
+    fields = {
+        "key_column": f"{_KEY_COLUMNS.index(column)}Y",
+        "key_id": f"nvl2({column}, 0L, NULL)" if is_text else column,
+        "key_text": column if is_text else "''",
+        "is_reference": is_reference,
+    }
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
 
 def _key_mentions(parsed: DataFrame, tables: Sequence[Table], own: bool = True, referring: bool = True) -> DataFrame:
     """One row for each readable key that a record holds as its own or refers to.
 
-    No two keys share a name, and a referring column is named like its key. So ``column_name`` and
-    ``key_value`` identify a key on both sides, and one shuffle serves all key checks.
+    No two keys share a name, and a referring column is named like its key. So the column and
+    its value identify a key on both sides, and one shuffle serves all key checks.
     """
     mentions = {}
     for table in tables:
         held = [_mention(column, is_reference=False) for (column,) in table.unique_keys if own]
         named = [_mention(field.name, is_reference=True) for field in table.references if referring]
         mentions[table.name] = f"array({', '.join(held + named)})"
-    return parsed.selectExpr(*RECORD_IDENTITY, f"inline({per_table(mentions)})").dropna(subset="key_value")
+    mentioned = parsed.selectExpr(*RECORD_IDENTITY, f"inline({per_table(mentions)})").dropna(subset="key_id")
+    spelt_out = {
+        "column_name": F.lit(_KEY_COLUMNS)[F.col("key_column")],
+        "key_value": F.expr("if(key_text = '', string(key_id), key_text)"),
+    }
+    return mentioned.withColumns(spelt_out)
 
 
 def repeated_keys(records: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Named tables in Spark's catalog, so that SQL users and reporting tools can find a job's output.
+"""Named tables and views in Spark's catalog, so that SQL users and reporting tools can find a job's output.
 
-They are external tables: replacing one points its name at new files and leaves the old files alone.
+The tables are external: replacing one points its name at new files and leaves the old files alone.
 Locations are made absolute, since the catalog would look for a relative one inside its own warehouse.
 """
 
@@ -8,63 +8,94 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.sources.folders import absolute
 
 DEFAULT_DATABASE = "shop"
 
 
+@dataclass(frozen=True)
+class Bucketing:
+    """A layout that stands in for indexes.
+
+    Tables with equal buckets join on ``bucket_by`` without a shuffle. Lookups on ``sort_by`` skip row groups and
+    pages by their statistics. Filters on ``partition_by`` skip folders.
+    """
+
+    bucket_by: str
+    buckets: int
+    sort_by: str
+    partition_by: tuple[str, ...] = ()
+
+    @property
+    def clauses(self) -> str:
+        partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        return f"{partitions} CLUSTERED BY ({self.bucket_by}) SORTED BY ({self.sort_by}) INTO {self.buckets} BUCKETS"
+
+
 def ensure_database(spark: SparkSession, database: str, folder: str) -> None:
     """Create the catalog database, at ``folder``, unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{folder}}", folder=absolute(spark, folder))
 
 
-def register_table(spark: SparkSession, name: str, rows: DataFrame, folder: str) -> None:
-    """Make ``name`` stand for ``rows``, which lie as Parquet files in ``folder``."""
+def register_table(
+    spark: SparkSession, name: str, schema: StructType, folders: Sequence[str], bucketing: Bucketing | None = None
+) -> None:
+    """Make ``name`` stand for the Parquet files in ``folders``; without any, for no rows."""
+    columns = {f"`{field.name}`": field.dataType.simpleString() for field in schema}
+    if not folders:
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in columns.items())
+        register_view(spark, name, f"SELECT {nulls} WHERE false")
+        return
     _release_name(spark, name)
-    spark.catalog.createTable(name, path=absolute(spark, folder), source="parquet", schema=rows.schema)
-
-
-def write_bucketed(
-    rows: DataFrame,
-    name: str,
-    folder: str,
-    *,
-    bucket_by: str,
-    buckets: int,
-    sort_by: str,
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """Store rows under ``folder`` as the table ``name``, laid out to stand in for indexes.
-
-    Filters on ``partition_by`` skip folders. Tables with equal buckets join on ``bucket_by`` without
-    a shuffle. Lookups on ``sort_by`` skip row groups and pages by their statistics. The name moves
-    to the new files only when they are complete.
-    """
-    spark = rows.sparkSession
-    write_id = uuid.uuid4().hex
-    incoming = f"{name}_{write_id}"
-    # Gathering each bucket keeps the files few; rebalancing still splits a bucket with a hot key.
-    gathered = rows.withColumn("_bucket", F.pmod(F.hash(bucket_by), buckets))
+    declared = ", ".join(f"{column} {kind}" for column, kind in columns.items())
+    statement = f"CREATE TABLE {name} ({declared}) USING parquet {bucketing.clauses if bucketing else ''}"
+    spark.sql(f"{statement} LOCATION {{location}}", location=_one_location([absolute(spark, x) for x in folders]))
+    if bucketing and bucketing.partition_by:
+        spark.catalog.recoverPartitions(name)
+
+
+def register_view(spark: SparkSession, name: str, query: str) -> None:
+    """Make ``name`` stand for a query, in every session that shares the catalog."""
+    _release_name(spark, name)
+    spark.sql(f"CREATE VIEW {name} AS {query}")
+
+
+def write_bucketed(rows: DataFrame, bucketing: Bucketing, folder: str) -> None:
+    """Write rows into a new folder, for :func:`register_table` to name with the same ``bucketing``."""
+    # Spark writes buckets only for a catalog table, so there is one for the duration of the write.
+    name = f"tillbook_incoming_{uuid.uuid4().hex}"
+    # Gathering each bucket keeps the files few.
+    gathered = rows.withColumn("_bucket", F.pmod(F.hash(bucketing.bucket_by), bucketing.buckets))
     (
-        gathered.hint("rebalance", *partition_by, "_bucket")
+        gathered.hint("rebalance", *bucketing.partition_by, "_bucket")
         .drop("_bucket")
-        .write.partitionBy(*partition_by)
-        .bucketBy(buckets, bucket_by)
-        .sortBy(sort_by)
-        .saveAsTable(incoming, format="parquet", path=absolute(spark, f"{folder}/{write_id}"))
+        .write.partitionBy(*bucketing.partition_by)
+        .bucketBy(bucketing.buckets, bucketing.bucket_by)
+        .sortBy(bucketing.sort_by)
+        .saveAsTable(name, format="parquet", path=absolute(rows.sparkSession, folder))
     )
-    _release_name(spark, name)
-    spark.sql(f"ALTER TABLE {incoming} RENAME TO {name}")
-    return spark.table(name)
+    _release_name(rows.sparkSession, name)
+
+
+def _one_location(folders: Sequence[str]) -> str:
+    """A table has one location, so several folders become a pattern that lists them."""
+    if len(folders) == 1:
+        return folders[0]
+    root = commonprefix(folders).rpartition("/")[0]
+    return f"{root}/{{{','.join(folder.removeprefix(f'{root}/') for folder in folders)}}}"
 
 
 def _release_name(spark: SparkSession, name: str) -> None:
     if not spark.catalog.tableExists(name):
         return
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+    kind = spark.catalog.getTable(name).tableType
+    if kind not in ("EXTERNAL", "VIEW"):
         raise ValueError(f"{name} is not an external table, so replacing it would delete its data")
-    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")

@@ -6,8 +6,8 @@ backslash is plain text; spaces are kept; and an empty field is null.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.parsing import parse_value
 from tillbook.schemas import Field, Table
 from tillbook.session import concurrently
-from tillbook.sources.store import TableStore
-from tillbook.sources.tables import empty_table
+from tillbook.sources import folders
 
 _DIALECT = {
     "header": "true",
@@ -31,12 +30,12 @@ _DIALECT = {
 
 # A file with line breaks inside fields is read by one task, so files are kept to a task's size.
 _RECORDS_PER_FILE = 2_000_000
+# This file in a table's folder names the export that wrote the folder.
+_EXPORT_MARK = "_EXPORT"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write rows as CSV files into a new folder; write nothing if there are no rows."""
-    if rows.isEmpty():
-        return
+    """Write rows as CSV files into a new folder."""
     rows.write.options(
         **_DIALECT,
         emptyValue="",
@@ -51,8 +50,6 @@ def read_csv(spark: SparkSession, paths: Sequence[str], table: Table, line_separ
 
     Reading fails on a record with the wrong number of fields or with an unreadable value.
     """
-    if not paths:
-        return empty_table(spark, table.ddl)
     as_text = ", ".join(f"{column} string" for column in table.columns)
     options = _DIALECT | {"lineSep": line_separator, "multiLine": "true", "mode": "FAILFAST"}
     text = spark.read.schema(as_text).options(**options, unescapedQuoteHandling="RAISE_ERROR").csv(list(paths))
@@ -65,21 +62,51 @@ def _typed_or_error(table: Table, field: Field) -> Column:
     return F.when(text != "", F.coalesce(parse_value(field.name, field.type), error)).alias(field.name)
 
 
-def write_export(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, list[str]]:
-    """Export tables as CSV, replacing their earlier export in ``folder`` in one step.
+def write_export(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Export each table as the CSV files of ``<folder>/<table>.csv/``, in place of an earlier export's.
 
-    Returns the folders that now hold each table's files; an empty table has none.
+    An empty table has no files there. The folders are exchanged only once all tables are written, and one that no
+    export wrote is refused. Nothing is deleted: replaced files are kept under ``_replaced``, with that ending so
+    that no search for CSV files finds them, until a retention policy removes them.
     """
-    store = TableStore(spark, folder)
-    with store.transaction() as pending:
+    for name in tables:
+        if folders.exists(spark, f"{folder}/{name}.csv") and not export_id(spark, folder, name):
+            raise FileExistsError(f"{folder}/{name}.csv is not from an earlier export")
+    this_export = uuid.uuid4().hex
+    with folders.scratch_scope(spark):
+        incoming = folders.scratch_folder(spark, "export", within=f"{folder}/_incoming")
 
-        def export(name: str) -> None:
-            pending.replace_files(name, tables[name].schema, partial(write_csv, tables[name]))
+        def write(name: str) -> str:
+            write_csv(tables[name], f"{incoming}/{name}")
+            written = f"{incoming}/{name}" if _has_records(spark, f"{incoming}/{name}") else f"{incoming}/{name}.empty"
+            folders.create_text(spark, f"{written}/{_EXPORT_MARK}", this_export)
+            return written
 
-        concurrently(spark, export, tables)
-    return {name: store.folders(name) for name in tables}
+        for name, written in zip(tables, concurrently(spark, write, tables)):
+            if earlier_export := export_id(spark, folder, name):
+                _set_aside(spark, f"{folder}/{name}.csv", f"{folder}/_replaced/{earlier_export}/{name}")
+            folders.move(spark, written, f"{folder}/{name}.csv")
 
 
-def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A table of the latest export that :func:`write_export` made in ``folder``."""
-    return read_csv(spark, TableStore(spark, folder).folders(table.name), table)
+def read_export(spark: SparkSession, folder: str, table: Table, line_separator: str = "\n") -> DataFrame:
+    """The table in ``<folder>/<table>.csv``, which is one file or a folder of them."""
+    return read_csv(spark, [f"{folder}/{table.name}.csv"], table, line_separator)
+
+
+def export_id(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Which call of :func:`write_export` wrote a table's files, if any did."""
+    mark = f"{folder}/{name}.csv/{_EXPORT_MARK}"
+    return folders.read_text(spark, mark) if folders.exists(spark, mark) else None
+
+
+def _has_records(spark: SparkSession, written: str) -> bool:
+    """Spark writes a file for no rows too, but only one, with just the header."""
+    files = [name for name in folders.list_names(spark, written) if name.endswith(".csv")]
+    return len(files) > 1 or len(spark.read.text(written).take(2)) > 1
+
+
+def _set_aside(spark: SparkSession, current: str, kept: str) -> None:
+    folders.move(spark, current, kept)
+    for name in folders.list_names(spark, kept):
+        if name.endswith(".csv"):
+            folders.move(spark, f"{kept}/{name}", f"{kept}/{name}_replaced")

@@ -40,6 +40,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def move(spark: SparkSession, location: str, destination: str) -> None:
+    """Give a file or folder a new place on its file system, which must be free."""
+    file_system, path = _locate(spark, location)
+    _, new_path = _locate(spark, destination)
+    file_system.mkdirs(new_path.getParent())
+    if file_system.exists(new_path) or not file_system.rename(path, new_path):
+        raise OSError(f"could not move {location} to {destination}")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _locate(spark, location)
@@ -77,12 +86,12 @@ def _scratch_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def scratch_folder(spark: SparkSession, purpose: str, *, lasting: bool = False) -> str:
-    """A new folder under ``spark.checkpoint.dir``.
+def scratch_folder(spark: SparkSession, purpose: str, *, lasting: bool = False, within: str | None = None) -> str:
+    """A new folder under ``spark.checkpoint.dir``, or ``within`` another folder.
 
     It is removed when the enclosing :func:`scratch_scope` ends; without one, or if ``lasting``, with the application.
     """
-    folder = f"{_scratch_root(spark).rstrip('/')}/tillbook-{purpose}-{uuid.uuid4().hex}"
+    folder = f"{(within or _scratch_root(spark)).rstrip('/')}/tillbook-{purpose}-{uuid.uuid4().hex}"
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     scope = _scoped_folders.get()

@@ -15,7 +15,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -23,13 +23,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.relational import empty_table, latest_per_key
 from tillbook.sources import folders
-from tillbook.sources.tables import empty_table
 
 _PARTITION_COLUMN = "_part"
 _WHOLE_TABLE = "all"
 # Appended batches are combined once there are this many, which keeps a stream's files and manifest few.
 _BATCH_PREFIX, _MAX_LOOSE_BATCHES = "batch:", 100
+# Upserted rows wait in a table of this suffix until they number this share of the table that they change.
+_CHANGES_SUFFIX, _COMPACTION_SHARE = "_changes", 0.5
 
 
 def by_month(column: str) -> Column:
@@ -42,14 +44,6 @@ def by_day(column: str) -> Column:
     return by_month(column) * 100 + F.dayofmonth(column)
 
 
-def by_id_range(column: str, ids_per_range: int = 1 << 18, partitions: int = 256) -> Column:
-    """Partitioning that keeps neighbouring ids together, so a batch of recent ids touches little.
-
-    Ranges are dealt out in turn, which bounds the number of partitions however sparse the ids are.
-    """
-    return F.expr(f"pmod({column} div {ids_per_range}, {partitions})")
-
-
 def partitions_of(rows: DataFrame, partition_by: Column) -> list[str]:
     """The partitions that hold these rows. There are no more than the partitioning has values."""
     return [str(row[0]) for row in rows.select(partition_by).distinct().collect()]
@@ -78,11 +72,22 @@ class _Snapshot:
         wanted = parts.keys() if partitions is None else parts.keys() & partitions
         return [f"{self.root}/{parts[part]}" for part in sorted(wanted)]
 
-    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """A Parquet table, or the given partitions of it."""
-        paths = self.folders(name, partitions)
-        schema = StructType.fromJson(self._manifest["tables"][name]["schema"])
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._manifest["tables"][name]["schema"])
+
+    def read(
+        self, name: str, partitions: Collection[str] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """A Parquet table, the given partitions of it, or its rows that agree with a row of ``matching``."""
+        paths, schema = self.folders(name, partitions), self.schema(name)
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(*schema.names)
+        if name + _CHANGES_SUFFIX not in self or not self._parts(name + _CHANGES_SUFFIX):
+            return rows
+        key, changes = self.progress(name + _CHANGES_SUFFIX)["key"], self.read(name + _CHANGES_SUFFIX, None, matching)
+        latest = latest_per_key(changes, key, ["_version"]).where("NOT _removed").select(*schema.names)
+        return latest.unionByName(rows.join(changes, key, "left_anti"))
 
     def _parts(self, name: str) -> dict[str, str]:
         return self._manifest["tables"][name]["parts"] if name in self else {}
@@ -107,6 +112,10 @@ class Transaction(_Snapshot):
             self._set(name, rows.schema, self._write_partitions(name, rows, partition_by))
         return self.read(name)
 
+    def clear(self, name: str, schema: StructType) -> None:
+        """Make a table empty, creating it if need be."""
+        self._set(name, schema, {})
+
     def replace_files(self, name: str, schema: StructType, write: Callable[[str], None]) -> None:
         """Replace a table by whatever ``write`` puts into a new folder, which may be nothing."""
         folder = self._new_folder(name)
@@ -133,6 +142,27 @@ class Transaction(_Snapshot):
         elif touched := partitions_of(changes, partition_by):
             self.replace_partitions(name, combine(self.read(name, touched), changes), partition_by, touched)
 
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> None:
+        """Insert or replace ``rows`` and delete the keys in ``removed``, writing only these. No key may come twice.
+
+        This suits keys that are scattered over a table. Readers apply the changes, and the table is rewritten only
+        once they have grown to half its size, so on average a changed row costs at most a few written ones.
+        """
+        log = name + _CHANGES_SUFFIX
+        if name in self:
+            state = self.progress(log)
+            changes = rows.withColumn("_removed", F.lit(False))
+            if removed is not None:
+                changes = changes.unionByName(removed.select(*key, F.lit(True).alias("_removed")), True)
+            state["changed_rows"] += self.append(log, changes.withColumn("_version", F.lit(state["version"]))).count()
+            state["version"] += 1
+            if state["changed_rows"] <= _COMPACTION_SHARE * state["settled_rows"]:
+                return
+            rows = self.read(name)
+            self.clear(log, self.schema(log))
+        settled = self.replace(name, rows.sortWithinPartitions(*key))
+        self.mark(log, {"key": list(key), "settled_rows": settled.count(), "changed_rows": 0, "version": 0})
+
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows to a table and return them as written. They replace earlier rows of the same ``label``."""
         self._combine_batches(name)

@@ -1,13 +1,18 @@
-"""Reading Parquet tables under their declared schemas."""
+"""Reading Parquet tables under their declared schemas.
+
+A **data folder** holds each table as ``<table>.parquet``, or in a table store that a load has written: the folder
+itself, or one of its subfolders. So whatever reads a data folder can also read what the loads stored.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tillbook.operators.relational import empty_table
 from tillbook.schemas import RAW_TABLES, Table, table_named
 from tillbook.session import concurrently
+from tillbook.sources import folders
+from tillbook.sources.store import TableStore
 
 
 class SchemaMismatch(ValueError):
@@ -19,17 +24,32 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def table_locations(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
+    """Where the current files of a data folder's table lie; nowhere if a store holds it empty."""
+    if folders.exists(spark, table_path(data_dir, table)):
+        return [table_path(data_dir, table)]
+    subfolders = [f"{data_dir}/{name}" for name in folders.list_names(spark, data_dir) if "." not in name]
+    stores = (TableStore(spark, root) for root in (data_dir, *subfolders))
+    # A table that keeps many loads side by side is not a raw table.
+    holders = [store for store in stores if table.name in store and "load_date" not in store.schema(table.name).names]
+    if len(holders) != 1:
+        roots = " and ".join(store.root for store in holders)
+        raise LookupError(f"{table.name} is stored in {roots}" if holders else f"{data_dir} has no table {table.name}")
+    return holders[0].folders(table.name)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table of a data folder, for reports. No file is opened until an action runs."""
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    """A table of a data folder, for reports. No data file is opened until an action runs."""
+    locations = table_locations(spark, data_dir, table)
+    return spark.read.schema(table.ddl).parquet(*locations) if locations else empty_table(spark, table.ddl)
 
 
-def read_verified(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    """The declared columns of the data at ``location``, for jobs that write.
+def read_verified(spark: SparkSession, table: Table, *locations: str) -> DataFrame:
+    """The declared columns of the data at ``locations``, for jobs that write.
 
     Raises :class:`SchemaMismatch` up front, where a plain read would fill a missing column with nulls.
     """
-    stored = spark.read.parquet(location)
+    stored = spark.read.parquet(*locations) if locations else empty_table(spark, table.ddl)
     types = dict(stored.dtypes)
     problems = [
         f"{field.name} is {types.get(field.name, 'missing')}, expected {field.type}"
@@ -37,7 +57,7 @@ def read_verified(spark: SparkSession, location: str, table: Table) -> DataFrame
         if types.get(field.name) != field.type
     ]
     if problems:
-        raise SchemaMismatch(f"{table.name} at {location}: {'; '.join(problems)}")
+        raise SchemaMismatch(f"{table.name} at {locations[0]}: {'; '.join(problems)}")
     return stored.select(*table.columns)
 
 
@@ -56,26 +76,17 @@ def read_landed(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """Landed input under its declared schema, in either format of :func:`landing_options`."""
     options = landing_options(location)
     if options["format"] == "parquet":
-        return read_verified(spark, location, table)
+        return read_verified(spark, table, location)
     return spark.read.load(location, schema=table.ddl, **options)
 
 
 def scan_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table called ``name``; fails on an unknown name, a missing column or a wrong type."""
     table = table_named(name)
-    return read_verified(spark, table_path(data_dir, table), table)
+    return read_verified(spark, table, *table_locations(spark, data_dir, table))
 
 
 def scan_tables(spark: SparkSession, data_dir: str, tables: tuple[Table, ...] = RAW_TABLES) -> dict[str, DataFrame]:
     """Several verified tables of a data folder, by name."""
     names = [table.name for table in tables]
     return dict(zip(names, concurrently(spark, lambda name: scan_source(spark, data_dir, name), names)))
-
-
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """No rows under a schema, in a form that the optimizer knows to be empty."""
-    return spark.range(1).select(F.lit(None).cast(_struct(schema)).alias("row")).select("row.*").limit(0)
-
-
-def _struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

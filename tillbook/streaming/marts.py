@@ -19,7 +19,7 @@ from tillbook.functions.money import line_value
 from tillbook.models.marts import buyer_history, days_since, segment_of, with_sales
 from tillbook.models.orders import order_fact_for
 from tillbook.sources.folders import materialize
-from tillbook.sources.store import Transaction, by_id_range
+from tillbook.sources.store import Transaction
 from tillbook.streaming.runner import start_updating
 
 DAILY_REVENUE = "daily_revenue"
@@ -82,20 +82,21 @@ def keep_product_performance(
 ) -> StreamingQuery:
     """Keep ``product_performance`` in ``target`` current with a stream of order lines.
 
-    The first batch stores every one of the static ``products``; later ones add to those that sold.
+    The first batch stores every one of the static ``products``; later ones write only those that sold.
     """
     catalog, holding = products.select("product_id", "category"), ["product_id", "order_id"]
 
-    def add(stored: DataFrame, additions: DataFrame) -> DataFrame:
-        sums = _add_up(stored.drop("category"), additions.drop("category"), keys=["product_id"])
-        return catalog.join(sums, "product_id")
-
     def apply(pending: Transaction, rows: DataFrame) -> None:
         batch, new_holdings = _split_off_firsts(rows, holding)
         sold = batch.select("product_id", F.col("quantity").alias("unit_sold"), line_value().alias("sales_value_ngn"))
         sales = _add_up(sold, new_holdings.selectExpr("product_id", "1 AS number_of_orders"), keys=["product_id"])
-        additions = catalog.join(sales, "product_id") if PRODUCT_PERFORMANCE in pending else with_sales(catalog, sales)
-        pending.merge(PRODUCT_PERFORMANCE, materialize(additions), by_id_range("product_id"), add)
+        if PRODUCT_PERFORMANCE in pending:
+            sales = materialize(sales)
+            before = pending.read(PRODUCT_PERFORMANCE, matching=sales.select("product_id")).drop("category")
+            changed = catalog.join(_add_up(before, sales, keys=["product_id"]), "product_id")
+        else:
+            changed = with_sales(catalog, sales)
+        pending.upsert(PRODUCT_PERFORMANCE, changed, ["product_id"])
 
     return start_updating(
         _with_counts_so_far(lines.drop("order_item_id"), holding), target, apply, interval, state_partitions
@@ -107,29 +108,27 @@ def keep_customer_segments(
 ) -> StreamingQuery:
     """Fold a stream of orders, valued by the static ``lines``, into ``customer_segments`` in ``target``.
 
-    Recency runs to ``as_of``, by default the day of each batch. When that day moves, the first batch
-    also re-segments the buyers who did not order, since time alone can change a segment.
+    A batch writes only its own buyers. Recency runs to ``as_of``, by default the day of each batch. When
+    that day moves, the first batch also writes the buyers whose segment time alone has changed.
     """
 
     def apply(pending: Transaction, batch: DataFrame) -> None:
         today = as_of or datetime.now(UTC).date()
         segment = segment_of(days_since("last_order_date", today), F.col("frequency"))
-
-        def fold(stored: DataFrame, additions: DataFrame) -> DataFrame:
-            histories = stored.unionByName(additions).groupBy("customer_id")
-            return histories.agg(
-                F.sum("frequency").alias("frequency"),
-                F.sum("monetary_value_ngn").alias("monetary_value_ngn"),
-                F.min("first_order_date").alias("first_order_date"),
-                F.max("last_order_date").alias("last_order_date"),
-            ).withColumn("customer_segment", segment)
-
-        additions = materialize(buyer_history(order_fact_for(batch, lines)).withColumn("customer_segment", segment))
-        partitioning = by_id_range("customer_id")
-        if pending.progress(_SEGMENTED_ON) in (None, today.isoformat()):
-            pending.merge(CUSTOMER_SEGMENTS, additions, partitioning, fold)
-        else:
-            pending.replace(CUSTOMER_SEGMENTS, fold(pending.read(CUSTOMER_SEGMENTS), additions), partitioning)
+        histories = materialize(buyer_history(order_fact_for(batch, lines)))
+        if CUSTOMER_SEGMENTS in pending:
+            before = pending.read(CUSTOMER_SEGMENTS, matching=histories.select("customer_id"))
+            if pending.progress(_SEGMENTED_ON) != today.isoformat():
+                outdated = F.col("customer_segment") != segment
+                before = before.where(~outdated).unionByName(pending.read(CUSTOMER_SEGMENTS).where(outdated))
+            histories = histories.unionByName(before.drop("customer_segment"))
+        changed = histories.groupBy("customer_id").agg(
+            F.sum("frequency").alias("frequency"),
+            F.sum("monetary_value_ngn").alias("monetary_value_ngn"),
+            F.min("first_order_date").alias("first_order_date"),
+            F.max("last_order_date").alias("last_order_date"),
+        )
+        pending.upsert(CUSTOMER_SEGMENTS, changed.withColumn("customer_segment", segment), ["customer_id"])
         pending.mark(_SEGMENTED_ON, today.isoformat())
 
     return start_updating(orders, target, apply, interval)

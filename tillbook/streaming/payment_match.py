@@ -2,7 +2,7 @@
 
 Either side may arrive any time before the other, so a stream-stream join could never drop a row from
 its state. Here the result table doubles as the state for orders, and a payment is kept only while its
-order is still unknown.
+order is still unknown. A batch writes only the orders that it brings or pays.
 """
 
 from __future__ import annotations
@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.money import MONEY, money_or_zero
-from tillbook.session import run_together
-from tillbook.sources.store import Transaction, by_id_range, partitions_of
+from tillbook.session import concurrently, run_together
+from tillbook.sources.folders import materialize
+from tillbook.sources.store import Transaction
 from tillbook.streaming.runner import start_updating
 
 ORDER_PAYMENTS = "order_payments"
 WAITING_PAYMENTS = "waiting_payments"
 
+# An order's payments of one instant wait as one row, with their number and their sum.
+_RECEIPT = ["order_id", "paid_at"]
+
 
 def match_payments(
     orders: DataFrame,
@@ -41,24 +45,27 @@ def match_payments(
         "CAST(NULL AS timestamp_ntz) AS first_paid_at",
         "true AS overdue",
     )
-    receipts = payments.where("status = 'successful' AND paid_at IS NOT NULL").select("order_id", "amount", "paid_at")
+    succeeded = payments.where("status = 'successful' AND paid_at IS NOT NULL")
+    receipts = succeeded.selectExpr(*_RECEIPT, "1L AS payments", f"CAST(amount AS {MONEY}) AS amount")
 
     def apply(pending: Transaction, events: DataFrame) -> None:
-        partitioning = by_id_range("order_id")
-        touched = partitions_of(events, partitioning)
-
         def with_stored(name: str, new_rows: DataFrame) -> DataFrame:
-            return pending.read(name, touched).unionByName(new_rows) if name in pending else new_rows
+            if name not in pending:
+                return new_rows
+            return pending.read(name, matching=events.select("order_id")).unionByName(new_rows)
 
         known = with_stored(ORDER_PAYMENTS, events.where("paid_at IS NULL").select(*unpaid_orders.columns))
         unmatched = with_stored(WAITING_PAYMENTS, events.where("paid_at IS NOT NULL").select(*receipts.columns))
+        unmatched = unmatched.groupBy(*_RECEIPT).agg(*(F.sum(name).alias(name) for name in ("payments", "amount")))
+        known, unmatched = concurrently(pending.spark, materialize, [known, unmatched])
         still_waiting = unmatched.join(known, "order_id", "left_anti")
+        matched = None
+        if WAITING_PAYMENTS in pending:
+            matched = pending.read(WAITING_PAYMENTS, matching=known.select("order_id"))
         run_together(
             pending.spark,
-            lambda: pending.replace_partitions(
-                ORDER_PAYMENTS, _credit(known, unmatched, deadline), partitioning, touched
-            ),
-            lambda: pending.replace_partitions(WAITING_PAYMENTS, still_waiting, partitioning, touched),
+            lambda: pending.upsert(ORDER_PAYMENTS, _credit(known, unmatched, deadline), ["order_id"]),
+            lambda: pending.upsert(WAITING_PAYMENTS, still_waiting, _RECEIPT, removed=matched),
         )
 
     return start_updating(unpaid_orders.unionByName(receipts, allowMissingColumns=True), target, apply, interval)
@@ -70,7 +77,7 @@ def _credit(orders: DataFrame, payments: DataFrame, deadline: timedelta) -> Data
         payments.join(orders.select("order_id", "order_date"), "order_id")
         .where(F.col("paid_at").between(F.col("order_date"), F.col("order_date") + deadline))
         .groupBy("order_id")
-        .agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"), F.min("paid_at").alias("paid_at"))
+        .agg(F.sum("payments").alias("payments"), F.sum("amount").alias("amount"), F.min("paid_at").alias("paid_at"))
     )
     count = F.col("timely_payments") + F.zeroifnull("payments")
     return orders.join(timely, "order_id", "left").select(

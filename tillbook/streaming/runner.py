@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.schemas import Table
+from tillbook.session import overridden
 from tillbook.sources.folders import materialize, scratch_scope
 from tillbook.sources.store import TableStore, Transaction
 from tillbook.sources.tables import landing_options
@@ -68,21 +68,6 @@ def start_updating(
     settings = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    with _temporarily(spark, settings):
+    # A starting query copies the session's settings.
+    with overridden(spark, settings):
         return writer.start(checkpointLocation=f"{target}/_checkpoint")
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for as long as a starting query takes to copy them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
