@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from configparser import ConfigParser
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -112,6 +113,14 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert len(actual_rows) == len(expected_rows)
 
 
+def assert_promised_columns(result: DataFrame, query: str, folder: Path = Path(__file__).parent) -> None:
+    """Assert the names, order and types that ``result_columns.ini`` in a folder of tests lists for a query."""
+    promises = ConfigParser()
+    promises.read(folder / "result_columns.ini")
+    promised = " ".join(promises["columns"][query].split()).replace(" money", " decimal(38,2)")
+    assert ", ".join(f"{name} {kind}" for name, kind in result.dtypes) == promised
+
+
 def _tuples(table: pa.Table) -> Iterable[tuple]:
     return zip(*(column.to_pylist() for column in table.columns))
 
