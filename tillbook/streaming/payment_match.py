@@ -52,7 +52,7 @@ def match_payments(
         def with_stored(name: str, new_rows: DataFrame) -> DataFrame:
             if name not in pending:
                 return new_rows
-            return pending.read(name, matching=events.select("order_id")).unionByName(new_rows)
+            return pending.read(name, matching=events.select("order_id").distinct()).unionByName(new_rows)
 
         known = with_stored(ORDER_PAYMENTS, events.where("paid_at IS NULL").select(*unpaid_orders.columns))
         unmatched = with_stored(WAITING_PAYMENTS, events.where("paid_at IS NOT NULL").select(*receipts.columns))
