@@ -26,6 +26,7 @@ from tillbook.plans import plain_sql, queries
 from tillbook.plans.core_export import load_core_files
 from tillbook.plans.core_reload import load_with_quarantine, reload_core_tables
 from tillbook.plans.database_sync import deliver_raw_tables, deliver_stored_marts
+from tillbook.plans.history import extend_history
 from tillbook.plans.incremental import refresh_order_marts
 from tillbook.plans.landing import LandedFileChanged
 from tillbook.plans.layout import open_layout, store_with_layout
@@ -94,6 +95,26 @@ def test_a_refused_load_is_judged_again_only_when_it_changes(spark, tmp_path, ta
     assert core_counts(spark, target) == [1, 0, 1, 0, 0] and "load 2027-01-01 landed after" in caplog.text
 
 
+def test_history_survives_a_stop_and_grows_with_newer_loads(spark, tmp_path, target, stop_at_commit):
+    def extend(first_id, **loads):
+        dated = {f"2027-01-0{name[-1]}": {"shop_products": records} for name, records in loads.items()}
+        extend_history(spark, land(tmp_path / "exports", EXPORT_RECORDS, export_rows(dated, first_id)), target)
+
+    stop_at_commit("3.json")
+    with pytest.raises(InterruptedError):
+        extend(1, day1=["1,Pan,Home,5,1", "2,Pot,Home,7,1"], day2=["1,Pan,Home,-5,1"])
+    extend(10, day3=['01,"Pan",Home,5.00,1', "2,Pot,Home,7,1"], day4=["1,Pan,Home,6,1", "2,Pot,Home,7,1"])
+
+    history = TableStore(spark, target).read("shop_products_history")
+    versions = history.selectExpr("product_id", "version_no", "price", "day(valid_from)", "day(valid_to)", "end_reason")
+    assert rows_of(versions) == [
+        (1, 1, 5, 1, 4, "changed"),
+        (1, 2, 6, 4, None, None),
+        (2, 1, 7, 1, 2, "deleted"),
+        (2, 2, 7, 3, None, None),
+    ]
+
+
 def test_quarantine_explains_each_record_and_what_is_loaded_keeps_every_rule(spark, awkward_shop, target):
     load_with_quarantine(spark, table_path(awkward_shop, EXPORT_RECORDS), target)
     store, faulty_load = TableStore(spark, target), F.col("load_date") == date(2027, 1, 2)

@@ -30,6 +30,21 @@ def test_the_cube_counts_an_order_once_and_tells_subtotals_from_nulls(spark, tmp
     ]
 
 
+def test_the_bridge_splits_a_change_into_price_volume_and_assortment(spark, tmp_path):
+    # Product 1 goes from 3 units for 10 to 2 units for 9, product 2 stops selling, and an unknown one starts.
+    shop = {
+        PRODUCTS: [(1, "Pan", "Home", 1, 1), (2, "Pot", "Home", 1, 1)],
+        ORDERS: [(1, 1, "2026-01-31", "paid"), (2, 1, "2026-03-01", "cancelled"), (3, 1, "2026-04-01", "paid")],
+        ORDER_ITEMS: [(1, 1, 1, 2, 3), (2, 1, 1, 1, 4), (3, 1, 2, 1, 5), (4, 2, 1, 2, 4.5), (5, 2, 9, 1, 7)],
+    }
+    assert rows_of(reports.revenue_growth_bridge(spark, write_folder(tmp_path, shop))) == [
+        (date(2026, 3, 1), None, date(2026, 1, 1), 7, 0, 0, 0, 7),
+        (date(2026, 3, 1), "Home", date(2026, 1, 1), 9, 15, Decimal("2.33"), Decimal("-3.33"), -5),
+        (date(2026, 4, 1), None, date(2026, 3, 1), 0, 7, 0, 0, -7),
+        (date(2026, 4, 1), "Home", date(2026, 3, 1), 0, 9, 0, 0, -9),
+    ]
+
+
 def test_segments_migrate_with_orders_and_with_time(spark, tmp_path):
     # Buyer 1 is 30 days from five orders at the end of September. Buyer 2 is 90 days from one at the year's end.
     orders = [*((order, 1, "2026-08-31", "paid") for order in range(5)), (5, 2, "2026-10-02", "cancelled")]

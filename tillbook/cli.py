@@ -18,7 +18,9 @@ from tillbook.learning import queries as learning_queries
 from tillbook.models import queries as model_queries
 from tillbook.plans.core_export import export_core_dataset, load_core_files
 from tillbook.plans.core_reload import load_with_quarantine, reload_core_tables
+from tillbook.plans.dashboards import publish_dashboards, refresh_dashboards
 from tillbook.plans.database_sync import deliver_raw_tables, deliver_stored_marts, extract_table
+from tillbook.plans.history import extend_history
 from tillbook.plans.incremental import refresh_from_folder
 from tillbook.plans.layout import store_with_layout
 from tillbook.plans.marketing_ingest import ingest_sheets
@@ -34,8 +36,11 @@ from tillbook.streaming import jobs as streams
 
 JOBS = {
     "daily-refresh": refresh_all,
+    "refresh-dashboards": refresh_dashboards,
+    "publish-dashboards": publish_dashboards,
     "reload-core": reload_core_tables,
     "reload-with-quarantine": load_with_quarantine,
+    "keep-history": extend_history,
     "export-core": export_core_dataset,
     "load-core-files": load_core_files,
     "ingest-sheets": ingest_sheets,

@@ -4,6 +4,7 @@ from tillbook.ingest.plain_sql import JUDGED_RESPONSES_SQL, PRICED_LINES_SQL, TY
 from tillbook.models import plain_sql as models
 from tillbook.models.plain_sql import LINE_VALUE
 from tillbook.quality.plain_sql import EXPORT_FAULTS
+from tillbook.reports import plain_sql as reports
 from tillbook.schemas import CORE_TABLES
 
 EXPORT_TOTALS_SQL = f"""
@@ -95,12 +96,45 @@ _RELOADED_TABLES = ", ".join(
     for table in CORE_TABLES
 )
 
-REFRESHED_BUILD_REPORT_SQL = f"""
+
+def _after_the_loads(statement: str) -> str:
+    return f"""
 WITH reloaded AS (FROM ({TYPED_RECORDS_SQL})
     WHERE load_date = (SELECT max(load_date) FROM ({RELOAD_LOG_SQL}) WHERE accepted)),
 upserted AS ({UPSERTED_SPEND_SQL}), extended AS ({EXTENDED_RATE_HISTORY_SQL})
-FROM (WITH {_RELOADED_TABLES}, marketing_spend AS (FROM upserted),
-    exchange_rates AS (FROM extended) {BUILD_REPORT_SQL})"""
+FROM (WITH {_RELOADED_TABLES}, marketing_spend AS (FROM upserted), exchange_rates AS (FROM extended) {statement})"""
+
+
+REFRESHED_BUILD_REPORT_SQL = _after_the_loads(BUILD_REPORT_SQL)
+
+REFRESHED_DASHBOARDS_SQL = _after_the_loads(f"""
+SELECT 'report_revenue_overview' AS report, order_date::VARCHAR AS item, total_orders AS item_count,
+       order_value_ngn AS value_ngn, revenue_growth_pct AS ratio FROM ({reports.REVENUE_OVERVIEW_SQL})
+UNION ALL SELECT 'report_customer_insights', customer_segment, customers, lifetime_value_ngn, NULL
+    FROM ({reports.SEGMENT_SUMMARY_SQL})
+UNION ALL SELECT 'report_top_sellers', product_id::VARCHAR, unit_sold, sales_value_ngn, NULL
+    FROM ({reports.TOP_SELLERS_SQL})
+UNION ALL SELECT 'report_category_breakdown', category, unit_sold, sales_value_ngn, sales_share_pct
+    FROM ({reports.CATEGORY_BREAKDOWN_SQL})
+UNION ALL SELECT 'report_channel_roi', channel, total_conversions, total_spend_ngn, cost_per_conversion
+    FROM ({reports.CHANNEL_EFFICIENCY_SQL})""")
+
+# An event is a load that gives an id other values or lacks it. A version lasts from one event to the next.
+ROW_VERSIONS_SQL = f"""
+WITH {EXPORT_FAULTS},
+contents AS (
+    SELECT load_date, table_name, record_id, (any_value(value) FILTER (is_id))::BIGINT AS row_id,
+           list(value ORDER BY column_name) AS content
+    FROM fields GROUP BY 1, 2, 3 HAVING row_id IS NOT NULL),
+events AS (
+    FROM (SELECT DISTINCT table_name, row_id FROM contents) JOIN loads USING (table_name)
+    LEFT JOIN contents USING (load_date, table_name, row_id)
+    WHERE record_id IS NULL OR record_id NOT IN (SELECT record_id FROM faults)
+    QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY table_name, row_id ORDER BY load_date))
+SELECT table_name, row_id, (count(record_id) OVER life)::INT AS version_no, load_date AS valid_from,
+       lead(load_date) OVER life AS valid_to, lead(if(record_id IS NULL, 'deleted', 'changed')) OVER life AS end_reason,
+       record_id
+FROM events WINDOW life AS (PARTITION BY table_name, row_id ORDER BY load_date) QUALIFY record_id IS NOT NULL"""
 
 DELIVERED_TOTALS_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS model, count(*) AS row_count, sum({money}) AS value_ngn,

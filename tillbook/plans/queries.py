@@ -14,7 +14,9 @@ from tillbook.ingest.rates import HOME_CURRENCY
 from tillbook.models.queries import REPORTING_DATE
 from tillbook.plans.core_export import export_core_dataset, load_core_files
 from tillbook.plans.core_reload import load_with_quarantine, reload_core_tables
+from tillbook.plans.dashboards import refresh_dashboards
 from tillbook.plans.database_sync import compute_marts, deliver_marts
+from tillbook.plans.history import extend_history
 from tillbook.plans.layout import store_with_layout
 from tillbook.plans.marketing_ingest import ingest_sheets
 from tillbook.plans.rate_ingest import ingest_rates
@@ -74,6 +76,11 @@ def reload_with_quarantine(spark: SparkSession, data_dir: str, target: str | Non
     return load_with_quarantine(spark, table_path(data_dir, EXPORT_RECORDS), target or scratch_folder(spark, "core"))
 
 
+def core_history_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Keep every version of the core rows across the nightly exports; returns when each version held."""
+    return extend_history(spark, table_path(data_dir, EXPORT_RECORDS), target or scratch_folder(spark, "history"))
+
+
 def marketing_sheet_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the fetched spreadsheets into a copy of the spend table; returns that table."""
     landing, initial = table_path(data_dir, SHEET_RESPONSES), table_path(data_dir, MARKETING_SPEND)
@@ -102,6 +109,13 @@ def daily_refresh(
     return refresh_all(spark, data_dir, as_of=as_of, **_catalog_target(spark, target, "refresh"))
 
 
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Run the daily refresh and answer the five dashboard reports from its models; returns their headline figures."""
+    return refresh_dashboards(spark, data_dir, as_of=as_of, **_catalog_target(spark, target, "dashboards"))
+
+
 def write_with_layout(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store orders, lines and payments for cheap date filters and key joins; returns monthly totals of the copies."""
     return store_with_layout(spark, data_dir, **_catalog_target(spark, target, "layout"))

@@ -257,3 +257,22 @@ FROM shop_order_items JOIN shop_orders USING (order_id) JOIN shop_products USING
 
 SORTED_ORDER_VALUES_SQL = f"""
 SELECT {_MONTH} AS month, list(order_total_ngn ORDER BY order_total_ngn) AS totals FROM ({ORDER_FACT_SQL}) GROUP BY 1"""
+
+GROWTH_BRIDGE_SQL = f"""
+WITH placed AS (SELECT order_id, date_trunc('month', order_date)::DATE AS sold_in FROM shop_orders),
+months AS (
+    SELECT sold_in AS month, lag(sold_in) OVER (ORDER BY sold_in) AS previous_month
+    FROM (SELECT DISTINCT sold_in FROM placed) QUALIFY previous_month IS NOT NULL),
+compared AS (
+    SELECT month, previous_month, category, sum(if(sold_in = month, quantity, 0)) AS units,
+           sum(quantity) - units AS old_units, sum(if(sold_in = month, {LINE_VALUE}, 0)) AS worth,
+           sum({LINE_VALUE}) - worth AS old_worth, units * (100 * old_worth)::HUGEINT AS cents,
+           if(units > 0 AND old_units > 0, sign(cents) * ((2 * abs(cents) + old_units) // (2 * old_units)), NULL)
+               ::DECIMAL(30, 0) * 0.01 AS restated
+    FROM shop_order_items JOIN placed USING (order_id) LEFT JOIN shop_products USING (product_id)
+    JOIN months ON sold_in IN (month, previous_month) GROUP BY month, previous_month, category, product_id)
+SELECT month, category, previous_month, sum(worth) AS revenue_ngn, sum(old_worth) AS previous_revenue_ngn,
+       coalesce(sum(worth - restated), 0) AS price_effect_ngn,
+       coalesce(sum(restated - old_worth), 0) AS volume_effect_ngn,
+       revenue_ngn - previous_revenue_ngn - price_effect_ngn - volume_effect_ngn AS assortment_effect_ngn
+FROM compared GROUP BY 1, 2, 3"""

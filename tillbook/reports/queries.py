@@ -47,6 +47,11 @@ def report_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.trend(fct_orders(spark, data_dir))
 
 
+def revenue_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's monthly change in revenue came from prices, from units and from its assortment."""
+    return revenue.growth_bridge(**_sales_tables(spark, data_dir))
+
+
 def report_revenue_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, buyers and lifetime value by city and state, with subtotals."""
     return revenue.by_location(stg_customers(spark, data_dir), fct_orders(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_of, month_of
-from tillbook.functions.money import MONEY, line_value, percent_change
+from tillbook.functions.money import MONEY, line_value, money_or_zero, percent_change, rounded_ratio
 from tillbook.operators.calendar import with_every_day
 
 _SAME_WEEKDAY_LAST_YEAR = 364
@@ -25,6 +25,40 @@ def overview(daily: DataFrame) -> DataFrame:
     return days.withColumn("revenue_growth_pct", percent_change("month_revenue_ngn", "previous")).drop("previous")
 
 
+def growth_bridge(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Split each category's change in revenue since the previous month with orders into three effects.
+
+    A product that sold in both months is restated: this month's units at last month's mean price. The step from last
+    month's value to that is its volume effect, and the step on to this month's value its price effect. The whole
+    change of any other product is assortment effect. Unknown products come under a null category.
+    """
+    placed, in_order = orders.select("order_id", month_of("order_date").alias("month")), Window.orderBy("month")
+    months = placed.select("month").distinct().withColumn("previous_month", F.lag("month").over(in_order)).dropna()
+    compared_in = months.selectExpr("*", "explode(array(month, previous_month)) AS sold_in")
+    sold = lines.join(placed, "order_id").groupBy("product_id", F.col("month").alias("sold_in"))
+    sales = sold.agg(F.sum("quantity").alias("units"), F.sum(line_value()).alias("value"))
+
+    figures = [
+        F.expr(f"sum(if(sold_in = {prefix}month, {measure}, 0)) AS {prefix}{measure}")
+        for prefix in ("", "previous_")
+        for measure in ("units", "value")
+    ]
+    described = sales.join(products.select("product_id", "category"), "product_id", "left").join(compared_in, "sold_in")
+    both = described.groupBy("product_id", "category", *months.columns).agg(*figures)
+    at_old_price = rounded_ratio(F.expr("units * previous_value"), "previous_units")
+    restated = both.withColumn("restated", F.when(F.expr("units > 0 AND previous_units > 0"), at_old_price))
+    sums = {
+        "revenue_ngn": "value",
+        "previous_revenue_ngn": "previous_value",
+        "price_effect_ngn": "value - restated",
+        "volume_effect_ngn": "restated - previous_value",
+        "assortment_effect_ngn": "if(restated IS NULL, value - previous_value, 0)",
+    }
+    return restated.groupBy("month", "category", "previous_month").agg(
+        *(money_or_zero(F.expr(f"sum({amount})")).alias(name) for name, amount in sums.items())
+    )
+
+
 def daily_series(fact: DataFrame) -> DataFrame:
     """Orders and revenue for every day from the first order to the last, with zeros on empty days."""
     daily = fact.groupBy(day_of("order_date").alias("order_date")).agg(
