@@ -102,7 +102,7 @@ def replies_of(shard: int, senders: Sequence[int], offsets: np.ndarray, reply: C
 
 
 def dictionary_requests(blocks: Blocks, n_shards: int) -> DataFrame:
-    """Messages that hold each block's distinct tokens and their counts; see :func:`read_dictionaries`."""
+    """Each block's distinct tokens and their counts, :func:`by_shard`; see :func:`read_dictionaries`."""
 
     def split(block: int, dictionary: bytes) -> Columns:
         tokens, counts, _ = read_dictionaries([dictionary])
@@ -110,7 +110,7 @@ def dictionary_requests(blocks: Blocks, n_shards: int) -> DataFrame:
         contents = {shard: arrays.pack(*arrays.string_parts(tokens[part]), counts[part]) for shard, part in parts}
         return requests_of(block, contents)
 
-    return map_rows(blocks.rows.select("block", "dictionary"), split, MESSAGES)
+    return by_shard(map_rows(blocks.rows.select("block", "dictionary"), split, MESSAGES), n_shards)
 
 
 def read_dictionaries(packed: Sequence[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -119,9 +119,9 @@ def read_dictionaries(packed: Sequence[bytes]) -> tuple[pa.Array, np.ndarray, np
     return arrays.strings_from(lengths, data), counts, offsets
 
 
-def by_shard(messages: DataFrame) -> DataFrame:
-    """One row of (``shard``, ``senders``, ``requests``) for each shard; the shard count bounds its size."""
-    gathered = messages.repartition("shard").groupBy("shard")
+def by_shard(messages: DataFrame, n_shards: int) -> DataFrame:
+    """One row of (``shard``, ``senders``, ``requests``) for each shard, and about one such row for each task."""
+    gathered = messages.repartition(n_shards, "shard").groupBy("shard")
     gathered = gathered.agg(F.collect_list(F.struct("block", "content")).alias("all"))
     return gathered.select("shard", F.col("all.block").alias("senders"), F.col("all.content").alias("requests"))
 

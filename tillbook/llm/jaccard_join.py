@@ -81,8 +81,8 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
 def keep_one_of_each(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The row with the smallest ``doc_id`` of each of :func:`similar_components`, with all its columns.
 
-    Of rows with the same id, the one with the smallest text stays. Rows without an id or without words are in no
-    group and all stay. Texts are shuffled only if the ids to drop are too many to broadcast.
+    Rows with the same id are one document, of which the smallest text stays. Documents without an id or without words
+    are in no group and all stay. Texts are shuffled only if the ids to drop are too many to broadcast.
     """
     members = similar_components(docs, similarity).where("n_shingles > 0").groupBy("doc_id", "component_id").count()
     affected = materialize(members.where("doc_id <> component_id OR (count > 1 AND doc_id IS NOT NULL)").drop("count"))
@@ -158,7 +158,7 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
             return {"doc_id": doc_ids, **_describe_sets(sets, len(doc_ids), frequencies, similarity.percent)}
 
         requests = map_rows(corpus.rows.drop("doc_ids"), ask, blocks.MESSAGES)
-        replies = map_rows(blocks.by_shard(requests), _count_cells, blocks.MESSAGES)
+        replies = map_rows(blocks.by_shard(requests, n_shards), _count_cells, blocks.MESSAGES)
         answered = blocks.with_replies(corpus.rows, replies, "counts").drop("block")
         return map_rows(answered, describe, "doc_id bigint, size bigint, digest binary, shared array<bigint>")
 

@@ -29,6 +29,8 @@ SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sco
 
 _UNKNOWN_WORD = 0
 _SAMPLES_PER_SLICE = 32
+# These bound what is collected and broadcast. A corpus that would need more slices gets larger ones instead.
+_MOST_SLICES, _MOST_SAMPLES = 500_000, 4_000_000
 _COUNTED_SLICES = """
     shard int, windows binary, n_ngrams array<bigint>, seen_once array<bigint>, seen_twice array<bigint>,
     edges array<struct<prefix: array<bigint>, count: bigint, fanout: bigint>>
@@ -123,8 +125,8 @@ def score(model: NgramModel, docs: DataFrame, *, block_bytes: int = blocks.BLOCK
         corpus = blocks.write_blocks(docs, blocks.words_and_end, block_bytes)
         with_ids = _with_word_ids(corpus, model.word_shards, folder)
         asking = with_ids.where(F.lit(model.train_tokens > 0)).select("block", "positions", "word_ids")
-        replies = map_rows(blocks.by_shard(map_rows(asking, ask, blocks.MESSAGES)), answer, blocks.MESSAGES)
-        answered = blocks.with_replies(with_ids, replies, "codes")
+        requests = blocks.by_shard(map_rows(asking, ask, blocks.MESSAGES), len(model.cuts) + 1)
+        answered = blocks.with_replies(with_ids, map_rows(requests, answer, blocks.MESSAGES), "codes")
         return map_rows(answered.select("doc_ids", "positions", "word_ids", "codes"), total, SCORES)
 
     return folders.materialize_result(docs.sparkSession, scores)
@@ -176,7 +178,7 @@ def _write_vocabulary(corpus: blocks.Blocks, n_shards: int, folder: str) -> int:
         packed = arrays.pack(*arrays.string_parts(distinct.dictionary.take(order)), totals[order])
         return {"shard": [shard], "n_words": [len(order)], "words": [packed]}
 
-    requests = blocks.by_shard(blocks.dictionary_requests(corpus, n_shards)).drop("senders")
+    requests = blocks.dictionary_requests(corpus, n_shards).drop("senders")
     map_rows(requests, count, "shard int, n_words bigint, words binary").write.parquet(f"{folder}/vocabulary")
     return corpus.rows.sparkSession.read.parquet(f"{folder}/vocabulary").agg(F.zeroifnull(F.sum("n_words"))).first()[0]
 
@@ -196,7 +198,7 @@ def _with_word_ids(corpus: blocks.Blocks, n_shards: int, folder: str) -> DataFra
         return blocks.replies_of(shard, senders, offsets, lambda part: arrays.pack(ids[part], counts[part]))
 
     vocabulary = corpus.rows.sparkSession.read.parquet(f"{folder}/vocabulary").select("shard", "words")
-    requests = blocks.by_shard(blocks.dictionary_requests(corpus, n_shards))
+    requests = blocks.dictionary_requests(corpus, n_shards)
     replies = map_rows(requests.join(vocabulary.hint("merge"), "shard", "left"), answer, blocks.MESSAGES)
     return blocks.with_replies(corpus.rows, folders.materialize(replies), "word_ids")
 
@@ -205,16 +207,18 @@ def _choose_cuts(with_ids: DataFrame, order: int, n_windows: int, windows_per_sl
     """The first window of every slice but the first. As in a range shuffle, a few samples per slice decide."""
     if n_windows <= windows_per_slice:
         return np.empty((0, order), np.int64)
+    n_slices = min(n_windows / windows_per_slice, _MOST_SLICES)
+    per_slice = min(_SAMPLES_PER_SLICE, int(_MOST_SAMPLES / n_slices))
 
     def sample(block: int, positions: bytes, word_ids: list[bytes]) -> Columns:
         windows = _Text(positions, word_ids).windows(order)
-        drawn = np.random.default_rng(block).random(len(windows[0])) < _SAMPLES_PER_SLICE / windows_per_slice
+        drawn = np.random.default_rng(block).random(len(windows[0])) < per_slice * n_slices / n_windows
         return {"window": np.stack([column[drawn] for column in windows], 1).tolist()}
 
     samples = map_rows(with_ids, sample, "window array<bigint>").toArrow()["window"]
     samples = samples.combine_chunks().flatten().to_numpy().reshape(-1, order)
     in_order = samples[np.lexsort(samples.T[::-1])]
-    return np.unique(in_order[::_SAMPLES_PER_SLICE], axis=0)[1:]
+    return np.unique(in_order[::per_slice], axis=0)[1:]
 
 
 def _count_slices(with_ids: DataFrame, order: int, cuts: Broadcast[np.ndarray]) -> DataFrame:
@@ -238,7 +242,7 @@ def _count_slices(with_ids: DataFrame, order: int, cuts: Broadcast[np.ndarray])
         packed = _pack_sorted(windows, slice(None), counts)
         return {"shard": [shard], "windows": [packed], **_slice_summary(windows, counts, has_next)}
 
-    requests = blocks.by_shard(map_rows(with_ids, count_block, blocks.MESSAGES))
+    requests = blocks.by_shard(map_rows(with_ids, count_block, blocks.MESSAGES), len(cuts.value) + 1)
     return map_rows(requests.drop("senders"), merge, _COUNTED_SLICES)
 
 

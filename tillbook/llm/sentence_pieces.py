@@ -53,7 +53,7 @@ def encode(
 
     corpus = blocks.write_blocks(docs, lambda texts: _chunks(_processor(model.value), texts), block_bytes)
     requests = blocks.dictionary_requests(corpus, blocks.shard_count(corpus.n_entries, chunks_per_shard))
-    replies = map_rows(blocks.by_shard(requests), segment, blocks.MESSAGES)
+    replies = map_rows(requests, segment, blocks.MESSAGES)
     answered = blocks.with_replies(corpus.rows, replies, "chunk_ids").select("doc_ids", "positions", "chunk_ids")
     return map_rows(answered, _ids_by_position, "doc_id bigint, ids array<int>")
 
