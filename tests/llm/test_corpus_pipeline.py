@@ -44,7 +44,8 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
 
 def test_later_stages_take_the_odd_rows_that_the_first_would_remove(spark, tmp_path):
     docs = write_tables(spark, tmp_path, ODD_DOCS)
-    assert [stage(spark, docs, str(tmp_path)).count() for _, stage in corpus_pipeline.STAGES[1:]] == [11, 10, 11, 11]
+    # Only the near-duplicate stage drops any: the repeated row, and the second spelling of "One".
+    assert [stage(spark, docs, str(tmp_path)).count() for _, stage in corpus_pipeline.STAGES[1:]] == [11, 9, 11, 11]
 
 
 def test_no_documents(spark, tmp_path):
