@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tillbook.operators.relational import union_all
 from tillbook.plans.measures import core_totals
 from tillbook.quality.exports import LOAD_AND_TABLE, ExportAudit, audit_exports
 from tillbook.schemas import CORE_TABLES, EXPORT_RECORDS, Table
-from tillbook.session import concurrently
+from tillbook.session import concurrently, run_together
 from tillbook.sources.folders import materialize, scratch_scope
 from tillbook.sources.store import TableStore, Transaction, by_day, partitions_of
 from tillbook.sources.tables import read_landed
@@ -40,18 +41,19 @@ def reload_core_tables(spark: SparkSession, exports: str, target: str) -> DataFr
     """
     store = TableStore(spark, target)
     records = read_landed(spark, exports, EXPORT_RECORDS)
-    due = _due_loads(store, records)
-    records = records.where(F.col("load_date").isin(list(due)))
+    fingerprints = cache(partial(_file_fingerprints, records))
+    if LOAD_LOG in store:
+        records = records.where(F.col("load_date").isin(_due_loads(store, fingerprints())))
 
     with scratch_scope(spark):
-        audit = audit_exports(records, keep=list(CORE_COLUMN_TYPES))
+        audit, files = run_together(spark, partial(audit_exports, records, list(CORE_COLUMN_TYPES)), fingerprints)
         faulty = audit.faults.groupBy(*LOAD_AND_TABLE).agg(F.count_distinct("record_id").alias("faulty_records"))
         tally = materialize(count_records(records).join(faulty, LOAD_AND_TABLE, "left").fillna(0))
         # One row per nightly load.
         for load, sound in sorted(tally.groupBy("load_date").agg(F.sum("faulty_records") == 0).collect()):
             with store.transaction() as pending:
                 _apply_load(pending, load, sound, audit, tally)
-                refused = pending.progress(_REFUSED_FILES, {}) | {load.isoformat(): due[load]}
+                refused = pending.progress(_REFUSED_FILES, {}) | {load.isoformat(): files[load]}
                 pending.mark(_REFUSED_FILES, {} if sound else refused)
     if LOAD_LOG not in store:
         with store.transaction() as pending:
@@ -60,15 +62,18 @@ def reload_core_tables(spark: SparkSession, exports: str, target: str) -> DataFr
     return store.read(LOAD_LOG)
 
 
-def _due_loads(store: TableStore, records: DataFrame) -> dict[date, int]:
-    """The loads to judge, each with a fingerprint of its files. Only the column ``load_date`` is read for this."""
+def _file_fingerprints(records: DataFrame) -> dict[date, int]:
+    """For each load, a number that changes with its files. Only the column ``load_date`` is read for this."""
     file = F.xxhash64(*(f"_metadata.file_{detail}" for detail in ("path", "size", "modification_time"))).alias("file")
-    loads = dict(records.select("load_date", file).groupBy("load_date").agg(F.expr("bit_xor(DISTINCT file)")).collect())
+    return dict(records.select("load_date", file).groupBy("load_date").agg(F.expr("bit_xor(DISTINCT file)")).collect())
+
+
+def _due_loads(store: TableStore, loads: dict[date, int]) -> list[date]:
     current, refused = store.progress(_CURRENT_LOAD, ""), store.progress(_REFUSED_FILES, {})
     for load in sorted(map(date.isoformat, loads)):
         if load < current and not store.folders(LOAD_LOG, [load]):
             log.warning("load %s landed after the newer load %s was applied, and is left out", load, current)
-    return {load: files for load, files in loads.items() if str(load) > current and refused.get(str(load)) != files}
+    return [load for load, files in loads.items() if str(load) > current and refused.get(str(load)) != files]
 
 
 def _start_empty(pending: Transaction) -> None:

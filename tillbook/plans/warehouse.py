@@ -28,7 +28,7 @@ from tillbook.schemas import (
     Table,
     table_named,
 )
-from tillbook.session import concurrently
+from tillbook.session import concurrently, run_together
 from tillbook.sources.catalog import DEFAULT_DATABASE, ensure_database, register_table, register_view
 from tillbook.sources.folders import absolute, materialize, scratch_scope
 from tillbook.sources.store import TableStore, Transaction
@@ -76,7 +76,7 @@ class BuildFailed(RuntimeError):
 
 
 def model_layers(as_of: date | None = None) -> list[list[Model]]:
-    """All models in build order. A layer is tested as a whole before the next one is built from it."""
+    """All models in build order. Those of one layer are written side by side."""
 
     def staging(name: str, table: Table, columns: Sequence[str] = ()) -> Model:
         query = f"SELECT {', '.join(columns or table.columns)} FROM {{{table.name}}}"
@@ -150,28 +150,28 @@ def audit_model(model: Model, rows: DataFrame, quick: bool = False) -> DataFrame
 
 @dataclass
 class _Build:
-    """A build under way. ``sound`` holds the raw tables and the models that have passed so far."""
+    """A build under way. ``sound`` holds the raw tables and the models that nothing speaks against so far."""
 
     pending: Transaction
     sound: dict[str, DataFrame]
     failed: dict[str, int] = field(default_factory=dict)
     audits: list[DataFrame] = field(default_factory=list)
 
-    def add_layer(self, layer: list[Model]) -> None:
-        """Build the models whose inputs are sound, write the marts among them, and withdraw what fails."""
-        built = []
-        for model in layer:
-            if model.is_ready(self.sound):
-                self.sound[model.name] = model.rows(self.sound)
-                built.append(model)
-        if not built:
-            return
-        concurrently(self.pending.spark, self._write, built)
-        self._test(built)
-        for model in built:
-            if model.name in self.failed or not model.is_ready(self.sound):
-                del self.sound[model.name]
-                self.pending.restore(model.name)
+    def run(self, layers: list[list[Model]]) -> None:
+        """Write each layer while the one before it is tested, and withdraw what fails with all that is built on it."""
+        spark, untested = self.pending.spark, []
+        for layer in [*layers, []]:
+            built = []
+            for model in layer:
+                if model.is_ready(self.sound):
+                    self.sound[model.name] = model.rows(self.sound)
+                    built.append(model)
+            run_together(spark, partial(concurrently, spark, self._write, built), partial(self._test, untested))
+            for model in untested + built:
+                if model.name in self.failed or not model.is_ready(self.sound):
+                    del self.sound[model.name]
+                    self.pending.restore(model.name)
+            untested = [model for model in built if model.name in self.sound]
 
     def _write(self, model: Model) -> None:
         if model.is_mart:
@@ -182,6 +182,8 @@ class _Build:
 
     def _test(self, models: list[Model]) -> None:
         """Audit the models in one job. Failures are counted exactly only if the quick audit finds any."""
+        if not models:
+            return
         for quick in (True, False):
             audit = materialize(union_all(audit_model(model, self.sound[model.name], quick) for model in models))
             failures = audit.where("key_failures > 0").select("model", "key_failures").collect()
@@ -210,8 +212,7 @@ def build_warehouse(
     raw = concurrently(spark, lambda table: read_verified(spark, table, *locations[table.name]), RAW_TABLES)
     with scratch_scope(spark), store.transaction() as pending:
         build = _Build(pending, sound=dict(zip(locations, raw)))
-        for layer in layers:
-            build.add_layer(layer)
+        build.run(layers)
         pending.replace(BUILD_REPORT, union_all(build.audits))
         views = {
             model.name: {name: locations[name] for name in model.inputs if name in locations}
