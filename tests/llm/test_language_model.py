@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.samples import ODD_DOCS, ascii_lower, corpus, in_order, prose, stored, words_of
 from tests.support import rows_of
-from tillbook.llm import language_model, queries
+from tillbook.llm import blocks, language_model, queries
 from tillbook.llm.ngram_trie import PROBABILITY_OF, quantise
 
 END = None
@@ -75,7 +75,7 @@ def test_contexts_that_span_many_slices_score_exactly(spark, tmp_path, order):
     )
     plain = PlainModel([text for _, text in training], model.discounts)
 
-    assert len(model.cuts) > 10 and model.word_shards > 1
+    assert len(model.cuts) > 10 and len(model.words_by_shard) > 1
     bigrams = Counter(count for ngram, count in plain.counts.items() if len(ngram) == 2)
     assert model.n_ngrams[0] == bigrams.total()
     assert model.discounts[0] == (bigrams[1] + 1) / (bigrams[1] + 2 * bigrams[2] + 2)
@@ -103,6 +103,18 @@ def test_odd_rows(spark, tmp_path):
     assert language_model.score(model, corpus(spark, [])).isEmpty()
 
 
+def test_a_shard_in_great_demand_is_served_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    requests = spark.range(0, 20_000, 1, 8).selectExpr(
+        "id AS block", "0 AS shard", "binary(md5(string(id))) AS content"
+    )
+    replies = blocks.look_up(
+        requests, lambda shard, senders, _: {"block": [len(senders)], "shard": [0], "content": [b""]}
+    )
+    served = [row.block for row in replies.collect()]
+    assert sum(served) == 20_000 and max(served) <= 5000
+
+
 def test_a_model_of_nothing_knows_nothing(spark, tmp_path):
     model = language_model.train(corpus(spark, []), str(tmp_path))
     assert rows_of(language_model.score(model, corpus(spark, [(1, "two words")]))) == [(1, 3, 0, 0.0, 0.0)]

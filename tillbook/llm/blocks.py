@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import arrays
 from tillbook.llm.columns import text_or_empty
-from tillbook.llm.tasks import Columns, map_pieces, map_rows
+from tillbook.llm.tasks import Columns, map_partitions, map_pieces, map_rows, pieces
 from tillbook.sources.folders import materialize_bucketed
 
 # Takes texts; returns all their tokens end to end, and how many each text has.
@@ -29,6 +29,8 @@ Tokeniser = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 MESSAGES = "block bigint, shard int, content binary"
 BLOCK_BYTES = 6 << 20
 
+_REQUEST_BYTES_AT_ONCE = 5 << 20
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -102,7 +104,7 @@ def replies_of(shard: int, senders: Sequence[int], offsets: np.ndarray, reply: C
 
 
 def dictionary_requests(blocks: Blocks, n_shards: int) -> DataFrame:
-    """Each block's distinct tokens and their counts, :func:`by_shard`; see :func:`read_dictionaries`."""
+    """Messages that hold each block's distinct tokens and their counts; see :func:`read_dictionaries`."""
 
     def split(block: int, dictionary: bytes) -> Columns:
         tokens, counts, _ = read_dictionaries([dictionary])
@@ -110,7 +112,7 @@ def dictionary_requests(blocks: Blocks, n_shards: int) -> DataFrame:
         contents = {shard: arrays.pack(*arrays.string_parts(tokens[part]), counts[part]) for shard, part in parts}
         return requests_of(block, contents)
 
-    return by_shard(map_rows(blocks.rows.select("block", "dictionary"), split, MESSAGES), n_shards)
+    return map_rows(blocks.rows.select("block", "dictionary"), split, MESSAGES)
 
 
 def read_dictionaries(packed: Sequence[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -120,12 +122,29 @@ def read_dictionaries(packed: Sequence[bytes]) -> tuple[pa.Array, np.ndarray, np
 
 
 def by_shard(messages: DataFrame, n_shards: int) -> DataFrame:
-    """One row of (``shard``, ``senders``, ``requests``) for each shard, and about one such row for each task."""
+    """One row of (``shard``, ``senders``, ``requests``) for each shard, and about one such row for each task.
+
+    This is for work that needs all of a shard's keys together, where their number decided ``n_shards``.
+    """
     gathered = messages.repartition(n_shards, "shard").groupBy("shard")
     gathered = gathered.agg(F.collect_list(F.struct("block", "content")).alias("all"))
     return gathered.select("shard", F.col("all.block").alias("senders"), F.col("all.content").alias("requests"))
 
 
+def look_up(messages: DataFrame, answer: Callable[[int, list[int], list[bytes]], Columns]) -> DataFrame:
+    """The replies of ``answer(shard, senders, requests)``, for shards that are stored files.
+
+    Requests are answered a few megabytes at a time, and any number of tasks share those of a shard in great demand.
+    """
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for piece in pieces(batches, "content", _REQUEST_BYTES_AT_ONCE):
+            for shard, part in stretches(piece["shard"].to_numpy()):
+                yield answer(shard, piece["block"][part].to_pylist(), piece["content"][part].to_pylist())
+
+    return map_partitions(messages.hint("rebalance", "shard").sortWithinPartitions("shard"), serve, MESSAGES)
+
+
 def with_replies(blocks: DataFrame, messages: DataFrame, name: str) -> DataFrame:
     """Give each block its replies in shard order, which is the order of the keys that it asked for."""
     in_order = F.sort_array(F.collect_list(F.struct("shard", "content")))["content"]

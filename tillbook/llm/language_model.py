@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import arrays, blocks, ngram_trie
+from tillbook.llm.shared_files import map_arrays, write_arrays
 from tillbook.llm.tasks import Columns, map_rows
 from tillbook.sources import folders
 
@@ -44,8 +45,7 @@ class NgramModel:
     folder: str
     order: int
     train_tokens: int
-    n_words: int
-    word_shards: int
+    words_by_shard: list[int]
     discounts: list[float]
     n_ngrams: list[int]
     trie_bytes: int
@@ -74,17 +74,17 @@ def train(
         raise ValueError("the order must be at least 2")
     spark = docs.sparkSession
     folder = folders.absolute(spark, folder)
+    if folders.exists(spark, f"{folder}/model.json"):
+        raise FileExistsError(f"{folder} holds a model already")
     with folders.freeing_disk(spark):
         corpus = blocks.write_blocks(docs, blocks.words_and_end, block_bytes)
-        word_shards = blocks.shard_count(corpus.n_entries, keys_per_shard)
-        n_words = _write_vocabulary(corpus, word_shards, folder)
-        with_ids = _with_word_ids(corpus, word_shards, folder).select("block", "positions", "word_ids")
+        word_shards = min(blocks.shard_count(corpus.n_entries, keys_per_shard), _MOST_SLICES)
+        words_by_shard = _write_vocabulary(corpus, word_shards, folder)
+        with_ids = _with_word_ids(corpus, words_by_shard, folder).select("block", "positions", "word_ids")
         cuts = _choose_cuts(with_ids, order, corpus.n_tokens, keys_per_shard)
         counted = folders.materialize(_count_slices(with_ids, order, spark.sparkContext.broadcast(cuts)))
         discounts, n_ngrams, trie_bytes = _write_slices(counted, order, folder)
-    model = NgramModel(
-        folder, order, corpus.n_tokens, n_words, word_shards, discounts, n_ngrams, trie_bytes, cuts.tolist()
-    )
+    model = NgramModel(folder, order, corpus.n_tokens, words_by_shard, discounts, n_ngrams, trie_bytes, cuts.tolist())
     folders.create_text(spark, f"{folder}/model.json", json.dumps(asdict(model)))
     return model
 
@@ -98,7 +98,7 @@ def score(model: NgramModel, docs: DataFrame, *, block_bytes: int = blocks.BLOCK
     documents every token is the unknown one, and both scores are 0.
     """
     order, folder = model.order, model.folder
-    outcomes = model.train_tokens + model.n_words + 1
+    outcomes = model.train_tokens + sum(model.words_by_shard) + 1
     cuts = docs.sparkSession.sparkContext.broadcast(np.array(model.cuts, np.int64).reshape(-1, order))
 
     def ask(block: int, positions: bytes, word_ids: list[bytes]) -> Columns:
@@ -123,10 +123,10 @@ def score(model: NgramModel, docs: DataFrame, *, block_bytes: int = blocks.BLOCK
 
     def scores() -> DataFrame:
         corpus = blocks.write_blocks(docs, blocks.words_and_end, block_bytes)
-        with_ids = _with_word_ids(corpus, model.word_shards, folder)
+        with_ids = _with_word_ids(corpus, model.words_by_shard, folder)
         asking = with_ids.where(F.lit(model.train_tokens > 0)).select("block", "positions", "word_ids")
-        requests = blocks.by_shard(map_rows(asking, ask, blocks.MESSAGES), len(model.cuts) + 1)
-        answered = blocks.with_replies(with_ids, map_rows(requests, answer, blocks.MESSAGES), "codes")
+        replies = blocks.look_up(map_rows(asking, ask, blocks.MESSAGES), answer)
+        answered = blocks.with_replies(with_ids, replies, "codes")
         return map_rows(answered.select("doc_ids", "positions", "word_ids", "codes"), total, SCORES)
 
     return folders.materialize_result(docs.sparkSession, scores)
@@ -167,39 +167,42 @@ def _interpolate(text: _Text, probabilities: np.ndarray, replies: Sequence[bytes
     return probabilities
 
 
-def _write_vocabulary(corpus: blocks.Blocks, n_shards: int, folder: str) -> int:
-    """Store each shard's words with their counts, the most frequent first; returns the number of words."""
+def _write_vocabulary(corpus: blocks.Blocks, n_shards: int, folder: str) -> list[int]:
+    """Store each shard's words with their counts, the most frequent first; returns how many each has."""
 
     def count(shard: int, requests: list[bytes]) -> Columns:
         words, counts, _ = blocks.read_dictionaries(requests)
         distinct = words.dictionary_encode()
         totals = arrays.sum_by(distinct.indices.to_numpy(), counts, len(distinct.dictionary))
         order = np.argsort(-totals)
-        packed = arrays.pack(*arrays.string_parts(distinct.dictionary.take(order)), totals[order])
-        return {"shard": [shard], "n_words": [len(order)], "words": [packed]}
+        lengths, data = arrays.string_parts(distinct.dictionary.take(order))
+        write_arrays(_words_file(folder, shard), {"lengths": lengths, "data": data, "counts": totals[order]})
+        return {"shard": [shard], "n_words": [len(order)]}
 
-    requests = blocks.dictionary_requests(corpus, n_shards).drop("senders")
-    map_rows(requests, count, "shard int, n_words bigint, words binary").write.parquet(f"{folder}/vocabulary")
-    return corpus.rows.sparkSession.read.parquet(f"{folder}/vocabulary").agg(F.zeroifnull(F.sum("n_words"))).first()[0]
+    requests = blocks.by_shard(blocks.dictionary_requests(corpus, n_shards), n_shards).drop("senders")
+    n_words = dict(map_rows(requests, count, "shard int, n_words bigint").collect())
+    return [n_words.get(shard, 0) for shard in range(n_shards)]
 
 
-def _with_word_ids(corpus: blocks.Blocks, n_shards: int, folder: str) -> DataFrame:
+def _with_word_ids(corpus: blocks.Blocks, words_by_shard: Sequence[int], folder: str) -> DataFrame:
     """The blocks with ``word_ids``: the id and training count of each entry of their dictionaries.
 
     The shards take turns to give out ids, so frequent words get small ones without a global sort.
     """
+    n_shards = len(words_by_shard)
+    empty_shards = {shard for shard, n_words in enumerate(words_by_shard) if not n_words}
 
-    def answer(shard: int, senders: list[int], requests: list[bytes], words: bytes | None) -> Columns:
+    def answer(shard: int, senders: list[int], requests: list[bytes]) -> Columns:
         asked, _, offsets = blocks.read_dictionaries(requests)
-        known, counts, _ = blocks.read_dictionaries([words]) if words else (pa.array([], asked.type), [], None)
-        place = pc.index_in(asked, known).fill_null(-1).to_numpy().astype(np.int64)
-        ids = np.where(place < 0, _UNKNOWN_WORD, place * n_shards + shard + 1)
-        counts = np.append(counts, 0).astype(np.int64)[place]
+        ids, counts = np.full(len(asked), _UNKNOWN_WORD), np.zeros(len(asked), np.int64)
+        if shard not in empty_shards:
+            words = map_arrays(_words_file(folder, shard))
+            places = pc.index_in(asked, arrays.strings_from(words["lengths"], words["data"])).cast(pa.int64())
+            known, places = places.is_valid().to_numpy(zero_copy_only=False), places.drop_null().to_numpy()
+            ids[known], counts[known] = places * n_shards + shard + 1, words["counts"][places]
         return blocks.replies_of(shard, senders, offsets, lambda part: arrays.pack(ids[part], counts[part]))
 
-    vocabulary = corpus.rows.sparkSession.read.parquet(f"{folder}/vocabulary").select("shard", "words")
-    requests = blocks.dictionary_requests(corpus, n_shards)
-    replies = map_rows(requests.join(vocabulary.hint("merge"), "shard", "left"), answer, blocks.MESSAGES)
+    replies = blocks.look_up(blocks.dictionary_requests(corpus, n_shards), answer)
     return blocks.with_replies(corpus.rows, folders.materialize(replies), "word_ids")
 
 
@@ -296,6 +299,10 @@ def _write_slices(counted: DataFrame, order: int, folder: str) -> tuple[list[flo
     return discounts, n_ngrams, written.agg(F.zeroifnull(F.sum("size"))).first()[0]
 
 
+def _words_file(folder: str, shard: int) -> str:
+    return f"{folder}/words/shard-{shard:07}.arrow"
+
+
 def _slice_file(folder: str, shard: int) -> str:
     return f"{folder}/trie/slice-{shard:07}.arrow"
 

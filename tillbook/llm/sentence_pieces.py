@@ -52,7 +52,8 @@ def encode(
         return blocks.replies_of(shard, senders, offsets, reply)
 
     corpus = blocks.write_blocks(docs, lambda texts: _chunks(_processor(model.value), texts), block_bytes)
-    requests = blocks.dictionary_requests(corpus, blocks.shard_count(corpus.n_entries, chunks_per_shard))
+    n_shards = blocks.shard_count(corpus.n_entries, chunks_per_shard)
+    requests = blocks.by_shard(blocks.dictionary_requests(corpus, n_shards), n_shards)
     replies = map_rows(requests, segment, blocks.MESSAGES)
     answered = blocks.with_replies(corpus.rows, replies, "chunk_ids").select("doc_ids", "positions", "chunk_ids")
     return map_rows(answered, _ids_by_position, "doc_id bigint, ids array<int>")
