@@ -26,6 +26,8 @@ from tillbook.operators.relational import computed_once, join_summary
 from tillbook.sources.folders import materialize, materialize_result
 
 _SIZE_CLASSES_PER_DOUBLING = 4
+# What it costs to make, shuffle and sort a list entry, in comparisons of two entries.
+_ENTRY_COST = 20
 
 
 @dataclass(frozen=True)
@@ -208,14 +210,16 @@ def _prefix_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The inverted lists of the prefixes that have at least two entries, as rows of (``key``, ``id``, ``size``).
 
     ``room`` is how many shingles the set has from this one on. Each row also has its list's ``length`` and its
-    ``hub``: the set with the fewest rarer shingles, which is the one most likely to link with the others.
+    ``hub``: the set with the fewest rarer shingles, which is the one most likely to link with the others. An entry
+    is left out if it has too little room to link even with the smallest set of its list.
     """
     least_overlap = F.expr(f"(size * {similarity.percent} + 99) div 100")
     prefix = F.slice("shared", 1, (F.size("shared") - least_overlap + 2).cast("int"))
     postings = sets.select("id", "size", F.size("shared").alias("n_shared"), F.posexplode(prefix))
     postings = postings.selectExpr("col AS key", "id", "size", "n_shared - pos AS room")
-    lists = postings.groupBy("key").agg(F.count("*").alias("length"), F.expr("min_by(id, (size - room, id)) AS hub"))
-    return materialize(join_summary(postings, lists.where("length > 1"), "key"))
+    summary = ("count(*) AS length", "min_by(id, (size - room, id)) AS hub", "min(size) AS smallest")
+    listed = join_summary(postings, postings.groupBy("key").agg(*map(F.expr, summary)).where("length > 1"), "key")
+    return materialize(listed.where(_links(F.col("room") + 1, similarity, "size", "smallest")).drop("smallest"))
 
 
 def _candidates(postings: DataFrame, similarity: Similarity) -> DataFrame:
@@ -246,11 +250,20 @@ def _mixed_lists(entries: DataFrame) -> DataFrame:
 
 
 def _costs_by_size(entries: DataFrame) -> list[tuple[int, float, float]]:
-    """For a few dozen classes of sizes: the subsets that their sets have, and the list entries that they scan."""
-    sets = entries.groupBy("id", "size").agg(F.count("*").cast("double").alias("n"), F.sum("scans").alias("scans"))
-    classes = sets.groupBy(F.ceil(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING).alias("size_class"))
-    costs = classes.agg(F.max("size"), F.expr("sum(n * (n - 1) / 2)"), F.expr("sum(n + scans)"))
-    return [tuple(row) for row in costs.drop("size_class").collect()]
+    """For a few dozen classes of sizes, what their sets would cost as light and as heavy ones.
+
+    Either way a set makes entries, and each entry scans a list. The lists of single shingles are known. Those of a
+    set's subsets are estimated from one of them, which similar sets agree on: the least and the greatest hash.
+    """
+    sets = entries.groupBy("id", "size", "group").agg(
+        F.expr("double(count(*)) * (count(*) - 1) / 2 AS subsets"),
+        F.expr(f"sum(double({_ENTRY_COST} + scans)) AS heavy"),
+        F.xxhash64(F.min("key"), F.max("key")).alias("key"),
+    )
+    sampled = _mixed_lists(sets.where("subsets > 0")).selectExpr("size", "subsets * scans AS light", "0D AS heavy")
+    costs = sampled.union(sets.select("size", F.col("subsets") * _ENTRY_COST, "heavy"))
+    classes = costs.groupBy(F.ceil(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING).alias("size_class"))
+    return [row[1:] for row in classes.agg(F.max("size"), F.sum("light"), F.sum("heavy")).collect()]
 
 
 def _subsets(entries: DataFrame) -> DataFrame:
@@ -272,9 +285,9 @@ def _meetings(entries: DataFrame, similarity: Similarity) -> DataFrame:
     return pairs.select(F.least("a.id", "b.id"), F.greatest("a.id", "b.id"), larger).toDF("one", "other", "larger")
 
 
-def _links(overlap: Column, similarity: Similarity) -> Column:
-    """Whether the sets ``a`` and ``b`` link if they have so many shingles in common."""
-    return 100 * overlap >= similarity.percent * (F.col("a.size") + F.col("b.size") - overlap)
+def _links(overlap: Column, similarity: Similarity, size: str = "a.size", other_size: str = "b.size") -> Column:
+    """Whether sets of two sizes link if they have so many shingles in common."""
+    return 100 * overlap >= similarity.percent * (F.col(size) + F.col(other_size) - overlap)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
