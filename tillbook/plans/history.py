@@ -57,9 +57,8 @@ def extend_history(spark: SparkSession, exports: str, target: str) -> DataFrame:
             with store.transaction() as pending:
                 in_load = F.col("load_date") == load
                 faults = pending.append(HISTORY_FAULTS, audit.faults.where(in_load), load.isoformat())
-                concurrently(
-                    spark, partial(_apply_load, pending, load, audit.records.where(in_load), faults), CORE_TABLES
-                )
+                apply_to = partial(_apply_load, pending, load, audit.records.where(in_load), faults)
+                concurrently(spark, apply_to, CORE_TABLES)
                 pending.mark(_LAST_LOAD, load.isoformat())
             if not faults.isEmpty():
                 log.warning("load %s has faulty records; see %s in %s", load, HISTORY_FAULTS, store.root)

@@ -9,8 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.plans.core_reload import reload_core_tables
 from tillbook.plans.marketing_ingest import ingest_sheets
 from tillbook.plans.rate_ingest import ingest_rates
-from tillbook.plans.warehouse import build_warehouse
-from tillbook.schemas import EXCHANGE_RATES, EXPORT_RECORDS, MARKETING_SPEND, RATE_RESPONSES, SHEET_RESPONSES, Table
+from tillbook.plans.warehouse import publish_models
+from tillbook.schemas import (
+    CORE_TABLES,
+    EXCHANGE_RATES,
+    EXPORT_RECORDS,
+    MARKETING_SPEND,
+    RATE_RESPONSES,
+    SHEET_RESPONSES,
+    Table,
+)
 from tillbook.session import run_together
 from tillbook.sources.catalog import DEFAULT_DATABASE
 from tillbook.sources.folders import exists
@@ -41,4 +49,5 @@ def refresh_all(
         lambda: ingest_sheets(spark, table_path(source, SHEET_RESPONSES), marketing, initial(MARKETING_SPEND)),
         lambda: ingest_rates(spark, table_path(source, RATE_RESPONSES), rates, initial=initial(EXCHANGE_RATES)),
     )
-    return build_warehouse(spark, target, f"{target}/models", as_of, database)
+    loaded = dict.fromkeys(CORE_TABLES, core) | {MARKETING_SPEND: marketing, EXCHANGE_RATES: rates}
+    return publish_models(spark, loaded, f"{target}/models", as_of, database)

@@ -198,6 +198,16 @@ def build_warehouse(
 ) -> DataFrame:
     """Build, test and publish all models from the raw tables of the data folder ``source``.
 
+    See :func:`publish_models`.
+    """
+    return publish_models(spark, dict.fromkeys(RAW_TABLES, source), target, as_of, database)
+
+
+def publish_models(
+    spark: SparkSession, sources: Mapping[Table, str], target: str, as_of: date | None, database: str
+) -> DataFrame:
+    """Build the models from the seven raw tables, given the data folder of each.
+
     The marts are written under ``target``, replacing the earlier build in one commit. They are named in the
     catalog ``database``, as are the staging and intermediate models, which are views of the raw tables.
     A model that fails its key test is not published, nor is anything built from it: those names keep
@@ -207,9 +217,10 @@ def build_warehouse(
     store, layers = TableStore(spark, target), model_layers(as_of)
     models = [model for layer in layers for model in layer]
     locations = {
-        table.name: [absolute(spark, x) for x in table_locations(spark, source, table)] for table in RAW_TABLES
+        table.name: [absolute(spark, location) for location in table_locations(spark, data_dir, table)]
+        for table, data_dir in sources.items()
     }
-    raw = concurrently(spark, lambda table: read_verified(spark, table, *locations[table.name]), RAW_TABLES)
+    raw = concurrently(spark, lambda table: read_verified(spark, table, *locations[table.name]), sources)
     with scratch_scope(spark), store.transaction() as pending:
         build = _Build(pending, sound=dict(zip(locations, raw)))
         build.run(layers)
