@@ -2,7 +2,8 @@
 
 A **chunk** is a run of whitespace markers with the text up to the next marker. If no piece of the model has a
 marker after other text, no piece can span two chunks, and a text's ids are its chunks' ids in order. So each
-distinct chunk of the whole corpus is segmented once, and its ids are joined back by position.
+distinct chunk of the whole corpus is segmented once, and its ids are joined back by position. Where a model
+always spells a line feed as a byte, that is a chunk of its own too, which makes the distinct chunks far fewer.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ _WITHOUT_NORMALISER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
 def encode(
-    docs: DataFrame, model_file: str, *, chunks_per_shard: int = 400_000, block_bytes: int = blocks.BLOCK_BYTES
+    docs: DataFrame, model_file: str, *, chunks_per_shard: int = 400_000, block_bytes: int = 10 << 20
 ) -> DataFrame:
     """(``doc_id``, ``ids``) for each row of (``doc_id``, ``text``): the library's ids, without begin or end ids.
 
@@ -37,7 +38,14 @@ def encode(
     any length is encoded whole, and other columns are ignored. ``model_file`` is read where the job is started.
     Raises ``ValueError`` for a model whose pieces can span chunks.
     """
-    model = docs.sparkSession.sparkContext.broadcast(_read_chunkable_model(model_file))
+    model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
+    pieces = _processor(model.value).id_to_piece(list(range(_processor(model.value).vocab_size())))
+    if crossing := [piece for piece in pieces if re.search(f"[^{MARKER}]{MARKER}", piece)]:
+        raise ValueError(f"the piece {crossing[0]!r} of {model_file} crosses a whitespace marker")
+    lone_line_feeds = "<0x0A>" in pieces and not any("\n" in piece for piece in pieces)
+
+    def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        return _chunks(_processor(model.value), texts, lone_line_feeds)
 
     def segment(shard: int, senders: list[int], requests: list[bytes]) -> Columns:
         chunks, _, offsets = blocks.read_dictionaries(requests)
@@ -51,7 +59,7 @@ def encode(
 
         return blocks.replies_of(shard, senders, offsets, reply)
 
-    corpus = blocks.write_blocks(docs, lambda texts: _chunks(_processor(model.value), texts), block_bytes)
+    corpus = blocks.write_blocks(docs, cut, block_bytes)
     n_shards = blocks.shard_count(corpus.n_entries, chunks_per_shard)
     requests = blocks.by_shard(blocks.dictionary_requests(corpus, n_shards), n_shards)
     replies = map_rows(requests, segment, blocks.MESSAGES)
@@ -89,16 +97,7 @@ def _processor(model: bytes, normalising: bool = True) -> SentencePieceProcessor
     return SentencePieceProcessor(model_proto=model if normalising else model + _WITHOUT_NORMALISER)
 
 
-def _read_chunkable_model(model_file: str) -> bytes:
-    model = Path(model_file).read_bytes()
-    processor = _processor(model)
-    for piece in processor.id_to_piece(list(range(processor.vocab_size()))):
-        if re.search(f"[^{MARKER}]{MARKER}", piece):
-            raise ValueError(f"the piece {piece!r} of {model_file} crosses a whitespace marker")
-    return model
-
-
-def _chunks(processor: SentencePieceProcessor, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _chunks(processor: SentencePieceProcessor, texts: pa.Array, lone_line_feeds: bool) -> tuple[pa.Array, np.ndarray]:
     """Normalise texts as the model does, and cut them before each run of markers."""
     normalised = pa.array(map(processor.normalize, texts.cast(pa.binary()).to_numpy(False)), pa.large_binary())
     lengths, data = arrays.string_parts(normalised)
@@ -110,6 +109,9 @@ def _chunks(processor: SentencePieceProcessor, texts: pa.Array) -> tuple[pa.Arra
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[markers[np.diff(markers, prepend=-4) > 3]] = True
     is_cut[text_offsets] = True
+    if lone_line_feeds:
+        line_feeds = np.flatnonzero(data == ord("\n"))
+        is_cut[line_feeds] = is_cut[line_feeds + 1] = True
     cuts = np.flatnonzero(is_cut)
     return arrays.strings_from(np.diff(cuts), data), np.diff(np.searchsorted(cuts, text_offsets))
 
