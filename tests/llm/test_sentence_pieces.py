@@ -30,9 +30,10 @@ def test_ids_and_decodings_equal_the_library(spark, model_file, library):
     ]
     docs = ODD_DOCS + [(n, "".join(rng.choices(parts, k=n % 25))) for n in range(1500)] + [(1501, "xy" * 20_000)]
     rows = corpus(spark, docs, "ids", "block")
-    encoded = sentence_pieces.encode(rows, model_file, chunks_per_shard=1000, block_bytes=8000)
+    encoded = sentence_pieces.encode(rows, model_file, decoded=True, chunks_per_shard=1000, block_bytes=8000)
     ids = [(doc_id, library.encode(text or "")) for doc_id, text in docs]
-    assert rows_of(sentence_pieces.decode(encoded, model_file)) == in_order((n, x, library.decode(x)) for n, x in ids)
+    expected = in_order((doc_id, x, library.decode(x)) for doc_id, x in ids)
+    assert rows_of(encoded) == rows_of(sentence_pieces.decode(encoded, model_file)) == expected
 
 
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, "")]])

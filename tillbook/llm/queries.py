@@ -64,7 +64,7 @@ def sentence_piece_digests(spark: SparkSession, data_dir: str, model_file: str |
 def encode_and_decode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """:func:`sentence_piece_digests` with the ``ids``. The model defaults to the one in ``$TOKENIZER_DIR``."""
     model_file = model_file or f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}"
-    return sentence_pieces.decode(sentence_pieces.encode(docs, model_file), model_file).select(
+    return sentence_pieces.encode(docs, model_file, decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -20,23 +20,31 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillbook.llm import arrays, blocks
-from tillbook.llm.tasks import Columns, map_partitions, map_rows
+from tillbook.llm.tasks import Columns, each_row, map_partitions, map_rows
 
 MARKER = "▁"
 
 # A serialised `normalizer_spec` with an empty character map, no dummy prefix and no removal of spaces. Protocol
 # buffers merge appended fields, so a model followed by this only segments text that is normalised already.
 _WITHOUT_NORMALISER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
+_CHUNKS_PER_BATCH = 1 << 17
 
 
 def encode(
-    docs: DataFrame, model_file: str, *, chunks_per_shard: int = 400_000, block_bytes: int = 10 << 20
+    docs: DataFrame,
+    model_file: str,
+    *,
+    decoded: bool = False,
+    chunks_per_shard: int = 400_000,
+    block_bytes: int = 10 << 20,
 ) -> DataFrame:
     """(``doc_id``, ``ids``) for each row of (``doc_id``, ``text``): the library's ids, without begin or end ids.
 
     A null or empty text has no ids. Repeated rows and rows without an id are encoded like any other, a text of
     any length is encoded whole, and other columns are ignored. ``model_file`` is read where the job is started.
     Raises ``ValueError`` for a model whose pieces can span chunks.
+
+    With ``decoded`` the result is that of :func:`decode` on top, but a task needs one Python process instead of two.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
     pieces = _processor(model.value).id_to_piece(list(range(_processor(model.value).vocab_size())))
@@ -59,12 +67,18 @@ def encode(
 
         return blocks.replies_of(shard, senders, offsets, reply)
 
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block in each_row(batches):
+            for doc_ids, ids in _ids_by_position(**block):
+                texts = {"text": _texts(_processor(model.value), ids)} if decoded else {}
+                yield {"doc_id": doc_ids, "ids": ids, **texts}
+
     corpus = blocks.write_blocks(docs, cut, block_bytes)
     n_shards = blocks.shard_count(corpus.n_entries, chunks_per_shard)
     requests = blocks.by_shard(blocks.dictionary_requests(corpus, n_shards), n_shards)
     replies = map_rows(requests, segment, blocks.MESSAGES)
     answered = blocks.with_replies(corpus.rows, replies, "chunk_ids").select("doc_ids", "positions", "chunk_ids")
-    return map_rows(answered, _ids_by_position, "doc_id bigint, ids array<int>")
+    return map_partitions(answered, place, "doc_id bigint, ids array<int>" + ", text string" * decoded)
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -76,17 +90,9 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     model = encoded.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        processor = _processor(model.value)
         for batch in batches:
-            offsets = arrays.offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy())
-            ids = batch["ids"].flatten().fill_null(-1).to_numpy()
-            unknown = np.flatnonzero((ids < 0) | (ids >= processor.vocab_size()))
-            spoilt = set(np.searchsorted(offsets, unknown, "right") - 1)
-            texts = (
-                None if row in spoilt else processor.decode(ids[offsets[row] : offsets[row + 1]].tolist())
-                for row in range(len(batch))
-            )
-            yield {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": pa.array(texts, pa.string())}
+            texts = _texts(_processor(model.value), batch["ids"])
+            yield {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": texts}
 
     rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
     return map_partitions(rows, decode_batches, "doc_id bigint, ids array<int>, text string")
@@ -116,11 +122,26 @@ def _chunks(processor: SentencePieceProcessor, texts: pa.Array, lone_line_feeds:
     return arrays.strings_from(np.diff(cuts), data), np.diff(np.searchsorted(cuts, text_offsets))
 
 
-def _ids_by_position(doc_ids: list[int | None], positions: bytes, chunk_ids: list[bytes]) -> Columns:
-    if not chunk_ids:
-        return {"doc_id": doc_ids, "ids": [[] for _ in doc_ids]}
+def _ids_by_position(
+    doc_ids: list[int | None], positions: bytes, chunk_ids: list[bytes]
+) -> Iterator[tuple[list[int | None], pa.Array]]:
+    """A block's documents and their ids, a few at a time."""
     n_chunks, entries = arrays.unpack(positions)
-    (n_ids, ids), _ = arrays.unpack_all(chunk_ids)
-    placed = arrays.lists_from(n_ids, ids).take(entries)
-    doc_offsets = placed.offsets.take(arrays.offsets_of(n_chunks))
-    return {"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(doc_offsets, placed.values)}
+    table = arrays.lists_from(*arrays.unpack_all(chunk_ids)[0]) if chunk_ids else pa.array([], pa.list_(pa.int32()))
+    starts = arrays.offsets_of(n_chunks)
+    for _, docs in blocks.stretches(starts[:-1] // _CHUNKS_PER_BATCH):
+        placed = table.take(entries[starts[docs.start] : starts[docs.stop]])
+        doc_offsets = placed.offsets.take(arrays.offsets_of(n_chunks[docs]))
+        yield doc_ids[docs], pa.ListArray.from_arrays(doc_offsets, placed.values)
+
+
+def _texts(processor: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
+    offsets = arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    unknown = np.flatnonzero((ids < 0) | (ids >= processor.vocab_size()))
+    spoilt = set(np.searchsorted(offsets, unknown, "right") - 1)
+    texts = (
+        None if row in spoilt else processor.decode(ids[offsets[row] : offsets[row + 1]].tolist())
+        for row in range(len(lists))
+    )
+    return pa.array(texts, pa.string())

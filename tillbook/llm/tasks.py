@@ -51,13 +51,12 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], s
 
 def map_rows(rows: DataFrame, work: Callable[..., Columns], schema: StructType | str) -> DataFrame:
     """Call ``work`` with the columns of each row as keywords. For tables of few, large rows."""
+    return map_partitions(rows, lambda batches: (work(**row) for row in each_row(batches)), schema)
 
-    def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for index in range(len(batch)):
-                yield work(**batch.slice(index, 1).to_pylist()[0])
 
-    return map_partitions(rows, each_row, schema)
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, object]]:
+    """Rows as Python values, converted one at a time."""
+    return (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
 
 
 def map_partitions(
