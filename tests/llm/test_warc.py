@@ -92,7 +92,8 @@ def test_odd_pages_come_back(spark, tmp_path, gzip_level):
     ]
     pages = table(spark, cases, PAGES).withColumns({"digest": F.lit(1), "payload": F.lit(2)})
     files = warc.write_archives(pages, f"{tmp_path}/out here", gzip_level=gzip_level, file_bytes=500).collect()
-    assert sorted(Path(row.file).name for row in files) == sorted(path.name for path in tmp_path.glob("out here/*"))
+    present = {path.name for path in tmp_path.glob("out here/*") if path.suffix != ".crc"}
+    assert present == {"_SUCCESS", *(Path(row.file).name for row in files)}
     assert len(files) > 3 and sum(row.n_records for row in files) == len(cases)
 
     def expected(page_id, payload, original):
