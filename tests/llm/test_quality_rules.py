@@ -77,10 +77,12 @@ def test_more_strata_need_more_evidence(spark, languages, certified):
     assert quality_rules.calibrate(quality_rules.measure(table(spark, docs, DOCS)), labels).count() == certified
 
 
-def test_without_labels_the_base_rules_decide(spark):
+def test_without_labels_the_base_rules_decide_and_no_text_is_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = corpus(spark, [*ODD_DOCS, (None, prose(1, 50)), (-4, prose(2, 50))], "lang", "kept", "content_hash", "row")
     kept = quality_rules.keep_good(docs, table(spark, [], LABELS))
     assert kept.columns == docs.columns
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
     assert rows_of(kept, "doc_id", "text") == [(None, prose(1, 50)), (-4, prose(2, 50)), ODD_DOCS[-1]]
     assert quality_rules.keep_good(table(spark, [], DOCS), table(spark, [(1, 1)], LABELS)).isEmpty()
 

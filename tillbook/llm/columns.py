@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_MOST_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_ROW = 64
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` mentions it inside a loop over an array."""
@@ -40,6 +43,16 @@ def window_hashes(words: Column, width: int) -> Column:
     return let(words, hashes)
 
 
+def broadcast_if_small(rows: DataFrame, text_bytes: str = "0") -> DataFrame:
+    """A stored table, marked for broadcast if it is measured to have at most 64 MiB; otherwise Spark decides.
+
+    This is for joins with the corpus, where a broadcast saves shuffling every text and so is worth more than the
+    session's usual limit. ``text_bytes`` is SQL for what a row holds beyond a few numbers.
+    """
+    (size,) = rows.agg(F.expr(f"zeroifnull(sum({_BYTES_PER_ROW}L + zeroifnull({text_bytes})))")).first()
+    return F.broadcast(rows) if size <= _MOST_BROADCAST_BYTES else rows
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null is a key like any other. The keys appear once, from the left."""
     twins = {key: f"_right_{key}" for key in keys}

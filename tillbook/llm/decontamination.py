@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import join_null_safe, terms, text_or_empty, window_hashes
+from tillbook.llm.columns import broadcast_if_small, join_null_safe, terms, text_or_empty, window_hashes
 from tillbook.llm.tasks import Columns, map_partitions
 from tillbook.llm.tiling import Tiler
 from tillbook.operators.relational import computed_once, join_summary
@@ -71,7 +71,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) ->
         items = _distinct_items(benchmark, leak)
         suspects = _suspects(texts, _seeds(items, leak), leak).join(items, "item").groupBy("doc_id")
         suspected = F.collect_list(F.struct("item_id", F.array_join("tokens", " ").alias("tokens"))).alias("items")
-        work = join_null_safe(texts, materialize(suspects.agg(suspected)), ["doc_id"], "inner")
+        item_bytes = "aggregate(items, 0L, (total, item) -> total + octet_length(item.tokens))"
+        suspects = broadcast_if_small(materialize(suspects.agg(suspected)), item_bytes)
+        work = join_null_safe(texts, suspects, ["doc_id"], "inner")
         work = work.select("doc_id", F.array_join(terms(text_or_empty()), " ").alias("tokens"), "items")
         return map_partitions(work, tile, OVERLAPS).withColumn("coverage", F.expr("covered_tokens / item_tokens"))
 
@@ -98,7 +100,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
     """The rows that :func:`flag_contaminated` finds clean, with all their columns."""
-    return join_null_safe(docs, find_overlaps(docs, benchmark, leak).select("doc_id"), ["doc_id"], "left_anti")
+    contaminated = broadcast_if_small(find_overlaps(docs, benchmark, leak).select("doc_id"))
+    return join_null_safe(docs, contaminated, ["doc_id"], "left_anti")
 
 
 def _distinct_items(benchmark: DataFrame, leak: Leak) -> DataFrame:

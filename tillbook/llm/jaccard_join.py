@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import arrays, blocks
+from tillbook.llm.columns import broadcast_if_small
 from tillbook.llm.tasks import Columns, map_rows
 from tillbook.operators.components import connected_components
 from tillbook.operators.relational import computed_once, join_summary
@@ -89,7 +90,7 @@ def keep_one_of_each(docs: DataFrame, similarity: Similarity = Similarity()) ->
     members = similar_components(docs, similarity).where("n_shingles > 0").groupBy("doc_id", "component_id").count()
     affected = materialize(members.where("doc_id <> component_id OR (count > 1 AND doc_id IS NOT NULL)").drop("count"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    kept = rows.join(affected, "doc_id", "left_anti")
+    kept = rows.join(broadcast_if_small(affected), "doc_id", "left_anti")
     repeated = affected.where("doc_id = component_id")
     if not repeated.isEmpty():
         kept = kept.union(rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by("row", "row.text")))

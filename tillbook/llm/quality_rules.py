@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import binomial
-from tillbook.llm.columns import WORD, join_null_safe, let, positions, text_or_empty, window_hashes
+from tillbook.llm.columns import WORD, broadcast_if_small, join_null_safe, let, positions, text_or_empty, window_hashes
 from tillbook.operators.relational import computed_once
 from tillbook.sources.folders import materialize
 
@@ -87,7 +87,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, control: RiskControl = RiskCon
     """The rows that :func:`assess` keeps, with all their columns."""
     rejected = materialize(assess(docs, labels, control).where("NOT kept").select("doc_id", "content_hash").distinct())
     rows = docs.select("doc_id", _content_hash(control.stratum), F.struct("*").alias("row"))
-    return join_null_safe(rows, rejected, rejected.columns, "left_anti").select("row.*")
+    return join_null_safe(rows, broadcast_if_small(rejected), rejected.columns, "left_anti").select("row.*")
 
 
 def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.llm import warc_format
-from tillbook.llm.columns import text_or_empty
+from tillbook.llm.columns import broadcast_if_small, text_or_empty
 from tillbook.llm.shared_files import locate
 from tillbook.llm.tasks import Columns, map_partitions, map_rows, pieces
 from tillbook.sources import folders
@@ -134,7 +134,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))).alias("original")
     groups = digested.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     repeated = groups.agg(first, F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    joined = digested.join(folders.materialize(repeated), "digest", "left")
+    originals = broadcast_if_small(folders.materialize(repeated), "octet_length(concat_ws('', digest, original.url))")
+    joined = digested.join(originals, "digest", "left")
     return joined.withColumn("original", F.expr("if(page_id <=> original.page_id, NULL, original)"))
 
 
