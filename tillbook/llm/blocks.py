@@ -62,7 +62,7 @@ def write_blocks(docs: DataFrame, tokenise: Tokeniser, block_bytes: int = BLOCK_
         counts = np.bincount(entries, minlength=len(order))
         return {
             "doc_ids": arrays.lists_from(np.array([len(piece)]), piece["doc_id"]),
-            "positions": [arrays.pack(lengths.astype(np.int64), entries)],
+            "positions": [_pack_positions(lengths, entries, counts)],
             "dictionary": [arrays.pack(*arrays.string_parts(dictionary.take(order)), counts)],
             "n_tokens": [len(entries)],
             "n_entries": [len(order)],
@@ -77,6 +77,18 @@ def write_blocks(docs: DataFrame, tokenise: Tokeniser, block_bytes: int = BLOCK_
     return Blocks(rows.drop("n_tokens", "n_entries"), *totals)
 
 
+def _pack_positions(lengths: np.ndarray, entries: np.ndarray, counts: np.ndarray) -> bytes:
+    """Entries are stored as their ranks by frequency, which are mostly small and so compress better."""
+    ranks = np.argsort(np.argsort(-counts, kind="stable")).astype(np.int32)
+    return arrays.pack(lengths.astype(np.int64), ranks.take(entries), counts)
+
+
+def read_positions(positions: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The number of tokens of each document of a block, and the dictionary entry of each token."""
+    lengths, ranks, counts = arrays.unpack(positions)
+    return lengths, np.argsort(-counts, kind="stable").astype(np.int32).take(ranks)
+
+
 def shard_count(n_keys: int, keys_per_shard: int) -> int:
     return max(1, -(-n_keys // keys_per_shard))
 

@@ -121,7 +121,7 @@ class _BlockSets:
     """The shingle sets of one block: its distinct ``hashes`` in order, and the (``docs``, ``shingles``) that occur."""
 
     def __init__(self, positions: bytes, dictionary: bytes, width: int) -> None:
-        n_tokens, entries = arrays.unpack(positions)
+        n_tokens, entries = blocks.read_positions(positions)
         word_hashes = arrays.hash_strings(blocks.read_dictionaries([dictionary])[0])[entries]
         n_words = n_tokens - 1
         n_windows = np.where(n_words > 0, np.maximum(n_words - width + 1, 1), 0)

@@ -136,7 +136,7 @@ class _Text:
     """The documents of a block end to end, with each token's word id and training count."""
 
     def __init__(self, positions: bytes, word_ids: Sequence[bytes]) -> None:
-        self.lengths, self._entries = arrays.unpack(positions)
+        self.lengths, self._entries = blocks.read_positions(positions)
         self.starts = arrays.offsets_of(self.lengths)[:-1]
         (self._ids, self._counts), _ = arrays.unpack_all(word_ids)
 

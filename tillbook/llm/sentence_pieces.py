@@ -126,7 +126,7 @@ def _ids_by_position(
     doc_ids: list[int | None], positions: bytes, chunk_ids: list[bytes]
 ) -> Iterator[tuple[list[int | None], pa.Array]]:
     """A block's documents and their ids, a few at a time."""
-    n_chunks, entries = arrays.unpack(positions)
+    n_chunks, entries = blocks.read_positions(positions)
     table = arrays.lists_from(*arrays.unpack_all(chunk_ids)[0]) if chunk_ids else pa.array([], pa.list_(pa.int32()))
     starts = arrays.offsets_of(n_chunks)
     for _, docs in blocks.stretches(starts[:-1] // _CHUNKS_PER_BATCH):
