@@ -60,7 +60,7 @@ def rank(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def rank_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """:func:`rank` for rows of non-negative integers, in lexicographic order."""
-    keys = columns[0].astype(np.int64)
+    keys = columns[0].astype(np.int64) - columns[0].min()
     for column in columns[1:]:
         radix = int(column.max(initial=0)) + 1
         if (int(keys.max(initial=0)) + 1) * radix >= 2**63:
@@ -69,6 +69,19 @@ def rank_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return rank(keys)
 
 
+def count_rows(columns: Sequence[np.ndarray], bits: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of integers of so many bits, in lexicographic order, and how often each occurs."""
+    if bits * len(columns) > 63:
+        examples, places = rank_rows(columns)
+        return [column[examples] for column in columns], np.bincount(places)
+    # Sorting rows that fit one word is several times faster than ranking them.
+    shifts = range(bits * (len(columns) - 1), -1, -bits)
+    keys = np.sort(sum(column << shift for column, shift in zip(columns, shifts)))
+    firsts = np.flatnonzero(run_starts(keys))
+    keys = keys.take(firsts)
+    return [keys >> shift & (2**bits - 1) for shift in shifts], np.diff(firsts, append=len(columns[0]))
+
+
 def sum_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
     """The sum of the integer values in each of the groups 0 to ``n_groups - 1``."""
     return np.bincount(groups, values, n_groups).astype(np.int64)

@@ -5,7 +5,7 @@ The model interpolates by absolute discounting, from the add-one unigram model u
 
 All windows of ``order`` tokens form one sorted trie, which is cut at sampled windows into slices of equal size. A
 context of any frequency is thereby split, and only those on a cut need their totals from several slices. Each slice
-is a file (:mod:`tillbook.llm.ngram_trie`), and documents send their distinct windows to it (:mod:`tillbook.llm.blocks`).
+is a file (:mod:`tillbook.llm.ngram_trie`), to which documents send their windows (:mod:`tillbook.llm.blocks`).
 """
 
 from __future__ import annotations
@@ -102,12 +102,14 @@ def score(model: NgramModel, docs: DataFrame, *, block_bytes: int = blocks.BLOCK
     cuts = docs.sparkSession.sparkContext.broadcast(np.array(model.cuts, np.int64).reshape(-1, order))
 
     def ask(block: int, positions: bytes, word_ids: list[bytes]) -> Columns:
-        windows, _ = _distinct(_Text(positions, word_ids).windows(order))
+        windows, _ = _Text(positions, word_ids).distinct_windows(order)
         return blocks.requests_of(block, {at: _pack_sorted(windows, part) for at, part in _slices(windows, cuts.value)})
 
     def answer(shard: int, senders: list[int], requests: list[bytes]) -> Columns:
         windows, offsets = _unpack_sorted(requests, order)
-        codes = ngram_trie.Trie(_slice_file(folder, shard), order).look_up(windows).reshape(2 * (order - 1), -1)
+        windows, window_at = _distinct(windows)
+        codes = ngram_trie.Trie(_slice_file(folder, shard), order).look_up(windows)
+        codes = codes.reshape(2 * (order - 1), -1).take(window_at, 1)
         return blocks.replies_of(shard, senders, offsets, lambda part: arrays.pack(*codes[:, part]))
 
     def total(doc_ids: list[int | None], positions: bytes, word_ids: list[bytes], codes: list[bytes]) -> Columns:
@@ -133,27 +135,35 @@ def score(model: NgramModel, docs: DataFrame, *, block_bytes: int = blocks.BLOCK
 
 
 class _Text:
-    """The documents of a block end to end, with each token's word id and training count."""
+    """The documents of a block end to end. A word is its place among the sorted ``ids``, which keeps windows short."""
 
     def __init__(self, positions: bytes, word_ids: Sequence[bytes]) -> None:
         self.lengths, self._entries = blocks.read_positions(positions)
         self.starts = arrays.offsets_of(self.lengths)[:-1]
-        (self._ids, self._counts), _ = arrays.unpack_all(word_ids)
+        (ids, self._counts), _ = arrays.unpack_all(word_ids)
+        examples, self._places = arrays.rank(ids)
+        self.ids = ids[examples]
 
     @property
     def counts(self) -> np.ndarray:
-        return self._counts[self._entries]
+        """How often each token occurred in training."""
+        return self._counts.take(self._entries)
 
     def windows(self, order: int) -> list[np.ndarray]:
         """For each token, the window that starts just before it. The end token fills what lies outside a text."""
         ends = self.starts + self.lengths - 1
-        tokens = self._ids[self._entries]
+        tokens = self._places.take(self._entries)
         columns = [np.roll(tokens, 1), tokens]
         while len(columns) < order:
             columns.append(np.roll(columns[-1], -1))
             columns[-1][ends] = tokens[-1]
         return columns
 
+    def distinct_windows(self, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The windows in sorted order, as word ids, and how often each occurs."""
+        windows, counts = arrays.count_rows(self.windows(order), len(self.ids).bit_length())
+        return [self.ids.take(column) for column in windows], counts
+
 
 def _interpolate(text: _Text, probabilities: np.ndarray, replies: Sequence[bytes], order: int) -> np.ndarray:
     """Refine each token's probability by ever longer contexts, as far as its own text reaches back."""
@@ -214,9 +224,10 @@ def _choose_cuts(with_ids: DataFrame, order: int, n_windows: int, windows_per_sl
     per_slice = min(_SAMPLES_PER_SLICE, int(_MOST_SAMPLES / n_slices))
 
     def sample(block: int, positions: bytes, word_ids: list[bytes]) -> Columns:
-        windows = _Text(positions, word_ids).windows(order)
+        text = _Text(positions, word_ids)
+        windows = text.windows(order)
         drawn = np.random.default_rng(block).random(len(windows[0])) < per_slice * n_slices / n_windows
-        return {"window": np.stack([column[drawn] for column in windows], 1).tolist()}
+        return {"window": np.stack([text.ids[column[drawn]] for column in windows], 1).tolist()}
 
     samples = map_rows(with_ids, sample, "window array<bigint>").toArrow()["window"]
     samples = samples.combine_chunks().flatten().to_numpy().reshape(-1, order)
@@ -228,8 +239,7 @@ def _count_slices(with_ids: DataFrame, order: int, cuts: Broadcast[np.ndarray])
     """Each slice's distinct windows with their counts, and what the slices must learn from each other."""
 
     def count_block(block: int, positions: bytes, word_ids: list[bytes]) -> Columns:
-        windows, window_at = _distinct(_Text(positions, word_ids).windows(order))
-        counts = np.bincount(window_at)
+        windows, counts = _Text(positions, word_ids).distinct_windows(order)
         contents = {at: _pack_sorted(windows, part, counts) for at, part in _slices(windows, cuts.value)}
         return blocks.requests_of(block, contents)
 

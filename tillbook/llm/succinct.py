@@ -11,6 +11,7 @@ from tillbook.llm.arrays import offsets_of
 
 # Row b lists the positions of the set bits of the byte b first.
 _SET_BITS = np.argsort(np.unpackbits(~np.arange(256, dtype=np.uint8)[:, None], 1, bitorder="little"), 1, kind="stable")
+_DENSE_QUERIES_PER_WORD = 2
 
 
 class BitVector:
@@ -30,12 +31,24 @@ class BitVector:
     def rank(self, positions: np.ndarray) -> np.ndarray:
         """The number of ones before each position."""
         below = (np.uint64(1) << (positions & 63).astype(np.uint64)) - 1
-        return self._ones_before[positions >> 6].astype(np.int64) + np.bitwise_count(self._words[positions >> 6] & below)
+        at = positions >> 6
+        return self._ones_before[at].astype(np.int64) + np.bitwise_count(self._words[at] & below)
 
     def select(self, ranks: np.ndarray, bit: int = 1) -> np.ndarray:
-        """The positions of the ones, or zeros, that have so many of their kind before them."""
+        """The positions of the ones, or zeros, that have so many of their kind before them.
+
+        Many queries into a short stretch list all its bits at once. Otherwise each halves its way into its own word.
+        """
         before = self._ones_before if bit else self._zeros_before
         ranks = ranks.astype(np.uint32)
+        if not len(ranks):
+            return np.zeros(0, np.int64)
+        first, last = np.searchsorted(before, [ranks.min(), ranks.max()], "right") - 1
+        if _DENSE_QUERIES_PER_WORD * (last - first + 1) <= len(ranks):
+            words = self._words[first : last + 1] if bit else ~self._words[first : last + 1]
+            found = np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little").view(bool))
+            return found.take(ranks - before[first]) + (first << 6)
+
         at = np.searchsorted(before, ranks, "right") - 1
         words = self._words[at] if bit else ~self._words[at]
         to_skip, positions = (ranks - before[at]).astype(np.uint8), at << 6
@@ -89,15 +102,15 @@ class EliasFano:
         first = np.where(high > 0, self._high.select(np.maximum(high - 1, 0), bit=0) - high + 1, 0)
         bucket_end = self._high.select(high, bit=0) - high
 
-        end = bucket_end.copy()
-        searching = np.flatnonzero(first < end)
+        searching = np.flatnonzero(first < bucket_end)
+        left, length, wanted = first[searching], (bucket_end - first)[searching], low[searching]
         while len(searching):
-            left, right = first[searching], end[searching]
-            middle = (left + right) >> 1
-            too_small = self._low_bits(middle) < low[searching]
-            first[searching] = left = np.where(too_small, middle + 1, left)
-            end[searching] = right = np.where(too_small, right, middle)
-            searching = searching[left < right]
+            half = length >> 1
+            too_small = self._low_bits(left + half) < wanted
+            left += too_small * (length - half)
+            first[searching] = left
+            unsettled = np.flatnonzero(half > 0)
+            searching, left, length, wanted = (x.take(unsettled) for x in (searching, left, half, wanted))
 
         in_range = targets <= self._largest
         return np.where(in_range, first, self._length), in_range & (first < bucket_end) & (self._low_bits(first) == low)
