@@ -65,7 +65,9 @@ def bootstrap_tagger(docs: DataFrame, *, n_snippets: int = 2_000, n_examples: in
     text, draw = text_or_empty(), F.xxhash64("doc_id", "text")
     start = F.pmod(draw, F.greatest(F.length(text) - _SNIPPET_CHARS, F.lit(1))).cast("int")
     snippets = docs.select(draw.alias("draw"), F.substring(text, start + 1, _SNIPPET_CHARS).alias("snippet"))
-    sample = snippets.orderBy("draw").take(n_snippets)
+    # Thinned out first, since every partition would otherwise send in a whole sample of its own.
+    one_in = max(docs.count() // (2 * n_snippets), 1)
+    sample = snippets.where(F.pmod(F.xxhash64("draw"), one_in) == 0).orderBy("draw").take(n_snippets)
     return Tagger.fit(invent_examples([row.snippet for row in sample], n_examples))
 
 
