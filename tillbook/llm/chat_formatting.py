@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import join_null_safe, let, text_or_empty
+from tillbook.llm.columns import broadcast_if_small, join_null_safe, let, text_or_empty
 from tillbook.operators.relational import computed_once
 from tillbook.operators.running import with_running
-from tillbook.sources.folders import materialize_result
+from tillbook.sources.folders import materialize, materialize_result
 
 
 @dataclass(frozen=True)
@@ -50,8 +50,11 @@ def rotate_perspectives(
     in_order = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text_hash", "text")))
     placed = join_null_safe(said, later_parts, identity, "left")
     parts = placed.groupBy("conv_id", F.zeroifnull("part").alias("part")).agg(in_order.alias("turns"))
-    participants = said.where(F.col("speaker") != chat.system).selectExpr("conv_id", "speaker AS perspective")
-    views = join_null_safe(parts, participants.distinct().hint("rebalance"), ["conv_id"], "inner")
+    # A dialogue in one part names its own participants. Only the others' are joined, which saves shuffling the texts.
+    listed = join_null_safe(parts, _participants_of_cut_dialogues(said, later_parts, chat), ["conv_id"], "left")
+    speaking = F.filter(F.array_distinct("turns.speaker"), lambda name: name != chat.system)
+    perspectives = F.when(F.isnull("participant"), speaking).otherwise(F.array("participant"))
+    views = listed.withColumn("perspective", F.explode(perspectives))
 
     pieces = F.transform("turns", lambda turn: _piece(turn, F.col("perspective"), chat))
     return views.withColumn("pieces", computed_once(pieces)).select(
@@ -75,6 +78,14 @@ def _later_parts(said: DataFrame, identity: list[str], chat: ChatFormat, part_ch
     return running.selectExpr(*identity, f"before div {part_chars} AS part").where("part > 0")
 
 
+def _participants_of_cut_dialogues(said: DataFrame, later_parts: DataFrame, chat: ChatFormat) -> DataFrame:
+    """Each (``conv_id``, ``participant``) of the dialogues that have several parts."""
+    speakers = said.where(F.col("speaker") != chat.system).selectExpr("conv_id", "speaker AS participant").distinct()
+    cut = later_parts.select("conv_id").distinct().hint("rebalance")
+    participants = materialize(join_null_safe(speakers, cut, ["conv_id"], "left_semi"))
+    return broadcast_if_small(participants, "octet_length(participant)")
+
+
 def _defused(text: Column, chat: ChatFormat) -> Column:
     for marker in (chat.open, chat.close):
         text = F.replace(text, F.lit(marker), F.lit(f"{marker[:1]} {marker[1:]}"))
