@@ -35,7 +35,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of a benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold half of a benchmark item or a verbatim passage of one; empty texts hold neither.
+
+    A passage may be all that is left of an item once its repeated lines are gone. A null text counts as empty.
+    """
     return decontamination.drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 

@@ -42,6 +42,14 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert [row[1:] for row in rows_of(docs, "doc_id", "text", "n_chars")] == [(text, len(text)) for text in texts]
 
 
+def test_an_item_is_found_after_its_inner_line_was_removed_as_a_repeat(spark, tmp_path):
+    words = QUESTION.split()
+    lines = "\n".join(" ".join(line) for line in (words[:9], words[9:27], words[27:]))
+    holders = [(n, f"{prose(1000 + n, 60)} {lines} {prose(2000 + n, 60)}") for n in (1, 2)]
+    write_tables(spark, tmp_path, [*holders, (3, prose(1003, 80))])
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") == [(3,)]
+
+
 def test_later_stages_take_the_odd_rows_that_the_first_would_remove(spark, tmp_path):
     docs = write_tables(spark, tmp_path, ODD_DOCS)
     # Only the near-duplicate stage drops any: the repeated row, and the second spelling of "One".

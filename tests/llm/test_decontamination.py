@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -34,6 +35,20 @@ def plain_tiles(item, text, min_match):
         item[i : i - best], text[t : t - best] = [0] * -best, [1] * -best
 
 
+def stock_positions(items, leak):
+    seeds = [list(zip(*(item[at:] for at in range(leak.min_match)))) for item in items]
+    holders = Counter(seed for own in seeds for seed in set(own))
+    crowded = [[at for at, seed in enumerate(own) if holders[seed] > leak.crowd] for own in seeds]
+    return [{at + offset for at in starts for offset in range(leak.min_match)} for starts in crowded]
+
+
+def is_leak(tiles, n_tokens, stock, leak):
+    passages = [sum(start + offset not in stock for offset in range(length)) for start, _, length in tiles]
+    return 100 * sum(tile.length for tile in tiles) >= leak.percent * n_tokens or any(
+        passage >= leak.min_passage for passage in passages
+    )
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.text("abcx", max_size=30), st.text("abcy", max_size=50), st.integers(1, 4))
 def test_tiling_equals_the_plain_greedy_method(item, text, min_match):
@@ -55,12 +70,23 @@ def test_the_seed_join_loses_no_leak(spark, leak):
         passages = [" ".join(words[at : at + size]) for at in range(0, len(words), size) if rng.random() < 0.8]
         docs.append((doc_id, f" {prose(doc_id, doc_id % 3, 40)} ".join(rng.sample(passages, len(passages)))))
     tiled = [(d, i, len(terms(a)), Tiler(terms(b), leak.min_match).tiles(terms(a))) for d, b in docs for i, a in items]
-    covered = [(d, i, length, sum(tile.length for tile in tiles)) for d, i, length, tiles in tiled]
-    expected = [row for row in covered if 100 * row[3] >= leak.percent * row[2]]
+    in_stock = stock_positions([terms(text) for _, text in items], leak)
+    leaks = [(d, i, length, tiles) for d, i, length, tiles in tiled if is_leak(tiles, length, in_stock[i], leak)]
+    expected = [(d, i, length, sum(tile.length for tile in tiles)) for d, i, length, tiles in leaks]
     found = find_overlaps(corpus(spark, docs), table(spark, items, ITEMS), leak)
     assert len(expected) > 50 and rows_of(found, "doc_id", "item_id", "item_tokens", "covered_tokens") == expected
 
 
+def test_a_passage_of_a_long_item_is_a_leak_but_a_stock_phrase_is_not(spark):
+    stock = "which of the following is the best answer to the question"
+    benchmark = table(spark, [(n, f"{stock} {prose(n, 200)}") for n in range(9)], ITEMS)
+    words = prose(0, 200).split()
+    quotes = [words[50:140], words[50:58], [stock, *words[:8]], words[50:57], [stock], [stock, *words[:7]]]
+    docs = corpus(spark, [(n, " ".join([prose(100 + n, 20), *quote])) for n, quote in enumerate(quotes)])
+    found = rows_of(find_overlaps(docs, benchmark), "doc_id", "item_id", "covered_tokens")
+    assert found == [(0, 0, 90), (1, 0, 8), (2, 0, 19)]
+
+
 def test_odd_rows_and_a_reordered_passage(spark):
     first, second, third = (prose(900 + n, 6) for n in range(3))
     item = f"{first}. {second}, {third}?"
@@ -85,8 +111,9 @@ def test_empty_tables(spark):
 def test_the_sample_corpus(spark, usual_shop):
     items = [terms(text) for (text,) in stored(usual_shop, "benchmark", "text")]
     flagged = dict(rows_of(queries.benchmark_leaks(spark, usual_shop), "doc_id", "contaminated"))
+    stocked = list(zip(items, stock_positions(items, Leak())))
     for doc_id, text in stored(usual_shop, "documents", "doc_id", "text"):
         tiler, present = Tiler(terms(text), 4), set(terms(text))
-        possible = [item for item in items if 2 * sum(term in present for term in item) >= len(item)]
-        assert flagged[doc_id] == any(2 * sum(tile.length for tile in tiler.tiles(x)) >= len(x) for x in possible)
+        possible = [(x, stock) for x, stock in stocked if sum(term in present for term in x) >= min(len(x) / 2, 8)]
+        assert flagged[doc_id] == any(is_leak(tiler.tiles(x), len(x), stock, Leak()) for x, stock in possible)
     assert 0 < sum(flagged.values()) < 0.1 * len(flagged)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.columns import broadcast_if_small, join_null_safe, terms, text_or_empty, window_hashes
 from tillbook.llm.tasks import Columns, map_partitions
-from tillbook.llm.tiling import Tiler
+from tillbook.llm.tiling import Tile, Tiler
 from tillbook.operators.relational import computed_once, join_summary
 from tillbook.sources.folders import materialize, materialize_result
 
@@ -30,17 +30,20 @@ OVERLAPS = """
 class Leak:
     """An item has leaked into a document if tiles of ``min_match`` or more tokens cover ``percent`` of the item.
 
-    The other fields change no result. A seed of more than ``crowd`` items, such as a stock instruction, is not joined
-    on where an item's other seeds must match anyway. Up to ``most_broadcast_seeds``, the corpus is not shuffled.
+    However long the item, it has also leaked if one tile holds ``min_passage`` tokens outside stock phrases. Those are
+    the seeds of more than ``crowd`` items, such as a common instruction, and count only towards ``percent``.
+
+    Up to ``most_broadcast_seeds``, the corpus is not shuffled; that changes no result.
     """
 
     min_match: int = 4
     percent: int = 50
     crowd: int = 8
     most_broadcast_seeds: int = 2_000_000
+    min_passage: int = 8
 
     def __post_init__(self) -> None:
-        if self.min_match < 1 or not 0 < self.percent <= 100:
+        if min(self.min_match, self.min_passage) < 1 or not 0 < self.percent <= 100:
             raise ValueError("a match needs at least one token, and the coverage must be above 0 and at most 100")
 
 
@@ -61,18 +64,19 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) ->
                     pattern = item["tokens"].split(" ")
                     tiles = tiler.tiles(pattern)
                     covered = sum(tile.length for tile in tiles)
-                    if 100 * covered >= leak.percent * len(pattern):
+                    passage = _longest_passage(tiles, set(item["stock"]))
+                    if 100 * covered >= leak.percent * len(pattern) or passage >= leak.min_passage:
                         found.append((doc_id.as_py(), item["item_id"], len(pattern), covered, sorted(tiles)))
             if found:
                 yield dict(zip(("doc_id", "item_id", "item_tokens", "covered_tokens", "tiles"), zip(*found)))
 
     def overlaps() -> DataFrame:
         texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-        items = _distinct_items(benchmark, leak)
+        items = _with_seeds(_distinct_items(benchmark, leak), leak)
         suspects = _suspects(texts, _seeds(items, leak), leak).join(items, "item").groupBy("doc_id")
-        suspected = F.collect_list(F.struct("item_id", F.array_join("tokens", " ").alias("tokens"))).alias("items")
-        item_bytes = "aggregate(items, 0L, (total, item) -> total + octet_length(item.tokens))"
-        suspects = broadcast_if_small(materialize(suspects.agg(suspected)), item_bytes)
+        suspected = F.collect_list(F.struct("item_id", F.array_join("tokens", " ").alias("tokens"), "stock"))
+        item_bytes = "aggregate(items, 0L, (total, item) -> total + octet_length(item.tokens) + 4 * size(item.stock))"
+        suspects = broadcast_if_small(materialize(suspects.agg(suspected.alias("items"))), item_bytes)
         work = join_null_safe(texts, suspects, ["doc_id"], "inner")
         work = work.select("doc_id", F.array_join(terms(text_or_empty()), " ").alias("tokens"), "items")
         return map_partitions(work, tile, OVERLAPS).withColumn("coverage", F.expr("covered_tokens / item_tokens"))
@@ -104,6 +108,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()
     return join_null_safe(docs, contaminated, ["doc_id"], "left_anti")
 
 
+def _longest_passage(tiles: list[Tile], stock: set[int]) -> int:
+    """The most tokens that one tile holds outside the item's ``stock`` positions."""
+    return max((len(set(range(start, start + length)) - stock) for start, _, length in tiles), default=0)
+
+
 def _distinct_items(benchmark: DataFrame, leak: Leak) -> DataFrame:
     tokenised = benchmark.select(F.col("item_id").cast("bigint"), computed_once(terms(text_or_empty())).alias("tokens"))
     items = tokenised.where(F.size("tokens") >= leak.min_match).groupBy("tokens").agg(F.min("item_id").alias("item_id"))
@@ -111,26 +120,32 @@ def _distinct_items(benchmark: DataFrame, leak: Leak) -> DataFrame:
 
 
 def _tokens_under(starts: Column, leak: Leak) -> Column:
-    """How many tokens the seeds with these starts cover."""
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + leak.min_match - 1)))))
+    """The positions of the tokens that the seeds with these starts cover."""
+    return F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + leak.min_match - 1))))
+
+
+def _with_seeds(items: DataFrame, leak: Leak) -> DataFrame:
+    """The items with their ``seeds``, and the positions of their ``stock`` tokens: those under a crowded seed."""
+    seeds = items.select("item", F.posexplode(window_hashes(F.col("tokens"), leak.min_match)).alias("start", "seed"))
+    holders = seeds.groupBy("seed").agg((F.count_distinct("item") > leak.crowd).alias("crowded"))
+    per_item = join_summary(seeds, holders, "seed").groupBy("item").agg(
+        F.collect_list(F.struct("seed", "start", "crowded")).alias("seeds"),
+        _tokens_under(F.collect_list(F.when(F.col("crowded"), F.col("start"))), leak).alias("stock"),
+    )
+    return materialize(items.join(per_item, "item"))
 
 
 def _seeds(items: DataFrame, leak: Leak) -> DataFrame:
     """The (``seed``, ``item``, ``start``) to join on, and how many tokens these seeds are ``needed`` to cover.
 
-    If an item's crowded seeds are too few to make a leak, they are left out and presumed to match.
+    If an item's crowded seeds are too few to make a leak, they are left out and presumed to match. The tokens that
+    make a passage lie under the other seeds, so no item needs more than ``min_passage``.
     """
     needed = F.expr(f"(size(tokens) * {leak.percent} + 99) div 100").alias("needed")
-    windows = window_hashes(F.col("tokens"), leak.min_match)
-    seeds = items.select("item", needed, F.posexplode(windows).alias("start", "seed"))
-    holders = seeds.groupBy("seed").agg((F.count_distinct("item") > leak.crowd).alias("crowded"))
-    per_item = join_summary(seeds, holders, "seed").groupBy("item", "needed").agg(
-        F.collect_list(F.struct("seed", "start", "crowded")).alias("seeds"),
-        _tokens_under(F.collect_list(F.when(F.col("crowded"), F.col("start"))), leak).alias("stock_tokens"),
-    )
-    presuming = per_item.selectExpr("*", "if(stock_tokens < needed, stock_tokens, 0) AS presumed")
+    presuming = items.select("*", needed).selectExpr("*", "if(size(stock) < needed, size(stock), 0) AS presumed")
     joined_on = presuming.select("item", "needed", "presumed", F.inline("seeds")).where("NOT crowded OR presumed = 0")
-    return materialize(joined_on.selectExpr("seed", "item", "start", "needed - presumed AS needed"))
+    still_needed = f"least(needed - presumed, {leak.min_passage}) AS needed"
+    return materialize(joined_on.selectExpr("seed", "item", "start", still_needed))
 
 
 def _suspects(texts: DataFrame, seeds: DataFrame, leak: Leak) -> DataFrame:
@@ -140,4 +155,4 @@ def _suspects(texts: DataFrame, seeds: DataFrame, leak: Leak) -> DataFrame:
     own_seeds = F.array_distinct(window_hashes(terms(text_or_empty()), leak.min_match))
     shared = texts.select("doc_id", F.explode(own_seeds).alias("seed")).join(seeds, "seed")
     pairs = shared.groupBy("doc_id", "item", "needed").agg(F.collect_set("start").alias("starts"))
-    return pairs.where(_tokens_under(F.col("starts"), leak) >= F.col("needed")).select("doc_id", "item")
+    return pairs.where(F.size(_tokens_under(F.col("starts"), leak)) >= F.col("needed")).select("doc_id", "item")

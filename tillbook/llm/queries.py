@@ -124,7 +124,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every document holds at least half of some benchmark item, in whatever order."""
+    """Whether every document holds at least half of some benchmark item, in whatever order, or a passage of one."""
     return decontamination.flag_contaminated(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
 
 
