@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import ODD_DOCS, corpus, stored
 from tillbook.llm import pii, queries, semi_crf
-from tillbook.llm.pii_examples import invent_examples
-from tillbook.llm.pii_patterns import pattern_spans
+from tillbook.llm.pii_examples import Example, invent_examples
+from tillbook.llm.pii_patterns import Span, pattern_spans
 from tillbook.llm.span_features import candidate_segments
 
 
@@ -103,6 +103,36 @@ def test_held_out_examples_are_tagged_with_exact_boundaries(tagger, usual_shop):
     assert right > 0.95 * sum(map(len, found)) and right > 0.95 * sum(len(example.spans) for example in examples)
 
 
+def test_every_short_run_of_tokens_in_a_line_is_a_candidate():
+    segments = candidate_segments(["a b c d e f g h i\nj", "", "k!"])
+    runs = [(0, first, n) for first in range(9) for n in range(1, 9) if first + n <= 9]
+    expected = [*runs, (0, 10, 1), (2, 0, 1), (2, 0, 2), (2, 1, 1)]
+    assert list(zip(segments.text, segments.first_token, segments.n_tokens)) == expected
+
+
+def test_entities_without_capitals_or_digits_are_found(tagger):
+    texts = ['password = "correcthorse"', "my name is john smith", "my name is פלוני אלמוני", "it is rather late"]
+    assert tagger.tag(texts, [[]] * 4) == [[("secret", 12, 24)], [("person", 11, 21)], [("person", 11, 23)], []]
+
+
+def test_lower_case_labels_are_learnt():
+    fitted = pii.Tagger.fit([Example("ask for bob today", [Span("person", 8, 11)])] * 200)
+    assert fitted.tag(["ask for bob today"], [[]]) == [[("person", 8, 11)]]
+
+
+def test_the_score_bound_loses_no_contender(tagger, small_shop):
+    texts = [text[:500] for (text,) in stored(small_shop, "documents", "text")]
+    texts += [example.text for example in invent_examples(texts, 1000, seed=7)] + ["", "a"]
+    field = tagger.field
+
+    def contenders(segments):
+        kept = (field.scores(field.rows(segments.features)) > field.floor()).any(1)
+        return list(zip(segments.text[kept], segments.start[kept], segments.end[kept]))
+
+    every, bounded = candidate_segments(texts), candidate_segments(texts, field)
+    assert contenders(bounded) == contenders(every) != [] and len(bounded.text) < len(every.text) / 2
+
+
 def test_a_letter_is_redacted(spark, tagger):
     letter = (
         "Hello, my name is Zorblat Quimby and I was born on 14 March 1988.\nI live at 12 Nowhere Street, "

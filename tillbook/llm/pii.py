@@ -49,7 +49,7 @@ class Tagger:
 
     def tag(self, texts: Sequence[str], taken: Sequence[Sequence[Span]]) -> list[list[Span]]:
         """Each text's entities that overlap none of its ``taken`` spans, by kind and then by start."""
-        segments = candidate_segments(texts)
+        segments = candidate_segments(texts, self.field)
         found = [[] for _ in texts]
         for segment, label in self.field.decode(segments, _clear_of(segments, taken)):
             span = Span(self.kinds[label - 1], int(segments.start[segment]), int(segments.end[segment]))

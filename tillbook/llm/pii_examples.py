@@ -37,6 +37,7 @@ _ENTITIES = {
         (("Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Herr {}", "Frau {}", "Madame {}", "Señora {}"), ("<Word>",)),
         (("my name is {}", "Name: {}", "signed {}", "Dear {},", "Dr. {}", "Mr. {}"), ("<Word> <Word>",)),
         (("{}", "contact {}", "my name is {}"), ("<given> <Word>", "<given> ^. <Word>")),
+        (("my name is {}", "Name: {}"), ("<word> <word>", "<letters> <letters>")),
     ],
     "address": [
         (("{}", "lives at {}", "Address: {}"), ("<number> <Word> <street>", "<number> <Word> <Word> <street>")),
@@ -61,6 +62,7 @@ _ENTITIES = {
     "secret": [
         ((*_SECRET_CUES, "Bearer {}"), _RANDOM_STRINGS),
         ((*_SECRET_CUES, "Bearer {}"), ("<hex>", "<HEX>", "<Word>##<word>#", "<word>####")),
+        (_SECRET_CUES, ("<word><word>", "<letters>")),
     ],
 }
 KINDS = tuple(_ENTITIES)
@@ -76,6 +78,7 @@ _LOOK_ALIKES = (
     *("version #.#", "<Word> #.#", "#.##.#", "^^ ^^-^^ #.#", "1#:2#:3#", "ISBN 978-#-###-#####-X", "#########"),
     *('<word> = "<Word>"', 'name = "<word>#"', '<word> = "<hex>"', "the token <Word>", "password. <Word>", "(<year>)"),
     *("3##.###.#.##", "<street> <word>", "born in <Word>", "<word>/<year>/0#/<Word>", "call <Word>", "####-####"),
+    *('<word> = "<letters>"', "the token <letters>", "it is <letters> <letters>", "<word>: <letters> <letters>"),
 )
 
 # Common given names in English, French, German and Spanish, and English kinds of street.
@@ -133,6 +136,7 @@ def _fill(form: str, rng: random.Random, stems: Sequence[str]) -> str:
         "~": lambda: drawn("0123456789abcdef", 1),
         "<word>": lambda: rng.choice(stems),
         "<Word>": lambda: rng.choice(stems).capitalize(),
+        "<letters>": lambda: drawn(string.ascii_lowercase, *range(2, 11)),
         "<given>": lambda: rng.choice(_GIVEN_NAMES),
         "<street>": lambda: rng.choice(_STREETS),
         "<month>": lambda: calendar.month_name[rng.randint(1, 12)],

@@ -11,11 +11,12 @@ import heapq
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from tillbook.llm.arrays import ranges
-from tillbook.llm.span_features import MAX_TOKENS, Segments
+from tillbook.llm.span_features import FAMILY_SHIFT, MAX_TOKENS, Segments
 
 OUTSIDE = 0
 
@@ -43,6 +44,25 @@ class SemiCrf:
         """Each segment's score under the labels 1, 2 ..., given the rows of its features."""
         return sum(self.weights.take(column, 0) for column in rows.T)
 
+    def weigh(self, features: np.ndarray) -> np.ndarray:
+        """Each feature's weight under the labels 1, 2 ..."""
+        return self.weights.take(self.rows(features), 0)
+
+    def ceiling(self, families: np.ndarray) -> np.ndarray:
+        """The most that a feature of each family, known or not, weighs under each label."""
+        return self._ceilings.take(families, 0)
+
+    @cached_property
+    def _ceilings(self) -> np.ndarray:
+        ceilings = np.zeros((1 << (64 - FAMILY_SHIFT), self.weights.shape[1]), self.weights.dtype)
+        np.maximum.at(ceilings, self.features >> FAMILY_SHIFT, self.weights[:-1])
+        return ceilings
+
+    def floor(self) -> np.ndarray:
+        """For each label, the score up to which outside tokens do at least as well, whatever the neighbours."""
+        moves = self.transitions
+        return -((moves - moves[:, [OUTSIDE]]).max(0) + (moves - moves[[OUTSIDE]]).max(1))[1:]
+
     def decode(self, segments: Segments, allowed: np.ndarray) -> list[tuple[int, int]]:
         """The (segment, label) of the entities in each text's best labelling that uses only ``allowed`` segments.
 
@@ -50,9 +70,8 @@ class SemiCrf:
         dynamic programme therefore visits only the others, and is still exact.
         """
         moves, scores = self.transitions, self.scores(self.rows(segments.features))
-        best_gain = (moves - moves[:, [OUTSIDE]]).max(0) + (moves - moves[[OUTSIDE]]).max(1)
         contenders = defaultdict(list)
-        for segment, column in np.argwhere((scores + best_gain[1:] > 0) & allowed[:, None]).tolist():
+        for segment, column in np.argwhere((scores > self.floor()) & allowed[:, None]).tolist():
             first = int(segments.first_token[segment])
             entity = first, first + int(segments.n_tokens[segment]), segment, column + 1, float(scores[segment, column])
             contenders[segments.text[segment]].append(entity)
@@ -89,8 +108,8 @@ def fit(segments: Segments, labels: np.ndarray, n_labels: int) -> SemiCrf:
     for batch, text in _batches(segments):
         places = text, segments.first_token[batch], segments.n_tokens[batch] - 1
         of_scores, of_transitions = gradients(places, model.scores(rows[batch]), model.transitions, labels[batch])
-        repeated = np.repeat(of_scores.T, rows.shape[1], 1)
-        of_weights = np.array([np.bincount(rows[batch].ravel(), x, len(model.weights)) for x in repeated], np.float32).T
+        used, repeated = rows[batch].ravel(), np.repeat(of_scores.T, rows.shape[1], 1)
+        of_weights = np.array([np.bincount(used, x, len(model.weights)) for x in repeated], np.float32).T
         of_weights[-1] = 0
         for values, gradient, square in zip(parameters, (of_weights, of_transitions), squares):
             gradient = _L2_PENALTY * values + gradient

@@ -1,8 +1,8 @@
 """The candidate segments of many texts at once, with features of each whole segment.
 
 A token is a run of letters and digits, which may hold single joiners such as ``-`` or ``:``, or any other character
-but a space. A candidate is up to :data:`MAX_TOKENS` tokens of one line whose first and last have a capital or a digit;
-it may also open with a bracket. Every feature comes from running sums and hashes, so it takes constant time.
+but a space. A candidate is any run of up to :data:`MAX_TOKENS` tokens of one line. Every feature comes from running
+sums and hashes, so it takes constant time. Its top bits name its family, which lets a model bound a score beforehand.
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
+from typing import Protocol
 
 import numpy as np
 
-from tillbook.llm.arrays import RunningHash, mix, offsets_of, ranges, run_starts
+from tillbook.llm.arrays import RunningHash, mix, offsets_of, run_starts
 
 MAX_TOKENS = 8
 
@@ -22,6 +23,17 @@ _PADDING = "\nx\nx\nx\n"
 _DIGIT, _CAPITAL, _LETTER, _SPACE, _LINE_FEED, _BRACKET = map(ord, "9Aa \n(")
 _JOINERS = "._-/:@'"
 _LUHN_DOUBLED = np.array([sum(divmod(2 * digit, 10)) for digit in range(10)])
+_MAX_SIZE, _MAX_RESTLESSNESS = 9, 6
+
+# A segment's content is this if it has a digit. The lower numbers tell which of its first and last token has a capital.
+_NUMERIC = 4
+
+# Families of features; the narrower they are, the tighter the bound. Outlines and shapes each have one by content and
+# tokens minus one. A cue with an outline has one by whether there is a digit and by a hash of the cue.
+FAMILY_SHIFT = 50
+_CONTEXTS, _MEASURES = np.arange(9), np.arange(9, 14)
+_FORMS = _MEASURES.max() + 1 + np.arange(2 * (_NUMERIC + 1) * MAX_TOKENS).reshape(2, -1, MAX_TOKENS)
+_CUES = _FORMS.max() + 1 + np.arange(2**13).reshape(2, -1)
 
 
 @dataclass(frozen=True)
@@ -36,6 +48,16 @@ class Segments:
     features: np.ndarray
 
 
+class Scorer(Protocol):
+    """A model that adds up weights of features. The last axis of each result is the label."""
+
+    def weigh(self, features: np.ndarray) -> np.ndarray: ...
+
+    def ceiling(self, families: np.ndarray) -> np.ndarray: ...
+
+    def floor(self) -> np.ndarray: ...
+
+
 @cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     """The shape and the lower case of each character of the basic plane."""
@@ -62,31 +84,44 @@ def _tokens(shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.flatnonzero(alone | in_word & ~np.roll(in_word, -1)) + 1, in_word[starts]
 
 
-def candidate_segments(texts: Sequence[str]) -> Segments:
+def candidate_segments(texts: Sequence[str], scorer: Scorer | None = None) -> Segments:
+    """Every candidate, except those that an upper bound proves to score below the ``scorer``'s floor."""
     shape_of, lower_of = _character_tables()
     joined = _PADDING + "".join(text + _PADDING for text in texts)
     codes = np.minimum(np.frombuffer(joined.encode("utf-32-le"), np.uint32), 2**16 - 1)
     shapes = shape_of.take(codes)
     starts, ends, is_word = _tokens(shapes)
-
-    is_edge = np.zeros(len(starts), bool)
-    is_edge[np.searchsorted(ends, np.flatnonzero((shapes == _CAPITAL) | (shapes == _DIGIT)), "right")] = True
-    edges, line_feeds = np.flatnonzero(is_edge), np.flatnonzero(shapes[starts] == _LINE_FEED)
-    openers = np.flatnonzero(is_edge | (shapes[starts] == _BRACKET))
-    reach = np.minimum(openers + MAX_TOKENS, line_feeds[np.searchsorted(line_feeds, openers)])
-    first_edge = np.searchsorted(edges, openers)
-    n_edges = np.searchsorted(edges, reach) - first_edge
-    first, last = np.repeat(openers, n_edges), edges[ranges(first_edge, n_edges)]
-
+    text_starts = offsets_of(np.array([len(text) + len(_PADDING) for text in texts], np.int64)) + len(_PADDING)
     hasher = RunningHash(len(codes))
     spellings = hasher.of(lower_of.take(codes), starts, ends)
-    own = _own_features(hasher, codes, shapes, starts[first], ends[last], last - first + 1)
+    has_capital, has_digit = (np.logical_or.reduceat(shapes == shape, starts) for shape in (_CAPITAL, _DIGIT))
+    numbers = offsets_of(has_digit)
+
+    def content(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return np.where(numbers[last + 1] > numbers[first], _NUMERIC, 2 * has_capital[first] + has_capital[last])
+
+    is_break = shapes[starts] == _LINE_FEED
+    is_break[np.searchsorted(starts, text_starts)[:, None] - np.arange(1, len(_PADDING) + 1)] = True
+    tokens, breaks = np.flatnonzero(~is_break), np.flatnonzero(is_break)
+    admitted = np.arange(MAX_TOKENS) < (breaks[np.searchsorted(breaks, tokens)] - tokens)[:, None]
+    if scorer is not None:
+        opening, second, closing = _context_scores(scorer, spellings, shapes, starts, ends, is_word, tokens)
+        needed = scorer.floor() - _own_ceilings(scorer)
+        for extent in range(min(MAX_TOKENS, len(tokens))):
+            count = len(tokens) - extent
+            first, last = tokens[:count], tokens[extent:]
+            scores = opening[:count] + second[min(extent, 1) :][:count] + closing[extent:]
+            least = needed[content(first, last), extent, _size(ends[last] - starts[first])]
+            admitted[:count, extent] &= (scores > least).any(1)
+    at, extent = np.nonzero(admitted)
+    first, last = tokens[at], tokens[at] + extent
+
+    outline, shape, *measures = _own_features(hasher, codes, shapes, starts[first], ends[last], extent + 1)
     around = _context_features(spellings, shapes, starts, ends, is_word, first, last)
-    cue_and_outline = mix(around[0]) + own[0]
-    values = np.stack([*own, *around, cue_and_outline], 1, dtype=np.uint64, casting="unsafe")
-    features = mix(values + mix(np.arange(1, values.shape[1] + 1, dtype=np.uint64)))
+    cue_and_outline, contents = mix(around[0]) + outline, content(first, last)
+    families = [*_CONTEXTS, *_MEASURES, *_FORMS[:, contents, extent], _cue_family(around[0], contents == _NUMERIC)]
+    features = np.stack(list(map(_feature, families, [*around, *measures, outline, shape, cue_and_outline])), 1)
 
-    text_starts = offsets_of(np.array([len(text) + len(_PADDING) for text in texts], np.int64)) + len(_PADDING)
     text = np.searchsorted(text_starts, starts[first], "right") - 1
     first_token = first - np.searchsorted(starts, text_starts)[text]
     return Segments(
@@ -94,6 +129,50 @@ def candidate_segments(texts: Sequence[str]) -> Segments:
     )
 
 
+def _feature(family: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return family.astype(np.uint64) << FAMILY_SHIFT | mix(values.astype(np.uint64)) >> (64 - FAMILY_SHIFT)
+
+
+def _cue_family(cue: np.ndarray, has_digit: np.ndarray | bool) -> np.ndarray:
+    return _CUES[np.asarray(has_digit, np.int64), cue % _CUES.shape[1]]
+
+
+def _size(length: np.ndarray) -> np.ndarray:
+    return np.minimum(length // 4, _MAX_SIZE)
+
+
+def _context_scores(
+    scorer: Scorer,
+    spellings: np.ndarray,
+    shapes: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    is_word: np.ndarray,
+    tokens: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most that its context adds to a segment without digits, by its first, its second and its last token."""
+    vocabulary, ranks = np.unique(spellings, return_inverse=True)
+    around = _context_features(ranks, shapes, starts, ends, is_word, tokens, tokens)
+    domains = [vocabulary] * (len(around) - 2) + [np.arange(256)] * 2
+    *leading, second, last, left, right = (
+        scorer.weigh(_feature(family, domain)).take(at, 0) for family, domain, at in zip(_CONTEXTS, domains, around)
+    )
+    cued = scorer.ceiling(_cue_family(vocabulary, False)).take(around[0], 0)
+    return sum(leading, left + cued), second, last + right
+
+
+def _own_ceilings(scorer: Scorer) -> np.ndarray:
+    """The most that the other features can add, by content, tokens minus one and size. With a digit it is infinite."""
+    grid = np.indices((MAX_TOKENS, _MAX_SIZE + 1, _MAX_RESTLESSNESS + 1, 2))
+    (extent, size, restlessness, has_letters), none = grid, np.zeros_like(grid[0])
+    measures = _measures(extent + 1, size, restlessness, has_letters, none, none, none)
+    measured = sum(map(scorer.weigh, map(_feature, _MEASURES, measures))).max((2, 3))
+    ceilings = measured + scorer.ceiling(_FORMS).sum(0)[:, :, None]
+    ceilings[_NUMERIC] = np.inf
+    # The margin covers rounding, as the full score is summed in another order.
+    return ceilings + 1e-3
+
+
 def _own_features(
     hasher: RunningHash, codes: np.ndarray, shapes: np.ndarray, start: np.ndarray, end: np.ndarray, n_tokens: np.ndarray
 ) -> list[np.ndarray]:
@@ -111,15 +190,30 @@ def _own_features(
     passes_luhn = (sums[end_digit % 2, end_digit] - sums[end_digit % 2, first_digit]) % 10 == 0
     could_be_card = (n_digits >= 13) & (n_digits <= 19) & ~has_letters
 
-    size, restlessness = np.minimum(length // 4, 9), np.minimum((end_run - first_run) // n_tokens // 2, 6)
+    restlessness = np.minimum((end_run - first_run) // n_tokens // 2, _MAX_RESTLESSNESS)
+    digit_share, card = 5 * n_digits // length, could_be_card * (1 + passes_luhn)
     return [
         hasher.of(shapes[runs], first_run, end_run),
         hasher.of(shapes, start, end),
+        *_measures(n_tokens, _size(length), restlessness, has_letters, n_digits, digit_share, card),
+    ]
+
+
+def _measures(
+    n_tokens: np.ndarray,
+    size: np.ndarray,
+    restlessness: np.ndarray,
+    has_letters: np.ndarray,
+    n_digits: np.ndarray,
+    digit_share: np.ndarray,
+    card: np.ndarray,
+) -> list[np.ndarray]:
+    return [
         np.minimum(n_digits, 25) * 2 + has_letters,
         n_tokens * 10 + size,
         (restlessness * 10 + size) * 2 + (n_tokens == 1),
-        5 * n_digits // length * 2 + (n_digits > 0),
-        could_be_card * (1 + passes_luhn),
+        digit_share * 2 + (n_digits > 0),
+        card,
     ]
 
 
