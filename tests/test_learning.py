@@ -1,7 +1,10 @@
 """The learned models: accuracy on held-out data, no use of the future, and sane answers on scant data."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -9,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, run_sql, write_folder
-from tillbook.learning import queries
+from tillbook.learning import queries, recommendations
 from tillbook.learning.queries import TRAINING_CUTOFF
 from tillbook.models.plain_sql import ORDER_FACT_SQL
 from tillbook.schemas import MARKETING_SPEND, ORDER_ITEMS, ORDERS, PRODUCTS
@@ -180,6 +183,62 @@ def test_a_small_catalog_gives_all_that_remains(spark, awkward_shop):
     assert len(offers[1]) == 5
 
 
+def best_offers(baskets, catalog):
+    """The offers for (buyer, products) baskets, by scoring the whole catalog for everyone."""
+    orders = Counter(product for _, basket in baskets for product in basket)
+    together = Counter(pair for _, basket in baskets for pair in permutations(basket, 2))
+    gains, owned = Counter(), defaultdict(set)
+    for (premise, target), shared in together.items():
+        gain = Decimal(str(shared / (orders[premise] + 10) - orders[target] / len(baskets)))
+        if shared >= 3 and (gain := gain.quantize(Decimal("1e-6"), ROUND_HALF_UP)) >= Decimal("0.02"):
+            gains[premise, target] = gain
+    for buyer, basket in baskets:
+        owned[buyer] |= basket
+    buyers = Counter(product for held in owned.values() for product in held)
+    for buyer, held in owned.items():
+        scores = {new: float(sum(gains[x, new] for x in held)) + buyers[new] / len(owned) for new in catalog - held}
+        best = sorted(scores, key=lambda new: (-scores[new], -buyers[new], new))
+        yield from ((buyer, rank, new) for rank, new in enumerate(best[:10], start=1))
+
+
+def test_more_buyers_are_scored_by_more_tasks_and_still_exactly(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(recommendations, "_TASK_CANDIDATES", 250, raising=False)
+    monkeypatch.setattr(recommendations, "_RANKS_PER_ROW", 7)
+    cores, rng = spark.sparkContext.defaultParallelism, np.random.default_rng(10)
+    # Buyer 0 places a tenth of the orders, and product 0 is in every other one.
+    baskets = [
+        (n if n % 10 else 0, {first, first + 1, int(rng.integers(1, 90)), first * (n % 2)})
+        for n, first in enumerate(rng.integers(1, 60, 50 * cores).tolist())
+    ]
+    lines = [(order, product) for order, (_, basket) in enumerate(baskets) for product in basket]
+    shop = {
+        ORDERS: [(order, buyer, "2026-06-01", "paid") for order, (buyer, _) in enumerate(baskets)],
+        ORDER_ITEMS: [(n, *line, 1, 5) for n, line in enumerate(lines)],
+        PRODUCTS: [(product, "Pan", "Home", 1, 1) for product in range(100)],
+    }
+    offers = queries.product_recommendations(spark, write_folder(tmp_path, shop))
+    assert rows_of(offers) == sorted(best_offers(baskets, set(range(100))))
+
+    offers.explain()
+    tasks = re.findall(r"Exchange hashpartitioning\(customer_id[^)]*, (\d+)\)", capsys.readouterr().out)
+    assert max(map(int, tasks)) > 3 * cores
+
+
+def test_neither_a_best_seller_nor_a_buyer_of_everything_fills_one_task(spark, monkeypatch):
+    """Product 0 has 5,000 buyers and buyer 0 has 5,000 products; each product leads to the next nine."""
+    monkeypatch.setattr(recommendations, "_TASK_CANDIDATES", 10_000)
+    ids = spark.range(5000)
+    owned = ids.selectExpr("stack(2, id, 0L, 0L, id) AS (customer_id, product_id)").distinct()
+    rules = ids.selectExpr("id AS premise", "explode(sequence(id + 1, id + 9)) AS product_id", "0.1 AS gain")
+    popularity = ids.selectExpr("id AS product_id", "id AS rank", "if(id = 0, 5000L, 1L) AS buyers")
+    premises = popularity.selectExpr("product_id AS premise", "9 * buyers AS candidates")
+
+    made = recommendations._by_rule(owned.toDF("customer_id", "premise"), rules, premises)
+    for candidates in (made, recommendations._candidates(owned, rules, popularity, offers=10)):
+        sizes = [size for _, size in rows_of(candidates.groupBy(F.spark_partition_id()).count())]
+        assert max(sizes) < 20_000 < 80_000 < sum(sizes)
+
+
 def test_expected_conversions_beat_one_overall_rate(spark, usual_shop):
     days = table(queries.campaign_conversion_model(spark, usual_shop))
     clicked = f"FROM marketing_spend WHERE clicks > 0 AND spend_date {{}} '{TRAINING_CUTOFF}'"

@@ -4,16 +4,20 @@ A product's score for a buyer is the share of all buyers who have it, plus the g
 orders x also orders this" for an x that the buyer has. A product that no rule reaches scores by
 popularity alone, so the best offers are found among the rules' targets and the head of the popularity
 ranking, without scoring the whole catalog for anyone.
+
+These candidates outnumber the purchases many times, while Spark sizes a task by what it reads. So they
+are counted first, and then made and scored by as many tasks as that count asks for.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_of
+from tillbook.operators.relational import union_all
 from tillbook.operators.running import with_running
 from tillbook.reports.baskets import pair_affinity
 from tillbook.session import run_together
@@ -22,7 +26,11 @@ from tillbook.sources.folders import materialize
 _MIN_SHARED_ORDERS = 3
 # A rule must raise the chance of its target by this much, after doubting it by this many extra orders.
 _MIN_GAIN, _DOUBT_ORDERS = 0.02, 10
+_GAIN = "decimal(7, 6)"
 _RANKS_PER_ROW = 1000
+# A task gets about this many candidates, and at most about this share of them as one piece of a buyer or a
+# premise. Both steer the work and never the result.
+_TASK_CANDIDATES, _PIECE_SHARE = 1_000_000, 0.1
 
 
 def recommend(lines: DataFrame, orders: DataFrame, products: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
@@ -37,17 +45,16 @@ def recommend(lines: DataFrame, orders: DataFrame, products: DataFrame, cutoff:
 
     (owned, popularity), rules = run_together(lines.sparkSession, rank_catalog, lambda: materialize(_rules(purchases)))
 
-    by_rule = owned.withColumnRenamed("product_id", "premise").join(rules, "premise")
-    by_popularity = _ranks_to_try(owned, offers).join(popularity, "rank").withColumn("gain", F.lit(0))
-    reasons = ["customer_id", "product_id", "gain"]
-    # An owned product adds a row without a gain, so one aggregate both scores and excludes.
-    candidates = by_rule.select(*reasons).unionByName(by_popularity.select(*reasons))
-    candidates = candidates.unionByName(owned, allowMissingColumns=True).groupBy("customer_id", "product_id")
-    new = candidates.agg(F.sum("gain").alias("gain"), F.bool_or(F.isnull("gain")).alias("owned")).where("NOT owned")
+    candidates = _candidates(owned, rules, popularity, offers)
+    scored = candidates.groupBy("customer_id", "piece", "product_id", "rank", "buyers").agg(
+        F.sum("gain").alias("gain"), F.bool_or(F.isnull("gain")).alias("owned")
+    )
+    buyer_share = F.try_divide("buyers", owned.select(F.count_distinct("customer_id")).scalar())
+    new = scored.where("NOT owned").withColumn("score", F.col("gain") + buyer_share)
 
     # Spark applies the rank limit within each task first, so a buyer with many candidates is no hot group.
-    best_first = Window.partitionBy("customer_id").orderBy(F.expr("gain + buyer_share").desc(), "rank")
-    ranked = new.join(popularity, "product_id").withColumn("offer_rank", F.row_number().over(best_first))
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank")
+    ranked = new.withColumn("offer_rank", F.row_number().over(best_first))
     return ranked.where(F.col("offer_rank") <= offers).select("customer_id", "offer_rank", "product_id")
 
 
@@ -62,7 +69,7 @@ def _rules(purchases: DataFrame) -> DataFrame:
         "stack(2, product_a, orders_a, product_b, product_b, orders_b, product_a) AS (premise, orders, product_id)",
     )
     gain = f"orders_together / (orders + {_DOUBT_ORDERS}) - orders_together / orders / lift"
-    rules = directed.selectExpr("premise", "product_id", f"CAST({gain} AS decimal(7, 6)) AS gain")
+    rules = directed.selectExpr("premise", "product_id", f"CAST({gain} AS {_GAIN}) AS gain")
     return rules.where(F.col("gain") >= _MIN_GAIN)
 
 
@@ -70,15 +77,64 @@ def _popularity(products: DataFrame, owned: DataFrame) -> DataFrame:
     """The whole catalog ranked from 0 by its number of buyers."""
     counted = products.select("product_id").join(owned.groupBy("product_id").count(), "product_id", "left").fillna(0)
     ranked = with_running(counted, order_by=[F.desc("count"), "product_id"], sum_before={"rank": F.lit(1)})
-    buyers = owned.select(F.count_distinct("customer_id")).scalar()
-    return ranked.select("product_id", "rank", F.try_divide("count", buyers).alias("buyer_share"))
+    return ranked.selectExpr("product_id", "rank", "count AS buyers")
+
+
+def _candidates(owned: DataFrame, rules: DataFrame, popularity: DataFrame, offers: int) -> DataFrame:
+    """A row for each reason to offer a buyer a product, in partitions of bounded size by buyer and ``piece``.
+
+    An owned product adds a row without a gain, so one aggregate both scores and excludes.
+    """
+    itself = popularity.withColumn("premise", F.col("product_id"))
+    targets = materialize(rules.join(popularity, "product_id").unionByName(itself, allowMissingColumns=True))
+    owners = F.max(F.when(F.isnull("gain"), F.col("buyers")))
+    premises = materialize(
+        targets.groupBy("premise").agg(F.count("*").alias("targets"), (F.count("*") * owners).alias("candidates"))
+    )
+    held = owned.withColumnRenamed("product_id", "premise")
+    # For a buyer of n products, enough of the first n + offers ranks must be new.
+    depth = F.count("*") + offers
+    per_buyer = held.join(premises, "premise").groupBy("customer_id")
+    buyers = materialize(per_buyer.agg(depth.alias("depth"), (depth + F.sum("targets")).alias("candidates")))
 
+    reasons = _by_rule(held, targets, premises), _by_popularity(buyers, popularity)
+    candidates = union_all(rows.select("customer_id", *popularity.columns, "gain") for rows in reasons)
+    candidates = _in_pieces(candidates, buyers, "customer_id", F.pmod(F.xxhash64("product_id"), "pieces"))
+    return candidates.repartition(_tasks(buyers, "candidates"), "customer_id", "piece")
 
-def _ranks_to_try(owned: DataFrame, offers: int) -> DataFrame:
-    """For a buyer of n products the first n + ``offers`` ranks, among which enough must be new."""
-    depths = owned.groupBy("customer_id").agg((F.count("*") + offers - 1).alias("last_rank"))
+
+def _by_rule(held: DataFrame, targets: DataFrame, premises: DataFrame) -> DataFrame:
+    """The targets of every premise that a buyer holds. Each piece of a best seller's buyers gets its own copy."""
+    held = _in_pieces(held, premises, "premise", F.pmod(F.xxhash64("customer_id"), "pieces"))
+    copies = _in_pieces(targets, premises, "premise", F.expr("explode(sequence(0L, pieces - 1))"))
+    tasks, keys = _tasks(premises, "candidates"), ["premise", "piece"]
+    # A broadcast would give every task all targets, where it needs only those of its own premises.
+    return held.repartition(tasks, *keys).join(copies.repartition(tasks, *keys).hint("shuffle_hash"), keys)
+
+
+def _by_popularity(buyers: DataFrame, popularity: DataFrame) -> DataFrame:
+    """For each buyer the products of the first ``depth`` ranks, with a gain of 0."""
     # Two steps keep any one list short, even for a buyer of the whole catalog.
-    starts = depths.selectExpr("*", f"explode(sequence(0L, last_rank, {_RANKS_PER_ROW}L)) AS start").hint("rebalance")
-    return starts.selectExpr(
-        "customer_id", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, last_rank))) AS rank"
+    starts = buyers.selectExpr("*", f"explode(sequence(0L, depth - 1, {_RANKS_PER_ROW}L)) AS start")
+    tried = starts.repartition(_tasks(buyers, "depth"), "customer_id", "start").selectExpr(
+        "customer_id", "start", f"explode(sequence(start, least(start + {_RANKS_PER_ROW}, depth) - 1)) AS first_rank"
     )
+    ranking = popularity.withColumn("first_rank", F.min("rank").over(Window.partitionBy("product_id")))
+    # Every buyer tries the top ranks, so a shuffle by rank would hand all buyers to a few tasks.
+    head = F.broadcast(ranking.where(F.col("first_rank") < _RANKS_PER_ROW))
+    found = tried.where("start = 0").join(head, "first_rank"), tried.where("start > 0").join(ranking, "first_rank")
+    return union_all(found).withColumn("gain", F.lit(0).cast(_GAIN))
+
+
+def _in_pieces(rows: DataFrame, counts: DataFrame, key: str, piece: Column) -> DataFrame:
+    """Add ``piece``, an expression over the number of ``pieces`` that the key's ``candidates`` in ``counts`` need."""
+    pieces = F.ceil(F.col("candidates") / (_TASK_CANDIDATES * _PIECE_SHARE))
+    # Only keys that are cut are broadcast, which are at most a few per task.
+    cut = F.broadcast(counts.select(key, pieces.alias("pieces")).where("pieces > 1"))
+    return rows.join(cut, key, "left").fillna(1, "pieces").withColumn("piece", piece).drop("pieces")
+
+
+def _tasks(counts: DataFrame, column: str) -> int:
+    """How many tasks the candidates counted in a column need, and at least one per core."""
+    total = counts.agg(F.sum(column)).first()[0] or 0
+    return max(total // _TASK_CANDIDATES + 1, counts.sparkSession.sparkContext.defaultParallelism)
