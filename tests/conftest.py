@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -51,6 +52,26 @@ def spread_out(configure) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def work_of(spark) -> Callable[[Callable[[], object]], Counter[str]]:
+    """Run an action and tell how many rows its stages ``read`` from files, ``shuffled`` and ``wrote``."""
+    context = spark.sparkContext._jsc.sc()
+
+    def last_stage() -> int:
+        context.listenerBus().waitUntilEmpty()
+        jobs = context.statusStore().jobsList(None)
+        return -1 if jobs.isEmpty() else max(map(int, jobs.head().stageIds().mkString(" ").split()))
+
+    def measure(action: Callable[[], object]) -> Counter[str]:
+        before, rows = last_stage(), Counter()
+        action()
+        for stage in map(context.statusStore().lastStageAttempt, range(before + 1, last_stage() + 1)):
+            rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())
+        return rows
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -92,6 +92,16 @@ def test_upserts_read_back_the_same_before_and_after_compaction(spark, tmp_path)
     assert [settled_in.index(folder) for folder in settled_in] == [0, 0, 0, 3, 3, 3, 6]
 
 
+@pytest.mark.parametrize("changed", [0, 10])
+def test_an_upsert_counts_its_rows_without_reading_them_back(spark, tmp_path, work_of, changed):
+    rows, changes = (materialize(spark.range(size).withColumn("value", F.lit(size))) for size in (100, changed))
+    with TableStore(spark, str(tmp_path)).transaction() as pending:
+        assert work_of(lambda: pending.upsert("numbers", rows, ["id"]))["read"] == 100
+        assert work_of(lambda: pending.upsert("numbers", changes, ["id"]))["read"] == changed
+        state = pending.progress("numbers_changes")
+    assert (state["settled_rows"], state["changed_rows"]) == (100, changed)
+
+
 def test_appended_batches_are_combined_without_losing_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tillbook.sources.store._MAX_LOOSE_BATCHES", 3)
     store = TableStore(spark, str(tmp_path))

@@ -176,3 +176,46 @@ def test_payments_match_whether_they_come_before_or_after_their_order(spark, fol
         (3, 0, 0, None, True),
     ]
     assert rows_of(store.read("waiting_payments"), "order_id") == [(404,)]
+
+
+@pytest.fixture
+def match_delivery(spark, tmp_path):
+    """Land orders (id, time) and successful payments (order id, amount, time), match them and open the store."""
+
+    def deliver(orders, payments):
+        placed = [(order, 1, time and f"2026-01-01 {time}", "paid") for order, time in orders]
+        paid = [(0, order, "card", amount, "successful", f"2026-01-01 {time}") for order, amount, time in payments]
+        landings = land(tmp_path / "orders", ORDERS, placed), land(tmp_path / "payments", PAYMENTS, paid)
+        jobs.stream_payments(spark, *landings, str(tmp_path / "target")).awaitTermination()
+        return TableStore(spark, str(tmp_path / "target"))
+
+    return deliver
+
+
+def test_matching_reads_a_batch_and_the_stored_tables_few_times(match_delivery, configure, work_of):
+    def deliver(orders, paid):
+        match_delivery([(order, "10:00") for order in orders], [(order, 5, "10:30") for order in paid])
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert work_of(lambda: deliver(range(1000), range(1000, 2000)))["read"] <= 3 * 2000
+    assert work_of(lambda: deliver(range(1000, 1050), range(50)))["read"] <= 2000 + 7 * 100
+
+
+def test_matching_with_nulls_repeated_ids_and_empty_deliveries(match_delivery):
+    match_delivery([], [])
+    orders = [(1, "10:00"), (1, "10:00"), (2, None), (3, "10:00"), (None, "10:00")]
+    early = [(4, 5, "10:30"), (5, 5, "09:00"), (404, 5, "10:30")]
+    match_delivery(orders, [(1, 5, "10:30"), (2, 5, "10:30"), (3, None, "10:30"), (None, 5, "10:30"), *early])
+    match_delivery([(4, "10:00"), (4, "10:00"), (5, "10:00")], [(4, 5, "10:30"), (404, 7, "10:30")])
+    store, paid_at = match_delivery([], []), datetime(2026, 1, 1, 10, 30)
+
+    # Order ids are expected to be unique. Where one is not, a payment counts once for each of its rows.
+    assert rows_of(store.read("order_payments").drop("order_date")) == [
+        (None, 0, 0, None, True),
+        (1, 2, 10, paid_at, False),
+        (2, 0, 0, None, True),
+        (3, 1, 0, paid_at, False),
+        (4, 4, 20, paid_at, False),
+        (5, 0, 0, None, True),
+    ]
+    assert rows_of(store.read("waiting_payments")) == [(None, paid_at, 1, 5), (404, paid_at, 2, 12)]

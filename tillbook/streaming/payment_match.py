@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.money import MONEY, money_or_zero
-from tillbook.session import concurrently, run_together
+from tillbook.session import run_together
 from tillbook.sources.folders import materialize
 from tillbook.sources.store import Transaction
 from tillbook.streaming.runner import start_updating
@@ -48,36 +48,47 @@ def match_payments(
     succeeded = payments.where("status = 'successful' AND paid_at IS NOT NULL")
     receipts = succeeded.selectExpr(*_RECEIPT, "1L AS payments", f"CAST(amount AS {MONEY}) AS amount")
 
+    def split(rows: DataFrame, was_stored: bool) -> tuple[DataFrame, DataFrame]:
+        # Orders and payments lie in different files, which a filter on a number can skip; one on paid_at cannot.
+        paid = rows.where("payments IS NOT NULL").select(*receipts.columns, F.lit(was_stored).alias("was_stored"))
+        return rows.where("payments IS NULL").select(*unpaid_orders.columns), paid
+
     def apply(pending: Transaction, events: DataFrame) -> None:
-        def with_stored(name: str, new_rows: DataFrame) -> DataFrame:
-            if name not in pending:
-                return new_rows
-            return pending.read(name, matching=events.select("order_id").distinct()).unionByName(new_rows)
-
-        known = with_stored(ORDER_PAYMENTS, events.where("paid_at IS NULL").select(*unpaid_orders.columns))
-        unmatched = with_stored(WAITING_PAYMENTS, events.where("paid_at IS NOT NULL").select(*receipts.columns))
-        unmatched = unmatched.groupBy(*_RECEIPT).agg(*(F.sum(name).alias(name) for name in ("payments", "amount")))
-        known, unmatched = concurrently(pending.spark, materialize, [known, unmatched])
-        still_waiting = unmatched.join(known, "order_id", "left_anti")
-        matched = None
-        if WAITING_PAYMENTS in pending:
-            matched = pending.read(WAITING_PAYMENTS, matching=known.select("order_id"))
+        known, unmatched = split(events, was_stored=False)
+        if ORDER_PAYMENTS in pending:
+            # In one query, the two lookups share the scan and the shuffle of the batch's ids.
+            ids = events.select("order_id").distinct()
+            known = pending.read(ORDER_PAYMENTS, matching=ids).unionByName(known)
+            found = known.unionByName(pending.read(WAITING_PAYMENTS, matching=ids), allowMissingColumns=True)
+            known, waiting = split(materialize(found), was_stored=True)
+            unmatched = waiting.unionByName(unmatched)
+        judged = materialize(_judge(unmatched, known, deadline), partition_by=["outcome", "was_stored"])
+        still_waiting = judged.where("outcome = 'waiting'").select(*receipts.columns)
+        matched = judged.where("was_stored AND outcome <> 'waiting'")
         run_together(
             pending.spark,
-            lambda: pending.upsert(ORDER_PAYMENTS, _credit(known, unmatched, deadline), ["order_id"]),
+            lambda: pending.upsert(ORDER_PAYMENTS, _credit(known, judged.where("outcome = 'timely'")), ["order_id"]),
             lambda: pending.upsert(WAITING_PAYMENTS, still_waiting, _RECEIPT, removed=matched),
         )
 
     return start_updating(unpaid_orders.unionByName(receipts, allowMissingColumns=True), target, apply, interval)
 
 
-def _credit(orders: DataFrame, payments: DataFrame, deadline: timedelta) -> DataFrame:
-    """The orders with the timely ones among these payments added to their figures."""
-    timely = (
-        payments.join(orders.select("order_id", "order_date"), "order_id")
-        .where(F.col("paid_at").between(F.col("order_date"), F.col("order_date") + deadline))
-        .groupBy("order_id")
-        .agg(F.sum("payments").alias("payments"), F.sum("amount").alias("amount"), F.min("paid_at").alias("paid_at"))
+def _judge(payments: DataFrame, orders: DataFrame, deadline: timedelta) -> DataFrame:
+    """The payments of each order and instant with their ``outcome``: timely, untimely, or waiting for the order."""
+    receipts = payments.groupBy(*_RECEIPT).agg(
+        F.sum("payments").alias("payments"), F.sum("amount").alias("amount"), F.max("was_stored").alias("was_stored")
+    )
+    placed = orders.select("order_id", "order_date", F.lit(True).alias("is_placed"))
+    is_timely = F.col("paid_at").between(F.col("order_date"), F.col("order_date") + deadline)
+    outcome = F.when(is_timely, "timely").when(F.col("is_placed"), "untimely").otherwise("waiting")
+    return receipts.join(placed, "order_id", "left").select(*receipts.columns, outcome.alias("outcome"))
+
+
+def _credit(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The orders with these timely payments added to their figures."""
+    timely = payments.groupBy("order_id").agg(
+        F.sum("payments").alias("payments"), F.sum("amount").alias("amount"), F.min("paid_at").alias("paid_at")
     )
     count = F.col("timely_payments") + F.zeroifnull("payments")
     return orders.join(timely, "order_id", "left").select(
