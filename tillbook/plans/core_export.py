@@ -6,13 +6,13 @@ import logging
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY
 from tillbook.ingest.derive import payments_for, placeholder_email, price_lines, with_defaults
 from tillbook.operators.relational import union_all
-from tillbook.plans.measures import core_totals
+from tillbook.plans.measures import core_measures, core_totals
 from tillbook.quality.tables import constraint_report
 from tillbook.schemas import CORE_TABLES, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Table
 from tillbook.session import concurrently
@@ -35,27 +35,38 @@ _EXPORTED_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, _WIDE_PAYMENTS)
 def consistent_dataset(
     customers: DataFrame, products: DataFrame, orders: DataFrame, lines: DataFrame
 ) -> dict[str, DataFrame]:
-    """The five core tables without orphans, with placeholder emails, current prices and derived payments."""
+    """Customers, products, orders and lines without orphans, with placeholder emails and current prices."""
     exported_orders = materialize(orders.join(customers, "customer_id", "left_semi").select(*ORDERS.columns))
-    exported_lines = materialize(price_lines(lines.join(exported_orders, "order_id", "left_semi"), products))
     return {
         CUSTOMERS.name: customers.withColumn("email", F.when(F.isnotnull("email"), placeholder_email())),
         PRODUCTS.name: products,
         ORDERS.name: exported_orders,
-        ORDER_ITEMS.name: exported_lines,
-        PAYMENTS.name: payments_for(exported_orders, exported_lines),
+        ORDER_ITEMS.name: price_lines(lines.join(exported_orders, "order_id", "left_semi"), products),
     }
 
 
 def export_core_dataset(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the core tables of ``source`` as CSV to ``<output>/<table>.csv/``, replacing an earlier export there.
 
-    Returns each table's control totals, taken from the files.
+    Payments are derived from the lines as written. Returns each table's control totals, taken from the files.
     """
     raw = scan_tables(spark, source, (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS))
+    lines_written, lines_read = Observation(), Observation()
     with scratch_scope(spark):
-        write_export(spark, consistent_dataset(*raw.values()), output)
-    return _totals({table.name: read_export(spark, output, table) for table in _EXPORTED_TABLES})
+        tables = consistent_dataset(*raw.values())
+        tables[ORDER_ITEMS.name] = tables[ORDER_ITEMS.name].observe(lines_written, F.count("*").alias("row_count"))
+
+        def payments(folder: str) -> DataFrame:
+            # The lines are the largest table, so one reading of their files gives both the payments and their totals.
+            lines = read_export(spark, folder, ORDER_ITEMS)
+            return payments_for(tables[ORDERS.name], lines.observe(lines_read, *core_measures(lines, ORDER_ITEMS)))
+
+        write_export(spark, tables, output, derived={PAYMENTS.name: payments})
+    # Spark observes rows again when it recomputes lost shuffle output, and may not observe an empty table at all.
+    # In these cases the lines' files are measured like the others.
+    n_lines = lines_written.get["row_count"]
+    observed = {ORDER_ITEMS.name: lines_read.get} if n_lines and lines_read.get["row_count"] == n_lines else None
+    return _totals({table.name: read_export(spark, output, table) for table in _EXPORTED_TABLES}, observed)
 
 
 def replace_core_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> DataFrame:
@@ -94,5 +105,14 @@ def load_core_files(spark: SparkSession, export: str, target: str, crlf: bool =
     return replace_core_tables(spark, tables, target)
 
 
-def _totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(core_totals(tables[table.name], table) for table in CORE_TABLES)
+def _totals(tables: Mapping[str, DataFrame], observed: Mapping[str, Mapping[str, object]] | None = None) -> DataFrame:
+    """The control totals of each table. One whose totals were already ``observed`` is not read."""
+
+    def totals_of(table: Table) -> DataFrame:
+        totals = core_totals(tables[table.name], table)
+        if not observed or table.name not in observed:
+            return totals
+        values = (F.lit(observed[table.name][name]).cast(kind).alias(name) for name, kind in totals.dtypes)
+        return totals.sparkSession.range(1, numPartitions=1).select(*values)
+
+    return union_all(map(totals_of, CORE_TABLES))

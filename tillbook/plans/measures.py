@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY
 from tillbook.schemas import ORDER_ITEMS, PAYMENTS, PRODUCTS, Table
@@ -12,10 +13,15 @@ _CORE_VALUE = {PRODUCTS.name: "price", ORDER_ITEMS.name: "quantity * unit_price"
 
 def core_totals(rows: DataFrame, table: Table) -> DataFrame:
     """One row with a core table's rows, empty fields and money: prices, line values or amounts paid."""
+    return rows.select(*core_measures(rows, table))
+
+
+def core_measures(rows: DataFrame, table: Table) -> list[Column]:
+    """The columns of :func:`core_totals`, for taking them while the rows are read for another purpose."""
     nulls = " + ".join(f"count_if({column} IS NULL)" for column in rows.columns)
-    return rows.selectExpr(
-        f"'{table.name}' AS table_name",
-        "count(*) AS row_count",
-        f"{nulls} AS empty_fields",
-        f"CAST(zeroifnull(sum({_CORE_VALUE.get(table.name, 0)})) AS {MONEY}) AS value_ngn",
-    )
+    return [
+        F.lit(table.name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.expr(nulls).alias("empty_fields"),
+        F.expr(f"zeroifnull(sum({_CORE_VALUE.get(table.name, 0)}))").cast(MONEY).alias("value_ngn"),
+    ]

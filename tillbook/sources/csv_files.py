@@ -7,7 +7,7 @@ backslash is plain text; spaces are kept; and an empty field is null.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,14 +62,23 @@ def _typed_or_error(table: Table, field: Field) -> Column:
     return F.when(text != "", F.coalesce(parse_value(field.name, field.type), error)).alias(field.name)
 
 
-def write_export(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+def write_export(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    derived: Mapping[str, Callable[[str], DataFrame]] | None = None,
+) -> None:
     """Export each table as the CSV files of ``<folder>/<table>.csv/``, in place of an earlier export's.
 
     An empty table has no files there. The folders are exchanged only once all tables are written, and one that no
     export wrote is refused. Nothing is deleted: replaced files are kept under ``_replaced``, with that ending so
     that no search for CSV files finds them, until a retention policy removes them.
+
+    ``derived`` tables are written last. Each is a function of a folder in which :func:`read_export` finds ``tables``.
     """
-    for name in tables:
+    derived = derived or {}
+    names = [*tables, *derived]
+    for name in names:
         if folders.exists(spark, f"{folder}/{name}.csv") and not export_id(spark, folder, name):
             raise FileExistsError(f"{folder}/{name}.csv is not from an earlier export")
     this_export = uuid.uuid4().hex
@@ -77,12 +86,13 @@ def write_export(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
         incoming = folders.scratch_folder(spark, "export", within=f"{folder}/_incoming")
 
         def write(name: str) -> str:
-            write_csv(tables[name], f"{incoming}/{name}")
-            written = f"{incoming}/{name}" if _has_records(spark, f"{incoming}/{name}") else f"{incoming}/{name}.empty"
+            files = f"{incoming}/{name}.csv"
+            write_csv(tables[name] if name in tables else derived[name](incoming), files)
+            written = files if _has_records(spark, files) else f"{incoming}/{name}.empty"
             folders.create_text(spark, f"{written}/{_EXPORT_MARK}", this_export)
             return written
 
-        for name, written in zip(tables, concurrently(spark, write, tables)):
+        for name, written in zip(names, concurrently(spark, write, tables) + concurrently(spark, write, derived)):
             if earlier_export := export_id(spark, folder, name):
                 _set_aside(spark, f"{folder}/{name}.csv", f"{folder}/_replaced/{earlier_export}/{name}")
             folders.move(spark, written, f"{folder}/{name}.csv")
