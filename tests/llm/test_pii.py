@@ -133,6 +133,33 @@ def test_the_score_bound_loses_no_contender(tagger, small_shop):
     assert contenders(bounded) == contenders(every) != [] and len(bounded.text) < len(every.text) / 2
 
 
+def test_few_segments_but_the_contenders_are_scored_in_full(tagger, usual_shop):
+    texts, field = [text[:500] for (text,) in stored(usual_shop, "documents", "text")], tagger.field
+    scores = field.scores(field.rows(candidate_segments(texts, field).features))
+    assert 0 < len(scores) < 2 * (scores > field.floor()).any(1).sum()
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_the_score_bounds_hold_for_any_weights(seed):
+    texts = ["", "a", "\n\n", " ", "Ab-C d, (12) É \U0001f600 x9 y\nZ z z Z", *["one Two three 4 five six. " * 3] * 2]
+    rng, every = np.random.default_rng(seed), candidate_segments(texts)
+    features = np.unique(rng.choice(every.features.ravel(), 2000))
+    weights = np.vstack([rng.normal(-0.2, 0.6, (len(features), 3)), np.zeros(3)]).astype(np.float32)
+    field = semi_crf.SemiCrf(features, weights, rng.normal(0, 0.3, (4, 4)))
+
+    def contenders(segments):
+        kept = (field.scores(field.rows(segments.features)) > field.floor()).any(1)
+        return [values[kept].tolist() for values in vars(segments).values()]
+
+    assert contenders(candidate_segments(texts, field)) == contenders(every)
+    assert 0 < len(contenders(every)[0]) < len(every.text)
+
+
+@pytest.mark.parametrize("texts", [[], [""], [" ", "\n"], ["a"], ["a", "a"]])
+def test_a_piece_with_hardly_any_tokens(tagger, texts):
+    assert tagger.tag(texts, [[]] * len(texts)) == [[]] * len(texts)
+
+
 def test_a_letter_is_redacted(spark, tagger):
     letter = (
         "Hello, my name is Zorblat Quimby and I was born on 14 March 1988.\nI live at 12 Nowhere Street, "

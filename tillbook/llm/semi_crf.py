op6_pii: rule out segments with cheaper bounds first

Symptom: Finding personal data took 683 CPU seconds a GB, 640 of them in the Python workers.
Evidence: A profile put most of the tagger's time into bounding every run of tokens under all nine labels, and into binary searches for feature weights: seven per distinct word and 17 per segment that the bound let through.
Fix: Prune with three exact bounds in turn: one for all labels together, one per label, and one with the segment's own features. Look features up in a pandas index, and a word once for all its families.
Effect: at 0.6 GB of input CPU 854 -> 532 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 60 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5649 -> 2825 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 123 -> 64 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 404 -> 330 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 
 from tillbook.llm.arrays import ranges
-from tillbook.llm.span_features import FAMILY_SHIFT, MAX_TOKENS, Segments
+from tillbook.llm.span_features import FAMILY_SHIFT, MAX_TOKENS, N_WORD_FAMILIES, Segments
 
 OUTSIDE = 0
 
@@ -37,8 +38,12 @@ class SemiCrf:
     transitions: np.ndarray
 
     def rows(self, features: np.ndarray) -> np.ndarray:
-        rows = np.searchsorted(self.features, features)
-        return np.where(np.append(self.features, np.uint64(0))[rows] == features, rows, len(self.features))
+        rows = self._index.get_indexer(features.ravel()).reshape(features.shape)
+        return np.where(rows < 0, len(self.features), rows)
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.features)
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """Each segment's score under the labels 1, 2 ..., given the rows of its features."""
@@ -48,6 +53,19 @@ class SemiCrf:
         """Each feature's weight under the labels 1, 2 ..."""
         return self.weights.take(self.rows(features), 0)
 
+    @cached_property
+    def lexicon(self) -> tuple[pd.Index, np.ndarray]:
+        """The known words, and their weights by family, word and label, so that one lookup serves all families.
+
+        The index gives -1 for any other word, which is a last row of zeros.
+        """
+        families, values = np.divmod(self.features, 1 << FAMILY_SHIFT)
+        rows = np.flatnonzero(families < N_WORD_FAMILIES)
+        places, words = pd.factorize(values[rows])
+        weights = np.zeros((N_WORD_FAMILIES, len(words) + 1, self.weights.shape[1]), self.weights.dtype)
+        weights[families[rows], places] = self.weights[rows]
+        return pd.Index(words), weights
+
     def ceiling(self, families: np.ndarray) -> np.ndarray:
         """The most that a feature of each family, known or not, weighs under each label."""
         return self._ceilings.take(families, 0)

@@ -3,16 +3,20 @@
 A token is a run of letters and digits, which may hold single joiners such as ``-`` or ``:``, or any other character
 but a space. A candidate is any run of up to :data:`MAX_TOKENS` tokens of one line. Every feature comes from running
 sums and hashes, so it takes constant time. Its top bits name its family, which lets a model bound a score beforehand.
+
+Three bounds are tried in turn, each on what the cheaper one before it has left: one for all labels together, one for
+each label, and one with the segment's own features weighed exactly. None drops a segment that could be chosen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import Protocol
 
 import numpy as np
+import pandas as pd
 
 from tillbook.llm.arrays import RunningHash, mix, offsets_of, run_starts
 
@@ -24,6 +28,8 @@ _DIGIT, _CAPITAL, _LETTER, _SPACE, _LINE_FEED, _BRACKET = map(ord, "9Aa \n(")
 _JOINERS = "._-/:@'"
 _LUHN_DOUBLED = np.array([sum(divmod(2 * digit, 10)) for digit in range(10)])
 _MAX_SIZE, _MAX_RESTLESSNESS = 9, 6
+# Added to every bound, as the full score is summed in another order.
+_ROUNDING_MARGIN = 1e-3
 
 # A segment's content is this if it has a digit. The lower numbers tell which of its first and last token has a capital.
 _NUMERIC = 4
@@ -34,6 +40,8 @@ FAMILY_SHIFT = 50
 _CONTEXTS, _MEASURES = np.arange(9), np.arange(9, 14)
 _FORMS = _MEASURES.max() + 1 + np.arange(2 * (_NUMERIC + 1) * MAX_TOKENS).reshape(2, -1, MAX_TOKENS)
 _CUES = _FORMS.max() + 1 + np.arange(2**13).reshape(2, -1)
+# The first families each tell how one token in or before the segment is spelt.
+N_WORD_FAMILIES = 7
 
 
 @dataclass(frozen=True)
@@ -51,6 +59,9 @@ class Segments:
 class Scorer(Protocol):
     """A model that adds up weights of features. The last axis of each result is the label."""
 
+    @property
+    def lexicon(self) -> tuple[pd.Index, np.ndarray]: ...
+
     def weigh(self, features: np.ndarray) -> np.ndarray: ...
 
     def ceiling(self, families: np.ndarray) -> np.ndarray: ...
@@ -58,6 +69,35 @@ class Scorer(Protocol):
     def floor(self) -> np.ndarray: ...
 
 
+class _Runs:
+    """The runs of up to :data:`MAX_TOKENS` tokens of a line. Places count only the ``tokens`` that are no breaks."""
+
+    def __init__(
+        self, tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray, has_capital: np.ndarray, has_digit: np.ndarray
+    ) -> None:
+        self._tokens, self._starts, self._ends = tokens, starts[tokens], ends[tokens]
+        self._capitals = has_capital[tokens].astype(np.int8)
+        numbers = offsets_of(has_digit[tokens])
+        self._numbers_before, self._numbers_through = numbers[:-1], numbers[1:]
+
+    def content(self, first: np.ndarray | slice, last: np.ndarray | slice) -> np.ndarray:
+        has_digit = self._numbers_through[last] > self._numbers_before[first]
+        return np.where(has_digit, _NUMERIC, 2 * self._capitals[first] + self._capitals[last])
+
+    def size(self, first: np.ndarray | slice, last: np.ndarray | slice) -> np.ndarray:
+        return _size(self._ends[last] - self._starts[first])
+
+    def where(self, admits: Callable[[int, slice, slice], np.ndarray | bool]) -> tuple[np.ndarray, np.ndarray]:
+        """The place and the extent, or tokens minus one, of the runs for which ``admits(extent, first, last)``."""
+        count = len(self._tokens)
+        admitted = np.zeros((count, MAX_TOKENS), bool)
+        for extent in range(min(MAX_TOKENS, count)):
+            first, last = slice(count - extent), slice(extent, count)
+            in_one_line = self._tokens[last] - self._tokens[first] == extent
+            admitted[first, extent] = in_one_line & admits(extent, first, last)
+        return np.divmod(np.flatnonzero(admitted), MAX_TOKENS)
+
+
 @cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     """The shape and the lower case of each character of the basic plane."""
@@ -84,6 +124,13 @@ def _tokens(shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.flatnonzero(alone | in_word & ~np.roll(in_word, -1)) + 1, in_word[starts]
 
 
+def _tokens_with(marked: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether each token holds one of the marked letters or digits. A stretch of those never leaves its token."""
+    holds = np.zeros(len(starts), bool)
+    holds[np.searchsorted(starts, np.flatnonzero(marked & run_starts(marked)), "right") - 1] = True
+    return holds
+
+
 def candidate_segments(texts: Sequence[str], scorer: Scorer | None = None) -> Segments:
     """Every candidate, except those that an upper bound proves to score below the ``scorer``'s floor."""
     shape_of, lower_of = _character_tables()
@@ -94,33 +141,27 @@ def candidate_segments(texts: Sequence[str], scorer: Scorer | None = None) -> Se
     text_starts = offsets_of(np.array([len(text) + len(_PADDING) for text in texts], np.int64)) + len(_PADDING)
     hasher = RunningHash(len(codes))
     spellings = hasher.of(lower_of.take(codes), starts, ends)
-    has_capital, has_digit = (np.logical_or.reduceat(shapes == shape, starts) for shape in (_CAPITAL, _DIGIT))
-    numbers = offsets_of(has_digit)
-
-    def content(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        return np.where(numbers[last + 1] > numbers[first], _NUMERIC, 2 * has_capital[first] + has_capital[last])
+    has_capital, has_digit = (_tokens_with(shapes == shape, starts) for shape in (_CAPITAL, _DIGIT))
 
     is_break = shapes[starts] == _LINE_FEED
     is_break[np.searchsorted(starts, text_starts)[:, None] - np.arange(1, len(_PADDING) + 1)] = True
-    tokens, breaks = np.flatnonzero(~is_break), np.flatnonzero(is_break)
-    admitted = np.arange(MAX_TOKENS) < (breaks[np.searchsorted(breaks, tokens)] - tokens)[:, None]
-    if scorer is not None:
-        opening, second, closing = _context_scores(scorer, spellings, shapes, starts, ends, is_word, tokens)
-        needed = scorer.floor() - _own_ceilings(scorer)
-        for extent in range(min(MAX_TOKENS, len(tokens))):
-            count = len(tokens) - extent
-            first, last = tokens[:count], tokens[extent:]
-            scores = opening[:count] + second[min(extent, 1) :][:count] + closing[extent:]
-            least = needed[content(first, last), extent, _size(ends[last] - starts[first])]
-            admitted[:count, extent] &= (scores > least).any(1)
-    at, extent = np.nonzero(admitted)
-    first, last = tokens[at], tokens[at] + extent
+    tokens = np.flatnonzero(~is_break)
+    runs = _Runs(tokens, starts, ends, has_capital, has_digit)
+    if scorer is None:
+        at, extent = runs.where(lambda *_: True)
+    else:
+        at, extent, scores = _promising_runs(
+            scorer, runs, *_context_scores(scorer, spellings, shapes, starts, ends, is_word, tokens)
+        )
+    first, last, contents = tokens[at], tokens[at] + extent, runs.content(at, at + extent)
 
     outline, shape, *measures = _own_features(hasher, codes, shapes, starts[first], ends[last], extent + 1)
     around = _context_features(spellings, shapes, starts, ends, is_word, first, last)
-    cue_and_outline, contents = mix(around[0]) + outline, content(first, last)
-    families = [*_CONTEXTS, *_MEASURES, *_FORMS[:, contents, extent], _cue_family(around[0], contents == _NUMERIC)]
-    features = np.stack(list(map(_feature, families, [*around, *measures, outline, shape, cue_and_outline])), 1)
+    families = [*_FORMS[:, contents, extent], _cue_family(around[0], contents == _NUMERIC)]
+    forms = list(map(_feature, families, [outline, shape, mix(around[0]) + outline]))
+    kept = slice(None) if scorer is None else _above_floor(scorer, scores, measures, forms)
+    others = (_feature(family, values[kept]) for family, values in zip([*_CONTEXTS, *_MEASURES], around + measures))
+    features, first, last = np.stack([*others, *(form[kept] for form in forms)], 1), first[kept], last[kept]
 
     text = np.searchsorted(text_starts, starts[first], "right") - 1
     first_token = first - np.searchsorted(starts, text_starts)[text]
@@ -130,7 +171,11 @@ def candidate_segments(texts: Sequence[str], scorer: Scorer | None = None) -> Se
 
 
 def _feature(family: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return family.astype(np.uint64) << FAMILY_SHIFT | mix(values.astype(np.uint64)) >> (64 - FAMILY_SHIFT)
+    return family.astype(np.uint64) << FAMILY_SHIFT | _value_bits(values)
+
+
+def _value_bits(values: np.ndarray) -> np.ndarray:
+    return mix(values.astype(np.uint64)) >> (64 - FAMILY_SHIFT)
 
 
 def _cue_family(cue: np.ndarray, has_digit: np.ndarray | bool) -> np.ndarray:
@@ -141,6 +186,46 @@ def _size(length: np.ndarray) -> np.ndarray:
     return np.minimum(length // 4, _MAX_SIZE)
 
 
+def _promising_runs(
+    scorer: Scorer, runs: _Runs, opening: np.ndarray, second: np.ndarray, closing: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The place and extent of each run whose bound is above a label's floor, and the most that its context adds.
+
+    Most runs fail even if each part of the bound may take its best label, which costs one sum instead of one per label.
+    """
+    needed = scorer.floor() - _own_ceilings(scorer)
+    least_needed = needed.min(-1, initial=np.inf)
+    best_alone, best_opening = _best_label(opening + second), _best_label(opening[:-1] + second[1:])
+    best_closing = _best_label(closing)
+
+    def may_pass(extent: int, first: slice, last: slice) -> np.ndarray:
+        least = least_needed[:, extent].take(runs.content(first, last) * (_MAX_SIZE + 1) + runs.size(first, last))
+        return (best_opening if extent else best_alone)[first] + best_closing[last] > least
+
+    first, extent = runs.where(may_pass)
+    last = first + extent
+    scores = opening.take(first, 0) + second.take(np.minimum(first + 1, last), 0) + closing.take(last, 0)
+    kept = np.flatnonzero((scores > needed[runs.content(first, last), extent, runs.size(first, last)]).any(1))
+    return first[kept], extent[kept], scores.take(kept, 0)
+
+
+def _above_floor(
+    scorer: Scorer, context: np.ndarray, measures: list[np.ndarray], forms: list[np.ndarray]
+) -> np.ndarray:
+    """The segments whose bound stays above a label's floor when their own features are weighed exactly."""
+    scores = context + _ROUNDING_MARGIN
+    for family, values in zip(_MEASURES, measures):
+        scores += scorer.weigh(_feature(family, np.arange(values.max(initial=0) + 1))).take(values, 0)
+    for features in forms:
+        scores += scorer.weigh(features)
+    return np.flatnonzero((scores > scorer.floor()).any(1))
+
+
+def _best_label(scores: np.ndarray) -> np.ndarray:
+    """Each row's highest score. NumPy finds it several times faster column by column than along short rows."""
+    return np.asfortranarray(scores).max(1, initial=-np.inf)
+
+
 def _context_scores(
     scorer: Scorer,
     spellings: np.ndarray,
@@ -151,14 +236,18 @@ def _context_scores(
     tokens: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The most that its context adds to a segment without digits, by its first, its second and its last token."""
-    vocabulary, ranks = np.unique(spellings, return_inverse=True)
-    around = _context_features(ranks, shapes, starts, ends, is_word, tokens, tokens)
-    domains = [vocabulary] * (len(around) - 2) + [np.arange(256)] * 2
-    *leading, second, last, left, right = (
-        scorer.weigh(_feature(family, domain)).take(at, 0) for family, domain, at in zip(_CONTEXTS, domains, around)
+    words, weights = scorer.lexicon
+    rows = words.get_indexer(_value_bits(spellings))
+    *leading, second, last, left, right = _context_features(
+        np.arange(len(spellings)), shapes, starts, ends, is_word, tokens, tokens
     )
-    cued = scorer.ceiling(_cue_family(vocabulary, False)).take(around[0], 0)
-    return sum(leading, left + cued), second, last + right
+    *of_leading, of_second, of_last = weights
+    of_left, of_right = scorer.weigh(_feature(_CONTEXTS[N_WORD_FAMILIES:, None], np.arange(256)))
+
+    opening = of_left.take(left, 0) + scorer.ceiling(_cue_family(spellings[leading[0]], False))
+    for of_word, at in zip(of_leading, leading):
+        opening += of_word.take(rows[at], 0)
+    return opening, of_second.take(rows[second], 0), of_last.take(rows[last], 0) + of_right.take(right, 0)
 
 
 def _own_ceilings(scorer: Scorer) -> np.ndarray:
@@ -169,8 +258,7 @@ def _own_ceilings(scorer: Scorer) -> np.ndarray:
     measured = sum(map(scorer.weigh, map(_feature, _MEASURES, measures))).max((2, 3))
     ceilings = measured + scorer.ceiling(_FORMS).sum(0)[:, :, None]
     ceilings[_NUMERIC] = np.inf
-    # The margin covers rounding, as the full score is summed in another order.
-    return ceilings + 1e-3
+    return ceilings + _ROUNDING_MARGIN
 
 
 def _own_features(
